@@ -303,6 +303,7 @@ class Relation:
 relation = cache(Relation)
 
 
+@cache
 def meets(a, b):
     if not boxes_meet(a.box, b.box):
         return False
