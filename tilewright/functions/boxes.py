@@ -1,5 +1,6 @@
 """Axis-parallel boxes as four columns. Everything here is a built-in Spark expression."""
 
+import functools
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ class Box(NamedTuple):
     maxy: Column
 
     @classmethod
+    @functools.cache
     def of(cls, suffix: str = "") -> "Box":
         """The box in the columns ``minx`` to ``maxy``, with an optional suffix such as ``_a``."""
         return cls(*(F.col(name + suffix) for name in BOX_COLUMNS))

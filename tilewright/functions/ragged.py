@@ -13,7 +13,9 @@ Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where each run of the given length starts, followed by the total."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    bounds = np.zeros(len(counts) + 1, np.int64)
+    np.cumsum(counts, out=bounds[1:])
+    return bounds
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> IndexPairs:
@@ -29,7 +31,8 @@ def members(bounds: np.ndarray, rows: np.ndarray) -> IndexPairs:
 
 def blocks(costs: np.ndarray) -> list[slice]:
     """Cut rows into one or more consecutive slices that each cost about ``BLOCK``."""
-    cuts = (np.flatnonzero(np.diff(offsets(costs)[:-1] // BLOCK)) + 1).tolist()
+    spent = offsets(costs)[:-1]
+    cuts = np.unique(np.searchsorted(spent, np.arange(BLOCK, spent.max(initial=0), BLOCK))).tolist()
     return [slice(start, stop) for start, stop in zip([0, *cuts], [*cuts, len(costs)])]
 
 

@@ -35,10 +35,12 @@ def side(x0, y0, x1, y1, x, y) -> np.ndarray:
     determinant, size = along - across, np.abs(along) + np.abs(across)
     sign = np.sign(determinant)
     close = np.flatnonzero(~(np.abs(determinant) >= _DETERMINANT_ERROR * size))
-    points = np.stack([axis[close] for axis in (x0, y0, x1, y1, x, y)])
+    close = close[(x[close] != x1[close]) | (y[close] != y1[close])]
+    if not len(close):
+        return sign
+    points = np.array([axis[close] for axis in (x0, y0, x1, y1, x, y)])
     scaled = points * _SUBPIXELS
     exact = (scaled == np.floor(scaled)).all(axis=0) & (size[close] < _EXACT_PRODUCT)
-    exact |= (points[2:4] == points[4:6]).all(axis=0)
     for index, values in zip(close[~exact], points.T[~exact].tolist()):
         ax, ay, bx, by, px, py = map(Fraction, values)
         value = (bx - ax) * (py - ay) - (by - ay) * (px - ax)

@@ -29,8 +29,9 @@ class _Cursors:
         values = values.cast(pa.large_binary()).fill_null(b"")
         _, bounds, data = values.buffers()
         bounds = np.frombuffer(bounds, np.int64)[values.offset :][: len(values) + 1]
-        self.data = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(_VERTEX, np.uint8))
-        self.at, self.end = bounds[:-1].copy(), bounds[1:]
+        used = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        self.data = np.append(used, np.zeros(_VERTEX, np.uint8))
+        self.at, self.end = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
         self.sound = np.ones(len(values), bool)
         self.swapped = np.zeros(len(values), bool)
 

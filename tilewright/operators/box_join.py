@@ -21,7 +21,7 @@ from tilewright.operators.cells import (
     SizeClass,
     cell_exponent,
     cover,
-    finest_exponent,
+    fits_cells,
     size_classes,
 )
 from tilewright.workspace import BROADCAST_BYTES, sized, union_all
@@ -37,13 +37,14 @@ class _Side(NamedTuple):
     box: Box
     classes: list[SizeClass]
 
-    def between(self, above: float, up_to: float) -> "_Side":
+    def between(self, above: float, up_to: int) -> "_Side":
         """The boxes whose finest allowed cells lie in a range of exponents."""
         classes = [c for c in self.classes if above < c.finest <= up_to]
         if len(classes) in (0, len(self.classes)):
             return self._replace(classes=classes)
-        finest = finest_exponent(self.box)
-        return _Side(self.rows.where((finest > above) & (finest <= up_to)), self.box, classes)
+        rows = self.rows.where(fits_cells(self.box, up_to))
+        rows = rows if above == -math.inf else rows.where(~fits_cells(self.box, above))
+        return _Side(rows, self.box, classes)
 
 
 def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
@@ -51,7 +52,8 @@ def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
     classes = a.classes + b.classes
     base = cell_exponent(classes)
     yield a.between(-math.inf, base), b.between(-math.inf, base), base
-    for step in sorted({math.ceil((c.finest - base) / _COARSER) for c in classes if c.finest > base}):
+    steps = {math.ceil((c.finest - base) / _COARSER) for c in classes if c.finest > base}
+    for step in sorted(steps):
         exponent = base + step * _COARSER
         finer = exponent - _COARSER
         yield a.between(finer, exponent), b.between(-math.inf, exponent), exponent
@@ -114,10 +116,11 @@ def box_join(
     left, right = suffixed(left, "_a", on), suffixed(right, "_b", on)
     box_a, box_b = Box.of("_a") if margin is None else Box.of("_a").grown(margin), Box.of("_b")
     classes_a, classes_b = size_classes((left, box_a), (right, box_b))
+    sides = _Side(left, box_a, classes_a), _Side(right, box_b, classes_b)
     schema = left.schema.fields + [field for field in right.schema if field.name not in on]
     joins = [
         _join_on_cells(a, b, exponent, on).select(*(field.name for field in schema))
-        for a, b, exponent in _by_scale(_Side(left, box_a, classes_a), _Side(right, box_b, classes_b))
+        for a, b, exponent in _by_scale(*sides)
         if a.classes and b.classes
     ]
     if joins:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.boxes import Box
+from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.workspace import row_bytes, union_all
 
 CELL_COLUMNS = ("cell_x", "cell_y")
@@ -28,10 +28,15 @@ class SizeClass(NamedTuple):
 
     width: int
     height: int
-    finest: int
     rows: int
     bytes: int
 
+    @property
+    def finest(self) -> int:
+        """The smallest cells, as a power of two, that they may be copied into."""
+        by_area = math.ceil((self.width + self.height - _MOST_CELLS) / 2)
+        return max(self.width - _MOST_CELLS, self.height - _MOST_CELLS, by_area)
+
     def placed_bytes(self, exponent: int) -> int:
         """An upper bound on their size once they are copied into all their cells."""
         spans = (2 ** max(extent - exponent, 0) + 1 for extent in (self.width, self.height))
@@ -39,31 +44,25 @@ class SizeClass(NamedTuple):
 
 
 def _exponents(box: Box) -> list[Column]:
-    return [
-        F.least(F.greatest(F.ceil(F.log2(extent)), F.lit(_NO_EXTENT)), F.lit(_LARGEST_EXTENT))
-        for extent in (box.width, box.height)
-    ]
+    bounds = F.lit(_NO_EXTENT), F.lit(_LARGEST_EXTENT)
+    logarithms = (F.ceil(F.log2(extent)) for extent in (box.width, box.height))
+    return [F.least(F.greatest(value, bounds[0]), bounds[1]) for value in logarithms]
 
 
-def finest_exponent(box: Box) -> Column:
-    """The smallest cells, as a power of two, that a box may be copied into."""
-    width, height = _exponents(box)
-    return F.greatest(
-        F.greatest(width, height) - _MOST_CELLS, F.ceil((width + height - _MOST_CELLS) / 2)
-    )
+def fits_cells(box: Box, exponent: int) -> Column:
+    """Whether a box may be copied into cells of a size; true from ``SizeClass.finest`` upwards."""
+    columns, rows = (F.greatest(extent - exponent, F.lit(0)) for extent in _exponents(box))
+    return columns + rows <= _MOST_CELLS
 
 
 def size_classes(*tables: tuple[DataFrame, Box]) -> list[list[SizeClass]]:
     """A histogram of box sizes for each table, from one pass. Its length is independent of rows."""
     rows = union_all(
-        df.select(F.lit(number), *_exponents(box), finest_exponent(box), row_bytes(df)).toDF(
-            "table", "width", "height", "finest", "bytes"
-        )
+        df.select(F.lit(number), *box, row_bytes(df)).toDF("table", *BOX_COLUMNS, "bytes")
         for number, (df, box) in enumerate(tables)
     )
-    counts = rows.groupBy("table", "width", "height", "finest").agg(F.count("*"), F.sum("bytes"))
-    histogram = counts.collect()
-    return [[SizeClass(*row[1:]) for row in histogram if row.table == n] for n in range(len(tables))]
+    found = rows.groupBy("table", *_exponents(Box.of())).agg(F.count("*"), F.sum("bytes")).collect()
+    return [[SizeClass(*row[1:]) for row in found if row.table == n] for n in range(len(tables))]
 
 
 def cell_exponent(classes: Sequence[SizeClass]) -> int:

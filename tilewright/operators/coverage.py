@@ -66,7 +66,7 @@ def vote_areas(
     layered = shapes.select(*keys, layer.alias("layer"), votes.alias("votes"), "wkb", *BOX_COLUMNS)
     ballots = F.collect_list(ballot(F.col("wkb"), F.col("layer"), F.col("votes"))).alias("ballots")
     # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
-    placed = _in_uncrowded_cells(layered, cell).repartition(*cell)
+    placed = _in_uncrowded_cells(layered, cell).repartition(*keys, *CELL_COLUMNS)
     cells = placed.groupBy(*cell).agg(ballots, *Box.of().extent().named())
     return cells.select(*keys, F.inline(st_vote_areas("ballots", *BOX_COLUMNS, scan_step=scan_step)))
 

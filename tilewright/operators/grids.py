@@ -65,14 +65,16 @@ class Grid:
     label = "tile_id"
 
     def __init__(self, frames: Sized, keys: Sequence[str], x_axis, y_axis):
-        self.keys = list(keys)
-        axes = {"_grid_x": x_axis, "_grid_y": y_axis}
-        packed = (F.struct(*map(Column.alias, axis, axis._fields)).alias(n) for n, axis in axes.items())
-        self._layout = frames._replace(frame=frames.frame.select(*keys, *packed))
-        self._x, self._y = (
-            axis._make(F.col(f"{name}.{field}") for field in axis._fields)
-            for name, axis in axes.items()
-        )
+        self.keys, columns = list(keys), {}
+
+        def stored(axis, prefix: str):
+            names = [f"_{prefix}_{field}" for field in axis._fields]
+            columns.update(zip(names, axis))
+            return axis._make(map(F.col, names))
+
+        self._x, self._y = stored(x_axis, "x"), stored(y_axis, "y")
+        layout = frames.frame.withColumns(columns).select(*keys, *columns)
+        self._layout = frames._replace(frame=layout)
 
     def _tile_id(self) -> Column:
         return (F.col("_column").cast("long") * self._y.tiles + F.col("_row") + 1).alias("tile_id")
@@ -91,18 +93,20 @@ class Grid:
 
         Rows are matched to grids by the keys that they have, and gain the other keys.
         """
-        ranges = {}
-        for name, axis, start, stop in ("_columns", self._x, *box[::2]), ("_rows", self._y, *box[1::2]):
-            first, last = axis.reached(start, stop)
-            first, last = F.greatest(first, F.lit(0)), F.least(last, axis.tiles - 1)
-            ranges[name] = F.when(first <= last, F.sequence(first, last))
-        shared = [key for key in self.keys if key in df.columns]
+        reached, indexes = {}, []
+        for name, axis, interval in ("column", self._x, box[::2]), ("row", self._y, box[1::2]):
+            first, last = axis.reached(*interval)
+            reached[f"_first_{name}"] = F.greatest(first, F.lit(0))
+            reached[f"_last_{name}"] = F.least(last, axis.tiles - 1)
+            first, last = F.col(f"_first_{name}"), F.col(f"_last_{name}")
+            indexes.append(F.explode(F.when(first <= last, F.sequence(first, last))))
+        met = F.expr("(_last_column - _first_column + 1) * (_last_row - _first_row + 1)")
         return (
-            df.join(self._layout.for_join, shared)
-            .withColumns(ranges)
-            .withColumn("tiles_met", F.size("_columns").cast("long") * F.size("_rows"))
-            .withColumn("_column", F.explode("_columns"))
-            .withColumn("_row", F.explode("_rows"))
+            df.join(self._layout.for_join, [key for key in self.keys if key in df.columns])
+            .withColumns(reached)
+            .withColumn("_column", indexes[0])
+            .withColumn("_row", indexes[1])
+            .withColumn("tiles_met", met)
             .select(*dict.fromkeys([*self.keys, *df.columns]), self._tile_id(), "tiles_met")
         )
 

@@ -39,10 +39,13 @@ def _nearer_than(probes, targets, k: int, radius: float, on: Sequence[str]) -> D
 
 def _pyramid_levels(targets: DataFrame, k: int, on: Sequence[str]) -> list[int]:
     """Cell sides as powers of two, from cells that hold about k targets up to the whole extent."""
-    extent = Box.of().extent()
-    rows, span = targets.agg(F.count("*"), F.greatest(extent.width, extent.height)).first()
-    top = math.frexp(min(span or 1.0, 2.0**1000))[1]
-    exponent = F.explode(F.sequence(F.lit(top - _HALVINGS), F.lit(top))).alias("exponent")
+    box, extent = Box.of(), Box.of().extent()
+    usual_size = F.exp(F.avg(F.log(F.greatest(box.width, box.height))))
+    span = F.least(F.greatest(extent.width, extent.height), F.lit(2.0**1000))
+    rows, span, usual_size = targets.agg(F.count("*"), span, F.least(usual_size, span)).first()
+    top = math.frexp(span or 1.0)[1]
+    bottom = max(math.frexp(usual_size)[1], top - _HALVINGS) if usual_size < span else top - _HALVINGS
+    exponent = F.explode(F.sequence(F.lit(bottom), F.lit(top))).alias("exponent")
     cell = F.xxhash64(*on, *cell_of(*Box.of().centre, F.pow(F.lit(2.0), "exponent")))
     occupied = targets.select("*", exponent).groupBy("exponent").agg(F.approx_count_distinct(cell))
     filled = (exponent for exponent, cells in occupied.collect() if rows >= cells * (1 + k / 2))

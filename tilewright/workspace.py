@@ -46,13 +46,14 @@ def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
 
 def row_bytes(df: DataFrame) -> Column:
     """About how much memory each row takes."""
-    size = F.lit(8 * (len(df.columns) + 1))
+    sizes = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:
+        name = f"`{field.name.replace('`', '``')}`"
         if isinstance(field.dataType, (BinaryType, StringType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length({name}), 0)")
         elif not isinstance(field.dataType, AtomicType):
-            size += 2 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+            sizes.append(f"2 * coalesce(octet_length(CAST({name} AS STRING)), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 class Sized(NamedTuple):
@@ -65,7 +66,7 @@ class Sized(NamedTuple):
     @property
     def for_join(self) -> DataFrame:
         """Marked for broadcast if small; else a shuffle join, whose hot keys Spark splits."""
-        return F.broadcast(self.frame) if self.bytes <= BROADCAST_BYTES else self.frame.hint("merge")
+        return self.frame.hint("broadcast" if self.bytes <= BROADCAST_BYTES else "merge")
 
 
 def sized(df: DataFrame) -> Sized:
