@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.functions.scores import comparable_score, weighted_mean
-from tilewright.operators.copies import fold_copies, pair_weight
-from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs
+from tilewright.operators.copies import fold_copies
+from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 from tilewright.operators.spatial_join import spatial_join
 from tilewright.workspace import materialize
 
@@ -24,27 +24,35 @@ def score_quantiles(datasets: DatasetPairs, quantiles: Mapping[str, float]) -> D
     score = (F.rint(F.col("jaccard") * _SCORE_BINS) / _SCORE_BINS).alias("score")
     bins = datasets.weighted_join().groupBy(*DATASET_PAIR, score).agg(F.sum("weight").alias("n"))
     pair = Window.partitionBy(*DATASET_PAIR)
-    share = F.sum("n").over(pair.orderBy("score")) / F.sum("n").over(pair)
-    reached = {name: F.when(F.col("share") >= q, F.col("score")) for name, q in quantiles.items()}
+    share_so_far = F.sum("n").over(pair.orderBy("score")) / F.sum("n").over(pair)
+    first_to_reach = [
+        F.min(F.when(F.col("share") >= share, F.col("score"))).alias(name)
+        for name, share in quantiles.items()
+    ]
     return (
-        bins.withColumn("share", share)
+        bins.withColumn("share", share_so_far)
         .groupBy(*DATASET_PAIR)
-        .agg(F.sum("n").alias("pairs"), *(F.min(reached[name]).alias(name) for name in reached))
+        .agg(F.sum("n").alias("pairs"), *first_to_reach)
     )
 
 
 def agreement_by_cohort(datasets: DatasetPairs, cohorts: DataFrame) -> DataFrame:
     """Per ``cohort``, the algorithm pairs ranked by mean Jaccard, every case weighing the same."""
-    score = weighted_mean("jaccard").alias("score")
-    cases = datasets.weighted_join().groupBy(*DATASET_PAIR).agg(score).join(cohorts, "case_id")
-    summary = cases.groupBy("cohort", *_ALGOS).agg(
-        F.count("*").alias("cases"),
-        F.avg("score").alias("mean_score"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
+    best_first = Window.partitionBy("cohort").orderBy(-comparable_score("mean_score"), *_ALGOS)
+    return (
+        datasets.weighted_join()
+        .groupBy(*DATASET_PAIR)
+        .agg(weighted_mean("jaccard").alias("score"))
+        .join(cohorts, "case_id")
+        .groupBy("cohort", *_ALGOS)
+        .agg(
+            F.count("*").alias("cases"),
+            F.avg("score").alias("mean_score"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+        )
+        .withColumn("pair_rank", F.row_number().over(best_first))
     )
-    order = Window.partitionBy("cohort").orderBy(comparable_score("mean_score").desc(), *_ALGOS)
-    return summary.withColumn("pair_rank", F.row_number().over(order))
 
 
 def agreement_in_tissue(datasets: DatasetPairs, regions: DataFrame) -> DataFrame:
@@ -52,19 +60,22 @@ def agreement_in_tissue(datasets: DatasetPairs, regions: DataFrame) -> DataFrame
 
     A pair belongs to a type if a single region of that type meets both its objects.
     """
-    objects = fold_copies(datasets.objects, DATASET, "line_id")
     typed = regions.where("tissue_type IS NOT NULL")
     typed = fold_copies(typed, ["case_id", "tissue_type"], "region_id")
-    hits = spatial_join(typed, objects, on=["case_id"], statistics=False)
+    hits = spatial_join(typed, datasets.copies.originals, on=["case_id"], statistics=False)
     hits = materialize(hits.select("line_id_b", "region_id_a", "tissue_type_a"))
-    a, b = (hits.toDF(f"line_id_{side}", "region_id", "tissue_type") for side in "ab")
 
-    pair, weight = ["line_id_a", "line_id_b"], pair_weight().alias("weight")
-    pairs = spatial_join(*datasets.sides(objects), on=datasets.on)
-    pairs = materialize(pairs.select(*_ALGOS, *pair, weight, "jaccard", "dice"))
-    shared = pairs.join(a, "line_id_a").join(b, ["line_id_b", "region_id"], "left_semi")
+    pair = ["line_id_a", "line_id_b"]
+    pairs = datasets.weighted_join()
+    pairs = materialize(pairs.select(*_ALGOS, *pair, "weight", "jaccard", "dice"))
+    tissues = (
+        pairs.join(hits.toDF("line_id_a", "region_id", "tissue_type"), "line_id_a")
+        .join(hits.toDF("line_id_b", "region_id", "_"), ["line_id_b", "region_id"], "left_semi")
+        .select(*pair, "tissue_type")
+        .distinct()
+    )
     return (
-        pairs.join(shared.select(*pair, "tissue_type").distinct(), pair, "left")
+        pairs.join(tissues, pair, "left")
         .groupBy(*_ALGOS, "tissue_type")
         .agg(
             F.sum("weight").alias("pairs"),

@@ -7,23 +7,36 @@ from tilewright.analysis.groups import centre_sites
 from tilewright.functions.boxes import Box
 from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance, weighted_mean
 from tilewright.operators.box_join import box_join
-from tilewright.workspace import Sized, materialize, sized
+from tilewright.workspace import Sized, materialize, sized_and_observed
+
+
+def _offsets(moving: DataFrame, fixed: DataFrame, radius: float) -> DataFrame:
+    """From each unmoved centre to every fixed centre within a radius, as ``x`` and ``y``."""
+    near = Box.of("_a").least_distance(Box.of("_b")) <= radius
+    pairs = box_join(moving, fixed, ["case_id"], radius).where(near)
+    offset = "minx_b - minx_a AS x", "miny_b - miny_a AS y"
+    return materialize(pairs.selectExpr("case_id", "node_a", "node_b", "copies_a", *offset))
 
 
 def _next_shifts(offsets: DataFrame, shifts: Sized, reach: float) -> DataFrame:
-    gap = comparable_distance(F.hypot(F.col("x") - F.col("shift_x"), F.col("y") - F.col("shift_y")))
-    means = (weighted_mean(f"nearest.{axis}", "copies_a").alias(axis) for axis in "xy")
+    dx, dy = F.col("x") - F.col("shift_x"), F.col("y") - F.col("shift_y")
+    gap = comparable_distance(F.sqrt(dx * dx + dy * dy))
     found = (
         offsets.join(shifts.for_join, "case_id")
         .where(gap <= reach)
-        .groupBy("case_id", "node_a", "copies_a")
+        .groupBy("node_a", "case_id", "copies_a")
         .agg(F.min(F.struct(gap, "node_b", "x", "y")).alias("nearest"))
         .groupBy("case_id")
-        .agg(*means, F.sum("copies_a").alias("centres"))
+        .agg(
+            weighted_mean("nearest.x", "copies_a").alias("x"),
+            weighted_mean("nearest.y", "copies_a").alias("y"),
+            F.sum("copies_a").alias("centres"),
+        )
     )
     return shifts.frame.join(found, "case_id", "left").select(
         "case_id",
-        *(F.coalesce(axis, f"shift_{axis}").alias(f"shift_{axis}") for axis in "xy"),
+        F.coalesce("x", "shift_x").alias("shift_x"),
+        F.coalesce("y", "shift_y").alias("shift_y"),
         F.coalesce("centres", F.lit(0)).alias("matched"),
     )
 
@@ -32,19 +45,18 @@ def estimate_shifts(moving: DataFrame, fixed: DataFrame, reach: float, steps: in
     """Per case with objects on both sides, ``shift_x``, ``shift_y`` and the centres ``matched``.
 
     In each step every moved centre takes the nearest fixed centre within ``reach``, and the mean
-    offset becomes the new shift. A step changes the shift by ``reach`` at most, so one spatial
-    join finds the partners for all steps.
+    offset becomes the new shift. One spatial join with room to spare serves all steps, and is
+    repeated only if a shift outgrows that room.
     """
-    farthest = steps * (reach + DISTANCE_SLACK)
-    a, b = centre_sites(moving), centre_sites(fixed)
-    offset = "minx_b - minx_a AS x", "miny_b - miny_a AS y"
-    offsets = materialize(
-        box_join(a, b, ["case_id"], farthest)
-        .where(Box.of("_a").least_distance(Box.of("_b")) <= farthest)
-        .selectExpr("case_id", "node_a", "node_b", "copies_a", *offset)
-    )
-    cases = a.select("case_id").distinct().join(b.select("case_id").distinct(), "case_id")
+    moving, fixed = centre_sites(moving), centre_sites(fixed)
+    cases = moving.select("case_id").distinct().join(fixed.select("case_id").distinct(), "case_id")
     shifts = cases.selectExpr("case_id", "0D AS shift_x", "0D AS shift_y", "0L AS matched")
+    offsets, radius = None, 0.0
     for _ in range(steps):
-        shifts = _next_shifts(offsets, sized(shifts), reach)
+        current, totals = sized_and_observed(shifts, longest=F.max(F.hypot("shift_x", "shift_y")))
+        needed = (totals["longest"] or 0.0) + reach + DISTANCE_SLACK
+        if needed > radius:
+            radius = needed + reach
+            offsets = _offsets(moving, fixed, radius)
+        shifts = _next_shifts(offsets, current, reach)
     return shifts

@@ -1,18 +1,18 @@
-"""Objects against what people drew and asked for: regions, clicks and viewer windows."""
+"""Objects against what people drew: regions, lines and clicks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.functions.batch import fields
 from tilewright.functions.boxes import Box
 from tilewright.functions.overlay import st_intersection
 from tilewright.functions.predicates import holds
-from tilewright.operators.box_join import box_join
-from tilewright.operators.copies import fold_copies, mark_copies, originals
+from tilewright.functions.scores import comparable_distance
+from tilewright.operators.copies import find_copies, fold_copies
 from tilewright.operators.coverage import covered_area
+from tilewright.operators.knn import knn_join
 from tilewright.operators.pairwise import DATASET
-from tilewright.operators.range_query import is_window
-from tilewright.operators.spatial_join import relate_pairs, spatial_join
+from tilewright.operators.spatial_join import spatial_join
 from tilewright.workspace import lookup, materialize
 
 
@@ -21,23 +21,26 @@ def clip_to_regions(regions: DataFrame, objects: DataFrame) -> DataFrame:
 
     It is null if they only touch. Only outlines that cross a region's border are actually cut.
     """
-    pairs = relate_pairs(box_join(regions, objects, ["case_id"])).where(holds("intersects"))
     crossing = (F.when(holds("overlaps"), F.col(name)) for name in ("wkb_a", "wkb_b"))
-    cut = pairs.select("*", fields(F.struct(st_intersection(*crossing)["wkb"].alias("cut"))))
-    shared = F.when(holds("contains"), F.col("wkb_b")).when(holds("within"), F.col("wkb_a"))
-    return cut.withColumn("wkb", shared.otherwise(F.col("cut"))).drop("cut")
+    cut = F.struct(st_intersection(*crossing)["wkb"].alias("wkb"))
+    shared = (
+        F.when(holds("contains"), F.col("wkb_b"))
+        .when(holds("within"), F.col("wkb_a"))
+        .otherwise(F.col("wkb"))
+    )
+    pairs = spatial_join(regions, objects, on=["case_id"])
+    return pairs.select("*", fields(cut)).withColumn("wkb", shared)
 
 
 def region_density(regions: DataFrame, objects: DataFrame) -> DataFrame:
     """Per region, the ``objects`` that meet it, their number per megapixel and their coverage."""
-    marked = mark_copies(regions, ["case_id"], "region_id")
-    folded = fold_copies(objects, ["case_id"], "line_id")
+    copies = find_copies(regions, ["case_id"], "region_id")
+    pieces = clip_to_regions(copies.originals, fold_copies(objects, ["case_id"], "line_id"))
     region, box = F.col("region_id_a").alias("copy_of"), Box.of("_a").common(Box.of("_b"))
-    pieces = clip_to_regions(originals(marked, "region_id"), folded)
     pieces = materialize(pieces.select(region, "copies_b", "wkb", *box.named()))
     counts = pieces.groupBy("copy_of").agg(F.sum("copies_b").alias("objects"))
     covered = covered_area(pieces.where("wkb IS NOT NULL"), ["copy_of"])
-    found = marked.join(counts.join(covered, "copy_of", "left"), "copy_of", "left")
+    found = copies.share(counts.join(covered, "copy_of", "left"))
     return found.fillna(0, ["objects", "covered_area"]).select(
         "region_id",
         "case_id",
@@ -75,6 +78,25 @@ def click_recall(objects: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def usable_windows(requests: DataFrame) -> DataFrame:
-    """Each viewer request once, if it names a dataset and a proper window."""
-    return requests.dropna(subset=DATASET).where(is_window(Box.of())).dropDuplicates(["window_id"])
+def with_nearest_trace(shapes: DataFrame, id_column: str, traces: DataFrame) -> DataFrame:
+    """Add the ``trace_id`` and ``distance`` of the nearest trace; null if the case has none."""
+    nearest = knn_join(shapes, traces, 1, (id_column, "trace_id"), ["case_id"]).selectExpr(
+        f"{id_column}_a AS {id_column}", "trace_id_b AS trace_id", "distance"
+    )
+    return shapes.join(nearest, id_column, "left")
+
+
+def clicks_by_distance(marks: DataFrame, traces: DataFrame, band_width: float) -> DataFrame:
+    """Per ``cell_type`` and band of distance from the nearest trace, its clicks and their share.
+
+    ``band_start`` is the least distance of a band. Cases without a trace are left out.
+    """
+    band = F.floor(comparable_distance("distance") / band_width) * float(band_width)
+    bands = (
+        with_nearest_trace(marks, "mark_id", traces)
+        .where("distance IS NOT NULL")
+        .groupBy("cell_type", band.alias("band_start"))
+        .agg(F.count("*").alias("marks"))
+    )
+    in_band = F.sum("marks").over(Window.partitionBy("band_start"))
+    return bands.withColumn("share_of_band", F.col("marks") / in_band)

@@ -5,47 +5,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilewright.frames import from_both_sides, suffixed
 from tilewright.functions.scores import dice, jaccard
-from tilewright.operators.box_join import suffixed
-from tilewright.operators.coverage import compare_coverage, covered_area, vote_areas
+from tilewright.operators.coverage import covered_area, side_areas, vote_areas
 from tilewright.operators.pairwise import DATASET
-from tilewright.workspace import lookup
+from tilewright.workspace import lookup, materialize
+
+# Two teams of this many sources have a bit each in one total of votes.
+TEAM_SIZE = 31
 
 
 def dataset_coverage(objects: DataFrame) -> DataFrame:
     """Per dataset, its ``objects``, their ``summed_area`` and their union's ``dissolved_area``."""
-    totals = F.count("*").alias("objects"), F.sum("area").alias("summed_area")
-    datasets = objects.groupBy(*DATASET).agg(*totals)
+    datasets = objects.groupBy(*DATASET).agg(
+        F.count("*").alias("objects"), F.sum("area").alias("summed_area")
+    )
     union = F.least("covered_area", "summed_area").alias("dissolved_area")
     covered = datasets.join(covered_area(objects, DATASET), DATASET, "left")
     return covered.select(*datasets.columns, union)
 
 
+def _source_pairs(shapes: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
+    """Every two sources of a group, with each one's ``team`` and its ``bit`` in their overlay."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(source)) - 1
+    sources = shapes.select(*keys, source).distinct().withColumn("number", number)
+    sources = sources.selectExpr(
+        *keys, source, f"number DIV {TEAM_SIZE} AS team", f"1L << (number % {TEAM_SIZE}) AS bit"
+    )
+    return (
+        suffixed(sources, "_a", keys)
+        .join(suffixed(sources, "_b", keys).hint("merge"), list(keys))
+        .where(f"{source}_a < {source}_b")
+        .withColumn("bit_b", F.expr(f"if(team_a = team_b, bit_b, bit_b << {TEAM_SIZE})"))
+    )
+
+
 def pairwise_coverage(shapes: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
     """For every two sources in a group: the area each covers, the ``shared_area`` and the scores.
 
-    ``source`` is the column that says who drew a shape, such as ``algo`` or ``annotator``.
+    ``source`` is the column that says who drew a shape, such as ``algo`` or ``annotator``. Each
+    votes with a bit of its own, so one overlay serves all pairs from one or two teams.
     """
-    first, second = f"{source}_a", f"{source}_b"
-    sources = shapes.select(*keys, source).distinct()
-    a, b = (suffixed(sources, suffix, keys) for suffix in ("_a", "_b"))
-    pairs = a.join(b, list(keys)).where(F.col(first) < F.col(second))
-    sides = lookup(pairs.withColumn(source, F.explode(F.array(first, second))))
-    members = shapes.join(sides, [*keys, source])
-    compared = compare_coverage(members, [*keys, first, second], F.col(source) == F.col(first))
+    overlay = [*keys, "team_a", "team_b"]
+    pairs = materialize(_source_pairs(shapes, keys, source))
+    voters = pairs.select(*overlay, from_both_sides(source, "bit")).select(*overlay, "own.*")
+    members = shapes.join(lookup(voters.distinct()), [*keys, source])
     areas = F.col("shared_area"), F.col("area_a"), F.col("area_b")
-    return compared.withColumns({"jaccard": jaccard(*areas), "dice": dice(*areas)})
+    return (
+        vote_areas(members, overlay, F.col("bit"), F.col("bit"))
+        .groupBy(*overlay, "votes")
+        .agg(F.sum("area").alias("area"))
+        .join(pairs, overlay)
+        .groupBy(*keys, f"{source}_a", f"{source}_b")
+        .agg(*side_areas(F.col("bit_a"), F.col("bit_b")))
+        .withColumns({"jaccard": jaccard(*areas), "dice": dice(*areas)})
+    )
 
 
 def area_by_votes(objects: DataFrame) -> DataFrame:
     """Per case, the ``area`` that at least ``min_votes`` algorithms outline, and its share."""
-    pieces = vote_areas(objects, ["case_id"], F.col("algo"), F.lit(1))
-    exact = pieces.groupBy("case_id", F.col("votes").alias("min_votes"))
+    exactly = (
+        vote_areas(objects, ["case_id"], F.col("algo"), F.lit(1))
+        .groupBy("case_id", F.col("votes").alias("min_votes"))
+        .agg(F.sum("area").alias("area"))
+    )
     voters = objects.groupBy("case_id").agg(F.count_distinct("algo").cast("int").alias("algos"))
     levels = voters.select("case_id", F.explode(F.sequence(F.lit(1), "algos")).alias("min_votes"))
     case = Window.partitionBy("case_id")
     return (
-        levels.join(exact.agg(F.sum("area").alias("area")), ["case_id", "min_votes"], "left")
+        levels.join(exactly, ["case_id", "min_votes"], "left")
         .fillna(0, ["area"])
         .withColumn("area", F.sum("area").over(case.orderBy(F.desc("min_votes"))))
         .withColumn("area_share", F.try_divide("area", F.max("area").over(case)))

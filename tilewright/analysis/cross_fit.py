@@ -9,12 +9,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.text import is_finite
-from tilewright.workspace import concurrently, materialize, observed, union_all
+from tilewright.session import concurrently
+from tilewright.workspace import materialize, observed
 
 log = logging.getLogger(__name__)
 
 FOLDS = 4
+# A classifier chooses among this many of the commonest labels; rarer ones are taken for typos.
+MOST_CLASSES = 100
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -64,9 +68,10 @@ def classify_held_out(rows: DataFrame, features: Sequence[Column], label: str) -
     """Add a text ``prediction`` by Gaussian naive Bayes, and log its held-out accuracy."""
 
     def predict(training: DataFrame, own: DataFrame) -> DataFrame:
-        classes = F.lit(sorted(row[label] for row in training.select(label).distinct().collect()))
+        commonest = training.groupBy(label).count().orderBy(F.desc("count"), label)
+        classes = F.lit([row[label] for row in commonest.take(MOST_CLASSES)])
         numbered = training.withColumn("class", F.array_position(classes, F.col(label)) - 1)
-        model = NaiveBayes(labelCol="class", modelType="gaussian").fit(numbered)
+        model = NaiveBayes(labelCol="class", modelType="gaussian").fit(numbered.where("class >= 0"))
         name = F.get(classes, F.col("prediction").cast("int"))
         return model.transform(own).withColumn("prediction", name)
 

@@ -1,10 +1,10 @@
 """One consensus outline per nucleus from several algorithms, without ground truth.
 
-1. Outlines that mostly overlap are taken to show the same nucleus.
+1. Outlines that share most of their ground are taken to show the same nucleus.
 2. Each algorithm's reliability follows from how well it agrees with the others. If their errors
    are independent, two algorithms agree about as well as the product of their reliabilities.
 3. The algorithms of a slide vote with these weights. Ground with a majority is the consensus, so
-   what a single unreliable algorithm invented drops out.
+   what a single unreliable algorithm invented, split off or merged in drops out.
 """
 
 import numpy as np
@@ -17,11 +17,12 @@ from tilewright.functions.batch import fields
 from tilewright.functions.geometry import st_as_text
 from tilewright.functions.overlay import ballot, st_vote_outline
 from tilewright.functions.scores import comparable_score, dice
-from tilewright.operators.dissolve import union_by
+from tilewright.operators.dissolve import condensed
 from tilewright.operators.pairwise import DATASET
 from tilewright.workspace import lookup, materialize
 
-# Two outlines show the same nucleus if they share more than this of the smaller one's area.
+# Two outlines show the same nucleus above this Jaccard score. From a half upwards, an outline
+# around a clump cannot chain together the separate nuclei in it.
 SAME_NUCLEUS = 0.5
 # Given to an algorithm that shares no slide with another.
 _UNKNOWN_RELIABILITY = 0.5
@@ -29,30 +30,39 @@ _VOTES_IF_PERFECT = 1000
 _FIT_STEPS = 200
 
 
-def reliabilities(objects: DataFrame) -> dict[str, float]:
-    """From 0 to 1 for each algorithm that shares a slide with another.
-
-    Spark reduces the objects to one Dice score per two algorithms; the products of the
-    reliabilities are then fitted to these few scores by least squares.
-    """
-    areas = (F.sum(name) for name in ("shared_area", "area_a", "area_b"))
-    slides = pairwise_coverage(objects, ["case_id"], "algo")
-    scores = slides.groupBy("algo_a", "algo_b").agg(dice(*areas)).collect()
-    algos = sorted({algo for row in scores for algo in row[:2]})
+def _fit_products(scores: list[tuple[str, str, float]]) -> dict[str, float]:
+    """A factor for each algorithm, such that their products come closest to the pairs' scores."""
+    algos = sorted({algo for first, second, _ in scores for algo in (first, second)})
     agreement, compared = np.zeros((2, len(algos), len(algos)))
     for first, second, score in scores:
-        pair = [algos.index(first), algos.index(second)]
-        agreement[pair, pair[::-1]], compared[pair, pair[::-1]] = score, 1
-    fitted = np.full(len(algos), _UNKNOWN_RELIABILITY)
+        i, j = algos.index(first), algos.index(second)
+        agreement[i, j] = agreement[j, i] = score
+        compared[i, j] = compared[j, i] = 1
+    factors = np.full(len(algos), _UNKNOWN_RELIABILITY)
     for _ in range(_FIT_STEPS):
-        best_reply = agreement @ fitted / (compared @ fitted**2)
-        fitted = np.clip((fitted + best_reply) / 2, 1 / _VOTES_IF_PERFECT, 1)
-    return dict(zip(algos, fitted.round(3).tolist()))
+        best_given_others = agreement @ factors / (compared @ factors**2)
+        factors = np.clip((factors + best_given_others) / 2, 1 / _VOTES_IF_PERFECT, 1)
+    return dict(zip(algos, factors.round(3).tolist()))
+
 
+def estimate_reliability(objects: DataFrame) -> Column:
+    """The reliability of each row's ``algo``, from 0 to 1.
+
+    Spark reduces the objects to one Dice score per two algorithms; only these few are collected.
+    """
+    score = dice(F.sum("shared_area"), F.sum("area_a"), F.sum("area_b"))
+    slides = pairwise_coverage(objects, ["case_id"], "algo")
+    fitted = _fit_products(slides.groupBy("algo_a", "algo_b").agg(score).collect())
+    by_algo = F.create_map(*(F.lit(item) for entry in fitted.items() for item in entry))
+    known = by_algo.cast("map<string, double>")[F.col("algo")]
+    return F.coalesce(known, F.lit(_UNKNOWN_RELIABILITY))
 
-def _by_algo(values: dict[str, float], default: float) -> Column:
-    entries = F.create_map(*(F.lit(item) for entry in values.items() for item in entry))
-    return F.coalesce(entries.cast("map<string, double>")[F.col("algo")], F.lit(default))
+
+def rate_algorithms(objects: DataFrame) -> DataFrame:
+    """Per algorithm, its ``cases``, its ``objects`` and the ``reliability`` that it votes with."""
+    sizes = F.count_distinct("case_id").alias("cases"), F.count("*").alias("objects")
+    algos = objects.groupBy("algo").agg(*sizes)
+    return algos.withColumn("reliability", estimate_reliability(objects))
 
 
 def fuse(objects: DataFrame) -> DataFrame:
@@ -62,25 +72,33 @@ def fuse(objects: DataFrame) -> DataFrame:
     algorithms that saw it as ``algo:reliability``, and ``support`` is their share of the slide's
     votes. ``wkt`` and ``area`` describe the consensus.
     """
-    reliability = _by_algo(reliabilities(objects), _UNKNOWN_RELIABILITY)
+    reliability = estimate_reliability(objects)
     votes = F.rint(reliability * _VOTES_IF_PERFECT).cast("int")
     voters = objects.select(*DATASET).distinct()
     electorate = lookup(voters.groupBy("case_id").agg(F.sum(votes).alias("all_votes")))
+    majority = F.expr("all_votes DIV 2 + 1")
 
-    shared = comparable_score(F.try_divide("intersection_area", F.least("area_a", "area_b")))
-    members = materialize(with_components(objects, shared > SAME_NUCLEUS, statistics=True))
-    nucleus, source = ["case_id", "component_id"], F.concat_ws(":", "algo", reliability)
-    opinions = union_by(members, [*nucleus, "algo"])
-    nuclei = opinions.groupBy(*nucleus).agg(
-        F.collect_list(ballot(F.col("wkb"), F.col("algo"), votes)).alias("ballots"),
-        F.array_join(F.sort_array(F.collect_list(source)), ",").alias("sources"),
-        F.sum(votes).alias("votes"),
-    )
-    majority = F.floor(F.col("all_votes") / 2) + 1
-    return (
-        nuclei.join(members.groupBy(*nucleus).agg(F.count("*").alias("outlines")), nucleus)
+    nucleus = ["component_id", "case_id"]
+    same_nucleus = comparable_score("jaccard") > SAME_NUCLEUS
+    members = materialize(with_components(objects, same_nucleus, statistics=True))
+    sources = F.sort_array(F.collect_list(F.concat_ws(":", "algo", reliability)))
+    supported = (
+        members.groupBy(*nucleus, "algo")
+        .count()
+        .groupBy(*nucleus)
+        .agg(
+            F.sum("count").alias("outlines"),
+            F.array_join(sources, ",").alias("sources"),
+            F.sum(votes).alias("votes"),
+        )
         .join(electorate, "case_id")
         .where(F.col("votes") >= majority)
+    )
+    return (
+        condensed(members, [*nucleus, "algo"])
+        .groupBy(*nucleus)
+        .agg(F.collect_list(ballot(F.col("wkb"), F.col("algo"), votes)).alias("ballots"))
+        .join(supported, nucleus)
         .select("*", fields(st_vote_outline("ballots", majority)))
         .where("wkb IS NOT NULL")
         .select(

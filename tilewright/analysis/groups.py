@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from tilewright.functions.boxes import Box
 from tilewright.functions.scores import DISTANCE_SLACK
 from tilewright.operators.box_join import box_join
-from tilewright.operators.copies import mark_copies, originals
+from tilewright.operators.copies import find_copies
 from tilewright.operators.graphs import connected_components
-from tilewright.operators.spatial_join import each_pair_once, relate_pairs
+from tilewright.operators.spatial_join import each_pair_once, spatial_join
 from tilewright.workspace import materialize
 
 
 def with_components(objects: DataFrame, linked: Column, statistics: bool) -> DataFrame:
     """Add ``component_id``: the smallest ``line_id`` that chains of linked objects lead to.
 
-    ``linked`` is a condition on the output of ``relate_pairs`` that holds for equal shapes.
+    ``linked`` is a condition on the output of ``spatial_join`` that holds for equal shapes.
     """
-    marked = mark_copies(objects, ["case_id"], "line_id")
-    nodes = originals(marked, "line_id").withColumnRenamed("line_id", "node")
-    candidates = box_join(nodes, nodes, ["case_id"]).where(each_pair_once("node"))
-    links = relate_pairs(candidates, statistics).where(linked)
-    components = connected_components(links, ["case_id", "minx_a"]).toDF("copy_of", "component")
+    copies = find_copies(objects, ["case_id"], "line_id")
+    nodes = copies.originals.withColumnRenamed("line_id", "node")
+    once = each_pair_once("node")
+    pairs = spatial_join(nodes, nodes, on=["case_id"], where=once, statistics=statistics)
+    components = connected_components(pairs.where(linked), ["case_id", "minx_a"])
+    members = copies.share(components.withColumnRenamed("node", "copy_of"))
     component_id = F.coalesce("component", "copy_of").alias("component_id")
-    return marked.join(components, "copy_of", "left").select(*objects.columns, component_id)
+    return members.select(*objects.columns, component_id)
 
 
 def overlap_groups(objects: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import pair_weight
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs
+from tilewright.operators.spatial_join import each_pair_once
 from tilewright.workspace import lookup, materialize, observed
 
 SAMPLE_SIZE = 10_000
@@ -22,12 +23,21 @@ def _sampled(boxes: DataFrame, sample_size: int) -> DataFrame:
     Large and much-copied boxes have more partners, so they are drawn more readily.
     """
     girth = Box.of().width + Box.of().height
-    totals = F.count("*").alias("boxes"), F.exp(F.avg(F.log(girth))).alias("usual")
-    bulk = F.col("copies") * F.greatest(F.pow(girth / F.col("usual"), 2), F.lit(1.0))
+    datasets = boxes.groupBy(*DATASET).agg(
+        F.count("*").alias("boxes"), F.exp(F.avg(F.log(girth))).alias("usual_girth")
+    )
+    bulk = F.col("copies") * F.greatest(F.pow(girth / F.col("usual_girth"), 2), F.lit(1.0))
     chance = F.least(sample_size * bulk / F.col("boxes"), F.lit(1.0)).alias("chance")
     draw = F.xxhash64(*DATASET, *BOX_COLUMNS) / 2.0**64 + 0.5
-    weighed = boxes.join(lookup(boxes.groupBy(*DATASET).agg(*totals)), DATASET)
-    return weighed.select(*boxes.columns, chance).where(draw <= F.col("chance"))
+    weighed = boxes.join(lookup(datasets), DATASET).select(*boxes.columns, chance)
+    return materialize(weighed.where(draw <= F.col("chance")))
+
+
+def _counted(left: DataFrame, right: DataFrame, weight: Column, name: str) -> DataFrame:
+    """Per pair of datasets, the weight of the boxes that meet, and how many ``_hits`` it sums."""
+    pairs = box_join(left, right, ["case_id"]).where(each_pair_once("algo"))
+    totals = F.sum(weight).alias(name), F.count("*").alias(f"{name}_hits")
+    return pairs.groupBy(*DATASET_PAIR).agg(*totals)
 
 
 def estimate_candidates(objects: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -35,24 +45,24 @@ def estimate_candidates(objects: DataFrame, sample_size: int = SAMPLE_SIZE) -> D
 
     A sample of the first side probes the second, and each hit is scaled up by its chance.
     """
-    datasets = DatasetPairs(objects)
-    boxes = materialize(objects.groupBy(*DATASET, *BOX_COLUMNS).agg(F.count("*").alias("copies")))
-    (left, right), heavy = datasets.sides(boxes), F.col("copies") > _HEAVY_COPIES
-    sample, _ = datasets.sides(materialize(_sampled(boxes, sample_size)))
-
-    def with_count(rows: DataFrame, name: str, first, second, weight: Column) -> DataFrame:
-        pairs = box_join(first, second, datasets.on).groupBy(*DATASET_PAIR)
-        totals = pairs.agg(F.sum(weight).alias(name), F.count("*").alias(f"{name}_hits"))
-        return rows.join(totals, DATASET_PAIR, "left").fillna(0)
+    heavy = F.col("copies") > _HEAVY_COPIES
+    boxes = objects.groupBy(*DATASET, *BOX_COLUMNS).agg(F.count("*").alias("copies"))
+    boxes, totals = observed(boxes, heavy=F.count_if(heavy))
 
     scaled_up = pair_weight() / F.col("chance_a")
-    found = with_count(datasets.frames.frame, "scaled", sample, right.where(~heavy), scaled_up)
-    found = with_count(found, "certain", left, right.where(heavy), pair_weight())
-    unsure = (F.col("scaled_hits") < CONCLUSIVE_PAIRS) & (F.col("objects_a") > sample_size)
-    found, totals = observed(found, unsure=F.count_if(unsure))
-    estimate = F.rint("scaled").cast("long") + F.col("certain")
+    sampled = _counted(_sampled(boxes, sample_size), boxes.where(~heavy), scaled_up, "sampled")
+    found = DatasetPairs(objects).frames.frame.join(sampled, DATASET_PAIR, "left")
+    estimate = F.rint("sampled").cast("long")
+    if totals["heavy"]:
+        certain = _counted(boxes, boxes.where(heavy), pair_weight(), "certain")
+        found = found.join(certain, DATASET_PAIR, "left")
+        estimate += F.col("certain")
+
+    unsure = (F.col("sampled_hits") < CONCLUSIVE_PAIRS) & (F.col("objects_a") > sample_size)
+    found, totals = observed(found.fillna(0), unsure=F.count_if(unsure))
     if totals["unsure"]:
-        again = lookup(found.where(unsure).selectExpr("case_id", "algo_a AS algo", "algo_b"))
-        found = with_count(found, "exact", left.join(again, again.columns), right, pair_weight())
+        again = lookup(found.where(unsure).selectExpr("algo_a AS algo", "case_id"))
+        exact = _counted(boxes.join(again, DATASET, "left_semi"), boxes, pair_weight(), "exact")
+        found = found.join(exact, DATASET_PAIR, "left").fillna(0)
         estimate = F.when(unsure, F.col("exact")).otherwise(estimate)
     return found.select(*DATASET_PAIR, "objects_a", "objects_b", estimate.alias("estimated_pairs"))

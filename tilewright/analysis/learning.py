@@ -15,7 +15,7 @@ from tilewright.analysis.features import (
 )
 from tilewright.analysis.matching import best_matches
 from tilewright.functions.scores import weighted_mean
-from tilewright.operators.copies import fold_copies, mark_copies, originals
+from tilewright.operators.copies import find_copies, fold_copies
 from tilewright.operators.pairwise import dataset
 from tilewright.operators.spatial_join import spatial_join
 from tilewright.workspace import lookup, materialize, observed
@@ -50,16 +50,16 @@ def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
     """Each region's ``predicted_type``, from the density, size and roundness of its ``objects``."""
     nuclei = with_measures(fold_copies(objects, ["case_id"], "line_id"))
     nuclei, usual = observed(nuclei, **{name: F.avg(name) for name in SHAPE_FEATURES})
-    marked = mark_copies(regions, ["case_id"], "region_id")
+    copies = find_copies(regions, ["case_id"], "region_id")
     contents = (
-        spatial_join(originals(marked, "region_id"), nuclei, on=["case_id"], statistics=False)
+        spatial_join(copies.originals, nuclei, on=["case_id"], statistics=False)
         .groupBy(F.col("region_id_a").alias("copy_of"))
         .agg(
             F.sum("copies_b").alias("objects"),
             *(weighted_mean(f"{name}_b", "copies_b").alias(name) for name in SHAPE_FEATURES),
         )
     )
-    rows = marked.drop("wkb").join(contents, "copy_of", "left").fillna(0, ["objects"])
+    rows = copies.share(contents).drop("wkb").fillna(0, ["objects"])
     features = [F.coalesce(name, F.lit(usual[name])) for name in SHAPE_FEATURES]
     features.append(F.log(F.try_divide(F.col("objects") + 0.5, "area")))
     return classify_held_out(rows, features, "tissue_type").selectExpr(
@@ -69,9 +69,12 @@ def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
 
 def predict_agreement(objects: DataFrame, algo: str, other: str) -> DataFrame:
     """Each outline's ``best_jaccard`` with another algorithm, and a prediction made without it."""
-    judged = lookup(dataset(objects, other).selectExpr("case_id", "true AS judged").distinct())
-    truth = best_matches(objects, algo, other).join(judged, "case_id", "left")
-    truth = truth.selectExpr("line_id_a AS line_id", "if(judged, jaccard, NULL) AS best_jaccard")
+    cases = lookup(dataset(objects, other).selectExpr("case_id", "true AS has_other").distinct())
+    truth = (
+        best_matches(objects, algo, other)
+        .join(cases, "case_id", "left")
+        .selectExpr("line_id_a AS line_id", "if(has_other, jaccard, NULL) AS best_jaccard")
+    )
     rows = _described(dataset(objects, algo)).join(truth, "line_id")
     features = [F.col(name) for name in SHAPE_FEATURES + SURROUNDING_FEATURES]
     features += [F.col(a) * F.col(b) for a, b in combinations_with_replacement(SHAPE_FEATURES, 2)]

@@ -18,7 +18,8 @@ TILE = ["tile_x", "tile_y"]
 
 def _corner_tile(side: float) -> list[Column]:
     """A pair belongs to the one tile that holds the lowest corner common to its boxes."""
-    return cell_of(*Box.of("_a").common(Box.of("_b"))[:2], side, TILE)
+    common = Box.of("_a").common(Box.of("_b"))
+    return cell_of(common.minx, common.miny, side, TILE)
 
 
 def agreement_tiles(pairs: DataFrame, side: float) -> DataFrame:
@@ -44,39 +45,54 @@ def agreement_pyramid(pairs: DataFrame, side: float, levels: int) -> DataFrame:
     return finest.groupBy("case_id", "zoom_level", *coarser).agg(*pooled_agreement())
 
 
-def version_change(objects: DataFrame, baseline: str, old: str, new: str, side: float) -> DataFrame:
+def version_change(
+    objects: DataFrame, baseline: str, old: str, new: str, side: float
+) -> DataFrame:
     """Per tile, how well an old and a new algorithm agree with a baseline, and the difference."""
-    weights = {
-        version: F.when(F.col("algo_b") == algo, F.col("weight"))
-        for version, algo in (("old", old), ("new", new))
-    }
-    pairs = weighted_pairs(objects.where(F.col("algo").isin(baseline, old, new)), baseline)
-    tiles = pairs.groupBy("case_id", *_corner_tile(side)).agg(
-        *(F.coalesce(F.sum(w), F.lit(0)).alias(f"{name}_pairs") for name, w in weights.items()),
-        *(weighted_mean("jaccard", w).alias(f"{name}_jaccard") for name, w in weights.items()),
-    )
+    old_weight = F.when(F.col("algo_b") == old, F.col("weight"))
+    new_weight = F.when(F.col("algo_b") == new, F.col("weight"))
     change = F.round(F.col("new_jaccard") - F.col("old_jaccard"), SCORE_DECIMALS)
-    return tiles.withColumn("jaccard_change", change)
+    return (
+        weighted_pairs(objects.where(F.col("algo").isin(baseline, old, new)), baseline)
+        .groupBy("case_id", *_corner_tile(side))
+        .agg(
+            F.sum(old_weight).alias("old_pairs"),
+            F.sum(new_weight).alias("new_pairs"),
+            weighted_mean("jaccard", old_weight).alias("old_jaccard"),
+            weighted_mean("jaccard", new_weight).alias("new_jaccard"),
+        )
+        .fillna(0, ["old_pairs", "new_pairs"])
+        .withColumn("jaccard_change", change)
+    )
+
+
+def _neighbouring(tiles: DataFrame) -> DataFrame:
+    """``node_a`` and ``node_b`` for every two tiles that share an edge or a corner."""
+    later_neighbours = [
+        F.struct((F.col("tile_x") + dx).alias("tile_x"), (F.col("tile_y") + dy).alias("tile_y"))
+        for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))
+    ]
+    a = tiles.select("case_id", F.inline(F.array(*later_neighbours)), F.col("node").alias("node_a"))
+    b = tiles.select("case_id", *TILE, F.col("node").alias("node_b"))
+    return a.join(b, ["case_id", *TILE])
 
 
 def poor_zones(pairs: DataFrame, side: float, threshold: float) -> DataFrame:
     """Zones of neighbouring tiles whose mean Jaccard is below a threshold, by their first tile."""
     poor = agreement_tiles(pairs, side).where(comparable_score("mean_jaccard") < threshold)
     poor = materialize(poor.withColumn("node", F.monotonically_increasing_id()))
-    x, y = map(F.col, TILE)
-    later = [(0, 1), (1, -1), (1, 0), (1, 1)]
-    beside = (F.struct((x + dx).alias("tile_x"), (y + dy).alias("tile_y")) for dx, dy in later)
-    links = poor.select("case_id", F.col("node").alias("node_a"), F.inline(F.array(*beside))).join(
-        poor.select("case_id", *TILE, F.col("node").alias("node_b")), ["case_id", *TILE]
-    )
-    zoned = poor.join(connected_components(links, ["case_id", "tile_x"]), "node", "left")
-    zones = zoned.groupBy("case_id", F.coalesce("component", "node")).agg(
-        F.min(F.struct(*TILE)).alias("first"),
-        F.count("*").alias("tiles"),
-        *pooled_agreement(),
-        *cell_box(side, TILE).extent().named(),
+    components = connected_components(_neighbouring(poor), ["case_id", "tile_x"])
+    return (
+        poor.join(components, "node", "left")
+        .groupBy("case_id", F.coalesce("component", "node"))
+        .agg(
+            F.min(F.struct(*TILE)).alias("first"),
+            F.count("*").alias("tiles"),
+            *pooled_agreement(),
+            *cell_box(side, TILE).extent().named(),
+        )
+        .select("case_id", "first.*", "tiles", "pairs", "mean_jaccard", *BOX_COLUMNS)
     )
-    return zones.select("case_id", "first.*", "tiles", "pairs", "mean_jaccard", *BOX_COLUMNS)
 
 
 def least_agreeing_tiles(maps: DataFrame, count: int) -> DataFrame:
@@ -89,7 +105,8 @@ def least_agreeing_tiles(maps: DataFrame, count: int) -> DataFrame:
 
 def object_density(objects: DataFrame, side: float) -> DataFrame:
     """Per dataset and tile, the ``objects`` centred in it and the ``clipped_area`` lying in it."""
-    tile, (x, y) = cell_box(side, TILE), cell_of(*Box.of().centre, side)
+    tile = cell_box(side, TILE)
+    x, y = cell_of(*Box.of().centre, side)
     centred = (F.col("tile_x") == x) & (F.col("tile_y") == y)
     cut = st_relate_box(F.when(~tile.covers(Box.of()), F.col("wkb")), *tile)
     pieces = cover(objects, Box.of(), side, TILE).select("*", fields(cut))
@@ -102,10 +119,11 @@ def object_density(objects: DataFrame, side: float) -> DataFrame:
 
 def coverage_preview(datasets: DatasetPairs, side: float, scan_step: float) -> DataFrame:
     """Per pair of datasets and tile with object centres, estimated covered areas and their Dice."""
-    members, tile = datasets.members(datasets.objects), [*DATASET_PAIR, *TILE]
+    tile = [*DATASET_PAIR, *TILE]
+    members = datasets.members(datasets.objects)
     centres = members.groupBy(*DATASET_PAIR, *cell_of(*Box.of().centre, side, TILE))
-    inside = dict(zip(BOX_COLUMNS, Box.of().common(cell_box(side, TILE))))
-    pieces = cover(members, Box.of(), side, TILE).withColumns(inside)
+    inside = Box.of().common(cell_box(side, TILE))
+    pieces = cover(members, Box.of(), side, TILE).withColumns(inside.by_name())
     areas = compare_coverage(pieces, tile, F.col("algo") == F.col("algo_a"), scan_step)
     scored = areas.withColumn("dice", dice(F.col("shared_area"), F.col("area_a"), F.col("area_b")))
     return centres.agg(F.count("*").alias("objects")).join(scored, tile, "left").fillna(0)

@@ -5,33 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import from_both_sides, suffixed
 from tilewright.functions.scores import comparable_score
-from tilewright.operators.box_join import from_both_sides, suffixed
-from tilewright.operators.copies import mark_copies, originals
+from tilewright.operators.copies import Copies, find_copies
 from tilewright.operators.graphs import greedy_choice
 from tilewright.operators.heatmap import side_counts
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs, dataset
 from tilewright.operators.ranking import ranked
 from tilewright.operators.spatial_join import spatial_join
-from tilewright.workspace import lookup, observed
+from tilewright.workspace import lookup, materialize
 
 
-def _overlapping(marked: DataFrame, first: str, second: str) -> DataFrame:
-    """The pairs of two algorithms that share area, with copies folded."""
-    sides = (dataset(originals(marked, "line_id"), algo) for algo in (first, second))
-    return spatial_join(*sides, on=["case_id"]).where("intersection_area > 0")
+def _overlapping(objects: DataFrame, first: str, second: str) -> tuple[Copies, DataFrame]:
+    """The copies among two algorithms' objects, and the pairs of originals that share area."""
+    copies = find_copies(objects.where(F.col("algo").isin(first, second)), DATASET, "line_id")
+    left, right = dataset(copies.originals, first), dataset(copies.originals, second)
+    return copies, spatial_join(left, right, on=["case_id"]).where("intersection_area > 0")
 
 
 def best_matches(objects: DataFrame, first: str, second: str) -> DataFrame:
     """For each object of the first algorithm, its ``candidates`` and the best by Jaccard."""
-    marked = mark_copies(objects, DATASET, "line_id")
-    best = F.min(F.struct(-comparable_score("jaccard"), "line_id_b", "jaccard")).alias("best")
-    pairs = _overlapping(marked, first, second).groupBy(F.col("line_id_a").alias("copy_of"))
-    found = pairs.agg(F.sum("copies_b").alias("candidates"), best)
+    copies, pairs = _overlapping(objects, first, second)
+    found = pairs.groupBy(F.col("line_id_a").alias("copy_of")).agg(
+        F.sum("copies_b").alias("candidates"),
+        F.min(F.struct(-comparable_score("jaccard"), "line_id_b", "jaccard")).alias("best"),
+    )
     own = F.col("line_id").alias("line_id_a")
     return (
-        dataset(marked, first)
-        .join(found, "copy_of", "left")
+        dataset(copies.share(found), first)
         .select("case_id", own, "candidates", "best.line_id_b", "best.jaccard")
         .fillna(0, ["candidates", "jaccard"])
     )
@@ -43,6 +44,7 @@ def match_scores(datasets: DatasetPairs, thresholds_percent: Sequence[int]) -> D
     keys = [*DATASET_PAIR, "threshold_percent"]
     matched = (
         datasets.weighted_join()
+        .where(comparable_score("jaccard") > min(thresholds_percent) / 100)
         .select(*DATASET_PAIR, "jaccard", from_both_sides("algo", "line_id", "copies"))
         .groupBy(*DATASET_PAIR, "own.algo", "own.line_id", "own.copies")
         .agg(comparable_score(F.max("jaccard")).alias("best"))
@@ -51,7 +53,8 @@ def match_scores(datasets: DatasetPairs, thresholds_percent: Sequence[int]) -> D
         .groupBy(*keys)
         .agg(*side_counts(F.col("copies"), "matched"))
     )
-    recall, precision = (F.col(f"matched_{s}") / F.col(f"objects_{s}") for s in "ab")
+    recall = F.col("matched_a") / F.col("objects_a")
+    precision = F.col("matched_b") / F.col("objects_b")
     f1 = F.coalesce(F.try_divide(2 * recall * precision, recall + precision), F.lit(0.0))
     return (
         datasets.frames.frame.withColumn("threshold_percent", threshold)
@@ -67,65 +70,62 @@ def version_errors(objects: DataFrame, old: str, new: str) -> DataFrame:
 
     ``pieces`` counts the ``partners`` that lie in the object with more than half of their area.
     """
-    marked = mark_copies(objects.where(F.col("algo").isin(old, new)), DATASET, "line_id")
+    copies, pairs = _overlapping(objects, old, new)
     is_piece = comparable_score(F.try_divide("intersection_area", "other.area")) > 0.5
     counts = (
-        _overlapping(marked, old, new)
-        .select("intersection_area", from_both_sides("line_id", "copies", "area"))
+        pairs.select("intersection_area", from_both_sides("line_id", "copies", "area"))
         .groupBy(F.col("own.line_id").alias("copy_of"))
         .agg(
             F.sum("other.copies").alias("partners"),
             F.sum(F.when(is_piece, F.col("other.copies"))).alias("pieces"),
         )
     )
-    complete = marked.groupBy("case_id").agg((F.count_distinct("algo") == 2).alias("complete"))
+    cases = copies.marked.groupBy("case_id").agg(F.count_distinct("algo").alias("versions"))
     is_old = F.col("algo") == old
-    error = F.when(F.col("partners") == 0, F.when(is_old, "missed").otherwise("spurious")).when(
-        F.col("pieces") >= 2, F.when(is_old, "split").otherwise("merged")
-    )
+    alone = F.when(is_old, "missed").otherwise("spurious")
+    in_pieces = F.when(is_old, "split").otherwise("merged")
+    error = F.when(F.col("partners") == 0, alone).when(F.col("pieces") >= 2, in_pieces)
     return (
-        marked.join(lookup(complete.where("complete")), "case_id", "left_semi")
-        .join(counts, "copy_of", "left")
+        copies.share(counts)
+        .join(lookup(cases.where("versions = 2")), "case_id", "left_semi")
         .fillna(0, ["partners", "pieces"])
         .select("line_id", *DATASET, error.alias("error_type"), "partners", "pieces")
         .where("error_type IS NOT NULL")
     )
 
 
-def _unfold_candidates(candidates: DataFrame, marked: DataFrame) -> DataFrame:
+def _unfold_candidates(candidates: DataFrame, copies: Copies) -> DataFrame:
     """Turn candidates between groups of copies into those between copies that could be matched.
 
     Copies are used up in order of id. The i-th of one group can thus meet the j-th of another
     only if the groups' other partners are enough to make up the difference between i and j.
     """
-    copies = marked.select("copy_of", "line_id", "copies")
-    turns = ranked(copies.where("copies > 1"), ["copy_of"], ["line_id"]).drop("group_size")
-    turns = turns.unionByName(copies.where("copies = 1").withColumn("position", F.lit(0)))
-    a, b = (suffixed(turns.drop("copies"), suffix) for suffix in ("_a", "_b"))
+    repeated = copies.marked.where("copies > 1").select("copy_of", "line_id")
+    single = copies.marked.where("copies = 1").selectExpr("copy_of", "line_id", "0L AS position")
+    turns = single.unionByName(ranked(repeated, ["copy_of"], ["line_id"]).drop("group_size"))
+
     groups = candidates.withColumnsRenamed({"line_id_a": "copy_of_a", "line_id_b": "copy_of_b"})
-    partners_a, partners_b = (
-        groups.groupBy(f"copy_of_{own}").agg(F.sum(f"copies_{other}").alias(f"partners_{own}"))
-        for own, other in ("ab", "ba")
-    )
+    partners_a = groups.groupBy("copy_of_a").agg(F.sum("copies_b").alias("partners_a"))
+    partners_b = groups.groupBy("copy_of_b").agg(F.sum("copies_a").alias("partners_b"))
     first = F.expr("greatest(position_a - (partners_a - copies_b), 0)")
     last = F.expr("least(position_a + (partners_b - copies_a), copies_b - 1)")
     return (
         groups.join(partners_a, "copy_of_a")
         .join(partners_b, "copy_of_b")
-        .join(a, "copy_of_a")
+        .join(suffixed(turns, "_a"), "copy_of_a")
         .withColumn("position_b", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .join(b, ["copy_of_b", "position_b"])
+        .join(suffixed(turns, "_b"), ["copy_of_b", "position_b"])
     )
 
 
 def one_to_one(objects: DataFrame, first: str, second: str) -> DataFrame:
     """Greedy matching: pairs are accepted by descending Jaccard while both objects are free."""
-    marked, ids = mark_copies(objects, DATASET, "line_id"), ["line_id_a", "line_id_b"]
+    ids = ["line_id_a", "line_id_b"]
     result = ["case_id", *ids, "jaccard"]
-    pairs = _overlapping(marked, first, second).select(*result, "minx_a", "copies_a", "copies_b")
-    pairs, totals = observed(pairs, folded=F.count_if(F.greatest("copies_a", "copies_b") > 1))
-    if totals["folded"]:
-        pairs = _unfold_candidates(pairs, marked)
+    copies, pairs = _overlapping(objects, first, second)
+    if copies.groups is not None:
+        pairs = materialize(pairs.select(*result, "minx_a", "copies_a", "copies_b"))
+        pairs = _unfold_candidates(pairs, copies)
     claims = pairs.select(
         *result,
         "minx_a",
@@ -135,3 +135,28 @@ def one_to_one(objects: DataFrame, first: str, second: str) -> DataFrame:
     )
     chosen = greedy_choice(claims, ["case_id", "minx_a"])
     return chosen.where("resource = line_id_a").select(*result)
+
+
+def panoptic_scores(objects: DataFrame, first: str, second: str) -> DataFrame:
+    """Per case with both algorithms, the panoptic quality of Kirillov et al. (2019).
+
+    ``matched`` counts the one-to-one pairs with a Jaccard above a half. ``detection_quality`` is
+    the share of all objects that are in one, and ``segmentation_quality`` their mean Jaccard.
+    """
+    totals = (
+        one_to_one(objects, first, second)
+        .where(comparable_score("jaccard") > 0.5)
+        .groupBy("case_id")
+        .agg(F.count("*").alias("matched"), F.avg("jaccard").alias("segmentation_quality"))
+    )
+    sizes = objects.groupBy("case_id").agg(
+        F.count_if(F.col("algo") == first).alias("objects_a"),
+        F.count_if(F.col("algo") == second).alias("objects_b"),
+    )
+    return (
+        sizes.where("objects_a > 0 AND objects_b > 0")
+        .join(totals, "case_id", "left")
+        .fillna(0)
+        .withColumn("detection_quality", F.expr("2 * matched / (objects_a + objects_b)"))
+        .withColumn("panoptic_quality", F.expr("segmentation_quality * detection_quality"))
+    )

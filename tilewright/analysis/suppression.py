@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import from_both_sides
 from tilewright.functions.scores import comparable_score
-from tilewright.operators.box_join import from_both_sides
-from tilewright.operators.copies import mark_copies, originals
+from tilewright.operators.copies import find_copies
 from tilewright.operators.graphs import greedy_choice
-from tilewright.operators.spatial_join import spatial_join
+from tilewright.operators.spatial_join import each_pair_once, spatial_join
 
 
 def suppress_overlaps(detections: DataFrame, threshold: float) -> DataFrame:
@@ -23,12 +23,12 @@ def suppress_overlaps(detections: DataFrame, threshold: float) -> DataFrame:
     rank = F.coalesce(0.0 - F.col("score"), F.lit(math.inf)).alias("rank")
     items = detections.withColumnRenamed("detection_id", "item")
     items = items.withColumn("priority", F.struct(rank, "item"))
-    marked = mark_copies(items, ["case_id"], "item", F.col("priority"))
-    folded, better = originals(marked, "item"), F.col("priority_a") < F.col("priority_b")
+    copies = find_copies(items, ["case_id"], "item", order=F.col("priority"))
+    rivals = copies.originals
 
     # Each conflict is a resource that only one of its two detections can have.
     claims = (
-        spatial_join(folded, folded, on=["case_id"], where=better)
+        spatial_join(rivals, rivals, on=["case_id"], where=each_pair_once("priority"))
         .where(comparable_score("jaccard") > threshold)
         .select("case_id", "item_a", "item_b", from_both_sides("item", "priority", "minx"))
         .selectExpr("case_id", "item_b", "own.*", "concat_ws(' ', item_a, item_b) AS resource")
@@ -39,8 +39,9 @@ def suppress_overlaps(detections: DataFrame, threshold: float) -> DataFrame:
         .groupBy(F.col("item_b").alias("copy_of"))
         .agg(F.min_by("item", "priority").alias("victor"))
     )
+    # A copy falls to whatever beats its original, or else to that original.
     victor = F.nullif(F.coalesce("victor", "copy_of"), F.col("item"))
-    return marked.join(beaten, "copy_of", "left").select(
+    return copies.share(beaten).select(
         F.col("item").alias("detection_id"),
         "case_id",
         victor.isNull().alias("kept"),

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.boxes import BOX_COLUMNS, Box
-from tilewright.operators.grids import Grid, TileTable
+from tilewright.operators.box_join import box_join
+from tilewright.operators.grids import Grid, heatmap_grid
 from tilewright.operators.heatmap import on_all_tiles, side_counts
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 from tilewright.operators.tilings import checked_method, make_tiling
-from tilewright.workspace import lookup, materialize, union_all
+from tilewright.session import concurrently
+from tilewright.workspace import lookup, materialize
 
 
 def tile_occupancy(datasets: DatasetPairs, grid: Grid) -> DataFrame:
@@ -18,39 +21,50 @@ def tile_occupancy(datasets: DatasetPairs, grid: Grid) -> DataFrame:
     placed = grid.place(datasets.members(datasets.objects), Box.of())
     straddling = F.count_if(F.col("tiles_met") > 1).alias("straddling")
     counts = placed.groupBy(*grid.keys, "tile_id").agg(*side_counts(F.lit(1)), straddling)
-    tiles, load = materialize(on_all_tiles(grid, counts)), F.col("objects_a") + F.col("objects_b")
+    tiles = materialize(on_all_tiles(grid, counts))
+    load = F.col("objects_a") + F.col("objects_b")
     means = lookup(tiles.groupBy(*grid.keys).agg(F.avg(load).alias("mean")))
     return tiles.join(means, grid.keys).withColumn("load_ratio", load / F.col("mean")).drop("mean")
 
 
-def map_occupancy(datasets: DatasetPairs, grid: Grid) -> DataFrame:
-    """Per pair of datasets, the objects of each side, all ``tiles`` and the ``occupied_tiles``."""
-    placed = grid.place(datasets.members(datasets.objects), Box.of())
-    tiles = on_all_tiles(grid, placed.groupBy(*grid.keys, "tile_id").count()).groupBy(*DATASET_PAIR)
-    totals = F.count("*").alias("tiles"), F.count_if(F.col("count") > 0).alias("occupied_tiles")
-    sides = datasets.frames.for_join.select(*DATASET_PAIR, "objects_a", "objects_b")
-    return tiles.agg(*totals).join(sides, DATASET_PAIR)
+def map_occupancy(datasets: DatasetPairs, grid_size: int) -> DataFrame:
+    """Per heat map, the objects of each side, all ``tiles`` and the ``occupied_tiles``."""
+    grid = heatmap_grid(datasets.frames, DATASET_PAIR, grid_size)
+    tiles = F.lit(grid_size**2).cast("long").alias("tiles")
+    return (
+        grid.place(datasets.members(datasets.objects), Box.of())
+        .groupBy(*DATASET_PAIR)
+        .agg(F.count_distinct("tile_id").alias("occupied_tiles"))
+        .join(datasets.frames.for_join, DATASET_PAIR)
+        .select(*DATASET_PAIR, "objects_a", "objects_b", tiles, "occupied_tiles")
+    )
 
 
 def compare_tilings(objects: DataFrame, methods: Sequence[str], tile_size: int) -> DataFrame:
     """Per case and method: how many tiles there are, how full they get and how much is copied."""
-    tiles = union_all(
-        make_tiling(method, objects, ["case_id"], tile_size, "line_id")
-        .tiles()
-        .select("case_id", F.lit(method).alias("tiling_method"), *BOX_COLUMNS)
-        for method in [*map(checked_method, methods)]
-    )
-    tiles = materialize(tiles.withColumn("tile_id", F.monotonically_increasing_id()))
-    table = TileTable(tiles, ["case_id", "tiling_method"])
-    placed = table.place(objects.select("case_id", "line_id", *BOX_COLUMNS), Box.of())
-    loads = on_all_tiles(table, placed.groupBy(*table.keys, "tile_id").count())
-    totals = loads.groupBy(*table.keys).agg(
-        F.count("*").alias("tiles"),
-        F.sum("count").alias("placements"),
-        F.max("count").alias("max_load"),
-        F.stddev_pop("count").alias("load_stddev"),
+
+    def tiles_of(method: str) -> DataFrame:
+        tiles = make_tiling(method, objects, ["case_id"], tile_size, "line_id").tiles()
+        return tiles.select("case_id", F.lit(method).alias("tiling_method"), *BOX_COLUMNS)
+
+    methods = [checked_method(method) for method in methods]
+    tiles = union_all(concurrently(objects.sparkSession, tiles_of, methods))
+    tiles = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
+    placed = box_join(objects.select("case_id", "line_id", *BOX_COLUMNS), tiles, ["case_id"])
+    loads = placed.groupBy(F.col("tile_b").alias("tile")).agg(F.count("*").alias("load"))
+    tiling = ["case_id", "tiling_method"]
+    totals = (
+        tiles.join(loads, "tile", "left")
+        .fillna(0, ["load"])
+        .groupBy(*tiling)
+        .agg(
+            F.count("*").alias("tiles"),
+            F.sum("load").alias("placements"),
+            F.max("load").alias("max_load"),
+            F.stddev_pop("load").alias("load_stddev"),
+        )
     )
     replication = (F.col("placements") / F.col("count")).alias("replication")
     return totals.join(objects.groupBy("case_id").count(), "case_id").select(
-        *table.keys, "tiles", "placements", "max_load", replication, "load_stddev"
+        *tiling, "tiles", "placements", "max_load", replication, "load_stddev"
     )

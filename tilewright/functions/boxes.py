@@ -28,6 +28,14 @@ class Box(NamedTuple):
         """The box of a single point."""
         return cls(x, y, x, y)
 
+    @property
+    def x_range(self) -> tuple[Column, Column]:
+        return self.minx, self.maxx
+
+    @property
+    def y_range(self) -> tuple[Column, Column]:
+        return self.miny, self.maxy
+
     @property
     def width(self) -> Column:
         return self.maxx - self.minx
@@ -44,6 +52,10 @@ class Box(NamedTuple):
         """The four bounds under their usual names, for ``select`` or ``agg``."""
         return [bound.alias(name + suffix) for bound, name in zip(self, BOX_COLUMNS)]
 
+    def by_name(self) -> dict[str, Column]:
+        """The four bounds under their usual names, for ``withColumns``."""
+        return self._asdict()
+
     def extent(self) -> "Box":
         """Aggregate: the box around all boxes of a group."""
         return Box(F.min(self.minx), F.min(self.miny), F.max(self.maxx), F.max(self.maxy))
@@ -54,11 +66,27 @@ class Box(NamedTuple):
 
     def common(self, other: "Box") -> "Box":
         """What two boxes that meet have in common."""
-        return Box(*map(F.greatest, self[:2], other[:2]), *map(F.least, self[2:], other[2:]))
+        return Box(
+            F.greatest(self.minx, other.minx),
+            F.greatest(self.miny, other.miny),
+            F.least(self.maxx, other.maxx),
+            F.least(self.maxy, other.maxy),
+        )
 
     def around(self, other: "Box") -> "Box":
         """The box around both boxes."""
-        return Box(*map(F.least, self[:2], other[:2]), *map(F.greatest, self[2:], other[2:]))
+        return Box(
+            F.least(self.minx, other.minx),
+            F.least(self.miny, other.miny),
+            F.greatest(self.maxx, other.maxx),
+            F.greatest(self.maxy, other.maxy),
+        )
+
+    def nearest_part(self, other: "Box") -> "Box":
+        """The part of this box that is nearest to another; if they meet, what they share."""
+        xs = [F.least(F.greatest(x, self.minx), self.maxx) for x in other.x_range]
+        ys = [F.least(F.greatest(y, self.miny), self.maxy) for y in other.y_range]
+        return Box(xs[0], ys[0], xs[1], ys[1])
 
     def meets(self, other: "Box") -> Column:
         """Whether the boxes share at least one point."""

@@ -5,35 +5,48 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tilewright.frames import number_array
 from tilewright.functions.boxes import Box
 
 CURVE_BITS = 16
+# The curve is followed this many halvings at a time, by looking up a table.
+_STEP_BITS = 4
+# The quadrants (x, y) in the order in which an unturned curve visits them.
+_QUADRANTS = [(0, 0), (0, 1), (1, 1), (1, 0)]
 
 
-def _step(swapped: int, mirrored: int, x: int, y: int) -> int:
-    """For one quadrant of a turned square: its place on the curve, then how it is turned itself."""
-    x, y = (y ^ mirrored, x ^ mirrored) if swapped else (x ^ mirrored, y ^ mirrored)
-    place = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x, y))
-    return place << 2 | (swapped ^ (place in (0, 3))) << 1 | (mirrored ^ (place == 3))
+def _step(swapped: int, mirrored: int, column: int, row: int) -> int:
+    """For one cell of a turned square: its place on the curve, then two bits for its own turn."""
+    place = 0
+    for bit in reversed(range(_STEP_BITS)):
+        x, y = (column >> bit & 1) ^ mirrored, (row >> bit & 1) ^ mirrored
+        quadrant = _QUADRANTS.index((y, x) if swapped else (x, y))
+        place = place * 4 + quadrant
+        swapped ^= quadrant in (0, 3)
+        mirrored ^= quadrant == 3
+    return place << 2 | swapped << 1 | mirrored
 
 
-def lattice_cell(point: tuple[Column, Column], frame: Box, bits: int) -> list[Column]:
+def lattice_cell(point: tuple[Column, Column], frame: Box, bits: int) -> tuple[Column, Column]:
     """Column and row of a point when each axis of the frame is halved ``bits`` times."""
-    shares = (
-        F.try_divide((value - low) * 2**bits, span)
-        for value, low, span in zip(point, frame[:2], (frame.width, frame.height))
-    )
-    return [F.least(F.coalesce(F.floor(share), F.lit(0)), F.lit(2**bits - 1)) for share in shares]
 
+    def index(value: Column, low: Column, high: Column) -> Column:
+        share = F.try_divide((value - low) * 2**bits, high - low)
+        return F.least(F.coalesce(F.floor(share), F.lit(0)), F.lit(2**bits - 1))
 
-def hilbert_position(column: Column, row: Column, bits: int = CURVE_BITS) -> Column:
-    """Place of a cell, from 0, on the curve that runs from the first to the last cell of row 0."""
-    steps = F.lit([_step(*case) for case in product((0, 1), repeat=4)])
+    return index(point[0], *frame.x_range), index(point[1], *frame.y_range)
 
-    def descend(walked: Column, bit: Column) -> Column:
-        high_x, high_y = ((axis.bitwiseAND(bit) != 0).cast("int") for axis in (column, row))
-        turn = walked.bitwiseAND(3)
-        return (walked - turn) * 4 + F.get(steps, (turn * 4 + high_x * 2 + high_y).cast("int"))
 
-    masks = F.lit([1 << bit for bit in reversed(range(bits))])
-    return F.shiftright(F.aggregate(masks, F.lit(0).cast("long"), descend), 2)
+def hilbert_position(column: Column, row: Column) -> Column:
+    """Place of a cell, from 0, on the curve that runs from the first to the last cell of row 0."""
+    side = 2**_STEP_BITS
+    cases = product((0, 1), (0, 1), range(side), range(side))
+    steps = number_array((_step(*case) for case in cases), "int")
+    position, turn = F.lit(0).cast("long"), F.lit(0)
+    for shift in reversed(range(0, CURVE_BITS, _STEP_BITS)):
+        x = F.shiftright(column, shift).bitwiseAND(side - 1)
+        y = F.shiftright(row, shift).bitwiseAND(side - 1)
+        step = F.get(steps, ((turn * side + x) * side + y).cast("int"))
+        position = position * side**2 + F.shiftright(step, 2)
+        turn = step.bitwiseAND(3)
+    return position

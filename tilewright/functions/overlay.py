@@ -136,7 +136,7 @@ def _read_ballots(ballots: pa.Array) -> Iterator[tuple]:
 
 def ballot(wkb: Column, layer: Column, votes: Column) -> Column:
     """One polygon of an overlay. All polygons of a layer must carry the same whole ``votes``."""
-    return F.struct(wkb.alias("wkb"), layer.alias("layer"), votes.cast("int").alias("votes"))
+    return F.struct(wkb.alias("wkb"), layer.alias("layer"), votes.cast("long").alias("votes"))
 
 
 def _window_cuts(segments: Segments, group, window, scan_step: float | None) -> list[tuple]:
@@ -155,7 +155,17 @@ def _window_cuts(segments: Segments, group, window, scan_step: float | None) ->
     return [(k, np.clip(x, left[k], right[k])) for k, x in cuts]
 
 
-@arrow_function("array<struct<votes int, area double>>")
+def _summed_by(row: np.ndarray, votes: np.ndarray, area: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(row, votes, area) with one entry for each row and total of votes that has any area."""
+    encoded = pa.array(votes).dictionary_encode()
+    totals, first_row = encoded.dictionary.to_numpy(), row[0] if len(row) else 0
+    slot = (row - first_row) * len(totals) + encoded.indices.to_numpy()
+    summed = np.bincount(slot, area).astype(float)
+    used = np.flatnonzero(summed)
+    return first_row + used // len(totals), totals[used % len(totals)], summed[used]
+
+
+@arrow_function("array<struct<votes bigint, area double>>")
 def st_vote_areas(ballots, minx, miny, maxx, maxy, *, scan_step: float | None = None):
     """How much ground inside a box gets each positive total of votes; a total may come twice.
 
@@ -174,15 +184,13 @@ def st_vote_areas(ballots, minx, miny, maxx, maxy, *, scan_step: float | None =
         width = np.diff(slabs.x)
         for _, slab, y, total in slabs.sweep(layer[keep], votes[keep]):
             k = np.flatnonzero(total)
-            row, totals = slabs.group[slab[k]], total.max(initial=0) + 1
+            row = slabs.group[slab[k]]
             height = np.minimum(y[k + 1], y1[row]) - np.maximum(y[k], y0[row])
             ground = np.where(height > slabs.tolerance[row], height * width[slab[k]], 0)
-            area = np.bincount(row * totals + total[k], ground).astype(float)
-            slot = np.flatnonzero(area)
-            found.append((rows.start + slot // totals, slot % totals, area[slot]))
+            found.append(_summed_by(rows.start + row, total[k], ground))
     row, total, area = stacked(found)
     bounds = offsets(np.bincount(row, minlength=len(ballots))).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, record(votes=total.astype(np.int32), area=area))
+    return pa.ListArray.from_arrays(bounds, record(votes=total, area=area))
 
 
 @arrow_function(_OUTLINE_TYPE)

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tilewright.functions.batch import POINT, Shapes, arrow_function, at_rows, record
+from tilewright.functions.boxes import Box
 from tilewright.functions.ragged import spread
 from tilewright.functions.topology import relate
 from tilewright.functions.wkb import read_repeating_wkb
@@ -93,3 +94,14 @@ def holds(predicate: str) -> Column:
     if predicate.lower() not in PREDICATES:
         raise ValueError(f"unknown predicate {predicate!r}; choose from {', '.join(PREDICATES)}")
     return PREDICATES[predicate.lower()]()
+
+
+def possible_for_boxes(predicate: str, a: Box, b: Box) -> Column:
+    """Whether shapes with these boxes, which meet, could satisfy a lower-case predicate at all."""
+    if predicate == "contains":
+        return a.covers(b)
+    if predicate == "within":
+        return b.covers(a)
+    if predicate == "equals":
+        return a.equals(b)
+    return F.lit(True)

@@ -74,8 +74,9 @@ def _misplaced_rings(shapes: Shapes) -> np.ndarray:
 def is_valid(shapes: Shapes) -> np.ndarray:
     """Whether each shape is valid. Each check sees only the shapes that passed those before."""
     valid = ~flagged(shapes.ring_shape[_degenerate_rings(shapes)], len(shapes))
-    polygonal, several_rings = shapes.dimension == 2, np.diff(shapes.shape_rings) > 1
-    for check, applies in (_tangled_rings, polygonal), (_misplaced_rings, polygonal & several_rings):
+    polygonal = shapes.dimension == 2
+    several_rings = polygonal & (np.diff(shapes.shape_rings) > 1)
+    for check, applies in (_tangled_rings, polygonal), (_misplaced_rings, several_rings):
         chosen = valid & applies
         if chosen.any():
             checked = shapes.subset(chosen)

@@ -78,7 +78,8 @@ def store_line_maps(
         cases = lines.select("case_id").distinct()
     else:
         chosen = sized(cases)
-        lines, cases = lines.join(chosen.for_join, "case_id", "left_semi"), chosen.frame
+        lines = lines.join(chosen.for_join, "case_id", "left_semi")
+        cases = chosen.frame
     store_maps(store, load_objects(lines), cases, settings)
 
 

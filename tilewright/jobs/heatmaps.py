@@ -1,16 +1,18 @@
 """The heat-map job: from outline files to stored maps, for many cases, able to resume."""
 
+import json
 import logging
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
-from itertools import batched, combinations, islice
+from dataclasses import asdict, dataclass
+from itertools import batched, combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.analysis.tile_loads import map_occupancy
-from tilewright.operators.grids import heatmap_grid
+from tilewright.frames import text_table
+from tilewright.operators.grids import checked_grid_size
 from tilewright.operators.heatmap import GRID_SIZE, checked_metric, heatmaps
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 from tilewright.operators.spatial_join import checked_predicate
@@ -18,11 +20,12 @@ from tilewright.sinks.heatmap_store import HeatmapStore
 from tilewright.sources.binary import load_binary_objects
 from tilewright.sources.case_list import read_case_ids
 from tilewright.sources.files import list_datasets, read_datasets
-from tilewright.sources.lines import ID_TAB_POLYGON, OBJECT_COLUMNS, LineFormat, load_objects
-from tilewright.workspace import materialize, text_table
+from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat, load_objects, prepared
 
 log = logging.getLogger(__name__)
 
+CASES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class MapSettings:
@@ -38,6 +41,10 @@ class MapSettings:
         """Every two algorithms, in the order that names their map."""
         return [list(pair) for pair in combinations(sorted(set(self.algos)), 2)]
 
+    def as_json(self) -> str:
+        """The settings as the manifest records them."""
+        return json.dumps(asdict(self))
+
 
 def _job_store(spark: SparkSession, results: str, job_id: str | None) -> HeatmapStore:
     return HeatmapStore(spark, f"{results.rstrip('/')}/{job_id or uuid.uuid4()}")
@@ -47,6 +54,18 @@ def _case_table(spark: SparkSession, cases: Collection[str]) -> DataFrame:
     return text_table(spark, ["case_id"], [(case_id,) for case_id in cases])
 
 
+def _outcomes(datasets: DatasetPairs, cases: DataFrame, settings: MapSettings) -> DataFrame:
+    pair = F.explode(F.lit(settings.algo_pairs).cast("array<array<string>>"))
+    status = F.when(F.col("objects").isNull(), "missing_input").otherwise("done")
+    return (
+        cases.withColumn("pair", pair)
+        .selectExpr("case_id", "pair[0] AS algo_a", "pair[1] AS algo_b")
+        .join(datasets.frames.for_join, DATASET_PAIR, "left")
+        .select(*DATASET_PAIR, status.alias("status"), "objects_a", "objects_b")
+        .withColumn("settings", F.lit(settings.as_json()))
+    )
+
+
 def store_maps(
     store: HeatmapStore, objects: DataFrame, cases: DataFrame, settings: MapSettings
 ) -> int:
@@ -54,30 +73,18 @@ def store_maps(
 
     A pair of algorithms that lacks a dataset is recorded with the status ``missing_input``.
     """
-    datasets = DatasetPairs(materialize(objects.select(*OBJECT_COLUMNS)))
-    pair = F.explode(F.lit(settings.algo_pairs).cast("array<array<string>>"))
-    wanted = cases.withColumn("pair", pair).selectExpr("case_id", "pair[0]", "pair[1]")
-    found = wanted.toDF(*DATASET_PAIR).join(datasets.frames.for_join, DATASET_PAIR, "left")
-    outcomes = found.select(
-        *DATASET_PAIR,
-        F.when(F.col("objects").isNull(), "missing_input").otherwise("done").alias("status"),
-        "objects_a",
-        "objects_b",
-        F.lit(repr(settings)).alias("settings"),
-    )
-    store.put(heatmaps(datasets, settings.metric, settings.grid_size, settings.predicate), outcomes)
+    datasets = DatasetPairs(prepared(objects))
+    tiles = heatmaps(datasets, settings.metric, settings.grid_size, settings.predicate)
+    store.put(tiles, _outcomes(datasets, cases, settings))
     return datasets.frames.rows
 
 
-def _batches_left(store: HeatmapStore, cases: list[str], size: int, settings: MapSettings):
-    """The cases still to do. A new job has at least one batch, so that it leaves a manifest."""
-    if not store.exists():
-        return list(batched(cases, size)) or [()]
+def _cases_left(store: HeatmapStore, cases: list[str], settings: MapSettings) -> list[str]:
     manifest = store.manifest()
-    if other := manifest.where(F.col("settings") != repr(settings)).first():
+    if other := manifest.where(F.col("settings") != settings.as_json()).first():
         raise ValueError(f"{store.folder} holds maps with other settings: {other.settings}")
     left = _case_table(store.spark, cases).join(manifest, "case_id", "left_anti")
-    return list(batched(sorted(row.case_id for row in left.collect()), size))
+    return sorted(row.case_id for row in left.collect())
 
 
 def run_heatmap_job(
@@ -92,7 +99,7 @@ def run_heatmap_job(
     grid_size: int = GRID_SIZE,
     predicate: str = "intersects",
     line_format: LineFormat = ID_TAB_POLYGON,
-    cases_per_batch: int = 1000,
+    cases_per_batch: int = CASES_PER_BATCH,
     max_batches: int | None = None,
 ) -> str:
     """Map every case and pair of algorithms below ``base``; returns the folder ``results/job_id``.
@@ -101,17 +108,24 @@ def run_heatmap_job(
     batch of cases is one Spark plan and is stored before the next begins. Started again under
     the same id, whether after a failure or after ``max_batches``, the job does only what is left.
     """
-    metric, predicate = checked_metric(metric), checked_predicate(predicate)
+    options = checked_metric(metric), checked_grid_size(grid_size), checked_predicate(predicate)
     found = list_datasets(spark, base, algos, cases)
     algos = sorted({dataset.algo for dataset in found} if algos is None else set(algos))
     cases = sorted({dataset.case_id for dataset in found} if cases is None else set(cases))
-    settings = MapSettings(tuple(algos), metric, grid_size, predicate)
+    settings = MapSettings(tuple(algos), *options)
+
     store = _job_store(spark, results, job_id)
-    batches = _batches_left(store, cases, cases_per_batch, settings)
-    for batch in map(set, islice(batches, max_batches)):
-        lines = read_datasets(spark, base, [d for d in found if d.case_id in batch], line_format)
-        objects = load_objects(lines, line_format)
+    if store.exists():
+        batches = list(batched(_cases_left(store, cases, settings), cases_per_batch))
+    else:
+        # A new job has at least one batch, so that it leaves a manifest.
+        batches = list(batched(cases, cases_per_batch)) or [()]
+
+    for batch in map(set, batches[:max_batches]):
+        datasets = [dataset for dataset in found if dataset.case_id in batch]
+        objects = load_objects(read_datasets(spark, base, datasets, line_format), line_format)
         made = store_maps(store, objects, _case_table(spark, batch), settings)
+        log.info("stored %d maps of %d cases in %s", made, len(batch), store.folder)
         if skipped := len(batch) * len(settings.algo_pairs) - made:
             log.warning("%d maps lack a dataset; see the manifest in %s", skipped, store.folder)
     return store.folder
@@ -144,11 +158,12 @@ def run_binary_heatmap_job(
 
     The manifest reports each map's tiles, objects per side and occupied tiles.
     """
+    metric, grid_size = checked_metric(metric), checked_grid_size(grid_size)
     objects = load_binary_objects(records).withColumnRenamed(id_column, "line_id")
-    datasets = DatasetPairs(materialize(objects.select(*OBJECT_COLUMNS)))
-    report = map_occupancy(datasets, heatmap_grid(datasets.frames, DATASET_PAIR, grid_size))
+    datasets = DatasetPairs(prepared(objects))
+    report = map_occupancy(datasets, grid_size).withColumn("status", F.lit("done"))
     store = _job_store(records.sparkSession, results, job_id)
-    store.put(heatmaps(datasets, metric, grid_size), report.withColumn("status", F.lit("done")))
+    store.put(heatmaps(datasets, metric, grid_size), report)
     return store.folder
 
 

@@ -1,29 +1,32 @@
 """Join jobs over dataset files and over prepared datasets."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.frames import suffixed
 from tilewright.functions.boxes import Box
 from tilewright.functions.predicates import holds
 from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import fold_copies, pair_weight
-from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs
+from tilewright.operators.knn import knn_join
+from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs, dataset
+from tilewright.operators.range_query import range_query
 from tilewright.operators.spatial_join import checked_predicate, relate_pairs
 from tilewright.operators.tilings import checked_method, make_tiling
 from tilewright.sinks.partitioned import store_table
-from tilewright.sources.files import path_value, read_lines
+from tilewright.sources.files import read_sets
 from tilewright.sources.lines import (
     ID_TAB_POLYGON,
-    OBJECT_COLUMNS,
     LineFormat,
     accepted,
+    load_objects,
     parse_lines,
+    prepared,
 )
-from tilewright.storage import stored_bytes
-from tilewright.workspace import materialize, union_all
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +34,7 @@ TILE_SIZE = 512
 
 
 def _prepared_pairs(parsed: DataFrame, empty_report: str | None) -> DatasetPairs:
-    rows = materialize(parsed.select(*OBJECT_COLUMNS, "object_id", "reason"))
+    rows = prepared(parsed, "object_id", "reason")
     if empty_report:
         usable = rows.groupBy(*DATASET).agg(F.bool_or(F.col("reason").isNull()).alias("usable"))
         store_table(usable.where("NOT usable").drop("usable"), empty_report)
@@ -56,7 +59,11 @@ def join_datasets(
 
 
 def join_by_tile(
-    datasets: DatasetPairs, predicate: str, method: str, tile_size: int, distance: float | None
+    datasets: DatasetPairs,
+    predicate: str,
+    method: str,
+    tile_size: int,
+    distance: float | None = None,
 ) -> DataFrame:
     """One row for each joined pair and each tile that both its boxes meet.
 
@@ -64,26 +71,10 @@ def join_by_tile(
     """
     members = datasets.members(datasets.objects.drop("wkb"))
     tiling = make_tiling(method, members, DATASET_PAIR, tile_size, "line_id")
-    a, b = Box.of("_a"), Box.of("_b")
-    facing = Box(*(F.least(F.greatest(a[i], b[i % 2]), b[i % 2 + 2]) for i in range(4)))
+    facing = Box.of("_b").nearest_part(Box.of("_a"))
     return tiling.place(datasets.join(predicate, distance), facing).drop("tile_size", "tiles_met")
 
 
-def _read_sets(spark, paths: Sequence[str], by_case: bool, line_format: LineFormat) -> DataFrame:
-    """The lines of all paths, with each path's number from 1 in the place of the algorithm."""
-    sets = []
-    for number, path in enumerate(paths, 1):
-        present = [path] if stored_bytes(spark, path) else []
-        if not present:
-            log.warning("skipping %s, which is empty or missing", path)
-        case_id = path_value(spark, path, 1, "case_id") if by_case else F.lit("").alias("case_id")
-        lines = read_lines(spark, present, line_format)
-        sets.append(lines.select("line_id", F.lit(number).alias("algo"), case_id, "line"))
-    if line_format.numbered:
-        return union_all(sets)
-    return union_all(sets).withColumn("line_id", F.col("line_id") * len(paths) + F.col("algo"))
-
-
 def join_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -105,7 +96,7 @@ def join_files(
     method = None if tiling is None else checked_method(tiling)
     if len(paths) < 2:
         raise ValueError("a join needs at least two datasets")
-    lines = _read_sets(spark, paths, by_case, line_format)
+    lines = read_sets(spark, paths, by_case, line_format)
     datasets = _prepared_pairs(parse_lines(lines, line_format), empty_report)
     if method is None:
         pairs = datasets.join(predicate, distance)
@@ -114,6 +105,40 @@ def join_files(
     return pairs.withColumnsRenamed({"algo_a": "set_number_a", "algo_b": "set_number_b"})
 
 
+def nearest_in_files(
+    spark: SparkSession,
+    paths: tuple[str, str],
+    k: int,
+    max_distance: float = math.inf,
+    *,
+    by_case: bool = False,
+    line_format: LineFormat = ID_TAB_POLYGON,
+) -> DataFrame:
+    """The ``knn_join`` of the first dataset with the second, with the ids that the files give."""
+    lines = read_sets(spark, paths, by_case, line_format)
+    objects = prepared(load_objects(lines, line_format), "object_id")
+    probes, targets = dataset(objects, 1), dataset(objects, 2)
+    found = knn_join(probes, targets, k, ("line_id", "line_id"), ["case_id"], max_distance)
+    for suffix, side in ("_a", probes), ("_b", targets):
+        ids = suffixed(side.select("line_id", "object_id"), suffix)
+        found = found.join(ids, f"line_id{suffix}")
+    return found.select("case_id", "object_id_a", "neighbor_rank", "object_id_b", "distance")
+
+
+def window_in_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    window: Sequence[float],
+    predicate: str = "intersects",
+    *,
+    by_case: bool = False,
+    line_format: LineFormat = ID_TAB_POLYGON,
+) -> DataFrame:
+    """The ``range_query`` over any number of datasets; ``set_number`` counts paths from 1."""
+    objects = load_objects(read_sets(spark, paths, by_case, line_format), line_format)
+    return range_query(objects, window, predicate).withColumnRenamed("algo", "set_number")
+
+
 def count_by_predicate(left: DataFrame, right: DataFrame, predicates: Sequence[str]) -> DataFrame:
     """For two prepared tables: per shared case and predicate, ``pairs`` and their ``objects_a``.
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.frames import text_table
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.functions.geometry import SHAPE_COLUMNS
 from tilewright.operators.pairwise import DATASET
@@ -20,7 +21,7 @@ from tilewright.sources.lines import (
     parse_lines,
     rejected,
 )
-from tilewright.workspace import materialize, text_table
+from tilewright.workspace import materialize_parsed
 
 
 def quarantine_lines(parsed: DataFrame, path: str) -> DataFrame:
@@ -38,7 +39,7 @@ def prepare_datasets(
     """
     parsed = parse_lines(read_layout(spark, base, line_format=line_format), line_format)
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-    parsed = materialize(parsed.withColumn("line", bad_line))
+    parsed = materialize_parsed(parsed.withColumn("line", bad_line))
     quarantine_lines(parsed, f"{target}/rejected")
     objects = accepted(parsed).drop("line")
     return store_and_read(objects, f"{target}/objects", order=[*DATASET, "minx"])
@@ -79,7 +80,7 @@ def describe_datasets(
 
 def prepare_annotations(layers: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Load hand-drawn layers into ``target/annotations`` and ``target/rejected``."""
-    parsed = materialize(parse_annotations(layers))
+    parsed = materialize_parsed(parse_annotations(layers))
     store_table(parsed.where("NOT usable").drop("usable", *SHAPE_COLUMNS), f"{target}/rejected")
     return store_and_read(parsed.where("usable").drop("usable", "wkt"), f"{target}/annotations")
 
@@ -96,9 +97,11 @@ def export_polygon_files(
     Copies of a document are written once. Unusable documents go to ``base/_unusable/documents``.
     """
     selected = flatten_documents(documents)
-    for name, value in ("execution_id", execution_id), ("case_id", case_id):
-        selected = selected if value is None else selected.where(F.col(name) == value)
-    scaled = materialize(to_pixels(selected.distinct(), images))
+    if execution_id is not None:
+        selected = selected.where(F.col("execution_id") == execution_id)
+    if case_id is not None:
+        selected = selected.where(F.col("case_id") == case_id)
+    scaled = materialize_parsed(to_pixels(selected.distinct(), images))
     usable = scaled.where("reason IS NULL").drop("ring", "reason")
     write_layout(usable.withColumns({"algo": F.col("execution_id"), "line": polygon_line()}), base)
     unusable = scaled.where("reason IS NOT NULL").select(*selected.columns, "reason")

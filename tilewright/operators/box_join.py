@@ -15,19 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from tilewright.frames import suffixed, union_all
 from tilewright.functions.boxes import Box
 from tilewright.operators.cells import (
     CELL_COLUMNS,
     SizeClass,
     cell_exponent,
+    cell_of,
     cover,
     fits_cells,
     size_classes,
 )
-from tilewright.workspace import BROADCAST_BYTES, sized, union_all
+from tilewright.workspace import Sized, fits_broadcast, sized
 
+# One task gets about this many rows of one side of a cell at most.
 HOT_CELL_ROWS = 4096
-_MOST_SPLITS = 4096
+# Hot cells are spotted in a sample that holds about this many of those rows.
+_SAMPLED_ROWS = 32
+_MOST_PARTS = 4096
 # Each coarser set of cells is 2 to this power times as wide as the one before.
 _COARSER = 4
 
@@ -43,9 +48,13 @@ class _Side(NamedTuple):
         if len(classes) in (0, len(self.classes)):
             return self._replace(classes=classes)
         rows = self.rows.where(fits_cells(self.box, up_to))
-        rows = rows if above == -math.inf else rows.where(~fits_cells(self.box, above))
+        if above > -math.inf:
+            rows = rows.where(~fits_cells(self.box, above))
         return _Side(rows, self.box, classes)
 
+    def placed_bytes(self, exponent: int) -> int:
+        return sum(size_class.placed_bytes(exponent) for size_class in self.classes)
+
 
 def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
     """Split the join so that each pair meets once, on the cells that its larger box needs."""
@@ -60,76 +69,81 @@ def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
         yield a.between(-math.inf, finer), b.between(finer, exponent), exponent
 
 
-def _split_hot_cells(a: DataFrame, b: DataFrame, cell: list[str]):
-    """Salt the crowded cells: each side is dealt into parts, and every two parts meet once."""
-    tagged = a.select(*cell, F.lit(True).alias("a")).union(b.select(*cell, F.lit(False)))
-    parts = [
-        F.least(F.ceil(F.count_if(rows) / HOT_CELL_ROWS), F.lit(_MOST_SPLITS)).alias(name)
-        for name, rows in (("_parts_a", F.col("a")), ("_parts_b", ~F.col("a")))
-    ]
-    hot = sized(tagged.groupBy(*cell).agg(*parts).where("_parts_a > 1 OR _parts_b > 1"))
-    if not hot.rows:
-        return a, b, cell
+def _hot_cells(a: _Side, b: _Side, side: float, cell: list[str]) -> Sized:
+    """The crowded cells, with the number of parts that each side is to be dealt into.
+
+    The sample decides only how the work is spread; every row is joined whatever it shows.
+    """
+    share = min(_SAMPLED_ROWS / HOT_CELL_ROWS, 1.0)
+    sample = union_all(
+        cover(own.rows.sample(share, seed=0), own.box, side).select(*cell, F.lit(name).alias("of"))
+        for name, own in (("a", a), ("b", b))
+    )
 
-    def salted(df: DataFrame, own: str, other: str) -> DataFrame:
-        plain = [f.name for f in df.schema if isinstance(f.dataType, (NumericType, StringType))]
-        own_parts, other_parts = (F.greatest(f"_parts_{side}", F.lit(1)) for side in (own, other))
-        return df.join(hot.for_join, cell, "left").select(
-            *df.columns,
-            F.pmod(F.xxhash64(*plain), own_parts).alias(f"_salt_{own}"),
-            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"_salt_{other}"),
-        )
+    def parts(name: str) -> Column:
+        rows = F.count_if(F.col("of") == name) / share
+        return F.least(F.ceil(rows / HOT_CELL_ROWS), F.lit(_MOST_PARTS)).alias(f"_parts_{name}")
 
-    return salted(a, "a", "b"), salted(b, "b", "a"), [*cell, "_salt_a", "_salt_b"]
+    cells = sample.groupBy(*cell).agg(parts("a"), parts("b"))
+    return sized(cells.where("_parts_a > 1 OR _parts_b > 1"))
+
+
+def _salted(placed: DataFrame, hot: Sized, cell: list[str], own: str, other: str) -> DataFrame:
+    """Deal a side's rows into its own parts, and repeat them for every part of the other side."""
+    plain = [f.name for f in placed.schema if isinstance(f.dataType, (NumericType, StringType))]
+    own_parts = F.greatest(f"_parts_{own}", F.lit(1))
+    other_parts = F.greatest(f"_parts_{other}", F.lit(1))
+    return placed.join(hot.for_join, cell, "left").select(
+        *placed.columns,
+        F.pmod(F.xxhash64(*plain), own_parts).alias(f"_salt_{own}"),
+        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"_salt_{other}"),
+    )
 
 
 def _join_on_cells(a: _Side, b: _Side, exponent: int, on: Sequence[str]) -> DataFrame:
-    side, keys = 2.0**exponent, [*CELL_COLUMNS, *on]
+    side = 2.0**exponent
+    keys = [*CELL_COLUMNS, *on]
     left, right = cover(a.rows, a.box, side), cover(b.rows, b.box, side)
-    bytes_a, bytes_b = (sum(c.placed_bytes(exponent) for c in s.classes) for s in (a, b))
-    if min(bytes_a, bytes_b) > BROADCAST_BYTES:
-        left, right, keys = _split_hot_cells(left, right, keys)
-        right = right.hint("merge")
-    elif bytes_a < bytes_b:
+    bytes_a, bytes_b = a.placed_bytes(exponent), b.placed_bytes(exponent)
+    if fits_broadcast(bytes_b) and bytes_b <= bytes_a:
+        right = F.broadcast(right)
+    elif fits_broadcast(bytes_a):
         left = F.broadcast(left)
     else:
-        right = F.broadcast(right)
+        hot = _hot_cells(a, b, side, keys)
+        if hot.rows:
+            left = _salted(left, hot, keys, "a", "b")
+            right = _salted(right, hot, keys, "b", "a")
+            keys = [*keys, "_salt_a", "_salt_b"]
+        right = right.hint("merge")
 
     # Two boxes may share many cells; only the one with their lowest common corner reports them.
-    x, y = F.greatest(a.box.minx, b.box.minx), F.greatest(a.box.miny, b.box.miny)
-    owned = (F.floor(x / side) == F.col("cell_x")) & (F.floor(y / side) == F.col("cell_y"))
+    common = a.box.common(b.box)
+    owner_x, owner_y = cell_of(common.minx, common.miny, side)
+    owned = (F.col("cell_x") == owner_x) & (F.col("cell_y") == owner_y)
     return left.join(right, keys).where(a.box.meets(b.box) & owned)
 
 
-def suffixed(df: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Append a suffix to the names of all columns but those to keep."""
-    return df.toDF(*(name if name in keep else name + suffix for name in df.columns))
-
-
 def box_join(
     left: DataFrame, right: DataFrame, on: Sequence[str] = (), margin: Column | float | None = None
 ) -> DataFrame:
     """Each pair of rows with equal ``on`` values whose boxes share a point, exactly once.
 
-    Other columns get the suffixes ``_a`` and ``_b``. A ``margin`` widens the left boxes first.
+    Other columns get the suffixes ``_a`` and ``_b``. A ``margin``, which may be an expression of
+    the ``_a`` columns, widens the left boxes first.
     """
-    left, right = suffixed(left, "_a", on), suffixed(right, "_b", on)
-    box_a, box_b = Box.of("_a") if margin is None else Box.of("_a").grown(margin), Box.of("_b")
-    classes_a, classes_b = size_classes((left, box_a), (right, box_b))
-    sides = _Side(left, box_a, classes_a), _Side(right, box_b, classes_b)
-    schema = left.schema.fields + [field for field in right.schema if field.name not in on]
+    a = suffixed(left, "_a", on), Box.of("_a") if margin is None else Box.of("_a").grown(margin)
+    b = suffixed(right, "_b", on), Box.of("_b")
+    same_boxes = left is right and margin is None
+    classes_a, classes_b = size_classes(a) * 2 if same_boxes else size_classes(a, b)
+    a, b = _Side(*a, classes_a), _Side(*b, classes_b)
+
+    fields = a.rows.schema.fields + [field for field in b.rows.schema if field.name not in on]
     joins = [
-        _join_on_cells(a, b, exponent, on).select(*(field.name for field in schema))
-        for a, b, exponent in _by_scale(*sides)
-        if a.classes and b.classes
+        _join_on_cells(part_a, part_b, exponent, on).select(*(field.name for field in fields))
+        for part_a, part_b, exponent in _by_scale(a, b)
+        if part_a.classes and part_b.classes
     ]
     if joins:
         return union_all(joins)
-    return left.limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-
-
-def from_both_sides(*names: str) -> Column:
-    """Select two rows per pair: one side's named columns as ``own``, the other's as ``other``."""
-    a, b = (F.struct(*(F.col(name + s).alias(name) for name in names)) for s in ("_a", "_b"))
-    views = (F.struct(own.alias("own"), other.alias("other")) for own, other in ((a, b), (b, a)))
-    return F.inline(F.array(*views))
+    return left.limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))

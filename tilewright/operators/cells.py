@@ -6,21 +6,23 @@ of a plane, so a plane with a third of all rows just has more cells.
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.boxes import BOX_COLUMNS, Box
-from tilewright.workspace import row_bytes, union_all
+from tilewright.frames import union_all
+from tilewright.functions.boxes import Box
+from tilewright.workspace import row_bytes
 
 CELL_COLUMNS = ("cell_x", "cell_y")
 # A cell is 2 to this power times as wide as the typical shape, so few shapes straddle cells.
 _CELL_OVER_SHAPE = 2
 # A shape may cover about 2 to this power cells; larger ones are handled on coarser cells.
 _MOST_CELLS = 10
-_NO_EXTENT, _LARGEST_EXTENT = -64, 1023
+# The exponents that stand for no extent at all and for the largest finite one.
+_NO_EXTENT = -64
+_LARGEST_EXTENT = 1023
 
 
 class SizeClass(NamedTuple):
@@ -31,52 +33,70 @@ class SizeClass(NamedTuple):
     rows: int
     bytes: int
 
+    @property
+    def extent(self) -> int:
+        """The longer side, as a power of two."""
+        return max(self.width, self.height)
+
     @property
     def finest(self) -> int:
         """The smallest cells, as a power of two, that they may be copied into."""
         by_area = math.ceil((self.width + self.height - _MOST_CELLS) / 2)
-        return max(self.width - _MOST_CELLS, self.height - _MOST_CELLS, by_area)
+        return max(self.extent - _MOST_CELLS, by_area)
 
     def placed_bytes(self, exponent: int) -> int:
         """An upper bound on their size once they are copied into all their cells."""
-        spans = (2 ** max(extent - exponent, 0) + 1 for extent in (self.width, self.height))
-        return self.bytes * math.prod(spans)
+        columns = 2 ** max(self.width - exponent, 0) + 1
+        rows = 2 ** max(self.height - exponent, 0) + 1
+        return self.bytes * columns * rows
 
 
-def _exponents(box: Box) -> list[Column]:
-    bounds = F.lit(_NO_EXTENT), F.lit(_LARGEST_EXTENT)
-    logarithms = (F.ceil(F.log2(extent)) for extent in (box.width, box.height))
-    return [F.least(F.greatest(value, bounds[0]), bounds[1]) for value in logarithms]
+def _exponent(length: Column) -> Column:
+    exponent = F.ceil(F.log2(length))
+    return F.least(F.greatest(exponent, F.lit(_NO_EXTENT)), F.lit(_LARGEST_EXTENT))
 
 
 def fits_cells(box: Box, exponent: int) -> Column:
     """Whether a box may be copied into cells of a size; true from ``SizeClass.finest`` upwards."""
-    columns, rows = (F.greatest(extent - exponent, F.lit(0)) for extent in _exponents(box))
+    columns = F.greatest(_exponent(box.width) - exponent, F.lit(0))
+    rows = F.greatest(_exponent(box.height) - exponent, F.lit(0))
     return columns + rows <= _MOST_CELLS
 
 
 def size_classes(*tables: tuple[DataFrame, Box]) -> list[list[SizeClass]]:
     """A histogram of box sizes for each table, from one pass. Its length is independent of rows."""
-    rows = union_all(
-        df.select(F.lit(number), *box, row_bytes(df)).toDF("table", *BOX_COLUMNS, "bytes")
+    sizes = union_all(
+        df.select(
+            F.lit(number).alias("table"),
+            _exponent(box.width).alias("width"),
+            _exponent(box.height).alias("height"),
+            row_bytes(df).alias("bytes"),
+        )
         for number, (df, box) in enumerate(tables)
     )
-    found = rows.groupBy("table", *_exponents(Box.of())).agg(F.count("*"), F.sum("bytes")).collect()
-    return [[SizeClass(*row[1:]) for row in found if row.table == n] for n in range(len(tables))]
+    histogram = sizes.groupBy("table", "width", "height").agg(F.count("*"), F.sum("bytes"))
+    classes = [[] for _ in tables]
+    for table, *values in histogram.collect():
+        classes[table].append(SizeClass(*values))
+    return classes
 
 
 def cell_exponent(classes: Sequence[SizeClass]) -> int:
     """The cell side, as a power of two, that suits the median box; points have no say."""
-    extents = sorted((max(c.width, c.height), c.rows) for c in classes)
-    extents = [(extent, rows) for extent, rows in extents if extent > _NO_EXTENT]
-    passed = list(accumulate(rows for _, rows in extents))
-    median = (extent for (extent, _), rows in zip(extents, passed) if 2 * rows >= passed[-1])
-    return next(median, 0) + _CELL_OVER_SHAPE
-
-
-def cell_of(x: Column, y: Column, side: float, names: Sequence[str] = CELL_COLUMNS) -> list[Column]:
+    boxes = sorted((c for c in classes if c.extent > _NO_EXTENT), key=lambda c: c.extent)
+    rows_to_median = sum(c.rows for c in boxes) / 2
+    for size_class in boxes:
+        rows_to_median -= size_class.rows
+        if rows_to_median <= 0:
+            return size_class.extent + _CELL_OVER_SHAPE
+    return _CELL_OVER_SHAPE
+
+
+def cell_of(
+    x: Column, y: Column, side: Column | float, names: Sequence[str] = CELL_COLUMNS
+) -> list[Column]:
     """The cell that holds a point; its lower borders belong to it and the upper ones do not."""
-    return [F.floor(value / side).alias(name) for value, name in zip((x, y), names)]
+    return [F.floor(x / side).alias(names[0]), F.floor(y / side).alias(names[1])]
 
 
 def cell_box(side: Column | float, names: Sequence[str] = CELL_COLUMNS) -> Box:
@@ -87,6 +107,6 @@ def cell_box(side: Column | float, names: Sequence[str] = CELL_COLUMNS) -> Box:
 
 def cover(df: DataFrame, box: Box, side: float, names: Sequence[str] = CELL_COLUMNS) -> DataFrame:
     """One row for each cell that holds a point of a row's box."""
-    for name, low, high in zip(names, box[:2], box[2:]):
+    for name, (low, high) in zip(names, (box.x_range, box.y_range)):
         df = df.withColumn(name, F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
     return df

@@ -1,46 +1,103 @@
-"""Folds large groups of identical shapes, so that work on them is done once and weighted.
+"""Folds large groups of identical shapes, so that work on them is done once.
 
-Without this, m copies of an outline facing n copies of another would make m * n pairs. Small
-groups are left alone: they cost little, and most inputs then need no join at all.
+Without this, m copies of an outline facing n copies of another would be compared m * n times.
+Small groups are left alone: they cost little, and most inputs then need no extra join at all.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.workspace import materialize, sized
+from tilewright.functions.boxes import BOX_COLUMNS
+from tilewright.workspace import Sized, materialize, sized
 
-FOLD_FROM = 4
+FOLD_FROM = 8
+# When results go back to the rows of a group, one task gets about this many of those rows.
+COPIES_PER_TASK = 1024
+_MOST_TASKS = 65536
 
 
-def mark_copies(
+@dataclass(frozen=True)
+class Copies:
+    """A shape table in which one *original* stands for each large group of equal shapes.
+
+    ``marked`` has all rows, with their original's id as ``copy_of`` and the number of ``copies``
+    in their group. ``groups`` lists the large groups, and is None if there are none.
+    """
+
+    marked: DataFrame
+    id_column: str
+    groups: Sized | None = None
+
+    @property
+    def originals(self) -> DataFrame:
+        """The rows that stand for a group or for themselves; ``copies`` is their weight."""
+        if self.groups is None:
+            return self.marked.drop("copy_of")
+        return self.marked.where(F.col("copy_of") == F.col(self.id_column)).drop("copy_of")
+
+    def share(self, results: DataFrame, how: str = "left") -> DataFrame:
+        """Join every row with the results for its original, which name that as ``copy_of``.
+
+        Large groups are salted, so that their rows stay spread over many tasks.
+        """
+        if self.groups is None:
+            return self.marked.join(results, "copy_of", how)
+        parts = F.least(F.ceil(F.col("copies") / COPIES_PER_TASK), F.lit(_MOST_TASKS))
+        rows = self.marked.withColumn("_salt", F.pmod(F.xxhash64(self.id_column), parts))
+        last_salts = self.groups.for_join.select("copy_of", (parts - 1).alias("_salt"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salt", F.lit(0))))
+        results = results.join(last_salts, "copy_of", "left").withColumn("_salt", every_salt)
+        return rows.join(results, ["copy_of", "_salt"], how).drop("_salt")
+
+    def unfold(self, pairs: DataFrame, suffix: str) -> DataFrame:
+        """Repeat joined pairs for all rows that the original on one of their sides stands for."""
+        if self.groups is None:
+            return pairs
+        own = {c: c + suffix for c in self.marked.columns if c + suffix in pairs.columns}
+        others = F.struct(*pairs.drop(*own.values()).columns).alias("_pair")
+        results = pairs.select(F.col(self.id_column + suffix).alias("copy_of"), others)
+        rows = self.share(results, "inner").withColumnsRenamed(own)
+        return rows.select(*own.values(), "_pair.*").select(*pairs.columns)
+
+
+def may_have_copies(shapes: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some box occurs often enough for folding to matter. No geometry is read for this."""
+    boxes = shapes.groupBy(F.xxhash64(*keys, *BOX_COLUMNS)).count()
+    return boxes.where(F.col("count") >= FOLD_FROM).count() > 0
+
+
+def find_copies(
     shapes: DataFrame, keys: Sequence[str], id_column: str, order: Column | None = None
-) -> DataFrame:
-    """Add ``copy_of``, the id of the row that stands for this one, and its number of ``copies``.
+) -> Copies:
+    """Group the rows that are equal in ``keys`` and geometry. Ids must be unique in the table.
 
-    The first row by ``order``, by default the one with the smallest id, stands for its group.
+    The first row by ``order``, by default the one with the smallest id, is a group's original.
     """
-    group = [*keys, "_digest"]
+    alone = {"copy_of": F.col(id_column), "copies": F.lit(1).cast("long")}
+    if not may_have_copies(shapes, keys):
+        return Copies(shapes.withColumns(alone), id_column)
+
+    group = ["_digest", *keys]
     digested = shapes.withColumn("_digest", F.unhex(F.sha2("wkb", 256)))
     first = F.min(id_column) if order is None else F.min_by(id_column, order)
     groups = digested.groupBy(*group).agg(first.alias("copy_of"), F.count("*").alias("copies"))
     large = sized(groups.where(F.col("copies") >= FOLD_FROM))
-    alone = {"copy_of": F.col(id_column), "copies": F.lit(1).cast("long")}
-    if not large.rows:
-        return shapes.withColumns(alone)
     marks = (F.coalesce(name, default).alias(name) for name, default in alone.items())
-    return materialize(digested.join(large.for_join, group, "left").select(*shapes.columns, *marks))
+    marked = digested.join(large.for_join, group, "left").select(*shapes.columns, *marks)
+    return Copies(materialize(marked), id_column, large)
 
 
-def originals(marked: DataFrame, id_column: str) -> DataFrame:
-    """The rows of ``mark_copies`` that stand for a group or for themselves."""
-    return marked.where(F.col("copy_of") == F.col(id_column)).drop("copy_of")
+def fold_copies(shapes: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The shapes with each large group of copies reduced to one row of weight ``copies``."""
+    return find_copies(shapes, keys, id_column).originals
 
 
-def fold_copies(shapes: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """The shapes with large groups of copies reduced to one row; ``copies`` is each row's weight."""
-    return originals(mark_copies(shapes, keys, id_column), id_column)
+def is_folded(shapes: DataFrame) -> bool:
+    """Whether a table came from ``fold_copies``."""
+    return "copies" in shapes.columns
 
 
 def pair_weight() -> Column:

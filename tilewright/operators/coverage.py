@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.functions.overlay import ballot, st_vote_areas
 from tilewright.operators.cells import CELL_COLUMNS, cell_box, cell_exponent, cover, size_classes
 from tilewright.operators.dissolve import union_by
-from tilewright.workspace import materialize, sized, union_all
+from tilewright.workspace import materialize, sized
 
+# A cell is crowded if one layer has more polygons in it than this.
 CROWDED_LAYER = 96
 
 
@@ -24,29 +26,37 @@ def _fitting_exponent(shapes: DataFrame) -> int:
     return max([cell_exponent(classes), *(size_class.finest for size_class in classes)])
 
 
-def _cut_into_cells(shapes: DataFrame, exponent: int) -> DataFrame:
-    """One row per shape and cell, with the box narrowed to the cell."""
+def _cut_into_cells(shapes: DataFrame, keys: Sequence[str], exponent: int) -> DataFrame:
+    """One row per shape and cell, with the box narrowed to the cell.
+
+    ``cell_hash`` is quicker to count and sort by than the columns that it is made from.
+    """
     side = 2.0**exponent
-    narrowed = dict(zip(BOX_COLUMNS, Box.of().common(cell_box(side))), exponent=F.lit(exponent))
-    return cover(shapes, Box.of(), side).withColumns(narrowed).where("minx < maxx AND miny < maxy")
+    narrowed = Box.of().common(cell_box(side))
+    cell = {"exponent": F.lit(exponent), "cell_hash": F.xxhash64(*keys, *CELL_COLUMNS)}
+    pieces = cover(shapes, Box.of(), side).withColumns(narrowed.by_name() | cell)
+    return pieces.where("minx < maxx AND miny < maxy")
+
+
+def _merge_layers(pieces: DataFrame, cell: list[str]) -> DataFrame:
+    layer = [*cell, "layer", "votes"]
+    windows = pieces.groupBy(*layer).agg(*Box.of().extent().named())
+    return union_by(pieces, layer).select(*layer, "wkb").join(windows, layer)
 
 
-def _in_uncrowded_cells(shapes: DataFrame, cell: list[str]) -> DataFrame:
+def _in_uncrowded_cells(shapes: DataFrame, keys: Sequence[str], cell: list[str]) -> DataFrame:
     exponent, settled = _fitting_exponent(shapes), []
     while True:
-        placed = _cut_into_cells(shapes, exponent)
-        loads = placed.groupBy(*cell, "layer").count()
-        crowded = sized(loads.where(F.col("count") > CROWDED_LAYER).select(*cell))
+        pieces = _cut_into_cells(shapes, keys, exponent)
+        loads = pieces.groupBy("cell_hash", "layer").count()
+        crowded = sized(loads.where(F.col("count") > CROWDED_LAYER).select("cell_hash"))
         if not crowded.rows:
-            return union_all([*settled, placed])
-        settled.append(placed.join(crowded.for_join, cell, "left_anti"))
-        shapes = materialize(placed.join(crowded.for_join, cell, "left_semi").distinct())
+            return union_all([*settled, pieces])
+        settled.append(pieces.join(crowded.for_join, "cell_hash", "left_anti"))
+        shapes = materialize(pieces.join(crowded.for_join, "cell_hash", "left_semi").distinct())
         previous, exponent = exponent, _fitting_exponent(shapes)
         if exponent >= previous:
-            layer = [*cell, "layer", "votes"]
-            boxes = shapes.groupBy(*layer).agg(*Box.of().extent().named())
-            merged = union_by(shapes, layer).select(*layer, "wkb").join(boxes, layer)
-            return union_all([*settled, merged])
+            return union_all([*settled, _merge_layers(shapes, cell)])
 
 
 def vote_areas(
@@ -62,13 +72,14 @@ def vote_areas(
     were all narrowed to one window, only ground inside it counts. For ``scan_step`` see
     ``st_vote_areas``.
     """
-    cell = [*keys, "exponent", *CELL_COLUMNS]
+    cell = ["cell_hash", *keys, "exponent", *CELL_COLUMNS]
     layered = shapes.select(*keys, layer.alias("layer"), votes.alias("votes"), "wkb", *BOX_COLUMNS)
-    ballots = F.collect_list(ballot(F.col("wkb"), F.col("layer"), F.col("votes"))).alias("ballots")
     # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
-    placed = _in_uncrowded_cells(layered, cell).repartition(*keys, *CELL_COLUMNS)
-    cells = placed.groupBy(*cell).agg(ballots, *Box.of().extent().named())
-    return cells.select(*keys, F.inline(st_vote_areas("ballots", *BOX_COLUMNS, scan_step=scan_step)))
+    pieces = _in_uncrowded_cells(layered, keys, cell).repartition("cell_hash")
+    ballots = F.collect_list(ballot(F.col("wkb"), F.col("layer"), F.col("votes")))
+    cells = pieces.groupBy(*cell).agg(ballots.alias("ballots"), *Box.of().extent().named())
+    areas = st_vote_areas("ballots", *BOX_COLUMNS, scan_step=scan_step)
+    return cells.select(*keys, F.inline(areas))
 
 
 def covered_area(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,22 +88,22 @@ def covered_area(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pieces.groupBy(*keys).agg(F.sum("area").alias("covered_area"))
 
 
+def side_areas(bit_a: Column | int, bit_b: Column | int) -> list[Column]:
+    """Aggregates over ``vote_areas`` in which each layer votes with a bit of its own.
+
+    They are ``area_a`` and ``area_b``, which two of the layers cover, and their ``shared_area``.
+    """
+    in_a = F.col("votes").bitwiseAND(bit_a) != 0
+    in_b = F.col("votes").bitwiseAND(bit_b) != 0
+    return [
+        F.sum(F.when(covered, F.col("area")).otherwise(0.0)).alias(name)
+        for name, covered in (("area_a", in_a), ("area_b", in_b), ("shared_area", in_a & in_b))
+    ]
+
+
 def compare_coverage(
     shapes: DataFrame, keys: Sequence[str], is_a: Column, scan_step: float | None = None
 ) -> DataFrame:
-    """Per group, ``area_a`` and ``area_b`` of the unions of two sides, and their ``shared_area``."""
-    only_a, only_b, both = 1, 2, 3
-    side = F.when(is_a, only_a).otherwise(only_b)
-
-    def area(votes: int) -> Column:
-        return F.sum(F.when(F.col("votes") == votes, F.col("area")).otherwise(0.0))
-
-    return (
-        vote_areas(shapes, keys, side, side, scan_step)
-        .groupBy(*keys)
-        .agg(
-            (area(only_a) + area(both)).alias("area_a"),
-            (area(only_b) + area(both)).alias("area_b"),
-            area(both).alias("shared_area"),
-        )
-    )
+    """Per group, the ``side_areas`` of its two sides."""
+    bit = F.when(is_a, 1).otherwise(2)
+    return vote_areas(shapes, keys, bit, bit, scan_step).groupBy(*keys).agg(*side_areas(1, 2))

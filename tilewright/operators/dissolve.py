@@ -11,11 +11,13 @@ from tilewright.functions.geometry import st_as_text
 from tilewright.functions.hilbert import CURVE_BITS, hilbert_position, lattice_cell
 from tilewright.functions.overlay import st_union
 from tilewright.operators.copies import fold_copies
+from tilewright.operators.extents import extents
 from tilewright.operators.graphs import connected_components
 from tilewright.operators.ranking import ranked
 from tilewright.operators.spatial_join import each_pair_once, spatial_join
-from tilewright.workspace import materialize, sized
+from tilewright.workspace import materialize, sized_and_observed
 
+# No overlay is given more polygons of a group than this.
 FAN_IN = 32
 
 
@@ -24,51 +26,64 @@ def _unite(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lists.select(*keys, fields(st_union(F.col("polygons"))))
 
 
-def union_by(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group of non-null keys with its union's ``wkb``, box and ``area``.
+def condensed(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``wkb`` of at most ``FAN_IN`` polygons per group, which cover the same ground.
 
-    No call sees more than ``FAN_IN`` polygons: larger groups are merged as a tree, neighbours
-    first, so that inner boundaries vanish early.
+    Larger groups are merged as a tree, neighbours first, so that inner boundaries vanish early.
     """
-    groups = shapes.groupBy(*keys).agg(F.count("*").alias("size"), *Box.of().extent().named("_all"))
-    large = sized(groups.where(F.col("size") > FAN_IN))
+    groups = extents(shapes, keys, "_all").where(F.col("objects") > FAN_IN)
+    large, totals = sized_and_observed(groups, largest=F.max("objects"))
     if not large.rows:
-        return _unite(shapes, keys)
+        return shapes.select(*keys, "wkb")
 
     column, row = lattice_cell(Box.of().centre, Box.of("_all"), CURVE_BITS)
     placed = shapes.join(large.for_join, list(keys)).withColumns({"column": column, "row": row})
     place = hilbert_position(F.col("column"), F.col("row")).alias("place")
     merged = ranked(placed.select(*keys, "wkb", place), keys, ["place", F.xxhash64("wkb")])
-    last_position = large.frame.agg(F.max("size")).first()[0] - 1
-    while last_position:
-        merged = merged.withColumn("position", F.floor(F.col("position") / FAN_IN))
-        merged, last_position = _unite(merged, [*keys, "position"]), last_position // FAN_IN
+    last_position = totals["largest"] - 1
+    while last_position >= FAN_IN:
+        merged = merged.withColumn("position", F.expr(f"position DIV {FAN_IN}"))
+        merged = _unite(merged, [*keys, "position"])
+        last_position //= FAN_IN
     small = shapes.join(large.for_join, list(keys), "left_anti")
-    return _unite(small, keys).unionByName(merged.drop("position"))
+    return small.select(*keys, "wkb").union(merged.select(*keys, "wkb"))
 
 
-def dissolve(shapes: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """One row per group with ``members`` and its union's ``area``, box and ``wkt``.
+def union_by(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group of non-null keys with its union's ``wkb``, box and ``area``."""
+    return _unite(condensed(shapes, keys), keys)
 
-    Null keys form groups too. Only polygons that hang together are overlaid; the separate
-    patches of a group are simply strung together as text.
-    """
-    grouped = shapes.select(F.struct(*keys).alias("group"), id_column, "wkb", *BOX_COLUMNS)
-    folded = fold_copies(grouped, ["group"], id_column).withColumnRenamed(id_column, "node")
-    links = spatial_join(folded, folded, on=["group"], where=each_pair_once("node"), statistics=False)
-    members = folded.join(connected_components(links, ["group", "minx_a"]), "node", "left")
-    members = materialize(members.withColumn("patch", F.coalesce("component", "node")))
 
+def _strung_together(patches: DataFrame) -> DataFrame:
+    """Per ``group``, the ``area`` and the ``wkt`` of polygons that are known to lie apart."""
     text = st_as_text("wkb")
-    patches = union_by(members, ["group", "patch"]).select(
+    texts = patches.select(
         "group",
         "area",
         text.startswith("MULTI").alias("several"),
         F.regexp_replace(text, r"^MULTIPOLYGON \((.*)\)$|^POLYGON (.*)$", "$1$2").alias("parts"),
     )
-    parts = F.array_join(F.sort_array(F.collect_list("parts")), ",")
-    pattern = F.when((F.count("*") > 1) | F.bool_or("several"), "MULTIPOLYGON (%s)")
-    wkt = F.printf(pattern.otherwise("POLYGON %s"), parts)
-    unions = patches.groupBy("group").agg(F.sum("area").alias("area"), wkt.alias("wkt"))
-    counts = members.groupBy("group").agg(F.sum("copies").alias("members"), *Box.of().extent().named())
-    return counts.join(unions, "group").select("group.*", "members", "area", *BOX_COLUMNS, "wkt")
+    several = (F.count("*") > 1) | F.bool_or("several")
+    pattern = F.when(several, "MULTIPOLYGON (%s)").otherwise("POLYGON %s")
+    wkt = F.printf(pattern, F.array_join(F.sort_array(F.collect_list("parts")), ","))
+    return texts.groupBy("group").agg(F.sum("area").alias("area"), wkt.alias("wkt"))
+
+
+def dissolve(shapes: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """One row per group with ``members`` and its union's ``area``, box and ``wkt``.
+
+    Null keys form groups too. Only polygons that hang together are overlaid, so the only thing
+    that is ever gathered for a whole group is the text of its result.
+    """
+    grouped = shapes.select(
+        F.struct(*keys).alias("group"), F.col(id_column).alias("node"), "wkb", *BOX_COLUMNS
+    )
+    nodes = fold_copies(grouped, ["group"], "node")
+    links = spatial_join(nodes, nodes, on=["group"], where=each_pair_once("node"), statistics=False)
+    members = nodes.join(connected_components(links, ["group", "minx_a"]), "node", "left")
+    members = materialize(members.withColumn("patch", F.coalesce("component", "node")))
+
+    unions = _strung_together(union_by(members, ["patch", "group"]))
+    size = F.sum("copies").alias("members")
+    sizes = members.groupBy("group").agg(size, *Box.of().extent().named())
+    return sizes.join(unions, "group").select("group.*", "members", "area", *BOX_COLUMNS, "wkt")

@@ -11,7 +11,8 @@ from tilewright.workspace import lookup
 
 def extents(shapes: DataFrame, keys: Sequence[str], suffix: str = "") -> DataFrame:
     """Per group, the number of ``objects`` and the box around them, under an optional suffix."""
-    return shapes.groupBy(*keys).agg(F.count("*").alias("objects"), *Box.of().extent().named(suffix))
+    box = Box.of().extent().named(suffix)
+    return shapes.groupBy(*keys).agg(F.count("*").alias("objects"), *box)
 
 
 def with_extent(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:

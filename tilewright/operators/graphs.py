@@ -14,21 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.ragged import lowest_linked
-from tilewright.workspace import Sized, materialize, observed, sized, union_all
+from tilewright.session import core_count
+from tilewright.workspace import materialize, observed, sized
 
 # A task holds about this many rows at most, and is not worth starting for fewer than the least.
 MOST_TASK_ROWS = 1_000_000
-LEAST_TASK_ROWS = 20_000
+LEAST_TASK_ROWS = 10_000
 
 
-def _in_stretches(rows: Sized, order: Sequence[str], use_all_cores: bool) -> DataFrame:
-    """Equally filled partitions of rows that lie close together."""
-    tasks = max(math.ceil(rows.rows / MOST_TASK_ROWS), 1)
-    if use_all_cores:
-        cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-        tasks = max(tasks, min(cores, math.ceil(rows.rows / LEAST_TASK_ROWS)))
-    return rows.frame.repartitionByRange(tasks, *order)
+def _in_stretches(df: DataFrame, rows: int, order: Sequence[str], first_pass: bool) -> DataFrame:
+    """Equally filled partitions of rows that lie close together.
+
+    Later passes use as few tasks as memory allows, so that less and less crosses between them.
+    """
+    tasks = max(math.ceil(rows / MOST_TASK_ROWS), 1)
+    if first_pass:
+        tasks = max(tasks, min(core_count(df.sparkSession), math.ceil(rows / LEAST_TASK_ROWS)))
+    return df.repartitionByRange(tasks, *order)
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,33 +51,36 @@ def _label_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([nodes, nodes[lowest], *places], schema=links.schema)
 
 
+def _followed_through(passes: list[DataFrame]) -> DataFrame:
+    """Give the nodes of the first pass the label that their label got in all later ones."""
+    *earlier, components = passes
+    for labels in reversed(earlier):
+        merged = labels.join(components.toDF("component", "merged"), "component", "left")
+        final = F.coalesce("merged", "component").alias("component")
+        components = materialize(merged.select("node", final))
+    return components
+
+
 def connected_components(links: DataFrame, place: Sequence[str]) -> DataFrame:
     """(``node``, ``component``) for every linked node; a component is named by its lowest node.
 
     ``links`` has the columns ``node_a`` and ``node_b``, and ``place`` columns such as a plane and
     an x. Any place gives the right result; the better it follows the links, the fewer passes.
     """
-    pending, passes = sized(links.select("node_a", "node_b", *place)), []
-    while True:
-        stretches = _in_stretches(pending, [*place, "node_a", "node_b"], use_all_cores=not passes)
-        # A node has one label per task that saw it, and those labels are the next pass's links.
-        labelled = stretches.mapInArrow(_label_stretch, stretches.schema).withColumn(
-            "component", F.min("node_b").over(Window.partitionBy("node_a"))
-        )
-        disputed = F.col("node_b") != F.col("component")
-        labelled, totals = observed(labelled, disputes=F.count_if(disputed))
-        passes.append(labelled.where(~disputed).select(F.col("node_a").alias("node"), "component"))
-        if not totals["disputes"]:
-            break
-        rest = labelled.where(disputed).select(F.col("component").alias("node_a"), "node_b", *place)
-        pending = pending._replace(frame=rest, rows=totals["disputes"])
-
-    components = passes.pop()
-    while passes:
-        merged = passes.pop().join(components.toDF("component", "merged"), "component", "left")
-        components = merged.select("node", F.coalesce("merged", "component").alias("component"))
-        components = materialize(components)
-    return components
+    pending, rows, _ = sized(links.select("node_a", "node_b", *place))
+    # A node has one label per task that saw it. Where these differ, they are the next links.
+    by_label = Window.partitionBy("node_a").orderBy("node_b")
+    lowest = {"component": F.first("node_b").over(by_label), "turn": F.row_number().over(by_label)}
+    disputed = F.col("node_b") != F.col("component")
+    passes = []
+    while rows or not passes:
+        stretches = _in_stretches(pending, rows, [*place, "node_a", "node_b"], not passes)
+        labels = stretches.mapInArrow(_label_stretch, stretches.schema).withColumns(lowest)
+        labels, totals = observed(labels, disputes=F.count_if(disputed))
+        passes.append(labels.where("turn = 1").selectExpr("node_a AS node", "component"))
+        pending = labels.where(disputed).selectExpr("component AS node_a", "node_b", *place)
+        rows = totals["disputes"]
+    return _followed_through(passes)
 
 
 def _choose_in_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +90,9 @@ def _choose_in_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """
     for claims in _whole(batches):
         resource = claims["resource"].dictionary_encode().indices.to_numpy()
-        elsewhere = np.bincount(resource)[resource] < claims["claimants"].to_numpy()
-        taken, doubtful, verdicts = set(), set(resource[elsewhere].tolist()), []
+        claimed_elsewhere = np.bincount(resource)[resource] < claims["claimants"].to_numpy()
+        doubtful = set(resource[claimed_elsewhere].tolist())
+        taken, verdicts = set(), []
         rows = zip(claims["item"].to_pylist(), resource.tolist(), claims["leads"].to_pylist())
         for _, item_claims in groupby(rows, key=itemgetter(0)):
             _, wanted, leads = zip(*item_claims)
@@ -98,6 +106,15 @@ def _choose_in_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield claims.append_column("chosen", chosen).filter(chosen.is_valid())
 
 
+def _with_rivals(claims: DataFrame) -> DataFrame:
+    """Add the resource's number of ``claimants``, and whether this claim ``leads`` them."""
+    demand = claims.groupBy("resource").agg(
+        F.count("*").alias("claimants"), F.min_by("item", "priority").alias("leader")
+    )
+    leads = (F.col("item") == F.col("leader")).alias("leads")
+    return claims.join(demand, "resource").select(*claims.columns, "claimants", leads)
+
+
 def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:
     """The claims of the items that a sequential greedy choice would take.
 
@@ -105,21 +122,17 @@ def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:
     ``place``. An item is chosen exactly if no chosen item of lower priority needs one of its
     resources. Other columns are passed through.
     """
-    pending, passes = sized(claims), []
+    pending, rows, _ = sized(claims)
+    passes = []
     while True:
-        demand = pending.frame.groupBy("resource").agg(
-            F.count("*").alias("claimants"), F.min_by("item", "priority").alias("leader")
-        )
-        queued = pending.frame.join(demand, "resource").select(
-            *claims.columns, "claimants", (F.col("item") == F.col("leader")).alias("leads")
-        )
-        stretches = _in_stretches(pending._replace(frame=queued), [*place, "item"], not passes)
-        schema = queued.withColumn("chosen", F.lit(True)).schema
+        stretches = _in_stretches(_with_rivals(pending), rows, [*place, "item"], not passes)
+        schema = stretches.withColumn("chosen", F.lit(True)).schema
         decided = stretches.sortWithinPartitions("priority").mapInArrow(_choose_in_stretch, schema)
         decided, totals = observed(decided, undecided=F.count_if(~F.col("chosen")))
-        chosen, waiting = (decided.where(c).select(*claims.columns) for c in ("chosen", "!chosen"))
+        chosen = decided.where("chosen").select(*claims.columns)
         passes.append(chosen)
         if not totals["undecided"]:
             return union_all(passes)
+        waiting = decided.where("NOT chosen").select(*claims.columns)
         beaten = waiting.join(chosen.select("resource"), "resource", "left_semi").select("item")
-        pending = sized(waiting.join(beaten, "item", "left_anti"))
+        pending, rows, _ = sized(waiting.join(beaten, "item", "left_anti"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.box_join import box_join
+from tilewright.session import core_count
 from tilewright.workspace import Sized, materialize
 
 
@@ -23,23 +24,20 @@ class _EvenAxis(NamedTuple):
     divisions: Column
     tiles: Column
 
-    def bounds(self, index: Column) -> list[Column]:
-        return [
-            F.when(edge == self.divisions, self.high).otherwise(
-                self.low + edge * (self.high - self.low) / self.divisions
-            )
-            for edge in (index, index + 1)
-        ]
+    def _edge(self, number: Column) -> Column:
+        inner = self.low + number * (self.high - self.low) / self.divisions
+        return F.when(number == self.divisions, self.high).otherwise(inner)
 
-    def reached(self, start: Column, stop: Column) -> tuple[Column, Column]:
+    def _in_tiles(self, value: Column) -> Column:
         # Dividing last makes a coordinate that lies on an edge come out as a whole number.
-        first, last = (
-            F.when(value == self.high, self.divisions).otherwise(
-                F.try_divide((value - self.low) * self.divisions, self.high - self.low)
-            )
-            for value in (start, stop)
-        )
-        return F.ceil(first) - 1, F.floor(last)
+        inner = F.try_divide((value - self.low) * self.divisions, self.high - self.low)
+        return F.when(value == self.high, self.divisions).otherwise(inner)
+
+    def bounds(self, index: Column) -> tuple[Column, Column]:
+        return self._edge(index), self._edge(index + 1)
+
+    def reached(self, start: Column, stop: Column) -> tuple[Column, Column]:
+        return F.ceil(self._in_tiles(start)) - 1, F.floor(self._in_tiles(stop))
 
 
 class _SteppedAxis(NamedTuple):
@@ -50,29 +48,37 @@ class _SteppedAxis(NamedTuple):
     length: Column
     tiles: Column
 
-    def bounds(self, index: Column) -> list[Column]:
+    def bounds(self, index: Column) -> tuple[Column, Column]:
         start = (self.low + index * self.stride).cast("double")
-        return [start, start + self.length]
+        return start, start + self.length
 
     def reached(self, start: Column, stop: Column) -> tuple[Column, Column]:
-        first, last = start - self.low - self.length, stop - self.low
-        return F.ceil(first / self.stride), F.floor(last / self.stride)
+        first = F.ceil((start - self.low - self.length) / self.stride)
+        return first, F.floor((stop - self.low) / self.stride)
 
 
-class Grid:
-    """One regular grid per group. ``tile_id`` counts from 1, along y first and then along x."""
+_Axis = _EvenAxis | _SteppedAxis
 
-    label = "tile_id"
 
-    def __init__(self, frames: Sized, keys: Sequence[str], x_axis, y_axis):
-        self.keys, columns = list(keys), {}
+def _as_columns(axis: _Axis, prefix: str) -> tuple[dict[str, Column], _Axis]:
+    """The columns that store an axis, and the same axis read from these."""
+    columns = {f"_{prefix}_{name}": value for name, value in axis._asdict().items()}
+    return columns, axis._make(map(F.col, columns))
 
-        def stored(axis, prefix: str):
-            names = [f"_{prefix}_{field}" for field in axis._fields]
-            columns.update(zip(names, axis))
-            return axis._make(map(F.col, names))
 
-        self._x, self._y = stored(x_axis, "x"), stored(y_axis, "y")
+class Grid:
+    """One regular grid per group. ``tile_id`` counts from 1, along y first and then along x.
+
+    Tiles are found by arithmetic, so only one row per group is ever joined to the shapes.
+    """
+
+    label = "tile_id"
+
+    def __init__(self, frames: Sized, keys: Sequence[str], x_axis: _Axis, y_axis: _Axis):
+        self.keys = list(keys)
+        x_columns, self._x = _as_columns(x_axis, "x")
+        y_columns, self._y = _as_columns(y_axis, "y")
+        columns = x_columns | y_columns
         layout = frames.frame.withColumns(columns).select(*keys, *columns)
         self._layout = frames._replace(frame=layout)
 
@@ -81,36 +87,44 @@ class Grid:
 
     def tiles(self) -> DataFrame:
         """The keys, ``tile_id`` and box of every tile."""
-        column, row = (F.explode(F.sequence(F.lit(0), a.tiles - 1)) for a in (self._x, self._y))
-        columns = self._layout.frame.withColumn("_column", column)
-        cores = columns.sparkSession.sparkContext.defaultParallelism
-        tiles = columns.repartition(cores, *self.keys, "_column").withColumn("_row", row)
-        (minx, maxx), (miny, maxy) = self._x.bounds(F.col("_column")), self._y.bounds(F.col("_row"))
-        return tiles.select(*self.keys, self._tile_id(), *Box(minx, miny, maxx, maxy).named())
+        layout = self._layout.frame
+        minx, maxx = self._x.bounds(F.col("_column"))
+        miny, maxy = self._y.bounds(F.col("_row"))
+        return (
+            layout.withColumn("_column", F.explode(F.sequence(F.lit(0), self._x.tiles - 1)))
+            .repartition(core_count(layout.sparkSession), *self.keys, "_column")
+            .withColumn("_row", F.explode(F.sequence(F.lit(0), self._y.tiles - 1)))
+            .select(*self.keys, self._tile_id(), *Box(minx, miny, maxx, maxy).named())
+        )
 
     def place(self, df: DataFrame, box: Box) -> DataFrame:
-        """One row per tile that a row's box meets, with ``tile_id`` and the number of ``tiles_met``.
+        """One row per tile that a row's box meets, with ``tile_id`` and the count ``tiles_met``.
 
         Rows are matched to grids by the keys that they have, and gain the other keys.
         """
-        reached, indexes = {}, []
-        for name, axis, interval in ("column", self._x, box[::2]), ("row", self._y, box[1::2]):
-            first, last = axis.reached(*interval)
-            reached[f"_first_{name}"] = F.greatest(first, F.lit(0))
-            reached[f"_last_{name}"] = F.least(last, axis.tiles - 1)
-            first, last = F.col(f"_first_{name}"), F.col(f"_last_{name}")
-            indexes.append(F.explode(F.when(first <= last, F.sequence(first, last))))
-        met = F.expr("(_last_column - _first_column + 1) * (_last_row - _first_row + 1)")
+        left, right = self._x.reached(*box.x_range)
+        bottom, top = self._y.reached(*box.y_range)
+        reached = {
+            "_left": F.greatest(left, F.lit(0)),
+            "_right": F.least(right, self._x.tiles - 1),
+            "_bottom": F.greatest(bottom, F.lit(0)),
+            "_top": F.least(top, self._y.tiles - 1),
+        }
         return (
             df.join(self._layout.for_join, [key for key in self.keys if key in df.columns])
             .withColumns(reached)
-            .withColumn("_column", indexes[0])
-            .withColumn("_row", indexes[1])
-            .withColumn("tiles_met", met)
+            .withColumn("_column", _each_from_to("_left", "_right"))
+            .withColumn("_row", _each_from_to("_bottom", "_top"))
+            .withColumn("tiles_met", F.expr("(_right - _left + 1) * (_top - _bottom + 1)"))
             .select(*dict.fromkeys([*self.keys, *df.columns]), self._tile_id(), "tiles_met")
         )
 
 
+def _each_from_to(first: str, last: str) -> Column:
+    """One row per number in a range, and none if the range is empty."""
+    return F.explode(F.when(F.col(first) <= F.col(last), F.sequence(first, last)))
+
+
 @dataclass(frozen=True)
 class TileTable:
     """Tiles of any size and position: a table of keys, a ``label`` column and a box."""
@@ -151,35 +165,42 @@ def fixed_grid(frames: Sized, keys: Sequence[str], tile_sizes: Sequence[int]) ->
 
     ``frames`` has one row per group with its number of ``objects`` and its box.
     """
-    box, wanted = Box.of(), F.col("objects") / F.col("tile_size")
+    box, objects, tile_size = Box.of(), F.col("objects"), F.col("tile_size")
     longer, shorter = F.greatest(box.width, box.height), F.least(box.width, box.height)
-    squared = F.try_divide(F.col("objects") * longer, F.col("tile_size") * shorter)
-    along = F.when(longer == 0, 1).otherwise(F.ceil(F.coalesce(F.sqrt(squared), wanted)))
-    across = F.ceil(F.col("objects") / (F.col("tile_size") * along))
-    wide = box.width >= box.height
-    columns, rows = F.when(wide, along).otherwise(across), F.when(wide, across).otherwise(along)
-    axes = _EvenAxis(*box[::2], columns, columns), _EvenAxis(*box[1::2], rows, rows)
-    grids, count = for_each_size(frames.frame, tile_sizes), len(tile_sizes)
-    layout = Sized(grids, frames.rows * count, frames.bytes * count)
-    return Grid(layout, [*keys, "tile_size"], *axes)
-
-
-def _divisions(size: int) -> int:
+    along = (
+        F.when(longer == 0, 1)
+        .when(shorter == 0, F.ceil(objects / tile_size))
+        .otherwise(F.ceil(F.sqrt(F.try_divide(objects * longer, tile_size * shorter))))
+    )
+    across = F.when(shorter == 0, 1).otherwise(F.ceil(objects / (tile_size * along)))
+    columns = F.when(box.width >= box.height, along).otherwise(across)
+    rows = F.when(box.width >= box.height, across).otherwise(along)
+
+    repeated = for_each_size(frames.frame, tile_sizes)
+    grids = Sized(repeated, frames.rows * len(tile_sizes), frames.bytes * len(tile_sizes))
+    x_axis, y_axis = _EvenAxis(*box.x_range, columns, columns), _EvenAxis(*box.y_range, rows, rows)
+    return Grid(grids, [*keys, "tile_size"], x_axis, y_axis)
+
+
+def checked_grid_size(size: int) -> int:
+    """The number of tiles per axis of a heat map. Fewer than 2 are refused."""
     if size < 2:
         raise ValueError("a heat-map grid needs a size of at least 2")
-    return size - 1
+    return size
 
 
 def heatmap_grid(frames: Sized, keys: Sequence[str], size: int) -> Grid:
     """``size`` by ``size`` tiles whose last column and row start at the far edges of each box."""
-    box, counts = Box.of(), (F.lit(_divisions(size)), F.lit(size))
-    return Grid(frames, keys, _EvenAxis(*box[::2], *counts), _EvenAxis(*box[1::2], *counts))
+    divisions, tiles = F.lit(checked_grid_size(size) - 1), F.lit(size)
+    x_axis = _EvenAxis(*Box.of().x_range, divisions, tiles)
+    y_axis = _EvenAxis(*Box.of().y_range, divisions, tiles)
+    return Grid(frames, keys, x_axis, y_axis)
 
 
 def fits_integer_grid(size: int) -> Column:
     """Whole-pixel grids need a box without negative coordinates and a pixel per division."""
-    box = Box.of()
-    return (F.least(box.minx, box.miny) >= 0) & (F.least(box.width, box.height) >= _divisions(size))
+    box, divisions = Box.of(), checked_grid_size(size) - 1
+    return (F.least(box.minx, box.miny) >= 0) & (F.least(box.width, box.height) >= divisions)
 
 
 def integer_grid(frames: Sized, keys: Sequence[str], size: int) -> Grid:
@@ -189,9 +210,9 @@ def integer_grid(frames: Sized, keys: Sequence[str], size: int) -> Grid:
     """
 
     def axis(low: Column, high: Column) -> _SteppedAxis:
-        origin, length = F.floor(low), (high - low) / _divisions(size)
+        origin, length = F.floor(low), (high - low) / (size - 1)
         tiles = F.floor((F.ceil(high) - origin) / F.floor(length)) + 1
         return _SteppedAxis(origin, F.floor(length), length, tiles)
 
-    box, fitting = Box.of(), frames._replace(frame=frames.frame.where(fits_integer_grid(size)))
-    return Grid(fitting, keys, axis(*box[::2]), axis(*box[1::2]))
+    fitting = frames._replace(frame=frames.frame.where(fits_integer_grid(size)))
+    return Grid(fitting, keys, axis(*Box.of().x_range), axis(*Box.of().y_range))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.functions.scores import dice, weighted_mean
-from tilewright.operators.copies import fold_copies
 from tilewright.operators.coverage import compare_coverage
 from tilewright.operators.grids import Tiling, heatmap_grid
-from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs
+from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 from tilewright.workspace import materialize
 
 METRICS = ("jaccard", "dice", "tile_dice")
@@ -31,8 +30,12 @@ def on_all_tiles(tiling: Tiling, values: DataFrame) -> DataFrame:
 
 def side_counts(weight: Column, name: str = "objects") -> list[Column]:
     """Aggregates over the members of a pair of datasets: the total weight on each side."""
-    on_side = {side: F.col("algo") == F.col(f"algo_{side}") for side in "ab"}
-    return [F.sum(F.when(on_side[s], weight).otherwise(0)).alias(f"{name}_{s}") for s in on_side]
+
+    def total(suffix: str) -> Column:
+        on_side = F.col("algo") == F.col("algo" + suffix)
+        return F.sum(F.when(on_side, weight).otherwise(0)).alias(name + suffix)
+
+    return [total("_a"), total("_b")]
 
 
 def mean_overlap_map(pairs: DataFrame, tiling: Tiling, score: str = "jaccard") -> DataFrame:
@@ -42,20 +45,22 @@ def mean_overlap_map(pairs: DataFrame, tiling: Tiling, score: str = "jaccard") -
     """
     keys = [key for key in tiling.keys if key in pairs.columns]
     common = pairs.select(*keys, "weight", score, *Box.of("_a").common(Box.of("_b")).named())
-    tiles = tiling.place(common, Box.of()).groupBy(*tiling.keys, tiling.label)
-    totals = F.sum("weight").alias("pairs"), weighted_mean(score).alias("statistic")
-    return on_all_tiles(tiling, tiles.agg(*totals))
+    scores = (
+        tiling.place(common, Box.of())
+        .groupBy(*tiling.keys, tiling.label)
+        .agg(F.sum("weight").alias("pairs"), weighted_mean(score).alias("statistic"))
+    )
+    return on_all_tiles(tiling, scores)
 
 
 def tile_dice_map(datasets: DatasetPairs, tiling: Tiling) -> DataFrame:
     """Per tile, each side's objects and the Dice score of their two unclipped unions."""
     tile = [*tiling.keys, tiling.label]
-    members = datasets.members(fold_copies(datasets.objects, DATASET, "line_id"))
-    placed = tiling.place(members, Box.of()).select(*tile, "algo", "copies", "wkb", *BOX_COLUMNS)
-    placed = materialize(placed)
+    placed = tiling.place(datasets.members(datasets.copies.originals), Box.of())
+    placed = materialize(placed.select(*tile, "algo", "copies", "wkb", *BOX_COLUMNS))
+    counts = placed.groupBy(*tile).agg(*side_counts(F.col("copies")))
     areas = compare_coverage(placed, tile, F.col("algo") == F.col("algo_a"))
     score = dice(F.col("shared_area"), F.col("area_a"), F.col("area_b")).alias("statistic")
-    counts = placed.groupBy(*tile).agg(*side_counts(F.col("copies")))
     return on_all_tiles(tiling, counts.join(areas.select(*tile, score), tile, "left"))
 
 
@@ -70,7 +75,8 @@ def heatmaps(
     ``jaccard`` and ``dice`` average over the pairs of objects that satisfy the predicate;
     ``tile_dice`` compares all the ground that each side covers.
     """
-    metric, grid = checked_metric(metric), heatmap_grid(datasets.frames, DATASET_PAIR, grid_size)
+    metric = checked_metric(metric)
+    grid = heatmap_grid(datasets.frames, DATASET_PAIR, grid_size)
     if metric == "tile_dice":
         return tile_dice_map(datasets, grid)
     return mean_overlap_map(datasets.weighted_join(predicate), grid, metric)

@@ -1,146 +1,99 @@
 """Exact nearest neighbours by the distance between filled shapes.
 
-One distance join, with a radius fitted to the density of the targets, answers most probes. The
-others walk down a pyramid of target counts. At each level a probe keeps only the cells that can
-still hold one of its k nearest, so an isolated probe costs a few cells per level rather than a
-comparison with its whole plane.
+One distance join, with each probe's radius fitted to the density around it, answers most probes.
+The others walk down a ``Pyramid`` of counts, so an isolated probe is never compared with its
+whole plane. Copies of a probe share one search, and of a target only the first k copies matter.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewright.functions.boxes import BOX_COLUMNS, Box
-from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance
-from tilewright.operators.box_join import suffixed
-from tilewright.operators.cells import CELL_COLUMNS, cell_of
-from tilewright.operators.copies import mark_copies, originals
-from tilewright.operators.spatial_join import distance_join, with_distance
-from tilewright.workspace import Sized, materialize, observed, row_bytes, sized
+from tilewright.frames import suffixed
+from tilewright.functions.boxes import BOX_COLUMNS
+from tilewright.functions.scores import comparable_distance
+from tilewright.operators.copies import Copies, find_copies
+from tilewright.operators.pyramid import Pyramid, Spread
+from tilewright.operators.spatial_join import pairs_within, with_distance
+from tilewright.session import core_count
+from tilewright.workspace import Sized, materialize, sized
 
-# A pyramid cell is 2 to this power times as wide as its children.
-_LEVEL_BITS = 2
-# How many halvings of the targets' extent are tried for the finest cells.
-_HALVINGS = 30
+# A limit of up to this many times a target's usual size takes in few enough to compare them all.
+_SHORT_LIMIT = 2
+_PROBES_PER_TASK = 250_000
 
 
 def _first_k(pairs: DataFrame, k: int, on: Sequence[str]) -> DataFrame:
-    nearest_first = Window.partitionBy(*on, "id_a").orderBy(comparable_distance("distance"), "id_b")
+    nearest_first = Window.partitionBy("id_a").orderBy(comparable_distance("distance"), "id_b")
     rank = F.row_number().over(nearest_first).alias("neighbor_rank")
     return pairs.select(*on, "id_a", rank, "id_b", "distance").where(F.col("neighbor_rank") <= k)
 
 
-def _nearer_than(probes, targets, k: int, radius: float, on: Sequence[str]) -> DataFrame:
-    pairs = distance_join(probes, targets, radius, on)
-    return _first_k(pairs.where(comparable_distance("distance") < radius), k, on)
+class _Search:
+    """Finds the k nearest targets strictly within a limit, which may be infinite."""
 
+    def __init__(self, targets: DataFrame, k: int, limit: float, on: Sequence[str]):
+        self.targets, self.k, self.limit, self.on = targets, k, limit, on
 
-def _pyramid_levels(targets: DataFrame, k: int, on: Sequence[str]) -> list[int]:
-    """Cell sides as powers of two, from cells that hold about k targets up to the whole extent."""
-    box, extent = Box.of(), Box.of().extent()
-    usual_size = F.exp(F.avg(F.log(F.greatest(box.width, box.height))))
-    span = F.least(F.greatest(extent.width, extent.height), F.lit(2.0**1000))
-    rows, span, usual_size = targets.agg(F.count("*"), span, F.least(usual_size, span)).first()
-    top = math.frexp(span or 1.0)[1]
-    bottom = max(math.frexp(usual_size)[1], top - _HALVINGS) if usual_size < span else top - _HALVINGS
-    exponent = F.explode(F.sequence(F.lit(bottom), F.lit(top))).alias("exponent")
-    cell = F.xxhash64(*on, *cell_of(*Box.of().centre, F.pow(F.lit(2.0), "exponent")))
-    occupied = targets.select("*", exponent).groupBy("exponent").agg(F.approx_count_distinct(cell))
-    filled = (exponent for exponent, cells in occupied.collect() if rows >= cells * (1 + k / 2))
-    finest = min(filled, default=top)
-    return list(range(finest, max(top, finest + 1), _LEVEL_BITS))
+    def _best(self, pairs: DataFrame) -> DataFrame:
+        return _first_k(pairs.where(comparable_distance("distance") < self.limit), self.k, self.on)
 
+    def _within(self, probes: DataFrame, radius: Column | float) -> DataFrame:
+        return self._best(pairs_within(probes, self.targets, radius, self.on))
 
-def _coarser(bits) -> list:
-    return [F.call_function("shiftright", F.col(name), F.lit(bits)) for name in CELL_COLUMNS]
+    def _anywhere(self, probes: Sized, pyramid: Pyramid) -> DataFrame:
+        tasks = max(core_count(probes.frame.sparkSession), probes.rows // _PROBES_PER_TASK)
+        a = suffixed(probes.frame, "_a", self.on).repartition(tasks, "id_a")
+        b = suffixed(self.targets.select("id", "wkb"), "_b")
+        pairs = pyramid.candidates(a, self.limit).join(a, "id_a").join(b, "id_b")
+        return self._best(with_distance(pairs))
 
+    def neighbours(self, probes: DataFrame) -> DataFrame:
+        spread = Spread.of(self.targets)
+        if not spread.rows:
+            return self._within(probes, 0.0)
+        if self.limit <= _SHORT_LIMIT * spread.usual_size:
+            return self._within(probes, self.limit)
 
-def _pyramid(targets: DataFrame, levels: Sequence[int], on: Sequence[str]) -> list[DataFrame]:
-    """From the top down, the cells of each level and at last the targets themselves.
+        pyramid = Pyramid(self.targets, spread, self.k, self.on)
+        probes = materialize(pyramid.with_likely_radius(probes))
+        near = self._within(probes, F.least("radius_a", F.lit(self.limit)))
+        near = near.withColumn("found", F.count("*").over(Window.partitionBy("id_a")))
+        complete = materialize(near.where(F.col("found") == self.k).drop("found"))
 
-    Each row has its parent cell, its number of ``targets`` and the box around them.
-    """
-    leaves = targets.select(*on, "id", *BOX_COLUMNS, *cell_of(*Box.of().centre, 2.0 ** levels[0]))
-    leaves = leaves.withColumn("targets", F.lit(1))
-    totals = [F.sum("targets").alias("targets"), *Box.of().extent().named()]
-    cells = (
-        leaves.groupBy(*on, *CELL_COLUMNS)
-        .agg(*totals)
-        .withColumn("level", F.explode(F.lit(list(levels))))
-        .withColumns(dict(zip(CELL_COLUMNS, _coarser(F.col("level") - levels[0]))))
-        .groupBy(*on, "level", *CELL_COLUMNS)
-        .agg(*totals)
-    )
-    counts = {f"rows{n}": F.count_if(F.col("level") == level) for n, level in enumerate(levels)}
-    cells, measured = observed(cells, widest=F.max(row_bytes(cells)), **counts)
-
-    tiers = [leaves.withColumnsRenamed({"cell_x": "parent_x", "cell_y": "parent_y"})]
-    for n, level in enumerate(levels):
-        x, y = (F.lit(0), F.lit(0)) if level == levels[-1] else _coarser(_LEVEL_BITS)
-        tier = cells.where(F.col("level") == level).withColumns({"parent_x": x, "parent_y": y})
-        rows = measured[f"rows{n}"]
-        tiers.append(Sized(tier, rows, rows * (measured["widest"] or 0)).for_join)
-    return tiers[::-1]
-
-
-def _descend(probes, targets, k: int, levels: Sequence[int], on: Sequence[str]) -> DataFrame:
-    """The k nearest targets of each probe, however far away."""
-    probes, probe, parent = suffixed(probes, "_a", on), [*on, "id_a"], [*on, "parent_x", "parent_y"]
-    carried = [*probe, *Box.of("_a"), "reach"]
-    least, most = Box.of("_a").least_distance(Box.of()), Box.of("_a").greatest_distance(Box.of())
-    in_reach = F.col("least") <= F.col("reach") * (1 + 1e-12) + DISTANCE_SLACK
-    surest_first = Window.partitionBy(*probe).orderBy("most")
-    so_far = surest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = surest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    enough = F.when(F.sum("targets").over(so_far) >= k, F.col("most"))
-    reach = F.least("reach", F.min("enough").over(overall))
-
-    live = probes.withColumns({"reach": F.lit(math.inf), "cell_x": F.lit(0), "cell_y": F.lit(0)})
-    for tier in _pyramid(targets, levels, on):
-        live = (
-            live.select(*carried, F.col("cell_x").alias("parent_x"), F.col("cell_y").alias("parent_y"))
-            .join(tier, parent)
-            .withColumns({"least": least, "most": most})
-            .where(in_reach)
-            .withColumn("enough", enough)
-            .withColumn("reach", reach)
-            .where(in_reach)
-        )
-    pairs = live.select(*probe, F.col("id").alias("id_b")).join(probes, probe)
-    return _first_k(with_distance(pairs.join(suffixed(targets, "_b", on), [*on, "id_b"])), k, on)
-
-
-def _marked(shapes: DataFrame, id_column: str, on: Sequence[str]) -> DataFrame:
-    return mark_copies(shapes.select(*on, F.col(id_column).alias("id"), "wkb", *BOX_COLUMNS), on, "id")
-
-
-def _neighbours(left, right, k: int, max_distance: float | None, on: Sequence[str]) -> DataFrame:
-    """Copies of a probe share one search, and only the first k copies of a target can matter."""
+        answered = complete.where("neighbor_rank = 1").select(F.col("id_a").alias("id"))
+        lonely = sized(probes.join(answered, "id", "left_anti"))
+        return complete.unionByName(self._anywhere(lonely, pyramid)) if lonely.rows else complete
+
+
+def _copies(shapes: DataFrame, id_column: str, on: Sequence[str]) -> Copies:
+    slim = shapes.select(*on, F.col(id_column).alias("id"), "wkb", *BOX_COLUMNS)
+    return find_copies(slim, on, "id")
+
+
+def _first_copies(copies: Copies, k: int) -> DataFrame:
+    """The rows that are among the first k of their group of copies."""
+    rows = copies.marked
+    if copies.groups is not None:
+        # Spark applies the limit in every task before it shuffles, so large groups are harmless.
+        turn = F.row_number().over(Window.partitionBy("copy_of").orderBy("id"))
+        first = rows.where("copies > 1").withColumn("turn", turn).where(F.col("turn") <= k)
+        rows = rows.where("copies = 1").unionByName(materialize(first.drop("turn")))
+    return rows.drop("copy_of", "copies")
+
+
+def _neighbours(left: Copies, right: Copies, k: int, limit: float, on: Sequence[str]) -> DataFrame:
+    search = _Search(_first_copies(right, k), k, limit, on)
+    return left.unfold(search.neighbours(left.originals.drop("copies")), "_a")
+
+
+def _check(k: int, max_distance: float) -> None:
     if k < 1:
         raise ValueError("k must be at least 1")
-    columns = [*on, "id", "wkb", *BOX_COLUMNS]
-    turn = F.row_number().over(Window.partitionBy(*on, "copy_of").orderBy("id"))
-    repeated = right.where("copies > 1").withColumn("turn", turn).where(F.col("turn") <= k)
-    targets = right.where("copies = 1").select(*columns).union(repeated.select(*columns))
-    probes = originals(left, "id").select(*columns)
-
-    if max_distance is not None:
-        found = _nearer_than(probes, targets, k, max_distance, on)
-    else:
-        levels = _pyramid_levels(targets, k, on)
-        near = _nearer_than(probes, targets, k, 2.0 ** (levels[0] - 1), on)
-        complete = F.count("*").over(Window.partitionBy(*on, "id_a")) == k
-        found = materialize(near.withColumn("complete", complete).where("complete").drop("complete"))
-        answered = found.where(F.col("neighbor_rank") == k).select(*on, F.col("id_a").alias("id"))
-        lonely = sized(probes.join(answered, [*on, "id"], "left_anti"))
-        if lonely.rows:
-            found = found.unionByName(_descend(lonely.frame, targets, k, levels, on))
-
-    copies = left.where("copy_of != id").select(*on, F.col("copy_of").alias("id_a"), "id")
-    shared = found.join(copies, [*on, "id_a"]).withColumn("id_a", F.col("id")).drop("id")
-    return found.unionByName(shared)
+    if not max_distance >= 0:
+        raise ValueError("the distance must not be negative")
 
 
 def knn_join(
@@ -149,21 +102,24 @@ def knn_join(
     k: int,
     ids: tuple[str, str],
     on: Sequence[str] = (),
-    max_distance: float | None = None,
+    max_distance: float = math.inf,
 ) -> DataFrame:
     """For each left shape its k nearest right shapes, optionally strictly within a distance.
 
-    Gives the ``on`` columns, both ids with the suffixes ``_a`` and ``_b``, ``neighbor_rank`` from
-    1 and ``distance``. Ties go to the smaller id. Fewer than k neighbours give fewer rows.
+    ``ids`` names a unique column of each table. The result has the ``on`` columns, both ids with
+    the suffixes ``_a`` and ``_b``, ``neighbor_rank`` from 1 and ``distance``. Ties go to the
+    smaller id, and fewer than k neighbours give fewer rows.
     """
-    found = _neighbours(_marked(left, ids[0], on), _marked(right, ids[1], on), k, max_distance, on)
+    _check(k, max_distance)
+    found = _neighbours(_copies(left, ids[0], on), _copies(right, ids[1], on), k, max_distance, on)
     return found.withColumnsRenamed({"id_a": f"{ids[0]}_a", "id_b": f"{ids[1]}_b"})
 
 
 def knn_self_join(shapes: DataFrame, k: int, id_column: str, on: Sequence[str] = ()) -> DataFrame:
     """Like ``knn_join`` within one table; ``mutual`` says that the neighbour returns the choice."""
-    marked = _marked(shapes, id_column, on)
-    others = _neighbours(marked, marked, k + 1, None, on).where("id_a != id_b")
-    link = Window.partitionBy(*on, F.least("id_a", "id_b"), F.greatest("id_a", "id_b"))
+    _check(k, math.inf)
+    copies = _copies(shapes, id_column, on)
+    others = _neighbours(copies, copies, k + 1, math.inf, on).where("id_a != id_b")
+    link = Window.partitionBy(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"))
     graph = _first_k(others, k, on).withColumn("mutual", F.count("*").over(link) == 2)
     return graph.withColumnsRenamed({"id_a": f"{id_column}_a", "id_b": f"{id_column}_b"})

@@ -3,20 +3,27 @@
 A *dataset* is the objects of one ``algo`` in one ``case_id``; each object has a ``line_id``.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import suffixed
 from tilewright.functions.boxes import Box
-from tilewright.operators.box_join import suffixed
-from tilewright.operators.copies import fold_copies, pair_weight
+from tilewright.operators.copies import Copies, find_copies, fold_copies, pair_weight
 from tilewright.operators.extents import extents
-from tilewright.operators.spatial_join import spatial_join
-from tilewright.workspace import sized
+from tilewright.operators.spatial_join import each_pair_once, spatial_join
+from tilewright.workspace import sized_and_observed
 
 DATASET = ["algo", "case_id"]
 DATASET_PAIR = ["case_id", "algo_a", "algo_b"]
 
 
+def dataset(objects: DataFrame, algo: str | int) -> DataFrame:
+    """The objects of one algorithm, in all cases."""
+    return objects.where(F.col("algo") == algo)
+
+
 class DatasetPairs:
     """The pairs ``algo_a < algo_b`` of each case in which both have objects.
 
@@ -24,45 +31,59 @@ class DatasetPairs:
     box around both datasets.
     """
 
-    on = ("case_id", "algo_b")
-
     def __init__(self, objects: DataFrame):
         self.objects = objects
         datasets = extents(objects, DATASET)
-        a, b = (suffixed(datasets, suffix, ["case_id"]) for suffix in ("_a", "_b"))
-        pairs = a.join(b.hint("merge"), "case_id").where("algo_a < algo_b")
-        total, box = F.col("objects_a") + F.col("objects_b"), Box.of("_a").around(Box.of("_b"))
-        counts = "objects_a", "objects_b", total.alias("objects")
-        self.frames = sized(pairs.select(*DATASET_PAIR, *counts, *box.named()))
+        a = suffixed(datasets, "_a", ["case_id"])
+        b = suffixed(datasets, "_b", ["case_id"])
+        pairs = a.join(b.hint("merge"), "case_id").where(each_pair_once("algo"))
+        frames = pairs.select(
+            *DATASET_PAIR,
+            "objects_a",
+            "objects_b",
+            (F.col("objects_a") + F.col("objects_b")).alias("objects"),
+            *Box.of("_a").around(Box.of("_b")).named(),
+        )
+        self.frames, self._algos = sized_and_observed(
+            frames,
+            first_a=F.min("algo_a"),
+            last_a=F.max("algo_a"),
+            first_b=F.min("algo_b"),
+            last_b=F.max("algo_b"),
+        )
+
+    @cached_property
+    def copies(self) -> Copies:
+        """The large groups of equal outlines within each dataset."""
+        return find_copies(self.objects, DATASET, "line_id")
 
     def members(self, objects: DataFrame) -> DataFrame:
         """Each object once for every pair that its dataset is in."""
         algo = F.explode(F.array("algo_a", "algo_b")).alias("algo")
         return objects.join(self.frames.for_join.select(*DATASET_PAIR, algo), DATASET)
 
-    def sides(self, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The two inputs of a join ``on`` the later dataset, so that none ever faces itself."""
-        pairs = self.frames.for_join.select("case_id", F.col("algo_a").alias("algo"), "algo_b")
-        later = objects.withColumnRenamed("algo", "algo_b").join(pairs, list(self.on), "left_semi")
-        return objects.join(pairs, DATASET), later
+    def _join_originals(self, predicate: str, distance: float | None) -> DataFrame:
+        # As a join of the table with itself, any number of algorithms takes a single shuffle.
+        left = right = self.copies.originals
+        algos = self._algos
+        if algos["first_a"] == algos["last_a"] and algos["first_b"] == algos["last_b"]:
+            left, right = dataset(left, algos["first_a"]), dataset(right, algos["first_b"])
+        once = each_pair_once("algo")
+        return spatial_join(left, right, predicate, ["case_id"], distance=distance, where=once)
 
     def join(self, predicate: str = "intersects", distance: float | None = None) -> DataFrame:
         """The ``spatial_join`` of every pair of datasets."""
-        return spatial_join(*self.sides(self.objects), predicate, self.on, distance=distance)
+        pairs = self._join_originals(predicate, distance).drop("copies_a", "copies_b")
+        return self.copies.unfold(self.copies.unfold(pairs, "_a"), "_b")
 
     def weighted_join(self, predicate: str = "intersects") -> DataFrame:
-        """Like ``join``, for aggregation: copies are folded and each row has a ``weight``."""
-        sides = self.sides(fold_copies(self.objects, DATASET, "line_id"))
-        return spatial_join(*sides, predicate, self.on).withColumn("weight", pair_weight())
-
-
-def dataset(objects: DataFrame, algo: str) -> DataFrame:
-    """The objects of one algorithm, in all cases."""
-    return objects.where(F.col("algo") == algo)
+        """Like ``join``, for aggregation: copies stay folded and each row has a ``weight``."""
+        return self._join_originals(predicate, None).withColumn("weight", pair_weight())
 
 
 def weighted_pairs(objects: DataFrame, algo: str) -> DataFrame:
     """The intersecting pairs of one algorithm (``_a``) with all others, each with a ``weight``."""
     folded = fold_copies(objects, DATASET, "line_id")
-    pairs = spatial_join(dataset(folded, algo), folded.where(F.col("algo") != algo), on=["case_id"])
+    others = folded.where(F.col("algo") != algo)
+    pairs = spatial_join(dataset(folded, algo), others, on=["case_id"])
     return pairs.withColumn("weight", pair_weight())

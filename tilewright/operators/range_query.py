@@ -3,13 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.batch import fields
 from tilewright.functions.boxes import Box
 from tilewright.functions.predicates import FACT_COLUMNS, holds, st_relate_box
-from tilewright.functions.text import is_finite
 from tilewright.operators.box_join import box_join
 
 
@@ -24,8 +23,9 @@ def range_query(
     minx, miny, maxx, maxy = window
     if not (all(map(math.isfinite, window)) and minx <= maxx and miny <= maxy):
         raise ValueError(f"not a window: {window}")
-    frame, wanted = Box(*(F.lit(float(bound)) for bound in window)), holds(predicate)
+    frame = Box(*(F.lit(float(bound)) for bound in window))
     near = Box.of().meets(frame)
+    wanted = holds(predicate)
     if predicate.lower() == "disjoint":
         wanted |= ~near
     else:
@@ -35,12 +35,6 @@ def range_query(
     return found.withColumn("inside", frame.covers(Box.of()))
 
 
-def is_window(box: Box) -> Column:
-    """Whether four bounds are finite and in order. A window may have no width or height."""
-    finite = is_finite(box.minx) & is_finite(box.miny) & is_finite(box.maxx) & is_finite(box.maxy)
-    return finite & (box.minx <= box.maxx) & (box.miny <= box.maxy)
-
-
 def window_join(shapes: DataFrame, windows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Each shape (``_a``) and window (``_b``) that share a point, and whether it is ``inside``.
 

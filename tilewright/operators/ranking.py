@@ -14,15 +14,18 @@ def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) ->
     A window would sort each group in one task. Here a range shuffle spreads large groups over
     many, and only one count per group and partition is needed to number the rows.
     """
+    in_order = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # Both numbers depend on how the rows were dealt out, so they are fixed before any use.
     marks = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    by = [*keys, *order]
-    rows = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumns(marks))
+    rows = materialize(in_order.withColumns(marks))
+
     runs = rows.groupBy(*keys, "_part").agg(F.count("*").alias("n"), F.max("_row").alias("last"))
     group = Window.partitionBy(*keys)
+    last_position = F.sum("n").over(group.orderBy("_part")) - 1
     offsets = runs.select(
         *keys,
         "_part",
-        (F.sum("n").over(group.orderBy("_part")) - 1 - F.col("last")).alias("_offset"),
+        (last_position - F.col("last")).alias("_offset"),
         F.sum("n").over(group).alias("group_size"),
     )
     position = (F.col("_row") + F.col("_offset")).alias("position")

@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 from tilewright.functions.batch import fields
 from tilewright.functions.boxes import Box
 from tilewright.functions.distance import st_distance
-from tilewright.functions.predicates import FACT_COLUMNS, PREDICATES, holds, st_relate
+from tilewright.functions.predicates import (
+    FACT_COLUMNS,
+    PREDICATES,
+    holds,
+    possible_for_boxes,
+    st_relate,
+)
 from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance, dice, jaccard
 from tilewright.operators.box_join import box_join
+from tilewright.operators.copies import Copies, find_copies, is_folded, may_have_copies
+from tilewright.workspace import materialize
 
 JOIN_PREDICATES = (*PREDICATES, "dwithin")
-_BOX_TESTS = {"contains": Box.covers, "within": lambda a, b: b.covers(a), "equals": Box.equals}
 
 
 def checked_predicate(predicate: str, distance: float | None = None) -> str:
     """The predicate's name in lower case. Unknown names and stray distances are refused."""
     name = predicate.lower()
     if name not in JOIN_PREDICATES:
-        raise ValueError(f"unknown predicate {predicate!r}; choose from {', '.join(JOIN_PREDICATES)}")
+        choices = ", ".join(JOIN_PREDICATES)
+        raise ValueError(f"unknown predicate {predicate!r}; choose from {choices}")
     if (name == "dwithin") != (distance is not None):
         raise ValueError("a distance goes with the predicate 'dwithin', and only with it")
+    if distance is not None and not 0 <= distance < float("inf"):
+        raise ValueError("the distance must be finite and not negative")
     return name
 
 
@@ -45,15 +55,26 @@ def with_distance(pairs: DataFrame) -> DataFrame:
     return pairs.select("*", fields(F.struct(st_distance("wkb_a", "wkb_b").alias("distance"))))
 
 
-def distance_join(
-    left: DataFrame, right: DataFrame, distance: float, on: Sequence[str] = ()
+def pairs_within(
+    left: DataFrame, right: DataFrame, distance: Column | float, on: Sequence[str]
 ) -> DataFrame:
-    """Each pair of shapes that lie at most ``distance`` apart, once, with its ``distance``."""
-    if not 0 <= distance < float("inf"):
-        raise ValueError("the distance must be finite and not negative")
+    """The pairs at most a distance apart, with their ``distance``. It may differ by left row."""
     reach = distance + DISTANCE_SLACK
-    near = box_join(left, right, on, reach).where(Box.of("_a").least_distance(Box.of("_b")) <= reach)
-    return with_distance(near).where(comparable_distance("distance") <= distance)
+    box_gap = Box.of("_a").least_distance(Box.of("_b"))
+    candidates = box_join(left, right, on, reach).where(box_gap <= reach)
+    return with_distance(candidates).where(comparable_distance("distance") <= distance)
+
+
+def _both_have_copies(left: DataFrame, right: DataFrame, on: Sequence[str]) -> bool:
+    """Copies on one side cost no more than as many different shapes; on both they multiply."""
+    if is_folded(left) or is_folded(right):
+        return False
+    return may_have_copies(left, on) and (right is left or may_have_copies(right, on))
+
+
+def _copies_without_ids(shapes: DataFrame, on: Sequence[str]) -> Copies:
+    numbered = materialize(shapes.withColumn("_row", F.monotonically_increasing_id()))
+    return find_copies(numbered, on, "_row")
 
 
 def spatial_join(
@@ -68,19 +89,29 @@ def spatial_join(
 ) -> DataFrame:
     """Each pair of shapes with equal ``on`` values for which ``predicate(left, right)`` holds.
 
-    Other columns get the suffixes ``_a`` and ``_b``; ``where`` is a condition on these that is
-    tested before the geometry. ``disjoint`` gives the near misses, whose boxes meet although
-    the shapes do not. ``dwithin`` takes a ``distance``. See ``relate_pairs`` for the statistics.
+    Other columns get the suffixes ``_a`` and ``_b``, and ``where`` is a further condition on
+    these. The result has the columns of ``relate_pairs``, so ``holds`` can ask more of it.
+
+    ``disjoint`` gives the near misses, whose boxes meet although the shapes do not. ``dwithin``
+    takes a ``distance`` and adds the exact one; it relates its pairs only for ``statistics``.
     """
     name = checked_predicate(predicate, distance)
     wanted = F.lit(True) if where is None else where
-    if name == "dwithin":
-        pairs = distance_join(left, right, distance, on).where(wanted)
-        return relate_pairs(pairs).drop(*FACT_COLUMNS) if statistics else pairs
-    if name in _BOX_TESTS:
-        wanted &= _BOX_TESTS[name](Box.of("_a"), Box.of("_b"))
-    candidates = box_join(left, right, on).where(wanted)
-    return relate_pairs(candidates, statistics).where(holds(name)).drop(*FACT_COLUMNS)
+
+    def join(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
+        if name == "dwithin":
+            near = pairs_within(a, b, distance, on).where(condition)
+            return relate_pairs(near) if statistics else near
+        condition &= possible_for_boxes(name, Box.of("_a"), Box.of("_b"))
+        return relate_pairs(box_join(a, b, on).where(condition), statistics).where(holds(name))
+
+    if not _both_have_copies(left, right, on):
+        return join(left, right, wanted)
+    copies_a = _copies_without_ids(left, on)
+    copies_b = copies_a if right is left else _copies_without_ids(right, on)
+    pairs = join(copies_a.originals, copies_b.originals, F.lit(True)).drop("copies_a", "copies_b")
+    pairs = copies_b.unfold(copies_a.unfold(pairs, "_a"), "_b")
+    return pairs.drop("_row_a", "_row_b").where(wanted)
 
 
 def each_pair_once(id_column: str) -> Column:
@@ -96,15 +127,17 @@ def self_join(
     *,
     distance: float | None = None,
 ) -> DataFrame:
-    """All ordered pairs of different rows for which the predicate holds.
+    """All ordered pairs of different rows for which the predicate holds, with their statistics.
 
     For a symmetric predicate the geometry of each pair is compared once and mirrored.
     """
     if checked_predicate(predicate, distance) in ("contains", "within"):
         different = F.col(f"{id_column}_a") != F.col(f"{id_column}_b")
-        return spatial_join(shapes, shapes, predicate, on, where=different)
+        return spatial_join(shapes, shapes, predicate, on, where=different).drop(*FACT_COLUMNS)
     once = each_pair_once(id_column)
     pairs = spatial_join(shapes, shapes, predicate, on, distance=distance, where=once)
-    mirror = {name + a: name + b for name in shapes.columns for a, b in (("_a", "_b"), ("_b", "_a"))}
-    mirrored = F.struct(*(F.col(mirror.get(name, name)).alias(name) for name in pairs.columns))
-    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirrored)))
+    columns = pairs.drop(*FACT_COLUMNS).columns
+    opposite = {f"{name}_a": f"{name}_b" for name in shapes.columns}
+    opposite |= {b: a for a, b in opposite.items()}
+    mirrored = F.struct(*(F.col(opposite.get(name, name)).alias(name) for name in columns))
+    return pairs.select(F.inline(F.array(F.struct(*columns), mirrored)))

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from tilewright.operators.extents import extents
 from tilewright.operators.grids import TileTable, Tiling, fixed_grid, for_each_size, heatmap_grid
 from tilewright.operators.tilings.binary_space import binary_space_tiles
-from tilewright.operators.tilings.ordered import hilbert_tiles, sort_tile_recursive_tiles, strip_tiles
+from tilewright.operators.tilings.ordered import (
+    hilbert_tiles,
+    sort_tile_recursive_tiles,
+    strip_tiles,
+)
 from tilewright.operators.tilings.quadtree import quadtree_tiles
 from tilewright.operators.tilings.quantile import quantile_tiles
 from tilewright.workspace import materialize, sized
@@ -29,7 +33,8 @@ TILING_METHODS = ("fixed_grid", "heatmap_grid", *_BY_ORDER, *_BY_COUNT)
 def checked_method(method: str) -> str:
     """The method's name in lower case. Unknown names are refused."""
     if method.lower() not in TILING_METHODS:
-        raise ValueError(f"unknown tiling method {method!r}; choose from {', '.join(TILING_METHODS)}")
+        choices = ", ".join(TILING_METHODS)
+        raise ValueError(f"unknown tiling method {method!r}; choose from {choices}")
     return method.lower()
 
 
@@ -40,7 +45,8 @@ def make_tiling(
 
     It is the wanted number of objects per tile, but for ``heatmap_grid`` that of tiles per axis.
     """
-    method, sized_keys = checked_method(method), [*keys, "tile_size"]
+    method = checked_method(method)
+    sized_keys = [*keys, "tile_size"]
     if method == "fixed_grid":
         return fixed_grid(sized(extents(shapes, keys)), keys, [tile_size])
     if method == "heatmap_grid":

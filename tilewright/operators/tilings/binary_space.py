@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.extents import extents
 from tilewright.operators.grids import for_each_size
 from tilewright.operators.ranking import ranked
-from tilewright.workspace import lookup, sized, union_all
+from tilewright.workspace import lookup, sized_and_observed
 
 # Larger cells are halved by a distributed sort; from this size down one task finishes a cell.
 TASK_MEMBERS = 250_000
@@ -23,34 +24,43 @@ def _halve(members: DataFrame, cell: list[str]) -> DataFrame:
     box = Box.of()
     along_x = box.width >= box.height
     centre = F.when(along_x, F.col("x")).otherwise(F.col("y"))
-    rows, half = ranked(members, cell, [centre, "id"]), F.expr("(objects + 1) DIV 2")
+    half = F.expr("(objects + 1) DIV 2")
+    rows = ranked(members, cell, [centre, "id"])
     middle = rows.where(F.col("position").between(half - 1, half))
-    cuts, cut = lookup(middle.groupBy(*cell).agg(F.avg(centre).alias("cut"))), F.col("cut")
-    upper = F.col("position") >= half
-    moved = along_x & upper, ~along_x & upper, along_x & ~upper, ~along_x & ~upper
-    child = {name: F.when(is_cut, cut).otherwise(F.col(name)) for name, is_cut in zip(BOX_COLUMNS, moved)}
-    child["tile_path"] = F.concat("tile_path", F.when(upper, "1").otherwise("0"))
-    child["objects"] = F.when(upper, F.col("objects") - half).otherwise(half)
-    child["parent_objects"] = F.col("objects")
+    cuts = lookup(middle.groupBy(*cell).agg(F.avg(centre).alias("cut")))
+
+    upper, cut = F.col("position") >= half, F.col("cut")
+    child = {
+        "minx": F.when(along_x & upper, cut).otherwise(box.minx),
+        "miny": F.when(~along_x & upper, cut).otherwise(box.miny),
+        "maxx": F.when(along_x & ~upper, cut).otherwise(box.maxx),
+        "maxy": F.when(~along_x & ~upper, cut).otherwise(box.maxy),
+        "tile_path": F.concat("tile_path", F.when(upper, "1").otherwise("0")),
+        "objects": F.when(upper, F.col("objects") - half).otherwise(half),
+        "parent_objects": F.col("objects"),
+    }
     return rows.join(cuts, cell).withColumns(child).select(*members.columns)
 
 
 def _subtree(members: pa.Table, capacity: int) -> pa.Table:
     """One cell and all cells below it, down to those with at most ``capacity`` members."""
-    ids, *centre = (members[name].to_numpy() for name in ("id", "x", "y"))
+    ids = members["id"].to_numpy()
+    centres = {axis: members[axis].to_numpy() for axis in "xy"}
     root = members.drop_columns(["id", "x", "y"]).slice(0, 1)
     cells, pending = [], [(root.to_pylist()[0], np.arange(len(ids)))]
     while pending:
         cell, rows = pending.pop()
         cells.append(cell)
-        if len(rows) > capacity:
-            axis = int(cell["maxx"] - cell["minx"] < cell["maxy"] - cell["miny"])
-            lower, upper = np.array_split(rows[np.lexsort((ids[rows], centre[axis][rows]))], 2)
-            cut = (centre[axis][lower[-1]] + centre[axis][upper[0]]) / 2
-            for digit, half, bound in ("0", lower, axis + 2), ("1", upper, axis):
-                counts = {"objects": len(half), "parent_objects": len(rows)}
-                place = {"tile_path": cell["tile_path"] + digit, BOX_COLUMNS[bound]: cut}
-                pending.append((cell | counts | place, half))
+        if len(rows) <= capacity:
+            continue
+        axis = "x" if cell["maxx"] - cell["minx"] >= cell["maxy"] - cell["miny"] else "y"
+        centre = centres[axis]
+        lower, upper = np.array_split(rows[np.lexsort((ids[rows], centre[rows]))], 2)
+        cut = (centre[lower[-1]] + centre[upper[0]]) / 2
+        for digit, half, bound in ("0", lower, f"max{axis}"), ("1", upper, f"min{axis}"):
+            counts = {"objects": len(half), "parent_objects": len(rows)}
+            place = {"tile_path": cell["tile_path"] + digit, bound: cut}
+            pending.append((cell | counts | place, half))
     return pa.Table.from_pylist(cells, root.schema)
 
 
@@ -62,22 +72,27 @@ def binary_space_tiles(
     ``tile_path`` is 'r' and a digit per split. Child 0 takes the first half by centre and id,
     and the odd member if there is one. The cut lies midway between the two halves.
     """
-    cell, capacity, (x, y) = [*keys, "tile_path"], min(tile_sizes), Box.of().centre
-    frames = sized(extents(shapes, keys))
+    cell = [*keys, "tile_path"]
+    x, y = Box.of().centre
+    frames, totals = sized_and_observed(extents(shapes, keys), largest=F.max("objects"))
     members = (
         shapes.select(*keys, F.col(id_column).alias("id"), x.alias("x"), y.alias("y"))
         .join(frames.for_join, list(keys))
         .withColumns({"tile_path": F.lit("r"), "parent_objects": F.lit(None).cast("long")})
     )
-    largest, small = frames.frame.agg(F.max("objects")).first()[0] or 0, []
-    limit = max(TASK_MEMBERS, *tile_sizes)
+
+    largest, limit = totals["largest"] or 0, max(TASK_MEMBERS, *tile_sizes)
+    small = []
     while largest > limit:
         small.append(members.where(F.col("objects") <= limit))
         members = _halve(members.where(F.col("objects") > limit), cell)
         largest = math.ceil(largest / 2)
 
+    capacity = min(tile_sizes)
     schema = members.drop("id", "x", "y").schema.toNullable()
-    grouped = union_all([*small, members]).groupBy(*cell)
-    cells = for_each_size(grouped.applyInArrow(lambda t: _subtree(t, capacity), schema), tile_sizes)
-    is_leaf = "objects <= tile_size AND (parent_objects IS NULL OR parent_objects > tile_size)"
-    return cells.where(is_leaf).select(*keys, "tile_size", "tile_path", "objects", *BOX_COLUMNS)
+    by_cell = union_all([*small, members]).groupBy(*cell)
+    cells = by_cell.applyInArrow(lambda table: _subtree(table, capacity), schema)
+    leaves = for_each_size(cells, tile_sizes).where(
+        "objects <= tile_size AND (parent_objects IS NULL OR parent_objects > tile_size)"
+    )
+    return leaves.select(*keys, "tile_size", "tile_path", "objects", *BOX_COLUMNS)

@@ -22,7 +22,9 @@ def _runs(members: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     )
 
 
-def _from_left(shapes, keys: Sequence[str], tile_sizes: Sequence[int], id_column: str) -> DataFrame:
+def _from_left(
+    shapes: DataFrame, keys: Sequence[str], tile_sizes: Sequence[int], id_column: str
+) -> DataFrame:
     boxes = shapes.select(*keys, id_column, *BOX_COLUMNS)
     return for_each_size(ranked(boxes, keys, [*Box.of().centre, id_column]), tile_sizes)
 
@@ -58,6 +60,7 @@ def hilbert_tiles(
     column, row = lattice_cell(Box.of().centre, Box.of("_all"), CURVE_BITS)
     cells = with_extent(shapes, keys).withColumns({"column": column, "row": row})
     place = hilbert_position(F.col("column"), F.col("row")).alias("place")
-    members = ranked(cells.select(*keys, id_column, *BOX_COLUMNS, place), keys, ["place", id_column])
+    boxes = cells.select(*keys, id_column, *BOX_COLUMNS, place)
+    members = ranked(boxes, keys, ["place", id_column])
     ends = F.min("place").alias("first_position"), F.max("place").alias("last_position")
     return _runs(for_each_size(members, tile_sizes), keys, *ends)

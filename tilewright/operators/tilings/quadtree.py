@@ -1,15 +1,19 @@
-"""The quadtree tiling, from counts alone: crowded cells are quartered until all are small."""
+"""The quadtree tiling, from counts alone: crowded cells are quartered until all are small.
+
+A cell is known by its ``depth`` and by its column ``i`` and row ``j`` among those of that depth.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.boxes import Box
 from tilewright.functions.hilbert import lattice_cell
 from tilewright.operators.extents import extents
 from tilewright.operators.grids import for_each_size
-from tilewright.workspace import sized, union_all
+from tilewright.workspace import sized, sized_and_observed
 
 # Cells of this depth stay whole however many centres coincide in them.
 MAX_DEPTH = 20
@@ -26,7 +30,9 @@ def _splits(centres: DataFrame, keys: Sequence[str], top: int, bottom: int) -> D
     i, j = _ancestor(MAX_DEPTH - bottom)
     finest = centres.groupBy(*keys, i.alias("i"), j.alias("j")).count()
     depths = finest.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bottom - 1))))
-    (i, j), (child_i, child_j) = (_ancestor(bottom - F.col("depth") - up) for up in (0, 1))
+
+    i, j = _ancestor(bottom - F.col("depth"))
+    child_i, child_j = _ancestor(bottom - F.col("depth") - 1)
     quarter = child_i.bitwiseAND(1) + 2 * child_j.bitwiseAND(1)
     counts = (F.sum(F.when(quarter == digit, F.col("count")).otherwise(0)) for digit in range(4))
     return depths.groupBy(*keys, "depth", i.alias("i"), j.alias("j")).agg(
@@ -39,12 +45,13 @@ def _crowded_cells(centres: DataFrame, keys: Sequence[str], capacity: int) -> Da
     passes = []
     for top in range(0, MAX_DEPTH, _DEPTHS_PER_PASS):
         bottom = min(top + _DEPTHS_PER_PASS, MAX_DEPTH)
-        crowded = sized(_splits(centres, keys, top, bottom).where(F.col("total") > capacity))
-        passes.append(crowded.frame)
         unfinished = (F.col("depth") == bottom - 1) & (F.array_max("quarters") > capacity)
-        if bottom == MAX_DEPTH or crowded.frame.where(unfinished).isEmpty():
+        cells = _splits(centres, keys, top, bottom).where(F.col("total") > capacity)
+        crowded, totals = sized_and_observed(cells, unfinished=F.count_if(unfinished))
+        passes.append(crowded.frame)
+        if not totals["unfinished"]:
             break
-        parents = crowded.for_join.where(unfinished).select(*keys, F.array("i", "j").alias("parent"))
+        parents = crowded.for_join.where(unfinished).withColumn("parent", F.array("i", "j"))
         centres = centres.withColumn("parent", F.array(*_ancestor(MAX_DEPTH - bottom + 1)))
         centres = centres.join(parents, [*keys, "parent"], "left_semi")
     return union_all(passes)
@@ -55,7 +62,7 @@ def _path() -> Column:
         return (F.getbit("i", up) + 2 * F.getbit("j", up)).cast("string")
 
     digits = F.transform(F.sequence(F.col("depth") - 1, F.lit(0)), digit)
-    return F.concat_ws("", F.lit("r"), F.when(F.col("depth") > 0, digits))
+    return F.concat_ws("", F.lit("r"), F.when(F.col("depth") > 0, digits)).alias("tile_path")
 
 
 def _bounds(frame: Box) -> Box:
@@ -63,7 +70,8 @@ def _bounds(frame: Box) -> Box:
         share = index / F.pow(F.lit(2.0), "depth")
         return F.when(share == 1, high).otherwise(low + (high - low) * share)
 
-    i, j, xs, ys = F.col("i"), F.col("j"), frame[::2], frame[1::2]
+    i, j = F.col("i"), F.col("j")
+    xs, ys = frame.x_range, frame.y_range
     return Box(edge(i, *xs), edge(j, *ys), edge(i + 1, *xs), edge(j + 1, *ys))
 
 
@@ -73,18 +81,28 @@ def quadtree_tiles(shapes: DataFrame, keys: Sequence[str], tile_sizes: Sequence[
     ``tile_path`` is 'r' and a digit per split: 1 for the high side in x plus 2 for that in y.
     A centre on a dividing line belongs to the high side.
     """
+    tree = [*keys, "tile_size"]
     frames = sized(extents(shapes, keys, "_all"))
+    roots = for_each_size(frames.frame, tile_sizes)
+    roots = roots.selectExpr(*tree, "0 AS depth", "0L AS i", "0L AS j", "objects")
+
     i, j = lattice_cell(Box.of().centre, Box.of("_all"), MAX_DEPTH)
     centres = shapes.join(frames.for_join, list(keys)).select(*keys, i.alias("i"), j.alias("j"))
-    splits = for_each_size(_crowded_cells(centres, keys, min(tile_sizes)), tile_sizes)
-    quarters = splits.where("total > tile_size").select("*", F.posexplode("quarters"))
-    children = quarters.selectExpr(
-        *keys, "tile_size", "depth + 1", "2 * i + (pos & 1)", "2 * j + (pos >> 1)", "col"
-    )
-    roots = for_each_size(frames.frame, tile_sizes).selectExpr(
-        *keys, "tile_size", "0 AS depth", "0L AS i", "0L AS j", "objects"
+    children = (
+        for_each_size(_crowded_cells(centres, keys, min(tile_sizes)), tile_sizes)
+        .where("total > tile_size")
+        .select("*", F.posexplode("quarters").alias("digit", "objects"))
+        .selectExpr(
+            *tree,
+            "depth + 1 AS depth",
+            "2 * i + digit % 2 AS i",
+            "2 * j + digit DIV 2 AS j",
+            "objects",
+        )
     )
-    leaves = roots.union(children).where(f"objects <= tile_size OR depth = {MAX_DEPTH}")
-    return leaves.join(frames.for_join.drop("objects"), list(keys)).select(
-        *keys, "tile_size", _path().alias("tile_path"), "objects", *_bounds(Box.of("_all")).named()
+    return (
+        roots.unionByName(children)
+        .where(f"objects <= tile_size OR depth = {MAX_DEPTH}")
+        .join(frames.for_join.drop("objects"), list(keys))
+        .select(*tree, _path(), "objects", *_bounds(Box.of("_all")).named())
     )

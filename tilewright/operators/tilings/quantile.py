@@ -5,25 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.boxes import Box
+from tilewright.frames import number_array
+from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.extents import extents
 from tilewright.operators.grids import for_each_size
-from tilewright.workspace import observed, sized
+from tilewright.workspace import Sized, observed, sized
 
 # Quantiles taken per division; a cut is then off by a few per cent of a division's rows at most.
 _QUANTILES_PER_DIVISION = 32
 
 
-def _sketch(value: str, most_divisions: int) -> Column:
-    steps = _QUANTILES_PER_DIVISION * most_divisions
-    shares = F.lit(",".join(str(step / steps) for step in range(steps + 1)))
-    quantiles = F.percentile_approx(value, F.split(shares, ",").cast("array<double>"), 2 * steps)
-    return quantiles.alias("quantiles")
-
-
-def _edges(low: str, high: str) -> Column:
+def _edges(low: Column, high: Column) -> Column:
     """The borders of all divisions of one axis. Without quantiles they are spaced evenly."""
-    low, high, divisions = F.col(low), F.col(high), F.col("divisions")
+    divisions = F.col("divisions")
 
     def edge(k: Column) -> Column:
         quantile = F.get("quantiles", F.rint(k / divisions * (F.size("quantiles") - 1)).cast("int"))
@@ -33,21 +27,44 @@ def _edges(low: str, high: str) -> Column:
     return F.transform(F.sequence(F.lit(0), divisions), edge)
 
 
-def _with_division(df: DataFrame, value: str, name: str, most_divisions: int) -> DataFrame:
-    """Find each value's division among the ``edges`` by bisection."""
-    df = df.withColumn(name, F.lit(0))
-    for bit in reversed(range(most_divisions.bit_length())):
-        further = F.col(name) + (1 << bit)
-        passed = (further < F.size("edges") - 1) & (F.get("edges", further) <= F.col(value))
-        df = df.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-    return df.drop("edges")
-
-
-def _divided(df: DataFrame, name: str, low: str, high: str) -> DataFrame:
-    """One row per division between the ``edges``."""
-    index = F.explode(F.sequence(F.lit(0), F.col("divisions") - 1))
-    bounds = {low: F.get("edges", F.col(name)), high: F.get("edges", F.col(name) + 1)}
-    return df.withColumn(name, index).withColumns(bounds).drop("edges")
+class _Cuts:
+    """Divides cells along one axis, and numbers the divisions in a new column."""
+
+    def __init__(self, axis: str, column: str, cell: list[str], most_divisions: int):
+        self.axis, self.column, self.cell, self.most_divisions = axis, column, cell, most_divisions
+
+    def _with_edges(self, cells: DataFrame, centres: DataFrame) -> Sized:
+        steps = _QUANTILES_PER_DIVISION * self.most_divisions
+        shares = number_array((step / steps for step in range(steps + 1)), "double")
+        quantiles = F.percentile_approx(self.axis, shares, 2 * steps).alias("quantiles")
+        sketched = cells.join(centres.groupBy(*self.cell).agg(quantiles), self.cell, "left")
+        edges = _edges(F.col(f"min{self.axis}"), F.col(f"max{self.axis}"))
+        return sized(sketched.withColumn("edges", edges).drop("quantiles"))
+
+    def _divided_cells(self, cuts: Sized) -> DataFrame:
+        number = F.col(self.column)
+        return (
+            cuts.frame.withColumn(self.column, F.explode(F.expr("sequence(0, divisions - 1)")))
+            .withColumn(f"min{self.axis}", F.get("edges", number))
+            .withColumn(f"max{self.axis}", F.get("edges", number + 1))
+            .drop("edges")
+        )
+
+    def _numbered_centres(self, cuts: Sized, centres: DataFrame) -> DataFrame:
+        """Find each centre's division by bisection."""
+        centres = centres.join(cuts.for_join.select(*self.cell, "edges"), self.cell)
+        centres = centres.withColumn(self.column, F.lit(0))
+        for bit in reversed(range(self.most_divisions.bit_length())):
+            further = F.col(self.column) + (1 << bit)
+            passed = (further < F.size("edges") - 1) & (F.get("edges", further) <= F.col(self.axis))
+            number = F.when(passed, further).otherwise(F.col(self.column))
+            centres = centres.withColumn(self.column, number)
+        return centres.drop("edges")
+
+    def apply(self, cells: DataFrame, centres: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One row per division of each cell, and the centres with the division that holds them."""
+        cuts = self._with_edges(cells, centres)
+        return self._divided_cells(cuts), self._numbered_centres(cuts, centres)
 
 
 def quantile_tiles(shapes: DataFrame, keys: Sequence[str], tile_sizes: Sequence[int]) -> DataFrame:
@@ -55,27 +72,19 @@ def quantile_tiles(shapes: DataFrame, keys: Sequence[str], tile_sizes: Sequence[
 
     A tile holds the centres on its lower borders but not those on its upper ones.
     """
-    grid, slab = [*keys, "tile_size"], [*keys, "tile_size", "slab"]
-    x, y = Box.of().centre
-    centres = shapes.select("*", x.alias("x"), y.alias("y"))
+    grid = [*keys, "tile_size"]
     divisions = F.ceil(F.sqrt(F.col("objects") / F.col("tile_size"))).cast("int")
     frames = for_each_size(extents(shapes, keys), tile_sizes).withColumn("divisions", divisions)
     frames, totals = observed(frames.drop("objects"), most=F.max("divisions"))
     most = totals["most"] or 1
 
-    def cut(cells: DataFrame, members: DataFrame, by: list[str], value: str):
-        sketches = members.groupBy(*by).agg(_sketch(value, most))
-        edges = _edges(f"min{value}", f"max{value}")
-        return sized(cells.join(sketches, by, "left").withColumn("edges", edges).drop("quantiles"))
-
-    x_cuts = cut(frames, centres, list(keys), "x")
-    centres = centres.select(*keys, "x", "y").join(x_cuts.for_join.select(*grid, "edges"), list(keys))
-    centres = _with_division(centres, "x", "slab", most)
-    y_cuts = cut(_divided(x_cuts.frame, "slab", "minx", "maxx"), centres, slab, "y")
-    centres = _with_division(centres.join(y_cuts.for_join.select(*slab, "edges"), slab), "y", "run", most)
+    x, y = Box.of().centre
+    centres = for_each_size(shapes.select(*keys, x.alias("x"), y.alias("y")), tile_sizes)
+    slabs, centres = _Cuts("x", "slab", grid, most).apply(frames, centres)
+    tiles, centres = _Cuts("y", "run", [*grid, "slab"], most).apply(slabs, centres)
 
-    tiles = _divided(y_cuts.frame, "run", "miny", "maxy")
+    tile = [*grid, "slab", "run"]
+    counts = centres.groupBy(*tile).agg(F.count("*").alias("objects"))
     tile_id = F.col("slab").cast("long") * F.col("divisions") + F.col("run") + 1
-    return tiles.join(centres.groupBy(*slab, "run").count(), [*slab, "run"], "left").select(
-        *grid, tile_id.alias("tile_id"), *Box.of().named(), F.coalesce("count", F.lit(0)).alias("objects")
-    )
+    filled = tiles.join(counts, tile, "left").fillna(0, ["objects"])
+    return filled.select(*grid, tile_id.alias("tile_id"), *BOX_COLUMNS, "objects")

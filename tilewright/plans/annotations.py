@@ -9,7 +9,6 @@ from tilewright.functions.batch import fields
 from tilewright.functions.geometry import st_as_text
 from tilewright.functions.overlay import st_buffer_line
 from tilewright.operators.dissolve import dissolve
-from tilewright.operators.knn import knn_join
 from tilewright.plans import EDGE_V1
 from tilewright.sources.annotations import load_layer
 from tilewright.sources.tables import Tables
@@ -52,10 +51,17 @@ def objects_outside_regions(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far each nucleus of the old edge version lies from a drawn tumor margin."""
     tables = Tables(spark, folder)
-    nuclei, margins = tables.objects(EDGE_V1), tables.traces().where("trace_type = 'margin'")
-    nearest = knn_join(nuclei, margins, 1, ("line_id", "trace_id"), ["case_id"])
-    nearest = nearest.selectExpr("line_id_a AS line_id", "trace_id_b AS trace_id", "distance")
-    return nuclei.select("line_id", "case_id").join(nearest, "line_id", "left")
+    margins = tables.traces().where("trace_type = 'margin'")
+    nuclei = annotated.with_nearest_trace(tables.objects(EDGE_V1), "line_id", margins)
+    return nuclei.select("line_id", "case_id", "trace_id", "distance")
+
+
+def margin_infiltration(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how the mix of clicked cell types changes with the distance from a tumor margin."""
+    tables = Tables(spark, folder)
+    margins = tables.traces().where("trace_type = 'margin'")
+    typed = tables.marks().where("cell_type IS NOT NULL")
+    return annotated.clicks_by_distance(typed, margins, band_width=50)
 
 
 def region_cell_density(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.analysis import agreement, areas, groups, matching
 from tilewright.analysis.alignment import estimate_shifts
-from tilewright.analysis.fusion import fuse
+from tilewright.analysis.fusion import fuse, rate_algorithms
 from tilewright.analysis.suppression import suppress_overlaps
 from tilewright.operators.pairwise import DatasetPairs, dataset
 from tilewright.plans import BASIN, EDGE_V1, EDGE_V2
@@ -39,6 +39,11 @@ def one_to_one_matching(spark: SparkSession, folder: str) -> DataFrame:
     return matching.one_to_one(Tables(spark, folder).objects(*_EDGES), *_EDGES)
 
 
+def panoptic_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each slide by how many nuclei both edge versions find, and how alike they draw them."""
+    return matching.panoptic_scores(Tables(spark, folder).objects(*_EDGES), *_EDGES)
+
+
 def segmentation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """List what the new edge version missed, invented, split or merged."""
     return matching.version_errors(Tables(spark, folder).objects(*_EDGES), *_EDGES)
@@ -89,6 +94,11 @@ def align_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_shifts(dataset(boxes, BASIN), dataset(boxes, EDGE_V1), reach=10, steps=5)
 
 
+def algorithm_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate each algorithm without ground truth, by how well it agrees with all the others."""
+    return rate_algorithms(Tables(spark, folder).objects())
+
+
 def fuse_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Fuse all algorithms into one outline per nucleus, weighting each by its reliability."""
     return fuse(Tables(spark, folder).objects())

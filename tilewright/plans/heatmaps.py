@@ -14,7 +14,7 @@ from tilewright.operators.pairwise import DatasetPairs, weighted_pairs
 from tilewright.operators.tilings import quadtree_tiles
 from tilewright.plans import BASIN, EDGE_V1, EDGE_V2
 from tilewright.sinks.heatmap_store import HeatmapStore
-from tilewright.sinks.partitioned import store_table
+from tilewright.sinks.partitioned import store_and_read, store_table
 from tilewright.sources.tables import Tables
 from tilewright.workspace import materialize, scratch_folder, sized
 
@@ -85,9 +85,10 @@ def heatmap_version_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def heatmap_pyramid(spark: SparkSession, folder: str) -> DataFrame:
     """Store the agreement of both edge versions for each of a viewer's eleven zoom levels."""
-    pyramid = materialize(maps.agreement_pyramid(_edge_pairs(spark, folder), side=128, levels=11))
-    store_table(pyramid, scratch_folder(spark, "pyramid"), ["case_id", "zoom_level"])
-    return pyramid
+    pyramid = maps.agreement_pyramid(_edge_pairs(spark, folder), side=128, levels=11)
+    # The coarse levels have a handful of rows each, too few for files of their own.
+    by_level = ["zoom_level", *maps.TILE]
+    return store_and_read(pyramid, scratch_folder(spark, "pyramid"), ["case_id"], by_level)
 
 
 def disagreement_zones(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.analysis.annotated import usable_windows
 from tilewright.functions.boxes import Box
 from tilewright.functions.predicates import holds
 from tilewright.jobs.joins import count_by_predicate, join_datasets
@@ -11,17 +10,11 @@ from tilewright.operators import knn
 from tilewright.operators.box_join import box_join
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, dataset
 from tilewright.operators.range_query import range_query, window_join
-from tilewright.operators.spatial_join import (
-    distance_join,
-    each_pair_once,
-    relate_pairs,
-    self_join,
-    spatial_join,
-    with_distance,
-)
+from tilewright.operators.spatial_join import each_pair_once, self_join, spatial_join, with_distance
 from tilewright.plans import BASIN, EDGE_V1, EDGE_V2
 from tilewright.sinks.records import projected_fields
 from tilewright.sources.tables import Tables
+from tilewright.sources.windows import usable_windows
 from tilewright.workspace import materialize, scratch_folder
 
 _CASE = ["case_id"]
@@ -50,7 +43,8 @@ def join_prepared_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_box_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Screen both edge versions for pairs whose boxes meet, without looking at the shapes."""
-    boxes, a, b = Tables(spark, folder).boxes(EDGE_V1, EDGE_V2), Box.of("_a"), Box.of("_b")
+    boxes = Tables(spark, folder).boxes(EDGE_V1, EDGE_V2)
+    a, b = Box.of("_a"), Box.of("_b")
     return box_join(dataset(boxes, EDGE_V1), dataset(boxes, EDGE_V2), _CASE).select(
         *_PAIR,
         (a.common(b).width * a.common(b).height).alias("box_overlap"),
@@ -68,8 +62,13 @@ def join_touches(spark: SparkSession, folder: str) -> DataFrame:
 def join_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find outlines of both edge versions that overlap in part, and what each has to itself."""
     pairs = spatial_join(*_two(spark, folder, EDGE_V1, EDGE_V2), "overlaps", _CASE)
-    own = ((F.col(f"area_{s}") - F.col("intersection_area")).alias(f"only_{s}_area") for s in "ab")
-    return pairs.select(*_PAIR, "intersection_area", *own, "jaccard")
+    return pairs.selectExpr(
+        *_PAIR,
+        "intersection_area",
+        "area_a - intersection_area AS only_a_area",
+        "area_b - intersection_area AS only_b_area",
+        "jaccard",
+    )
 
 
 def join_equals(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +93,8 @@ def join_disjoint(spark: SparkSession, folder: str) -> DataFrame:
 def join_within_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Find outlines of both edge versions that lie at most 15 pixels apart."""
     sides = _two(spark, folder, EDGE_V1, EDGE_V2)
-    return distance_join(*sides, 15, _CASE).select(*_PAIR, "distance")
+    pairs = spatial_join(*sides, "dwithin", _CASE, distance=15, statistics=False)
+    return pairs.select(*_PAIR, "distance")
 
 
 def self_join_intersects(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +145,8 @@ def join_crossing_traces(spark: SparkSession, folder: str) -> DataFrame:
 def join_marks_to_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Place each click in the regions that hold it, noting those on a region's border."""
     tables = Tables(spark, folder)
-    pairs = relate_pairs(box_join(tables.marks(), tables.regions(), _CASE), statistics=False)
-    return pairs.where(holds("intersects")).select(
+    pairs = spatial_join(tables.marks(), tables.regions(), on=_CASE, statistics=False)
+    return pairs.select(
         F.col("mark_id_a").alias("mark_id"),
         F.col("region_id_b").alias("region_id"),
         "case_id",

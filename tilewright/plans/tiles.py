@@ -1,4 +1,4 @@
-"""Queries that divide slides into tiles and judge how well that spreads the objects."""
+"""Queries that divide slides into tiles and measure how well that spreads the objects."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from tilewright.analysis.join_size import estimate_candidates
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators import tilings
 from tilewright.operators.grids import fixed_grid
+from tilewright.operators.heatmap import GRID_SIZE
 from tilewright.operators.pairwise import DatasetPairs
 from tilewright.plans import EDGE_V1, EDGE_V2
 from tilewright.sinks.partitioned import store_and_read
@@ -30,7 +31,8 @@ def tile_assignment(spark: SparkSession, folder: str) -> DataFrame:
     datasets = DatasetPairs(Tables(spark, folder).objects(EDGE_V1, EDGE_V2))
     placed = fixed_grid(datasets.frames, _CASE, TILE_SIZES).place(datasets.objects, Box.of())
     set_number = F.when(F.col("algo") == EDGE_V1, 1).otherwise(2).alias("set_number")
-    tile, copies = ["tile_size", "tile_id"], F.col("tiles_met").alias("copies")
+    copies = F.col("tiles_met").alias("copies")
+    tile = ["tile_size", "tile_id"]
     rows = placed.select("case_id", "line_id", *tile, set_number, copies, "wkb", *BOX_COLUMNS)
     stored = store_and_read(rows, scratch_folder(spark, "placed"), _CASE, order=tile)
     return stored.drop("wkb", *BOX_COLUMNS)
@@ -43,6 +45,11 @@ def tile_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return tile_loads.tile_occupancy(datasets, grid).drop(*BOX_COLUMNS)
 
 
+def heatmap_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many tiles of each heat map hold any tissue, to tell whether its grid suits it."""
+    return tile_loads.map_occupancy(DatasetPairs(Tables(spark, folder).boxes()), GRID_SIZE)
+
+
 def strip_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Cut each slide into vertical strips with equal numbers of objects."""
     return tilings.strip_tiles(Tables(spark, folder).boxes(), _CASE, TILE_SIZES, "line_id")

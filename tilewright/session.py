@@ -1,5 +1,10 @@
-"""A session with the settings that suit this library. Any other session works too."""
+"""A session with the settings that suit this library, and helpers that work with any session."""
 
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,3 +23,29 @@ DEFAULTS = {
 def build_session(name: str = "tilewright", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session; the master and resources come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def grouped_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, readers list their paths with one task per core instead of one per path."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, core_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Do independent pieces of work at once, so that their small Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]

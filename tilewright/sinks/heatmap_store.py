@@ -1,8 +1,8 @@
 """The results folder of a heat-map job::
 
-    case_id=*/algo_a=*/algo_b=*/run=*/   one map as TAB text, by descending statistic
-    _tiles/run=*/                        the same maps as Parquet, with all their columns
-    _manifest/                           per map its status, and the run that wrote it
+    case_id=CASE/map=ALGO~ALGO~RUN/   one map as TAB text, by descending statistic
+    _tiles/run=RUN/                   the same maps as Parquet, with all their columns
+    _manifest/                        per map its status, and the run that wrote it
 
 The manifest is written last. Files of a run that it does not name, whether half-written or out
 of date, are not part of the results.
@@ -10,64 +10,84 @@ of date, are not part of the results.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import BOX_COLUMNS
 from tilewright.functions.text import tab_record
 from tilewright.operators.pairwise import DATASET_PAIR
+from tilewright.session import core_count, grouped_listing
 from tilewright.sinks.partitioned import restore_empty_keys, store_and_read
 from tilewright.sinks.versioned import VersionedTable
 from tilewright.storage import literal
 
 # The fields of a text line, in order.
 LINE_FIELDS = {"statistic": "double", "tile_id": "bigint", **dict.fromkeys(BOX_COLUMNS, "double")}
-_FOLDERS = [*DATASET_PAIR, "run"]
+_FOLDERS = ["case_id", "map"]
+
+
+def _map_name(run: str) -> Column:
+    """Names a map's folder. Encoding keeps the separator out of the algorithms' names."""
+    return F.concat_ws("~", F.url_encode("algo_a"), F.url_encode("algo_b"), F.lit(run))
 
 
 class HeatmapStore:
     """Stores maps so that each is either complete or absent, and can be replaced by itself."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
         self._manifest = VersionedTable(spark, f"{folder}/_manifest")
 
+    def _tiles_folder(self, run: str) -> str:
+        return f"{self.folder}/_tiles/run={run}"
+
+    def _complete_runs(self) -> list[str]:
+        return list(self._manifest.attempts().values())
+
     def put(self, tiles: DataFrame, outcomes: DataFrame) -> None:
         """Store maps. ``outcomes`` has a row for each map that is added, replaced or withdrawn."""
         run = str(uuid.uuid4())
-        stored = store_and_read(tiles, f"{self.folder}/_tiles/run={run}")
-        # A map has a fixed number of tiles, so one task can put it in order.
-        by_map = stored.repartition(self.spark.sparkContext.defaultParallelism, *DATASET_PAIR)
+        # The maps of a case have a fixed number of tiles, so one task can put them in order.
         lines = (
-            by_map.withColumn("run", F.lit(run))
+            store_and_read(tiles, self._tiles_folder(run))
+            .repartition(core_count(self.spark), "case_id")
+            .withColumn("map", _map_name(run))
             .sortWithinPartitions(*_FOLDERS, F.desc("statistic"), "tile_id")
             .select(*_FOLDERS, tab_record(*LINE_FIELDS).alias("line"))
         )
         lines.write.mode("append").partitionBy(*_FOLDERS).text(self.folder)
-        self._manifest.commit(outcomes.withColumn("run", F.lit(run)))
+        entries = outcomes.withColumns({"run": F.lit(run), "map": _map_name(run)})
+        self._manifest.commit(entries, attempt=run)
 
     def exists(self) -> bool:
         """Whether anything has been stored completely."""
-        return bool(self._manifest.versions())
+        return bool(self._complete_runs())
 
     def manifest(self) -> DataFrame:
-        """The latest outcome of every map."""
+        """The latest outcome of every map, with the name of its ``map`` folder."""
         entries = self._manifest.read()
         outcome = F.struct(*entries.drop(*DATASET_PAIR, "version").columns)
         latest = entries.groupBy(*DATASET_PAIR).agg(F.max_by(outcome, "version").alias("outcome"))
         return latest.select(*DATASET_PAIR, "outcome.*")
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.manifest(), _FOLDERS, "left_semi").drop("run")
-
     def tiles(self) -> DataFrame:
         """All columns of the current maps."""
-        reader = self.spark.read.option("basePath", f"{self.folder}/_tiles")
-        return self._current(reader.parquet(f"{literal(self.folder)}/_tiles/*"))
+        folders = [literal(self._tiles_folder(run)) for run in self._complete_runs()]
+        if not folders:
+            raise FileNotFoundError(f"no maps have been stored in {self.folder}")
+        tiles = self.spark.read.option("basePath", f"{self.folder}/_tiles").parquet(*folders)
+        if len(folders) > 1:
+            tiles = tiles.join(self.manifest(), [*DATASET_PAIR, "run"], "left_semi")
+        return tiles.drop("run")
 
     def text_tiles(self) -> DataFrame:
         """The current maps as their text files have them."""
         columns = LINE_FIELDS | dict.fromkeys(_FOLDERS, "string")
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        rows = self.spark.read.csv(literal(self.folder), schema, sep="\t")
-        return self._current(restore_empty_keys(rows, DATASET_PAIR))
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        with grouped_listing(self.spark):
+            lines = self.spark.read.csv(literal(self.folder), schema, sep="\t")
+        # This filter is on a folder name, so the files of broken runs are never opened.
+        lines = lines.where(F.substring_index("map", "~", -1).isin(self._complete_runs()))
+        current = restore_empty_keys(lines, ["case_id"]).join(self.manifest(), _FOLDERS)
+        return current.select(*DATASET_PAIR, *LINE_FIELDS)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tilewright.session import grouped_listing
 from tilewright.storage import literal
 
 
@@ -29,7 +30,8 @@ def store_and_read(
 ) -> DataFrame:
     """Like ``store_table``, and return the table as it is stored."""
     store_table(df, path, folders, order)
-    stored = df.sparkSession.read.schema(df.schema).parquet(literal(path)).select(*df.columns)
+    with grouped_listing(df.sparkSession):
+        stored = df.sparkSession.read.schema(df.schema).parquet(literal(path)).select(*df.columns)
     return restore_empty_keys(stored, folders) if folders else stored
 
 

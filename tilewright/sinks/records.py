@@ -2,18 +2,50 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import st_as_text
-from tilewright.functions.text import pick_fields, tab_record
+from tilewright.functions.text import pick_fields, split_fields, tab_record
+from tilewright.storage import literal
+
+# The fields of a record, in order. The tile is its id or path, and is empty without a tiling.
+RECORD_FIELDS = {
+    "set_number_a": "int",
+    "object_id_a": "string",
+    "wkt_a": "string",
+    "set_number_b": "int",
+    "object_id_b": "string",
+    "wkt_b": "string",
+    "area_a": "double",
+    "area_b": "double",
+    "jaccard": "double",
+    "dice": "double",
+    "tile": "string",
+}
+_POSITIONS = r"(?:[1-9][0-9]*(?:,[1-9][0-9]*)*)?"
 
 
 def write_join_records(pairs: DataFrame, path: str) -> None:
-    """Write one line per row: each side's set number, id and WKT, both areas, scores and tile."""
-    tile = [name for name in ("tile_id", "tile_path") if name in pairs.columns]
-    a, b = ((f"set_number_{s}", f"object_id_{s}", st_as_text(f"wkb_{s}")) for s in "ab")
-    record = tab_record(*a, *b, "area_a", "area_b", "jaccard", "dice", *tile)
-    pairs.select(record.alias("line")).write.text(path)
+    """Write the rows of ``join_files`` as lines of the ``RECORD_FIELDS``."""
+    labels = [F.col(label) for label in ("tile_id", "tile_path") if label in pairs.columns]
+    texts = {"wkt_a": st_as_text("wkb_a"), "wkt_b": st_as_text("wkb_b")}
+    rows = pairs.withColumns(texts | {"tile": labels[0] if labels else F.lit(None)})
+    rows.select(tab_record(*RECORD_FIELDS)).write.text(path, lineSep="\n")
+
+
+def read_join_records(spark: SparkSession, path: str) -> DataFrame:
+    """Written records as typed columns."""
+    values = split_fields("value", "\t")
+    columns = (
+        F.get(values, position).try_cast(kind).alias(name)
+        for position, (name, kind) in enumerate(RECORD_FIELDS.items())
+    )
+    return spark.read.text(literal(path), lineSep="\n").select(*columns)
+
+
+def _positions(listed: str) -> list[int]:
+    return [int(position) for position in listed.split(",") if position]
 
 
 def projected_fields(projection: str, delimiters: tuple[str, str] = ("\t", "\t")) -> list[Column]:
@@ -22,11 +54,10 @@ def projected_fields(projection: str, delimiters: tuple[str, str] = ("\t", "\t")
     A projection such as ``3,1:2`` lists positions from 1, those of the left side before the
     colon. A side without positions keeps all its fields.
     """
-    positions = r"(?:[1-9][0-9]*(?:,[1-9][0-9]*)*)?"
-    if not re.fullmatch(f"{positions}(?::{positions})?", projection):
+    if not re.fullmatch(f"{_POSITIONS}(?::{_POSITIONS})?", projection):
         raise ValueError(f"not a projection: {projection!r}")
-    left, right = ([*map(int, re.findall("[0-9]+", s))] for s in projection.partition(":")[::2])
+    left, _, right = projection.partition(":")
     return [
-        pick_fields("line_a", delimiters[0], left).alias("left_fields"),
-        pick_fields("line_b", delimiters[1], right).alias("right_fields"),
+        pick_fields("line_a", delimiters[0], _positions(left)).alias("left_fields"),
+        pick_fields("line_b", delimiters[1], _positions(right)).alias("right_fields"),
     ]

@@ -2,47 +2,86 @@
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilewright.storage import literal, matching
 
+# A rolling table stores all its rows at every version that is a multiple of this.
+SNAPSHOT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Each attempt at a version gets a folder of its own and counts once Spark marks it complete.
 
     A writer that is stopped therefore leaves nothing that readers see, and repeating a version
-    changes nothing. Versions may be increments (``read``) or snapshots (``latest``).
+    changes nothing. Versions may be increments (``read``) or snapshots (``latest``). There must
+    be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
 
-    def versions(self) -> dict[int, str]:
-        """The folder of every complete version."""
+    def attempts(self) -> dict[int, str]:
+        """The name of the complete attempt at every version that has one."""
         markers = matching(self.spark, self.path, "version=*/attempt=*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/version=(\d+)/[^/]+)/_SUCCESS", marker) for marker in markers)
-        return {int(match[2]): match[1] for match in found}
+        found = (re.search(r"/version=(\d+)/attempt=([^/]+)/_SUCCESS$", path) for path in markers)
+        return {int(match[1]): match[2] for match in found}
+
+    def _folder(self, version: int, attempt: str) -> str:
+        return f"{self.path}/version={version}/attempt={attempt}"
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+    def commit(self, rows: DataFrame, version: int | None = None, attempt: str = "") -> None:
         """Write a version, by default the next one, unless it is complete already."""
-        complete = self.versions()
-        version = max(complete, default=-1) + 1 if version is None else version
+        complete = self.attempts()
+        if version is None:
+            version = max(complete, default=-1) + 1
         if version not in complete:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/version={version}/attempt={uuid.uuid4()}")
+            writer.parquet(self._folder(version, attempt or str(uuid.uuid4())))
 
     def read(self, versions: range | None = None) -> DataFrame:
         """The rows of all complete versions, or of some, with their ``version``."""
-        wanted = [at for n, at in self.versions().items() if versions is None or n in versions]
-        if not wanted:
+        folders = [
+            literal(self._folder(version, attempt))
+            for version, attempt in self.attempts().items()
+            if versions is None or version in versions
+        ]
+        if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(*map(literal, wanted)).drop("attempt")
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
 
     def latest(self) -> DataFrame:
         """The rows of the last complete version."""
-        last = max(self.versions(), default=0)
+        last = max(self.attempts(), default=0)
         return self.read(range(last, last + 1)).drop("version")
+
+
+@dataclass(frozen=True)
+class RollingTable:
+    """A stored result that a stream updates without rewriting it for every batch.
+
+    A batch stores only its changes. ``combine`` folds such rows, which carry their ``version``,
+    into one current row per key. Regular snapshots keep the number of versions to read small.
+    """
+
+    versions: VersionedTable
+    combine: Callable[[DataFrame], DataFrame]
+
+    def _since_snapshot(self, last: int) -> DataFrame:
+        return self.versions.read(range(last - last % SNAPSHOT_EVERY, last + 1))
+
+    def update(self, changes: DataFrame, batch: int) -> None:
+        """Commit the changes of a batch. Doing so again has no effect."""
+        if batch and batch % SNAPSHOT_EVERY == 0:
+            newest = changes.withColumn("version", F.lit(batch))
+            changes = self.combine(self._since_snapshot(batch - 1).unionByName(newest))
+        self.versions.commit(changes, batch)
+
+    def current(self) -> DataFrame:
+        """The result after the last complete batch."""
+        return self.combine(self._since_snapshot(max(self.versions.attempts(), default=0)))

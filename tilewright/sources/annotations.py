@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
 from tilewright.functions.batch import fields
 from tilewright.functions.geometry import LINES, POLYGONS, st_from_text
-from tilewright.workspace import union_all
 
 # The kinds of shape that each layer may hold. A layer's id column is its name plus "_id".
 LAYER_KINDS = {"region": POLYGONS, "trace": LINES, "mark": ("POINT",)}
@@ -30,9 +30,7 @@ def load_layer(rows: DataFrame, layer: str) -> DataFrame:
 def parse_annotations(layers: Mapping[str, DataFrame]) -> DataFrame:
     """All layers in one table: ``layer``, ``shape_id``, ``case_id``, ``wkt``, shape, ``usable``."""
     rows = union_all(
-        table.select(F.lit(layer), f"{layer}_id", "case_id", "wkt").toDF(
-            "layer", "shape_id", "case_id", "wkt"
-        )
+        table.selectExpr(f"'{layer}' AS layer", f"{layer}_id AS shape_id", "case_id", "wkt")
         for layer, table in layers.items()
     )
     return _parsed(rows)

@@ -1,10 +1,18 @@
 """Outlines that are held as well-known binary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.batch import fields
 from tilewright.functions.geometry import POLYGONS, SHAPE_COLUMNS, st_from_binary
+from tilewright.storage import literal
+
+_STORED_SCHEMA = "line_id bigint, object_id string, wkb binary, algo string, case_id string"
+
+
+def read_binary_datasets(spark: SparkSession, path: str) -> DataFrame:
+    """The records that ``convert_datasets`` stored, in one folder per algorithm and case."""
+    return spark.read.schema(_STORED_SCHEMA).parquet(literal(path)).fillna("", ["algo", "case_id"])
 
 
 def parse_binary(records: DataFrame) -> DataFrame:

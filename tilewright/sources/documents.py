@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import Box
-from tilewright.functions.text import finite_decimal, is_finite, tab_record
+from tilewright.functions.text import is_finite, tab_record
+from tilewright.storage import literal
 from tilewright.workspace import lookup
 
 DOCUMENT_SCHEMA = (
@@ -17,14 +18,14 @@ IMAGE_SCHEMA = "image_id bigint, case_id string, width double, height double"
 
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents from JSON lines. The id may also be ``_id``, plain or as ``{"$oid": ...}``."""
-    documents = spark.read.schema(f"_id string, {DOCUMENT_SCHEMA}").json(path)
+    documents = spark.read.schema(f"_id string, {DOCUMENT_SCHEMA}").json(literal(path))
     object_id = F.coalesce("object_id", F.get_json_object("_id", "$['$oid']"), "_id")
     return documents.withColumn("object_id", object_id).drop("_id")
 
 
 def read_json_images(spark: SparkSession, path: str) -> DataFrame:
     """Images from JSON lines. Those without an ``image_id`` count in the order of the file."""
-    images = spark.read.schema(IMAGE_SCHEMA).json(path)
+    images = spark.read.schema(IMAGE_SCHEMA).json(literal(path))
     return images.withColumn("image_id", F.coalesce("image_id", F.monotonically_increasing_id()))
 
 
@@ -40,11 +41,15 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
 
 def _rejection(numbers: Column, width: Column, height: Column) -> Column:
     has_size = is_finite(width) & is_finite(height) & (F.least(width, height) > 0)
-    paired = (F.size(numbers) > 0) & (F.size(numbers) % 2 == 0) & F.forall(numbers, F.isnotnull)
+    # A cast alone would also let through words such as NaN and numbers such as 0x1p3 or 1d.
+    decimal = ~F.col("ring").rlike(r"[^-+.0-9eE,\s]")
+    all_read = F.forall(numbers, F.isnotnull)
+    finite = is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers))
+    has_points = decimal & all_read & finite & (F.size(numbers) % 2 == 0)
     return (
         F.when(F.col("execution_id").isNull() | F.col("case_id").isNull(), "no_provenance")
         .when(~has_size.eqNullSafe(True), "no_image")
-        .when(~paired.eqNullSafe(True), "bad_coordinates")
+        .when(~has_points.eqNullSafe(True), "bad_coordinates")
     )
 
 
@@ -54,7 +59,7 @@ def to_pixels(documents: DataFrame, images: DataFrame) -> DataFrame:
     Adds ``vertices``, the box and ``wkt``, which mean something only where ``reason`` is null.
     Rings are neither closed nor checked here; that is the loader's business.
     """
-    first = F.min_by(F.struct("width", "height"), "image_id").alias("image")
+    first_image = F.min_by(F.struct("width", "height"), "image_id").alias("image")
     numbers, width, height = F.col("numbers"), F.col("image.width"), F.col("image.height")
 
     def scaled(axis: int, factor: Column) -> Column:
@@ -64,8 +69,8 @@ def to_pixels(documents: DataFrame, images: DataFrame) -> DataFrame:
     points = F.zip_with("xs", "ys", lambda x, y: F.concat_ws(" ", x, y))
     box = Box(F.array_min("xs"), F.array_min("ys"), F.array_max("xs"), F.array_max("ys"))
     return (
-        documents.join(lookup(images.groupBy("case_id").agg(first)), "case_id", "left")
-        .withColumn("numbers", F.transform(pieces, finite_decimal))
+        documents.join(lookup(images.groupBy("case_id").agg(first_image)), "case_id", "left")
+        .withColumn("numbers", F.transform(pieces, lambda piece: piece.try_cast("double")))
         .withColumns({"xs": scaled(0, width), "ys": scaled(1, height)})
         .select(
             *documents.columns,

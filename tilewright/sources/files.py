@@ -4,6 +4,7 @@ A dataset may be one file or a folder of part files. Folder names as Spark write
 ``algo=edge/case_id=17``, mean the same as plain ones.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -11,8 +12,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.frames import union_all
+from tilewright.session import grouped_listing
 from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat
-from tilewright.storage import literal, matching, qualified
+from tilewright.storage import literal, matching, qualified, stored_bytes
+
+log = logging.getLogger(__name__)
 
 # What Spark calls the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -32,17 +37,24 @@ def _value(name: str, key: str) -> str:
     return "" if name == f"{key}={_NO_VALUE}" else unquote(name.removeprefix(f"{key}="))
 
 
-def path_value(spark: SparkSession, base: str, depth: int, key: str) -> Column:
-    """For rows read from files: the ``key`` that their path names ``depth`` levels below base."""
-    above = qualified(spark, base).rstrip("/").count("/")
-    path = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/"))
+def _unescaped(text: Column) -> Column:
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    name = decoded(F.split_part(path, F.lit("/"), F.lit(above + depth + 1)))
-    value = F.replace(F.substr(name, F.lit(len(key) + 2)), F.lit(_NO_VALUE))
-    return F.when(name.startswith(f"{key}="), decoded(value)).otherwise(name).alias(key)
+def _with_path_value(lines: DataFrame, base: str, depth: int, key: str) -> DataFrame:
+    """Add the ``key`` that each row's ``file_path`` names ``depth`` levels below base."""
+    above = qualified(lines.sparkSession, base).rstrip("/").count("/")
+    path = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/"))
+    name = F.substring_index(F.substring_index(path, "/", above + depth + 1), "/", -1)
+    value = (
+        F.when(~F.col(key).startswith(f"{key}="), F.col(key))
+        .when(F.col(key) == f"{key}={_NO_VALUE}", "")
+        .otherwise(_unescaped(F.substr(key, F.lit(len(key) + 2))))
+    )
+    for step in name, _unescaped(F.col(key)), value:
+        lines = lines.withColumn(key, step)
+    return lines
 
 
 def list_datasets(
@@ -52,7 +64,8 @@ def list_datasets(
     cases: Collection[str] | None = None,
 ) -> list[DatasetPath]:
     """The datasets below ``base``, optionally only those of some algorithms and cases."""
-    found, cases = [], None if cases is None else set(cases)
+    cases = None if cases is None else set(cases)
+    found = []
     for path in matching(spark, base, "[^._]*/[^._]*"):
         algo, case_id = map(_value, path.split("/")[-2:], ("algo", "case_id"))
         if (algos is None or algo in algos) and (cases is None or case_id in cases):
@@ -60,18 +73,21 @@ def list_datasets(
     return found
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], line_format: LineFormat) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], line_format: LineFormat = ID_TAB_POLYGON
+) -> DataFrame:
     """``line_id``, ``line`` and ``file_path`` for all lines of the files, in one scan.
 
     Unless the files are numbered, ids are unique but fixed only once the lines are stored.
     """
     if not paths:
         return spark.createDataFrame([], "line_id bigint, line string, file_path string")
-    text = spark.read.text([*map(literal, paths)], lineSep="\n", recursiveFileLookup=True)
+    with grouped_listing(spark):
+        text = spark.read.text([*map(literal, paths)], lineSep="\n", recursiveFileLookup=True)
     line_id, line = F.monotonically_increasing_id(), F.col("value")
     if line_format.numbered:
-        parts = F.split(line, "\t", 2)
-        line_id, line = F.get(parts, 0).cast("long"), F.get(parts, 1)
+        number = F.substring_index(line, "\t", 1)
+        line_id, line = number.cast("long"), F.substr(line, F.length(number) + 2)
     return text.select(line_id.alias("line_id"), line.alias("line"), "_metadata.file_path")
 
 
@@ -80,8 +96,9 @@ def read_datasets(
 ) -> DataFrame:
     """``line_id``, ``algo``, ``case_id`` and ``line`` for the listed datasets below ``base``."""
     lines = read_lines(spark, [dataset.path for dataset in datasets], line_format)
-    algo, case_id = path_value(spark, base, 1, "algo"), path_value(spark, base, 2, "case_id")
-    return lines.select("line_id", algo, case_id, "line")
+    lines = _with_path_value(lines, base, 1, "algo")
+    lines = _with_path_value(lines, base, 2, "case_id")
+    return lines.select("line_id", "algo", "case_id", "line")
 
 
 def read_layout(
@@ -93,3 +110,29 @@ def read_layout(
 ) -> DataFrame:
     """The lines of all datasets below ``base``. Files of other algorithms and cases stay closed."""
     return read_datasets(spark, base, list_datasets(spark, base, algos, cases), line_format)
+
+
+def read_sets(
+    spark: SparkSession,
+    paths: Sequence[str],
+    by_case: bool = False,
+    line_format: LineFormat = ID_TAB_POLYGON,
+) -> DataFrame:
+    """The lines of datasets that lie anywhere, with each path's number from 1 as its ``algo``.
+
+    With ``by_case`` a path is a folder with one dataset per case; otherwise ``case_id`` is empty.
+    """
+    sets = []
+    for number, path in enumerate(paths, 1):
+        present = [path] if stored_bytes(spark, path) else []
+        if not present:
+            log.warning("skipping %s, which is empty or missing", path)
+        lines = read_lines(spark, present, line_format).withColumn("algo", F.lit(number))
+        if by_case:
+            lines = _with_path_value(lines, path, 1, "case_id")
+        else:
+            lines = lines.withColumn("case_id", F.lit(""))
+        if not line_format.numbered:
+            lines = lines.withColumn("line_id", F.col("line_id") * len(paths) + number)
+        sets.append(lines.select("line_id", "algo", "case_id", "line"))
+    return union_all(sets)

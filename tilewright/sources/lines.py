@@ -9,6 +9,7 @@ from tilewright.functions.batch import KINDS, fields
 from tilewright.functions.boxes import BOX_COLUMNS
 from tilewright.functions.geometry import POLYGONS, SHAPE_COLUMNS, st_from_text
 from tilewright.functions.text import split_fields
+from tilewright.workspace import materialize_parsed
 
 # What the operators need to know of an object.
 OBJECT_COLUMNS = ("line_id", "algo", "case_id", "wkb", *BOX_COLUMNS, "area")
@@ -32,23 +33,48 @@ class LineFormat:
     def __post_init__(self):
         if self.shape_field < (1 if self.constant_id is None else 0):
             raise ValueError("the shape must follow the id field, unless a constant id is given")
+        if not self.kinds or not set(self.kinds) <= set(KINDS):
+            raise ValueError(f"the kinds must be some of {', '.join(KINDS)}")
 
     def field(self, position: int) -> Column:
         """One field of the column ``line``, verbatim; null if the line is too short."""
         return F.get(split_fields("line", self.delimiter), position)
 
+    @property
+    def shape_text(self) -> Column:
+        """The field that should hold WKT."""
+        return self.field(self.shape_field)
+
+    @property
+    def object_id(self) -> Column:
+        """The id that a line gives its object."""
+        if self.constant_id is None:
+            return self.field(self.shape_field - 1)
+        return F.lit(self.constant_id)
+
 
 ID_TAB_POLYGON = LineFormat()
 
 
-def _rejection(text: Column, kinds: tuple[str, ...]) -> Column:
-    other_kinds = [kind for kind in (*KINDS, "GEOMETRYCOLLECTION") if kind not in kinds]
+def _with_shapes(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    shape = fields(st_from_text(line_format.shape_text))
+    return lines.select("*", line_format.object_id.alias("object_id"), shape)
+
+
+def _is_usable(line_format: LineFormat) -> Column:
+    return F.col("valid") & F.col("kind").isin(*line_format.kinds)
+
+
+def _rejection(line_format: LineFormat) -> Column:
+    text = line_format.shape_text
+    wanted = "|".join(line_format.kinds)
+    others = "|".join(k for k in (*KINDS, "GEOMETRYCOLLECTION") if k not in line_format.kinds)
     return (
-        F.when(F.col("valid") & F.col("kind").isin(*kinds), None)
+        F.when(_is_usable(line_format), None)
         .when(F.coalesce(F.length("line"), F.lit(0)) == 0, "blank")
         .when(F.coalesce(F.length(text), F.lit(0)) < 4, "short")
-        .when(text.rlike(rf"(?i)\A\s*(?:{'|'.join(other_kinds)})"), "other_kind")
-        .when(text.rlike(rf"(?i)\A\s*(?:{'|'.join(kinds)})\s+EMPTY\s*\z"), "empty")
+        .when(text.rlike(rf"(?i)\A\s*(?:{others})"), "other_kind")
+        .when(text.rlike(rf"(?i)\A\s*(?:{wanted})\s+EMPTY\s*\z"), "empty")
         .when(F.col("kind").isNull(), "unparsable")
         .otherwise("invalid")
     )
@@ -60,11 +86,8 @@ def parse_lines(lines: DataFrame, line_format: LineFormat = ID_TAB_POLYGON) -> D
     The reason is the first that applies of blank, short, other_kind, empty, unparsable and
     invalid. No line makes the job fail, and none is repaired.
     """
-    text, constant_id = line_format.field(line_format.shape_field), line_format.constant_id
-    own_id = line_format.field(line_format.shape_field - 1)
-    object_id = own_id if constant_id is None else F.lit(constant_id)
-    parsed = lines.select("*", object_id.alias("object_id"), fields(st_from_text(text)))
-    return parsed.withColumn("reason", _rejection(text, line_format.kinds)).drop("valid")
+    parsed = _with_shapes(lines, line_format)
+    return parsed.withColumn("reason", _rejection(line_format)).drop("valid")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -79,4 +102,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def load_objects(lines: DataFrame, line_format: LineFormat = ID_TAB_POLYGON) -> DataFrame:
     """The usable lines as a shape table; repeated lines stay separate objects."""
-    return accepted(parse_lines(lines, line_format))
+    return _with_shapes(lines, line_format).where(_is_usable(line_format)).drop("valid")
+
+
+def prepared(objects: DataFrame, *extra: Column | str) -> DataFrame:
+    """Parse loaded objects once, keeping what the operators need and any extra columns."""
+    return materialize_parsed(objects.select(*OBJECT_COLUMNS, *extra))

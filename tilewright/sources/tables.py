@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import BOX_COLUMNS
+from tilewright.session import core_count
 from tilewright.sources.annotations import load_layer
 from tilewright.sources.detections import load_detections
 from tilewright.sources.documents import DOCUMENT_SCHEMA, IMAGE_SCHEMA
-from tilewright.sources.lines import OBJECT_COLUMNS, load_objects
+from tilewright.sources.lines import load_objects, prepared
 from tilewright.storage import literal, stored_bytes
-from tilewright.workspace import materialize
+from tilewright.workspace import materialize_parsed
 
-_DATASET, _DRAWN = "algo string, case_id string", "case_id string, annotator string"
+_DATASET = "algo string, case_id string"
+_DRAWN = "case_id string, annotator string"
 SCHEMAS = {
     "polygon_lines": f"line_id bigint, {_DATASET}, line string, written_at timestamp",
     "polygon_edits": (
@@ -33,8 +35,8 @@ SCHEMAS = {
         "minx double, miny double, maxx double, maxy double, requested_at timestamp"
     ),
 }
-# With less than this per core, a table may have too few row groups to keep all cores parsing.
-_SMALL_BYTES_PER_CORE = 32 << 20
+# With less than this per core, a table is read by too few tasks to keep all cores parsing.
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """A table that is about to be parsed, dealt out over all cores if it is small."""
-        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        table, cores = self.read(name), core_count(self.spark)
         if stored_bytes(self.spark, self._path(name)) > cores * _SMALL_BYTES_PER_CORE:
             return table
         return table.repartition(cores, table.columns[0])
@@ -72,25 +74,27 @@ class Tables:
 
     def objects(self, *algos: str, extra: Sequence[str] = ()) -> DataFrame:
         """Prepared objects: parsed and validated once."""
-        return materialize(self.parsed_objects(*algos).select(*OBJECT_COLUMNS, *extra))
+        return prepared(self.parsed_objects(*algos), *extra)
 
     def boxes(self, *algos: str) -> DataFrame:
         """Prepared objects without their geometry."""
-        return materialize(self.parsed_objects(*algos).select(*OBJECT_COLUMNS).drop("wkb", "area"))
+        objects = self.parsed_objects(*algos)
+        return materialize_parsed(objects.select("line_id", "algo", "case_id", *BOX_COLUMNS))
 
     def regions(self) -> DataFrame:
         """Prepared hand-drawn areas."""
-        return materialize(load_layer(self.spread("tissue_regions"), "region"))
+        return materialize_parsed(load_layer(self.spread("tissue_regions"), "region"))
 
     def traces(self) -> DataFrame:
         """Prepared hand-drawn lines."""
-        return materialize(load_layer(self.spread("traced_lines"), "trace"))
+        return materialize_parsed(load_layer(self.spread("traced_lines"), "trace"))
 
     def marks(self) -> DataFrame:
         """Prepared clicked points."""
-        return materialize(load_layer(self.spread("cell_marks"), "mark"))
+        return materialize_parsed(load_layer(self.spread("cell_marks"), "mark"))
 
     def detections(self, *columns: str) -> DataFrame:
         """Prepared detector boxes with the named attribute columns."""
+        detections = load_detections(self.spread("detection_lines"))
         shape = "detection_id", "case_id", "wkb", *BOX_COLUMNS, "area"
-        return materialize(load_detections(self.spread("detection_lines")).select(*shape, *columns))
+        return materialize_parsed(detections.select(*shape, *columns))

@@ -1,8 +1,12 @@
 """Read-only questions to any file system that Spark can reach."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The size of an input is estimated from this many of its files.
+_FILES_MEASURED = 8
 
 
 def _open(spark: SparkSession, location: str):
@@ -31,3 +35,11 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder; 0 if there is no such path."""
     system, path = _open(spark, location)
     return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Roughly the size of the files that a DataFrame reads."""
+    files = df.inputFiles()
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    total = sum(stored_bytes(df.sparkSession, unquote(file)) for file in measured)
+    return total * len(files) // max(len(measured), 1)

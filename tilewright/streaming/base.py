@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tilewright.session import core_count
 from tilewright.sinks.versioned import VersionedTable
 
 
@@ -16,7 +17,8 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -43,5 +45,5 @@ class StreamJob(ABC):
 
 def on_all_cores(batch: DataFrame, id_column: str) -> DataFrame:
     """Deal out a batch that came from too few files to keep all cores parsing."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch if batch.rdd.getNumPartitions() > cores else batch.repartition(cores, id_column)
+    cores = core_count(batch.sparkSession)
+    return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, id_column)

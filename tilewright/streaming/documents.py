@@ -58,10 +58,12 @@ class DocumentExportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, images: DataFrame):
         super().__init__(spark, folder)
-        self.images, self.files = images, f"{folder}/files"
+        self.images = images
+        self.files = f"{folder}/files"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        documents, usable = flatten_documents(stream), F.col("reason").isNull()
+        documents = flatten_documents(stream)
+        usable = F.col("reason").isNull()
         as_json = F.to_json(F.struct(*documents.columns))
         lines = to_pixels(documents.dropDuplicates(["object_id"]), self.images).select(
             F.coalesce("reason", F.lit("exported")).alias("status"),

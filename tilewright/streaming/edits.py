@@ -1,10 +1,11 @@
 """A stream of corrections that arrive out of order and more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilewright.jobs.edits import counted_edits, winning_edits
+from tilewright.sinks.versioned import RollingTable
 from tilewright.sources.lines import parse_lines
 from tilewright.streaming.base import StreamJob
 from tilewright.workspace import materialize
@@ -12,13 +13,22 @@ from tilewright.workspace import materialize
 _STATE = ("edits", "edit_id", "algo", "case_id", "deleted", "area")
 
 
+def _newest_states(states: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*_STATE), "version").alias("state")
+    return states.groupBy("line_id").agg(newest).select("line_id", "state.*")
+
+
 class EditStream(StreamJob):
     """Keeps the latest state of every edited line.
 
     Spark's state holds each line's winning edit, deletes included, so a late older edit changes
-    nothing but the count. Each batch upserts the lines that it touched: their newest row counts.
+    nothing but the count. Each batch upserts the lines that it touched.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.states = RollingTable(self.table("states"), _newest_states)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         winners = winning_edits(counted_edits(stream).dropDuplicates(["edit_id"]))
         return winners.writeStream.outputMode("update").foreachBatch(self.store_batch)
@@ -29,9 +39,7 @@ class EditStream(StreamJob):
         area = F.when(~deleted & F.col("reason").isNull(), F.col("area"))
         # The state store advances only if the batch is computed, even when it is stored already.
         states = parse_lines(materialize(winners)).withColumns({"deleted": deleted, "area": area})
-        self.table("states").commit(states.select("line_id", *_STATE), batch)
+        self.states.update(states.select("line_id", *_STATE), batch)
 
     def result(self) -> DataFrame:
-        newest = F.max_by(F.struct(*_STATE), "version").alias("state")
-        lines = self.table("states").read().groupBy("line_id")
-        return lines.agg(newest).select("line_id", "state.*")
+        return self.states.current()

@@ -8,43 +8,58 @@ from tilewright.analysis.maps import TILE, agreement_tiles, pooled_agreement
 from tilewright.functions.boxes import Box
 from tilewright.jobs.prepare import dataset_totals
 from tilewright.operators.copies import fold_copies, pair_weight
+from tilewright.operators.extents import extents
 from tilewright.operators.pairwise import DATASET, dataset
 from tilewright.operators.spatial_join import spatial_join
-from tilewright.sources.lines import OBJECT_COLUMNS, accepted, load_objects, parse_lines, rejected
+from tilewright.sinks.versioned import RollingTable
+from tilewright.sources.lines import accepted, load_objects, parse_lines, prepared, rejected
 from tilewright.streaming.base import StreamJob, on_all_cores
-from tilewright.workspace import materialize, union_all
+from tilewright.workspace import materialize, sized
 
 # Up to this many cases in a batch become a filter that skips the other cases' stored files.
 _FILTER_CASES = 1000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _prepared(lines: DataFrame, *extra: Column) -> DataFrame:
-    return materialize(load_objects(on_all_cores(lines, "line_id")).select(*OBJECT_COLUMNS, *extra))
+def _objects(lines: DataFrame, *extra: Column) -> DataFrame:
+    return prepared(load_objects(on_all_cores(lines, "line_id")), *extra)
+
+
+def _pooled_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*DATASET).agg(
+        F.sum("objects").alias("objects"),
+        F.sum("rejected").alias("rejected"),
+        *Box.of().extent().named(),
+        F.max("last_written_at").alias("last_written_at"),
+    )
 
 
 class LoadStream(StreamJob):
     """Appends arriving objects and rejects to tables, and keeps each dataset's totals current."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.objects = self.table("objects")
+        self.quarantine = self.table("rejected")
+        self.totals = RollingTable(self.table("totals"), _pooled_totals)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.store_batch)
 
     def store_batch(self, lines: DataFrame, batch: int) -> None:
         """Parse a batch once and commit its three outputs."""
         parsed = materialize(parse_lines(on_all_cores(lines, "line_id")))
-        self.table("objects").commit(accepted(parsed).drop("line"), batch)
-        self.table("rejected").commit(rejected(parsed), batch)
-        totals = *dataset_totals(), F.max("written_at").alias("last_written_at")
-        self.table("totals").commit(parsed.groupBy(*DATASET).agg(*totals), batch)
+        self.objects.commit(accepted(parsed).drop("line"), batch)
+        self.quarantine.commit(rejected(parsed), batch)
+        latest = F.max("written_at").alias("last_written_at")
+        self.totals.update(parsed.groupBy(*DATASET).agg(*dataset_totals(), latest), batch)
 
     def result(self) -> DataFrame:
-        batches = self.table("totals").read()
-        return batches.groupBy(*DATASET).agg(
-            F.sum("objects").alias("objects"),
-            F.sum("rejected").alias("rejected"),
-            *Box.of().extent().named(),
-            F.max("last_written_at").alias("last_written_at"),
-        )
+        return self.totals.current()
+
+
+def _pooled_tiles(tiles: DataFrame) -> DataFrame:
+    return tiles.groupBy("case_id", *TILE).agg(*pooled_agreement())
 
 
 class HeatmapStream(StreamJob):
@@ -56,33 +71,55 @@ class HeatmapStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, algos: tuple[str, str], tile_side: float):
         super().__init__(spark, folder)
-        self.algos, self.tile_side = algos, tile_side
+        self.algos = algos
+        self.tile_side = tile_side
+        self.objects = self.table("objects")
+        self.tiles = RollingTable(self.table("tiles"), _pooled_tiles)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = stream.where(F.col("algo").isin(*self.algos))
         return lines.writeStream.foreachBatch(self.store_batch)
 
+    def _earlier_nearby(self, new: DataFrame, batch: int) -> DataFrame:
+        """The stored objects in the part of each slide that a batch reaches."""
+        earlier = self.objects.read(range(batch)).drop("version")
+        reached = sized(extents(new, ["case_id"], "_new"))
+        if reached.rows <= _FILTER_CASES:
+            cases = [row.case_id for row in reached.frame.collect()]
+            earlier = earlier.where(F.col("case_id").isin(cases))
+        nearby = earlier.join(reached.for_join, "case_id").where(Box.of().meets(Box.of("_new")))
+        return nearby.select(*new.columns)
+
+    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        first, second = self.algos
+        pairs = spatial_join(dataset(left, first), dataset(right, second), on=["case_id"])
+        return pairs.withColumn("weight", pair_weight())
+
     def store_batch(self, lines: DataFrame, batch: int) -> None:
         """Commit a batch's objects, and then what their pairs add to the map."""
-        stored, (first, second) = self.table("objects"), self.algos
-        new = fold_copies(_prepared(lines), DATASET, "line_id")
-        stored.commit(new.sortWithinPartitions("case_id", "algo"), batch)
-
-        sides = [(new, new)]
-        if batch:
-            old = stored.read(range(batch)).drop("version")
-            cases = new.select("case_id").distinct().take(_FILTER_CASES + 1)
-            if len(cases) <= _FILTER_CASES:
-                old = old.where(F.col("case_id").isin([row.case_id for row in cases]))
-            sides = [(new, new.unionByName(old)), (old, new)]
-        pairs = union_all(
-            spatial_join(dataset(a, first), dataset(b, second), on=["case_id"]) for a, b in sides
-        )
-        gains = agreement_tiles(pairs.withColumn("weight", pair_weight()), self.tile_side)
-        self.table("tiles").commit(gains, batch)
+        new = fold_copies(_objects(lines), DATASET, "line_id")
+        self.objects.commit(new.sortWithinPartitions("case_id", "algo"), batch)
+        if batch == 0:
+            pairs = self._pairs(new, new)
+        else:
+            old = self._earlier_nearby(new, batch)
+            pairs = self._pairs(new, new.unionByName(old)).unionByName(self._pairs(old, new))
+        self.tiles.update(agreement_tiles(pairs, self.tile_side), batch)
 
     def result(self) -> DataFrame:
-        return self.table("tiles").read().groupBy("case_id", *TILE).agg(*pooled_agreement())
+        return self.tiles.current()
+
+
+def _pooled_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("region_id", "algo", "hour_start").agg(
+        F.sum("objects").alias("objects"), F.sum("total_area").alias("total_area")
+    )
+
+
+def _utc_hour(timestamp: str) -> Column:
+    """Unlike ``date_trunc``, this does not depend on the session's time zone."""
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
 class RegionCountStream(StreamJob):
@@ -91,24 +128,23 @@ class RegionCountStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame):
         super().__init__(spark, folder)
         self.regions = regions
+        self.counts = RollingTable(self.table("counts"), _pooled_counts)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.where("written_at IS NOT NULL").writeStream.foreachBatch(self.store_batch)
 
     def store_batch(self, lines: DataFrame, batch: int) -> None:
         """Commit what a batch adds to the counts."""
-        micros = F.unix_micros("written_at")
-        hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
-        objects = _prepared(lines, hour.alias("hour_start"))
+        objects = _objects(lines, _utc_hour("written_at").alias("hour_start"))
         folded = fold_copies(objects, [*DATASET, "hour_start"], "line_id")
-        gains = (
-            spatial_join(folded, self.regions, on=["case_id"], statistics=False)
-            .groupBy("region_id_b", "algo_a", "hour_start_a")
-            .agg(F.sum("copies_a"), F.sum(F.col("copies_a") * F.col("area_a")))
-            .toDF("region_id", "algo", "hour_start", "objects", "total_area")
+        hits = spatial_join(folded, self.regions, on=["case_id"], statistics=False).selectExpr(
+            "region_id_b AS region_id",
+            "algo_a AS algo",
+            "hour_start_a AS hour_start",
+            "copies_a AS objects",
+            "copies_a * area_a AS total_area",
         )
-        self.table("counts").commit(gains, batch)
+        self.counts.update(_pooled_counts(hits), batch)
 
     def result(self) -> DataFrame:
-        counts = self.table("counts").read().groupBy("region_id", "algo", "hour_start")
-        return counts.agg(*(F.sum(name).alias(name) for name in ("objects", "total_area")))
+        return self.counts.current()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tilewright.analysis.annotated import usable_windows
 from tilewright.operators.copies import fold_copies
 from tilewright.operators.pairwise import DATASET
 from tilewright.operators.range_query import window_join
+from tilewright.sources.windows import usable_windows
 from tilewright.streaming.base import StreamJob
 from tilewright.workspace import materialize
 
@@ -18,6 +18,7 @@ class RangeQueryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, objects: DataFrame):
         super().__init__(spark, folder)
         self.objects = fold_copies(objects, DATASET, "line_id")
+        self.answers = self.table("answers")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return usable_windows(stream).writeStream.foreachBatch(self.store_batch)
@@ -25,12 +26,16 @@ class RangeQueryStream(StreamJob):
     def store_batch(self, requests: DataFrame, batch: int) -> None:
         """Commit the answers to the requests that were first seen in this batch."""
         windows = materialize(requests)
-        found = window_join(self.objects, windows, DATASET).groupBy("window_id_b")
-        totals = found.agg(F.sum("copies_a"), F.sum(F.col("copies_a") * F.col("area_a")))
-        answers = windows.select("window_id", "requested_at").join(
-            totals.toDF("window_id", "objects", "total_area"), "window_id", "left"
+        totals = (
+            window_join(self.objects, windows, DATASET)
+            .groupBy(F.col("window_id_b").alias("window_id"))
+            .agg(
+                F.sum("copies_a").alias("objects"),
+                F.sum(F.col("copies_a") * F.col("area_a")).alias("total_area"),
+            )
         )
-        self.table("answers").commit(answers.fillna(0, ["objects", "total_area"]), batch)
+        answers = windows.select("window_id", "requested_at").join(totals, "window_id", "left")
+        self.answers.commit(answers.fillna(0, ["objects", "total_area"]), batch)
 
     def result(self) -> DataFrame:
-        return self.table("answers").read().drop("version")
+        return self.answers.read().drop("version")

@@ -1,24 +1,25 @@
 """Intermediate results. They live in the cluster's shared folder, so they outlast any executor."""
 
-import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tilewright.storage import input_bytes, literal
+
+# No table is marked for broadcast unless it was measured to be at most this large.
 BROADCAST_BYTES = 64 << 20
+# Parsed input of at least this size is kept as Parquet rather than as a checkpoint.
+COLUMNAR_INPUT_BYTES = 1 << 30
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -37,6 +38,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_parsed(df: DataFrame) -> DataFrame:
+    """Materialize shapes that are parsed straight from files.
+
+    Most later passes look at boxes only, and Parquet lets them skip the geometry. That pays for
+    the slower write once the input is large.
+    """
+    if input_bytes(df) < COLUMNAR_INPUT_BYTES:
+        return materialize(df)
+    path = scratch_folder(df.sparkSession, "parsed")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal(path))
+
+
 def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize a DataFrame and take aggregates of all its rows in the same pass."""
     observation = Observation()
@@ -56,6 +70,11 @@ def row_bytes(df: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
+def fits_broadcast(size_in_bytes: int) -> bool:
+    """Whether every executor may be sent a table of this size."""
+    return size_in_bytes <= BROADCAST_BYTES
+
+
 class Sized(NamedTuple):
     """A materialized DataFrame with its measured size."""
 
@@ -66,34 +85,20 @@ class Sized(NamedTuple):
     @property
     def for_join(self) -> DataFrame:
         """Marked for broadcast if small; else a shuffle join, whose hot keys Spark splits."""
-        return self.frame.hint("broadcast" if self.bytes <= BROADCAST_BYTES else "merge")
+        return self.frame.hint("broadcast" if fits_broadcast(self.bytes) else "merge")
+
+
+def sized_and_observed(df: DataFrame, **aggregates: Column) -> tuple[Sized, dict]:
+    """Materialize a DataFrame, measure it and take further aggregates, all in one pass."""
+    frame, totals = observed(df, rows=F.count("*"), bytes=F.sum(row_bytes(df)), **aggregates)
+    return Sized(frame, totals.pop("rows"), totals.pop("bytes") or 0), totals
 
 
 def sized(df: DataFrame) -> Sized:
     """Materialize and measure a DataFrame."""
-    frame, totals = observed(df, rows=F.count("*"), bytes=F.sum(row_bytes(df)))
-    return Sized(frame, totals["rows"], totals["bytes"] or 0)
+    return sized_and_observed(df)[0]
 
 
 def lookup(df: DataFrame) -> DataFrame:
     """Prepare the side of a join that is usually small, such as one row per case."""
     return sized(df).for_join
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of DataFrames with the same column names."""
-    return functools.reduce(DataFrame.unionByName, frames)
-
-
-def text_table(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
-    """A DataFrame of texts from a job's own arguments or file listing."""
-    arrays = [pa.array([row[i] for row in rows], pa.string()) for i in range(len(columns))]
-    return spark.createDataFrame(pa.table(arrays, names=list(columns)))
-
-
-def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
-    """Do independent pieces of work at once, so that their small Spark jobs share the cluster."""
-    in_thread = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(in_thread(work), item) for item in items]
-        return [future.result() for future in started]
