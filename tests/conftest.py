@@ -8,6 +8,26 @@ from tests.support.awkward_study import write_awkward_study
 from tests.support.study import Study
 from tilewright.session import build_session
 
+# With these limits a few dozen rows take the paths that are meant for very large tables.
+TINY_LIMITS = {
+    "tilewright.workspace.BROADCAST_BYTES": -1,
+    "tilewright.workspace.COLUMNAR_INPUT_BYTES": 0,
+    "tilewright.operators.box_join.HOT_CELL_ROWS": 8,
+    "tilewright.operators.copies.FOLD_FROM": 3,
+    "tilewright.operators.copies.COPIES_PER_TASK": 4,
+    "tilewright.operators.coverage.CROWDED_LAYER": 5,
+    "tilewright.operators.dissolve.FAN_IN": 3,
+    "tilewright.operators.graphs.LEAST_TASK_ROWS": 5,
+    "tilewright.operators.graphs.MOST_TASK_ROWS": 200,
+    "tilewright.operators.pyramid.FULLEST_CELL": 8,
+    "tilewright.operators.tilings.binary_space.TASK_MEMBERS": 20,
+    "tilewright.analysis.areas.TEAM_SIZE": 2,
+}
+NO_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +35,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "4",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("tilewright-tests", settings)
@@ -23,6 +43,25 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Nothing is broadcast, hot groups are split and graphs span several tasks."""
+    for name, value in TINY_LIMITS.items():
+        monkeypatch.setattr(name, value)
+    for key, value in NO_SHORTCUTS.items():
+        spark.conf.set(key, value)
+    yield
+    for key in NO_SHORTCUTS:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(params=["as_small", "as_if_large"])
+def any_scale(request):
+    """Runs a test once as it is and once ``as_if_large``."""
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def small_study():
     return Study(f"{os.environ['TEST_DATA_DIR']}/sf0.001")
@@ -42,4 +81,7 @@ def awkward_study(tmp_path_factory):
 
 @pytest.fixture(params=["small_study", "awkward_study"])
 def study(request):
+    """The smallest given tables as they are, and then the awkward ones ``as_if_large``."""
+    if request.param == "awkward_study":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)

@@ -2,7 +2,7 @@
 
 import cmath
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.expected.joins import nearest
@@ -50,14 +50,16 @@ def check_buffer_traces(study, rows):
     for trace_id, _, area, wkt in rows:
         zone, line = valid_outline(wkt, area), traces[trace_id].shape
         middles = [((p[0] + q[0]) / 2, (p[1] + q[1]) / 2) for p, q in zone.segments]
-        assert all(19.9 < exact.distance_to_linework(p, line) < 20.001 for p in zone.points + middles)
+        for point in zone.points + middles:
+            assert 19.9 < exact.distance_to_linework(point, line) < 20.001
         for turn, (x, y) in enumerate(line.points):
             step = cmath.rect(19.8, turn * math.e)
             assert exact.place((x + step.real, y + step.imag), zone) == "interior"
 
 
 def objects_outside_regions(study):
-    reached, regions = {o.line_id for o, _ in meeting(study.objects, study.regions)}, by_case(study.regions)
+    reached = {o.line_id for o, _ in meeting(study.objects, study.regions)}
+    regions = by_case(study.regions)
     for o in study.objects:
         if o.line_id not in reached:
             yield o.line_id, o.algo, o.case_id, len(regions[o.case_id])
@@ -70,6 +72,17 @@ def nearest_margin(study):
         yield o.line_id, o.case_id, *found[0]
 
 
+def margin_infiltration(study):
+    margins = by_case(trace for trace in study.traces if trace.trace_type == "margin")
+    bands = defaultdict(Counter)
+    for mark in study.marks:
+        if mark.cell_type is not None:
+            for _, distance in nearest(mark, margins[mark.case_id], 1, "trace_id"):
+                bands[round(distance, 6) // 50 * 50][mark.cell_type] += 1
+    for start, types in bands.items():
+        yield from ((kind, start, count, count / types.total()) for kind, count in types.items())
+
+
 def region_contents(study) -> dict:
     contents = defaultdict(list)
     for o, region in meeting(study.of(OLD), study.regions):

@@ -62,6 +62,14 @@ def one_to_one_matching(study):
             yield a.case_id, a.line_id, b.line_id, relation.jaccard
 
 
+def panoptic_quality(study):
+    matches = grouped(one_to_one_matching(study), lambda row: row[0])
+    for (case_id, _, _), old, new in dataset_pairs(study.of(OLD, NEW)):
+        scores = [row[-1] for row in matches[case_id] if round(row[-1], 9) > 0.5]
+        drawn, found = mean(scores, 0), 2 * len(scores) / (len(old) + len(new))
+        yield case_id, len(old), len(new), len(scores), drawn, found, drawn * found
+
+
 def segmentation_errors(study):
     shares = defaultdict(list)
     for a, b, relation in _candidates(study):
@@ -72,7 +80,8 @@ def segmentation_errors(study):
             for o in objects:
                 partners, pieces = len(shares[o.line_id]), sum(s > 0.5 for s in shares[o.line_id])
                 if not partners or pieces >= 2:
-                    yield o.line_id, o.algo, o.case_id, several if partners else alone, partners, pieces
+                    error = several if partners else alone
+                    yield o.line_id, o.algo, o.case_id, error, partners, pieces
 
 
 def detection_scores(study):
@@ -85,11 +94,15 @@ def detection_scores(study):
             yield *key, percent, len(first), len(second), *matched, recall, precision, f1
 
 
+def _most_confident_first(detection):
+    return detection.score is None, -(detection.score or 0), detection.detection_id
+
+
 def suppress_duplicate_detections(study):
     pairs = related(study.detections, study.detections)
     conflicts = {(a.detection_id, b.detection_id) for a, b, r in pairs if round(r.jaccard, 9) > 0.5}
     kept = []
-    for d in sorted(study.detections, key=lambda d: (d.score is None, -(d.score or 0), d.detection_id)):
+    for d in sorted(study.detections, key=_most_confident_first):
         victor = next((other for other in kept if (other, d.detection_id) in conflicts), None)
         if victor is None:
             kept.append(d.detection_id)
@@ -107,7 +120,7 @@ def check_approx_jaccard_quantiles(study, rows):
     for row in rows:
         assert row[4] <= row[5] <= row[6]
         for share, estimate in zip((0.1, 0.5, 0.9), row[4:]):
-            places = (n for n, score in enumerate(scores[row[:3]], 1) if abs(score - estimate) <= 1e-6)
+            places = (n for n, s in enumerate(scores[row[:3]], 1) if abs(s - estimate) <= 1e-6)
             assert any(abs(place - share * row[3]) <= 1 for place in places)
 
 
@@ -129,14 +142,16 @@ def agreement_by_tissue(study):
             reached[o.line_id].add((region.region_id, region.tissue_type))
     for (_, *algos), first, second in dataset_pairs(study.objects):
         for a, b, relation in related(first, second):
-            for tissue in {tissue for _, tissue in reached[a.line_id] & reached[b.line_id]} or [None]:
+            tissues = {tissue for _, tissue in reached[a.line_id] & reached[b.line_id]}
+            for tissue in tissues or [None]:
                 relations[*algos, tissue].append(relation)
     for key, found in relations.items():
         yield *key, len(found), mean(r.jaccard for r in found), mean(r.dice for r in found)
 
 
 def _groups(study, linked) -> dict:
-    links = ((a.line_id, b.line_id) for a, b, r in related(study.objects, study.objects) if linked(r))
+    pairs = related(study.objects, study.objects)
+    links = ((a.line_id, b.line_id) for a, b, relation in pairs if linked(relation))
     label = components([o.line_id for o in study.objects], links)
     return grouped(study.objects, lambda o: label[o.line_id])
 
@@ -174,8 +189,27 @@ def align_datasets(study):
         yield case_id, shift.real, shift.imag, len(offsets)
 
 
+def check_algorithm_reliability(study, rows):
+    """No single reliability can be changed so that the products fit the Dice scores better."""
+    algos = grouped(study.objects, lambda o: o.algo)
+    sizes = [(algo, len(by_case(own)), len(own)) for algo, own in algos.items()]
+    assert_same_rows([row[:3] for row in rows], sizes)
+    scores = {
+        pair: 2 * sum(s[5] for s in slides) / sum(s[3] + s[4] for s in slides)
+        for pair, slides in grouped(slide_agreement(study), lambda row: row[1:3]).items()
+    }
+
+    def misfit(values):
+        return sum((values[a] * values[b] - score) ** 2 for (a, b), score in scores.items())
+
+    fitted = {row[0]: row[3] for row in rows}
+    for algo, value in fitted.items():
+        for other in max(value - 0.01, 0), min(value + 0.01, 1):
+            assert misfit(fitted) <= misfit(fitted | {algo: other})
+
+
 def check_fuse_segmentations(study, rows):
-    nuclei = _groups(study, lambda r: round(r.shared / min(r.a.area, r.b.area), 9) > 0.5)
+    nuclei = _groups(study, lambda r: round(r.jaccard, 9) > 0.5)
     sources = (source.rsplit(":", 1) for row in rows for source in row[3].split(","))
     votes = {algo: round(1000 * float(reliability)) for algo, reliability in sources}
     voters = {case_id: {o.algo for o in found} for case_id, found in by_case(study.objects).items()}

@@ -149,7 +149,8 @@ def heatmap_pyramid(study):
 
 
 def disagreement_zones(study):
-    poor = {t: scores for t, scores in corner_scores(study, 64).items() if round(mean(scores), 9) < 0.5}
+    by_tile = corner_scores(study, 64)
+    poor = {tile: scores for tile, scores in by_tile.items() if round(mean(scores), 9) < 0.5}
     around = product(poor, product((-1, 0, 1), repeat=2))
     links = (((case_id, x, y), (case_id, x + dx, y + dy)) for (case_id, x, y), (dx, dy) in around)
     zone_of = components(poor, (link for link in links if link[1] in poor))
@@ -179,11 +180,13 @@ def density_map(study):
 
 def check_approx_tile_dice(study, rows):
     sides = {key[0]: (a, b) for key, a, b in dataset_pairs(study.of(OLD, NEW))}
-    homes = grouped((o for a, b in sides.values() for o in a + b), lambda o: (o.case_id, *_home(o, 512)))
-    assert_same_rows([row[:4] for row in rows], [(*tile, len(held)) for tile, held in homes.items()])
+    objects = (o for a, b in sides.values() for o in a + b)
+    homes = grouped(objects, lambda o: (o.case_id, *_home(o, 512)))
+    assert_same_rows([row[:4] for row in rows], [(*t, len(held)) for t, held in homes.items()])
     for case_id, x, y, _, area_a, area_b, shared, dice in rows:
         tile = _tile(x, y, 512)
-        a, b = (shapes(o for o in side if exact.boxes_meet(o.box, tile.box)) for side in sides[case_id])
+        near = ([o for o in side if exact.boxes_meet(o.box, tile.box)] for side in sides[case_id])
+        a, b = map(shapes, near)
         areas = exact.areas_by_layers({"a": a, "b": b, "t": [tile]})
         for estimate, layers in (area_a, "at"), (area_b, "bt"), (shared, "abt"):
             true = sum(area for cover, area in areas.items() if cover >= set(layers))

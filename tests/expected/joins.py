@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 from tests.expected.tiles import fixed_grid
 from tests.support import exact
+from tests.support.rows import assert_same_rows
 from tests.support.study import (
     BASIN,
     NEW,
@@ -38,6 +39,16 @@ def spatial_join_tiled(study):
                 yield case_id, tile_id, *pair, r.a.area, r.b.area, r.jaccard, r.dice
 
 
+def check_spatial_join_records(study, rows):
+    wkt = {o.line_id: exact.to_wkt(o.shape) for o in study.objects}
+    wanted = [
+        (1, id_a, wkt[a], 2, id_b, wkt[b], *numbers, str(tile_id))
+        for _, tile_id, a, b, id_a, id_b, *numbers in spatial_join_tiled(study)
+    ]
+    got = [(*r[:2], exact.respelled(r[2]), *r[3:5], exact.respelled(r[5]), *r[6:]) for r in rows]
+    assert_same_rows(got, wanted)
+
+
 def join_prepared_datasets(study):
     for (case_id, _, _), first, second in dataset_pairs(study.of(BASIN, NEW)):
         for name in "intersects adjacent touches crosses contains within equals overlaps".split():
@@ -90,7 +101,8 @@ def self_join_intersects(study):
 def join_projected_fields(study):
     for d, o in meeting(study.detections, study.of(OLD)):
         chosen = (field(d.line, position - 1, "|") for position in (3, 1, 5))
-        yield d.detection_id, o.line_id, "\t".join(f for f in chosen if f is not None), field(o.line, 0)
+        left = "\t".join(text for text in chosen if text is not None)
+        yield d.detection_id, o.line_id, left, field(o.line, 0)
 
 
 def join_contains(study):
@@ -164,7 +176,8 @@ def range_window(study):
     window = exact.rectangle(1080, 1080, 1592, 1464)
     for o in study.objects:
         if exact.meets(o.shape, window):
-            yield o.line_id, o.algo, o.case_id, field(o.line, 0), o.shape.area, _inside(o, window.box)
+            inside = _inside(o, window.box)
+            yield o.line_id, o.algo, o.case_id, field(o.line, 0), o.shape.area, inside
 
 
 def answered_windows(study):
@@ -176,8 +189,8 @@ def answered_windows(study):
             continue
         if w.minx <= w.maxx and w.miny <= w.maxy:
             shape = exact.rectangle(*box)
-            near = (o for o in cases[w.case_id] if o.algo == w.algo and exact.boxes_meet(o.box, box))
-            yield SimpleNamespace(**vars(w), box=box), [o for o in near if exact.meets(o.shape, shape)]
+            met = [o for o in cases[w.case_id] if o.algo == w.algo and exact.meets(o.shape, shape)]
+            yield SimpleNamespace(**vars(w), box=box), met
 
 
 def range_window_batch(study):

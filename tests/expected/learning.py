@@ -36,15 +36,18 @@ def check_classify_cell_types(study, rows):
 
 def check_classify_tissue_regions(study, rows):
     held = region_contents(study)
-    wanted = [(r.region_id, r.case_id, r.tissue_type, len(held[r.region_id])) for r in study.regions]
+    wanted = [
+        (region.region_id, region.case_id, region.tissue_type, len(held[region.region_id]))
+        for region in study.regions
+    ]
     assert_same_rows([row[:4] for row in rows], wanted)
     _check_labels([(row[1], row[2], row[4]) for row in rows], enough=100, margin=0.15)
 
 
 def check_predict_outline_quality(study, rows):
-    judged = {o.case_id for o in study.of(OLD)}
+    comparable = {o.case_id for o in study.of(OLD)}
     wanted = [
-        (line_id, case_id, score if case_id in judged else None)
+        (line_id, case_id, score if case_id in comparable else None)
         for case_id, line_id, *_, score in best_match(study, BASIN, OLD)
     ]
     assert_same_rows([row[:3] for row in rows], wanted)

@@ -61,7 +61,7 @@ def load_delimited_lines(study):
 
 
 def _respelled(rows):
-    return [(*row[:-1], row[-1] and exact.to_wkt(exact.parse_wkt(row[-1]))) for row in rows]
+    return [(*row[:-1], row[-1] and exact.respelled(row[-1])) for row in rows]
 
 
 def check_decode_wkb(study, rows):
@@ -81,7 +81,8 @@ def _centroid(shape, axis):
     total = 0
     for part in shape.parts:
         for ring in part:
-            moment = sum((p[axis] + q[axis]) * (p[0] * q[1] - q[0] * p[1]) for p, q in pairwise(ring))
+            edges = pairwise(ring)
+            moment = sum((p[axis] + q[axis]) * (p[0] * q[1] - q[0] * p[1]) for p, q in edges)
             total += moment if (exact.signed_area(ring) > 0) == (ring is part[0]) else -moment
     return total / (6 * shape.area)
 
@@ -116,7 +117,9 @@ def exported_documents(study):
         except (LookupError, OverflowError, TypeError, ValueError):
             continue
         if None not in (algo, image["case_id"]) and min(size) > 0:
-            yield SimpleNamespace(id=document.object_id, algo=algo, **image, shape=shape, box=shape.box)
+            yield SimpleNamespace(
+                id=document.object_id, algo=algo, **image, shape=shape, box=shape.box
+            )
 
 
 def check_export_documents(study, rows):

@@ -30,7 +30,8 @@ def stream_region_counts(study):
 
 def stream_range_queries(study):
     for window, objects in answered_windows(study):
-        yield window.window_id, window.requested_at, len(objects), sum(o.shape.area for o in objects)
+        area = sum(o.shape.area for o in objects)
+        yield window.window_id, window.requested_at, len(objects), area
 
 
 def stream_apply_edits(study):

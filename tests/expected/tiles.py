@@ -27,7 +27,8 @@ class Grid:
     def even(cls, box, divisions, extra=0):
         axes = []
         for low, high, parts in zip(map(Fraction, box[:2]), map(Fraction, box[2:]), divisions):
-            axes.append([*pairwise(low + k * (high - low) / parts for k in range(parts + extra + 1))])
+            edges = (low + k * (high - low) / parts for k in range(parts + extra + 1))
+            axes.append(list(pairwise(edges)))
         return cls(*axes)
 
     def met_by(self, box) -> set:
@@ -71,7 +72,8 @@ def tile_assignment(study):
 
 def tile_occupancy(study):
     for case_id, size, objects, grid in _edge_grids(study):
-        placed = [(t, o.algo, len(met) > 1) for o in objects for met in [grid.met_by(o.box)] for t in met]
+        reached = [(o.algo, grid.met_by(o.box)) for o in objects]
+        placed = [(tile_id, algo, len(met) > 1) for algo, met in reached for tile_id in met]
         by_tile = grouped(placed, lambda placement: placement[0])
         for tile_id in grid.tiles:
             here = by_tile[tile_id]
@@ -80,12 +82,20 @@ def tile_occupancy(study):
             yield case_id, size, tile_id, *sides, sum(p[2] for p in here), ratio
 
 
+def heatmap_occupancy(study):
+    for key, first, second in dataset_pairs(study.objects):
+        grid = Grid.even(extent(first + second), (31, 31), extra=1)
+        occupied = set().union(*(grid.met_by(o.box) for o in first + second))
+        yield *key, len(first), len(second), len(grid.tiles), len(occupied)
+
+
 def _from_left(objects):
     return sorted(objects, key=lambda o: (*o.shape.centre, o.line_id))
 
 
 def strip(objects, size):
-    return [(n, len(run), *extent(run)) for n, run in enumerate(batched(_from_left(objects), size), 1)]
+    runs = batched(_from_left(objects), size)
+    return [(n, len(run), *extent(run)) for n, run in enumerate(runs, 1)]
 
 
 def sort_tile_recursive(objects, size):
@@ -112,7 +122,8 @@ def hilbert(objects, size):
     box = [*map(Fraction, extent(objects))]
 
     def place(o):
-        cell = (65536 * (Fraction(c) - lo) // (hi - lo) for c, lo, hi in zip(o.shape.centre, box, box[2:]))
+        axes = zip(map(Fraction, o.shape.centre), box[:2], box[2:])
+        cell = (65536 * (centre - low) // (high - low) for centre, low, high in axes)
         return hilbert_place(*cell, 65536)
 
     runs = batched(sorted(objects, key=lambda o: (place(o), o.line_id)), size)
@@ -138,7 +149,8 @@ def binary_space(objects, size, path="r", box=None):
     axis, half = int(box[3] - box[1] > box[2] - box[0]), math.ceil(len(objects) / 2)
     ordered = sorted(objects, key=lambda o: (o.shape.centre[axis], o.line_id))
     lower, upper = list(box), list(box)
-    lower[axis + 2] = upper[axis] = sum(o.shape.centre[axis] for o in ordered[half - 1 : half + 1]) / 2
+    cut = sum(o.shape.centre[axis] for o in ordered[half - 1 : half + 1]) / 2
+    lower[axis + 2] = upper[axis] = cut
     yield from binary_space(ordered[:half], size, path + "0", lower)
     yield from binary_space(ordered[half:], size, path + "1", upper)
 
@@ -177,7 +189,8 @@ def check_approx_balanced_tiles(study, rows, size=512):
         tiles = math.ceil(math.sqrt(len(objects) / size)) ** 2
         assert sorted(row[1] for row in found[case_id]) == list(range(1, tiles + 1))
         assert exact.box_around(boxes) == extent(objects)
-        assert sum(exact.rectangle(*box).area for box in boxes) == exact.rectangle(*extent(objects)).area
+        covered = sum(exact.rectangle(*box).area for box in boxes)
+        assert covered == exact.rectangle(*extent(objects)).area
         assert not any(exact.boxes_meet(a, b, -1e-9) for a, b in combinations(boxes, 2))
         ties = max(max(Counter(axis).values()) for axis in zip(*centres))
         for _, _, x0, y0, x1, y1, held in found[case_id]:

@@ -44,7 +44,8 @@ class Shape:
     def area(self):
         if self.dimension < 2:
             return 0
-        return sum(2 * abs(signed_area(p[0])) - sum(abs(signed_area(r)) for r in p) for p in self.parts)
+        parts = ([abs(signed_area(ring)) for ring in part] for part in self.parts)
+        return sum(shell - sum(holes) for shell, *holes in parts)
 
     @cached_property
     def length(self):
@@ -119,6 +120,11 @@ def to_wkt(shape):
     return f"{shape.kind} {listed(parts) if shape.kind.startswith('MULTI') else parts[0]}"
 
 
+def respelled(wkt):
+    """The same vertices in this module's spelling."""
+    return to_wkt(parse_wkt(wkt))
+
+
 def to_wkb(shape, order="<"):
     def count(number):
         return struct.pack(order + "I", number)
@@ -161,7 +167,7 @@ def parse_polygon_wkb(data):
 
 
 def boxes_meet(a, b, margin=0):
-    return all(a[axis] - margin <= b[axis + 2] and b[axis] - margin <= a[axis + 2] for axis in (0, 1))
+    return all(a[i] - margin <= b[i + 2] and b[i] - margin <= a[i + 2] for i in (0, 1))
 
 
 def box_around(boxes):
@@ -214,7 +220,8 @@ def areas_by_cover(shapes):
         xs = {point[0] for i in clump for point in shapes[i].points}
         for a, b in combinations([shapes[i] for i in clump], 2):
             if boxes_meet(a.box, b.box):
-                xs |= {p[0] for s, t in product(a.segments, b.segments) for p in common_points(s, t)}
+                for s, t in product(a.segments, b.segments):
+                    xs.update(x for x, _ in common_points(s, t))
         waiting, active = sorted(edges, reverse=True), []
         for left, right in pairwise(sorted(xs)):
             while waiting and waiting[-1][0][0] <= left:
@@ -287,12 +294,13 @@ class Relation:
         b_outside = any(cell[0] == "exterior" for cell in self.matrix)
         first, second = self.a.dimension, self.b.dimension
         lower_outside = a_outside if first < second else b_outside
+        crosses = (first, inner) == (1, 0) if first == second else inner >= 0 and lower_outside
         return {
             "intersects": meets,
             "adjacent": meets,
             "disjoint": not meets,
             "touches": meets and inner < 0,
-            "crosses": inner >= 0 and lower_outside if first != second else (first, inner) == (1, 0),
+            "crosses": crosses,
             "contains": inner >= 0 and not b_outside,
             "within": inner >= 0 and not a_outside,
             "equals": not a_outside and not b_outside,
@@ -326,7 +334,8 @@ def distance_to_linework(point, shape):
 def distance(a, b):
     if meets(a, b):
         return 0.0
-    return min(distance_to_linework(p, other) for own, other in ((a, b), (b, a)) for p in own.points)
+    facing = ((point, other) for own, other in ((a, b), (b, a)) for point in own.points)
+    return min(distance_to_linework(point, other) for point, other in facing)
 
 
 def _simple(ring):
@@ -340,7 +349,8 @@ def _simple(ring):
 
 
 def _contacts(first, second):
-    return [common_points(s, t) for s, t in product(polygon(first).segments, polygon(second).segments)]
+    pairs = product(polygon(first).segments, polygon(second).segments)
+    return [common_points(s, t) for s, t in pairs]
 
 
 def _connected_inside(rings):

@@ -44,3 +44,9 @@ def transformed(shape: Shape, scale: float = 1, dx: float = 0, dy: float = 0) ->
     """The shape scaled and moved in floating point, so with whatever error that brings."""
     parts = [[[(x * scale + dx, y * scale + dy) for x, y in r] for r in p] for p in shape.parts]
     return Shape(shape.kind, parts)
+
+
+def scattered(rng: random.Random, count: int, kinds=KINDS, span: int = 12) -> list[Shape]:
+    """Valid shapes at random places on the lattice, on both sides of both axes."""
+    places = ((rng.randint(-span, span), rng.randint(-span, span)) for _ in range(count))
+    return [transformed(valid_shape(rng, kinds), 1, dx, dy) for dx, dy in places]
