@@ -16,12 +16,14 @@ TINY_LIMITS = {
     "tilewright.operators.copies.FOLD_FROM": 3,
     "tilewright.operators.copies.COPIES_PER_TASK": 4,
     "tilewright.operators.coverage.CROWDED_LAYER": 5,
-    "tilewright.operators.dissolve.FAN_IN": 3,
+    "tilewright.operators.dissolve.LARGEST_OVERLAY": 3,
     "tilewright.operators.graphs.LEAST_TASK_ROWS": 5,
     "tilewright.operators.graphs.MOST_TASK_ROWS": 200,
+    "tilewright.operators.group_join.HOT_GROUP_ROWS": 4,
     "tilewright.operators.pyramid.FULLEST_CELL": 8,
     "tilewright.operators.tilings.binary_space.TASK_MEMBERS": 20,
     "tilewright.analysis.areas.TEAM_SIZE": 2,
+    "tilewright.analysis.clusters.PACKED_SITES": 2,
 }
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

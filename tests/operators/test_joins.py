@@ -58,6 +58,15 @@ def test_a_hot_cell_is_spread_over_all_tasks(spark, as_if_large):
     assert max(count for _, count in loads) < 64 * 64 / 2
 
 
+def test_a_pile_from_one_source_is_not_tried_against_itself(spark):
+    """Trying every two of these boxes would take hours."""
+    pile = spark.range(1_000_000).selectExpr(
+        "id", "0 AS plane", "if(id < 2, id, 2) AS source", "1 + id / 1e6 AS minx", "1D AS miny"
+    )
+    pile = pile.withColumns({"maxx": F.lit(3.0), "maxy": F.lit(3.0)})
+    assert box_join(pile, pile, ["plane"], ascending="source").count() == 999_999 + 999_998
+
+
 @pytest.fixture(scope="module")
 def sides():
     rng = random.Random(11)

@@ -2,13 +2,16 @@
 
 import random
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 
+from tests.expected.comparison import density_clusters
 from tests.support import exact
 from tests.support.frames import object_table
 from tests.support.rows import assert_same_rows, rows_of
 from tilewright.analysis.alignment import estimate_shifts
+from tilewright.analysis.clusters import dense_clusters
 from tilewright.analysis.fusion import fuse, rate_algorithms
 from tilewright.analysis.join_size import estimate_candidates
 from tilewright.operators.pairwise import dataset
@@ -42,6 +45,23 @@ def test_a_shift_may_grow_beyond_the_first_search_radius(spark):
     assert_same_rows(rows_of(shifts), [("c", (18 * 4 + 25 * 16) / 20, 0, 20)])
 
 
+def test_packed_spots_join_only_where_two_of_their_sites_are_neighbours(spark, any_scale):
+    rng = random.Random(24)
+    spots = [(rng.randrange(400), rng.randrange(400)) for _ in range(30)]
+    corners = [(x + rng.randrange(16), y + rng.randrange(16)) for x, y in spots * 20]
+    corners += [(rng.randrange(-200, 600), rng.randrange(-200, 600)) for _ in range(80)]
+    shapes = [square(x, y) for x, y in corners]
+    rows = [
+        SimpleNamespace(line_id=number, case_id="c", shape=shape, box=shape.box)
+        for number, shape in enumerate(shapes)
+    ]
+    wanted = list(density_clusters(SimpleNamespace(of=lambda algo: rows)))
+    assert {row[2] for row in wanted} == {"core", "border", "noise"}
+
+    objects = object_table(spark, [("a", "c", shape) for shape in shapes])
+    assert_same_rows(rows_of(dense_clusters(objects, radius=40, min_neighbours=5)), wanted)
+
+
 def test_join_sizes_from_a_sample(spark):
     rng = random.Random(23)
 

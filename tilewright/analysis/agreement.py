@@ -65,12 +65,20 @@ def agreement_in_tissue(datasets: DatasetPairs, regions: DataFrame) -> DataFrame
     hits = spatial_join(typed, datasets.copies.originals, on=["case_id"], statistics=False)
     hits = materialize(hits.select("line_id_b", "region_id_a", "tissue_type_a"))
 
-    pair = ["line_id_a", "line_id_b"]
-    pairs = datasets.weighted_join()
-    pairs = materialize(pairs.select(*_ALGOS, *pair, "weight", "jaccard", "dice"))
+    # Regions are listed for a pair's smaller object only, as a huge one may meet all of them.
+    pair = ["smaller", "larger"]
+    pairs = datasets.weighted_join().selectExpr(
+        *_ALGOS,
+        "if(area_a <= area_b, line_id_a, line_id_b) AS smaller",
+        "if(area_a <= area_b, line_id_b, line_id_a) AS larger",
+        "weight",
+        "jaccard",
+        "dice",
+    )
+    pairs = materialize(pairs)
     tissues = (
-        pairs.join(hits.toDF("line_id_a", "region_id", "tissue_type"), "line_id_a")
-        .join(hits.toDF("line_id_b", "region_id", "_"), ["line_id_b", "region_id"], "left_semi")
+        pairs.join(hits.toDF("smaller", "region_id", "tissue_type"), "smaller")
+        .join(hits.toDF("larger", "region_id", "_"), ["larger", "region_id"], "left_semi")
         .select(*pair, "tissue_type")
         .distinct()
     )

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.analysis.groups import centre_sites
-from tilewright.functions.boxes import Box
+from tilewright.analysis.clusters import boxes_within, centre_sites
 from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance, weighted_mean
-from tilewright.operators.box_join import box_join
 from tilewright.workspace import Sized, materialize, sized_and_observed
 
 
 def _offsets(moving: DataFrame, fixed: DataFrame, radius: float) -> DataFrame:
     """From each unmoved centre to every fixed centre within a radius, as ``x`` and ``y``."""
-    near = Box.of("_a").least_distance(Box.of("_b")) <= radius
-    pairs = box_join(moving, fixed, ["case_id"], radius).where(near)
+    pairs = boxes_within(moving, fixed, radius)
     offset = "minx_b - minx_a AS x", "miny_b - miny_a AS y"
     return materialize(pairs.selectExpr("case_id", "node_a", "node_b", "copies_a", *offset))
 

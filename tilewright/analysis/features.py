@@ -9,6 +9,7 @@ from tilewright.functions.batch import fields
 from tilewright.functions.boxes import Box
 from tilewright.functions.geometry import st_measures
 from tilewright.operators.cells import CELL_COLUMNS, cell_of
+from tilewright.operators.group_join import with_group_values
 from tilewright.operators.pairwise import DATASET
 
 SHAPE_FEATURES = ("log_area", "circularity")
@@ -27,14 +28,22 @@ def with_surroundings(measured: DataFrame, side: float) -> DataFrame:
 
     They come from sums per cell, so no pairs of objects are formed however dense the tissue is.
     """
-    cell = [*DATASET, *CELL_COLUMNS]
+    cell = [*CELL_COLUMNS, *DATASET]
     placed = measured.select("*", *cell_of(*Box.of().centre, side))
     totals = F.count("*").alias("n"), *(F.sum(name).alias(name) for name in SHAPE_FEATURES)
-    sums = placed.groupBy(*cell).agg(*totals)
-    for axis in CELL_COLUMNS:
-        sums = sums.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    around = sums.groupBy(*cell).agg(
-        F.log(F.sum("n")).alias("log_crowd"),
-        *((F.sum(name) / F.sum("n")).alias(f"usual_{name}") for name in SHAPE_FEATURES),
+    step = F.explode(F.lit([-1, 0, 1]))
+    around = (
+        placed.groupBy(*cell)
+        .agg(*totals)
+        .withColumn("dx", step)
+        .withColumn("dy", step)
+        .withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
+        .groupBy(*cell)
+        .agg(
+            F.expr("sum(n) FILTER (WHERE dx = 0 AND dy = 0)").alias("own_objects"),
+            F.log(F.sum("n")).alias("log_crowd"),
+            *((F.sum(name) / F.sum("n")).alias(f"usual_{name}") for name in SHAPE_FEATURES),
+        )
+        .where("own_objects > 0")
     )
-    return placed.join(around, cell).drop(*CELL_COLUMNS)
+    return with_group_values(placed, around, cell, "own_objects").drop(*CELL_COLUMNS, "own_objects")

@@ -1,13 +1,11 @@
-"""Groups of objects: outlines of the same nucleus, and dense clusters of nuclei."""
+"""Groups of outlines that show the same nucleus or clump."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.boxes import Box
-from tilewright.functions.scores import DISTANCE_SLACK
-from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import find_copies
 from tilewright.operators.graphs import connected_components
+from tilewright.operators.group_join import with_group_values
 from tilewright.operators.spatial_join import each_pair_once, spatial_join
 from tilewright.workspace import materialize
 
@@ -34,39 +32,5 @@ def overlap_groups(objects: DataFrame) -> DataFrame:
     sizes = members.groupBy("component_id").agg(
         F.count("*").alias("component_size"), F.count_distinct("algo").alias("algos")
     )
-    return members.join(sizes, "component_id").select("line_id", "case_id", *sizes.columns)
-
-
-def centre_sites(objects: DataFrame) -> DataFrame:
-    """The distinct box centres of each case as point boxes, with their lowest id and ``copies``."""
-    sites = objects.groupBy("case_id", *Box.at(*Box.of().centre).named())
-    return materialize(sites.agg(F.min("line_id").alias("node"), F.count("*").alias("copies")))
-
-
-def dense_clusters(objects: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
-    """DBSCAN on box centres: each object's ``member_type`` and ``cluster_id``.
-
-    A cluster is named by its smallest core ``line_id``, and a border object joins the smallest
-    cluster within reach, so the result does not depend on any order of processing.
-    """
-    sites = centre_sites(objects)
-    near = box_join(sites, sites, ["case_id"], radius + DISTANCE_SLACK)
-    near = near.where(Box.of("_a").least_distance(Box.of("_b")) <= radius)
-    near = materialize(near.select("case_id", "minx_a", "miny_a", "node_a", "node_b", "copies_b"))
-    crowds = near.groupBy("node_a").agg(F.sum("copies_b").alias("neighbours"))
-    cores = materialize(crowds.where(F.col("neighbours") >= min_neighbours).select("node_a"))
-
-    # Every site is its own neighbour, so a lone core still gets a component.
-    links = near.where("node_a <= node_b").join(cores, "node_a")
-    links = links.join(cores.toDF("node_b"), "node_b")
-    clusters = connected_components(links, ["case_id", "minx_a"])
-    reached = (
-        near.join(clusters.toDF("node_b", "component"), "node_b")
-        .groupBy("case_id", F.col("minx_a").alias("x"), F.col("miny_a").alias("y"))
-        .agg(F.min("component").alias("cluster_id"), F.expr("bool_or(node_a = node_b) AS core"))
-    )
-    member_type = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("noise")
-    centres = objects.withColumns(dict(zip("xy", Box.of().centre)))
-    return centres.join(reached, ["case_id", "x", "y"], "left").select(
-        "line_id", "case_id", member_type.alias("member_type"), "cluster_id"
-    )
+    sized_members = with_group_values(members, sizes, ["component_id"], "component_size")
+    return sized_members.select("line_id", "case_id", *sizes.columns)

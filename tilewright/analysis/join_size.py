@@ -7,7 +7,6 @@ from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import pair_weight
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs
-from tilewright.operators.spatial_join import each_pair_once
 from tilewright.workspace import lookup, materialize, observed
 
 SAMPLE_SIZE = 10_000
@@ -33,11 +32,17 @@ def _sampled(boxes: DataFrame, sample_size: int) -> DataFrame:
     return materialize(weighed.where(draw <= F.col("chance")))
 
 
-def _counted(left: DataFrame, right: DataFrame, weight: Column, name: str) -> DataFrame:
-    """Per pair of datasets, the weight of the boxes that meet, and how many ``_hits`` it sums."""
-    pairs = box_join(left, right, ["case_id"]).where(each_pair_once("algo"))
-    totals = F.sum(weight).alias(name), F.count("*").alias(f"{name}_hits")
-    return pairs.groupBy(*DATASET_PAIR).agg(*totals)
+def _counted(
+    wanted: DataFrame, left: DataFrame, right: DataFrame, weight: Column, name: str
+) -> DataFrame:
+    """Per wanted pair of datasets, the weight of the boxes that meet and its number of hits."""
+    partners = wanted.selectExpr("case_id", "algo_a AS algo", "algo_b")
+    probes, targets = left.join(partners, DATASET), right.withColumnRenamed("algo", "algo_b")
+    return (
+        box_join(probes, targets, ["case_id", "algo_b"])
+        .groupBy(*DATASET_PAIR)
+        .agg(F.sum(weight).alias(name), F.count("*").alias(f"{name}_hits"))
+    )
 
 
 def estimate_candidates(objects: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -45,24 +50,24 @@ def estimate_candidates(objects: DataFrame, sample_size: int = SAMPLE_SIZE) -> D
 
     A sample of the first side probes the second, and each hit is scaled up by its chance.
     """
+    pairs = DatasetPairs(objects).frames
     heavy = F.col("copies") > _HEAVY_COPIES
     boxes = objects.groupBy(*DATASET, *BOX_COLUMNS).agg(F.count("*").alias("copies"))
     boxes, totals = observed(boxes, heavy=F.count_if(heavy))
 
-    scaled_up = pair_weight() / F.col("chance_a")
-    sampled = _counted(_sampled(boxes, sample_size), boxes.where(~heavy), scaled_up, "sampled")
-    found = DatasetPairs(objects).frames.frame.join(sampled, DATASET_PAIR, "left")
+    sample, scaled_up = _sampled(boxes, sample_size), pair_weight() / F.col("chance_a")
+    sampled = _counted(pairs.for_join, sample, boxes.where(~heavy), scaled_up, "sampled")
+    found = pairs.frame.join(sampled, DATASET_PAIR, "left")
     estimate = F.rint("sampled").cast("long")
     if totals["heavy"]:
-        certain = _counted(boxes, boxes.where(heavy), pair_weight(), "certain")
+        certain = _counted(pairs.for_join, boxes, boxes.where(heavy), pair_weight(), "certain")
         found = found.join(certain, DATASET_PAIR, "left")
         estimate += F.col("certain")
 
     unsure = (F.col("sampled_hits") < CONCLUSIVE_PAIRS) & (F.col("objects_a") > sample_size)
     found, totals = observed(found.fillna(0), unsure=F.count_if(unsure))
     if totals["unsure"]:
-        again = lookup(found.where(unsure).selectExpr("algo_a AS algo", "case_id"))
-        exact = _counted(boxes.join(again, DATASET, "left_semi"), boxes, pair_weight(), "exact")
+        exact = _counted(lookup(found.where(unsure)), boxes, boxes, pair_weight(), "exact")
         found = found.join(exact, DATASET_PAIR, "left").fillna(0)
         estimate = F.when(unsure, F.col("exact")).otherwise(estimate)
     return found.select(*DATASET_PAIR, "objects_a", "objects_b", estimate.alias("estimated_pairs"))

@@ -1,6 +1,7 @@
 """Which object of one algorithm corresponds to which of another."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tilewright.frames import from_both_sides, suffixed
 from tilewright.functions.scores import comparable_score
 from tilewright.operators.copies import Copies, find_copies
 from tilewright.operators.graphs import greedy_choice
+from tilewright.operators.group_join import with_group_values
 from tilewright.operators.heatmap import side_counts
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs, dataset
 from tilewright.operators.ranking import ranked
@@ -100,21 +102,24 @@ def _unfold_candidates(candidates: DataFrame, copies: Copies) -> DataFrame:
     Copies are used up in order of id. The i-th of one group can thus meet the j-th of another
     only if the groups' other partners are enough to make up the difference between i and j.
     """
-    repeated = copies.marked.where("copies > 1").select("copy_of", "line_id")
-    single = copies.marked.where("copies = 1").selectExpr("copy_of", "line_id", "0L AS position")
-    turns = single.unionByName(ranked(repeated, ["copy_of"], ["line_id"]).drop("group_size"))
+    rows = copies.marked.select("copy_of", "line_id", "copies")
+    repeated = ranked(rows.where("copies > 1"), ["copy_of"], ["line_id"]).drop("group_size")
+    turns = rows.where("copies = 1").withColumn("position", F.lit(0)).unionByName(repeated)
 
-    groups = candidates.withColumnsRenamed({"line_id_a": "copy_of_a", "line_id_b": "copy_of_b"})
-    partners_a = groups.groupBy("copy_of_a").agg(F.sum("copies_b").alias("partners_a"))
+    groups = candidates.withColumnsRenamed({"line_id_a": "copy_of", "line_id_b": "copy_of_b"})
+    partners_a = groups.groupBy("copy_of").agg(F.sum("copies_b").alias("partners_a"))
     partners_b = groups.groupBy("copy_of_b").agg(F.sum("copies_a").alias("partners_b"))
-    first = F.expr("greatest(position_a - (partners_a - copies_b), 0)")
-    last = F.expr("least(position_a + (partners_b - copies_a), copies_b - 1)")
+    groups = with_group_values(groups, partners_a, ["copy_of"], "partners_a")
+    groups = with_group_values(groups, partners_b, ["copy_of_b"], "partners_b")
+
+    first = F.expr("greatest(position - (partners_a - copies_b), 0)")
+    last = F.expr("least(position + (partners_b - copies_a), copies_b - 1)")
     return (
-        groups.join(partners_a, "copy_of_a")
-        .join(partners_b, "copy_of_b")
-        .join(suffixed(turns, "_a"), "copy_of_a")
+        replace(copies, marked=turns)
+        .share(groups, "inner")
+        .withColumnRenamed("line_id", "line_id_a")
         .withColumn("position_b", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .join(suffixed(turns, "_b"), ["copy_of_b", "position_b"])
+        .join(suffixed(turns.drop("copies"), "_b"), ["copy_of_b", "position_b"])
     )
 
 

@@ -95,21 +95,35 @@ def locate(shapes: Shapes, shape, x, y, to_x, to_y) -> tuple[np.ndarray, ...]:
     return (above % 2 == 1) & (shapes.dimension[shape] == 2) & ~along & ~against, along, against
 
 
+def _segments_in(shapes: Shapes, chosen, pairs, window, any_height: bool):
+    """For some pairs, the segments of one side that reach into the pair's window.
+
+    Gives their numbers, and their (pair, left, right) as intervals.
+    """
+    segments, (left, bottom, right, top) = shapes.segments, window
+    owner, k = members(shapes.shape_segments, chosen[pairs])
+    pair = pairs[owner]
+    keep = np.flatnonzero((segments.left[k] <= right[pair]) & (segments.right[k] >= left[pair]))
+    pair, k = pair[keep], k[keep]
+    if not any_height:
+        keep = np.flatnonzero((segments.bottom[k] <= top[pair]) & (segments.top[k] >= bottom[pair]))
+        pair, k = pair[keep], k[keep]
+    return k, (pair, segments.left[k], segments.right[k])
+
+
 def _compare_segments(a: Shapes, ia, b: Shapes, ib, with_area: bool):
     """Crossings (pair, e, f), touching points (pair, e, f, x, y) and shared area of shape pairs.
 
     The shared area is a signed sum of the areas between every two segments over the same x.
+    Contacts alone need only the segments in the box that both shapes have in common.
     """
     sa, sb = a.segments, b.segments
-    left, right = np.maximum(a.box[0][ia], b.box[0][ib]), np.minimum(a.box[2][ia], b.box[2][ib])
-
-    def in_common_range(shapes, chosen):
-        pair, k = members(shapes.shape_segments, chosen)
-        low, high = shapes.segments.left[k], shapes.segments.right[k]
-        keep = np.flatnonzero((low <= right[pair]) & (high >= left[pair]))
-        return k[keep], (pair[keep], low[keep], high[keep])
+    inner = np.maximum, np.maximum, np.minimum, np.minimum
+    window = [pick(first[ia], second[ib]) for pick, first, second in zip(inner, a.box, b.box)]
+    ka, spans_a = _segments_in(a, ia, np.arange(len(ia)), window, with_area)
+    reached = np.flatnonzero(flagged(spans_a[0], len(ia)))
+    kb, spans_b = _segments_in(b, ib, reached, window, with_area)
 
-    (ka, spans_a), (kb, spans_b) = in_common_range(a, ia), in_common_range(b, ib)
     area, crossings, touches = np.zeros(len(ia)), [], []
     for i, j in overlapping_across(spans_a, spans_b):
         pair, e, f = spans_a[0][i], ka[i], kb[j]
@@ -147,14 +161,20 @@ def _follow_linework(own: Shapes, shape, other: Shapes, other_shape, open_pairs,
     first = own.ring_segments[ring]
     ring_starts = open_pairs[owner], first, segments.x0[first], segments.y0[first]
     pair, k, x, y = stacked([ring_starts, (pair[onward], k[onward], x[onward], y[onward])])
-    inside, along, against = locate(other, other_shape[pair], x, y, segments.x1[k], segments.y1[k])
+    minx, miny, maxx, maxy = (bound[other_shape[pair]] for bound in other.box)
+    near = (minx <= x) & (x <= maxx) & (miny <= y) & (y <= maxy)
+    step = x[near], y[near], segments.x1[k[near]], segments.y1[k[near]]
+    inside, along, against = np.zeros((3, len(pair)), bool)
+    inside[near], along[near], against[near] = locate(other, other_shape[pair[near]], *step)
     outside = ~(inside | along | against)
     return [flagged(pair[found], len(shape)) for found in (inside, outside, along, against)]
 
 
 def _is_line_end(shapes: Shapes, shape, x, y) -> np.ndarray:
     """Whether a point starts or ends the parts of a line an odd number of times."""
-    point, ring = members(shapes.shape_rings, shape)
+    lines = np.flatnonzero(shapes.dimension[shape] == 1)
+    line, ring = members(shapes.shape_rings, shape[lines])
+    point = lines[line]
     hits = np.zeros(len(shape))
     for tip in (shapes.ring_points[ring], shapes.ring_points[ring + 1] - 1):
         same = (shapes.x[tip] == x[point]) & (shapes.y[tip] == y[point])

@@ -26,7 +26,7 @@ from tilewright.operators.cells import (
     fits_cells,
     size_classes,
 )
-from tilewright.workspace import Sized, fits_broadcast, sized
+from tilewright.workspace import Sized, fits_broadcast, lookup, sized
 
 # One task gets about this many rows of one side of a cell at most.
 HOT_CELL_ROWS = 4096
@@ -100,37 +100,60 @@ def _salted(placed: DataFrame, hot: Sized, cell: list[str], own: str, other: str
     )
 
 
-def _join_on_cells(a: _Side, b: _Side, exponent: int, on: Sequence[str]) -> DataFrame:
-    side = 2.0**exponent
+def _facing_later(a: _Side, b: _Side, on: Sequence[str], ascending: str) -> _Side:
+    """Repeat the left rows for each greater value on the right, which then serves as a key."""
+    values = lookup(b.rows.select(*on, f"{ascending}_b").distinct())
+    return a._replace(rows=a.rows.join(values, list(on)).where(f"{ascending}_a < {ascending}_b"))
+
+
+def _shuffled(
+    a: _Side, b: _Side, side: float, on: Sequence[str], ascending: str | None
+) -> DataFrame:
     keys = [*CELL_COLUMNS, *on]
     left, right = cover(a.rows, a.box, side), cover(b.rows, b.box, side)
-    bytes_a, bytes_b = a.placed_bytes(exponent), b.placed_bytes(exponent)
-    if fits_broadcast(bytes_b) and bytes_b <= bytes_a:
-        right = F.broadcast(right)
-    elif fits_broadcast(bytes_a):
-        left = F.broadcast(left)
+    hot = _hot_cells(a, b, side, keys)
+    if not hot.rows:
+        return left.join(right.hint("merge"), keys)
+    if ascending and on:
+        return _shuffled(_facing_later(a, b, on, ascending), b, side, [*on, f"{ascending}_b"], None)
+    left, right = _salted(left, hot, keys, "a", "b"), _salted(right, hot, keys, "b", "a")
+    return left.join(right.hint("merge"), [*keys, "_salt_a", "_salt_b"])
+
+
+def _join_on_cells(
+    a: _Side, b: _Side, exponent: int, on: Sequence[str], ascending: str | None
+) -> DataFrame:
+    side = 2.0**exponent
+    large, small = (a, b) if a.placed_bytes(exponent) >= b.placed_bytes(exponent) else (b, a)
+    if fits_broadcast(small.placed_bytes(exponent)):
+        everywhere = F.broadcast(cover(small.rows, small.box, side))
+        pairs = cover(large.rows, large.box, side).join(everywhere, [*CELL_COLUMNS, *on])
     else:
-        hot = _hot_cells(a, b, side, keys)
-        if hot.rows:
-            left = _salted(left, hot, keys, "a", "b")
-            right = _salted(right, hot, keys, "b", "a")
-            keys = [*keys, "_salt_a", "_salt_b"]
-        right = right.hint("merge")
+        pairs = _shuffled(a, b, side, on, ascending)
+    if ascending:
+        pairs = pairs.where(f"{ascending}_a < {ascending}_b")
 
     # Two boxes may share many cells; only the one with their lowest common corner reports them.
     common = a.box.common(b.box)
     owner_x, owner_y = cell_of(common.minx, common.miny, side)
     owned = (F.col("cell_x") == owner_x) & (F.col("cell_y") == owner_y)
-    return left.join(right, keys).where(a.box.meets(b.box) & owned)
+    return pairs.where(a.box.meets(b.box) & owned)
 
 
 def box_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str] = (), margin: Column | float | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str] = (),
+    margin: Column | float | None = None,
+    ascending: str | None = None,
 ) -> DataFrame:
     """Each pair of rows with equal ``on`` values whose boxes share a point, exactly once.
 
     Other columns get the suffixes ``_a`` and ``_b``. A ``margin``, which may be an expression of
     the ``_a`` columns, widens the left boxes first.
+
+    ``ascending`` names a column with few values, such as ``algo``, that must be smaller on the
+    left. Rows with the same value are then not even tried against each other in hot cells.
     """
     a = suffixed(left, "_a", on), Box.of("_a") if margin is None else Box.of("_a").grown(margin)
     b = suffixed(right, "_b", on), Box.of("_b")
@@ -140,7 +163,7 @@ def box_join(
 
     fields = a.rows.schema.fields + [field for field in b.rows.schema if field.name not in on]
     joins = [
-        _join_on_cells(part_a, part_b, exponent, on).select(*(field.name for field in fields))
+        _join_on_cells(part_a, part_b, exponent, on, ascending).select(*(f.name for f in fields))
         for part_a, part_b, exponent in _by_scale(a, b)
         if part_a.classes and part_b.classes
     ]

@@ -1,5 +1,6 @@
 """The geometric union of groups of polygons."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,14 @@ from tilewright.operators.extents import extents
 from tilewright.operators.graphs import connected_components
 from tilewright.operators.ranking import ranked
 from tilewright.operators.spatial_join import each_pair_once, spatial_join
+from tilewright.session import task_count
 from tilewright.workspace import materialize, sized_and_observed
 
 # No overlay is given more polygons of a group than this.
-FAN_IN = 32
+LARGEST_OVERLAY = 32
+# Larger groups are merged this many at a time, as the crossings in a pile grow with its square.
+_FAN_IN = 8
+_POLYGONS_PER_TASK = 100_000
 
 
 def _unite(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,12 +32,12 @@ def _unite(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def condensed(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys and ``wkb`` of at most ``FAN_IN`` polygons per group, which cover the same ground.
+    """The keys and ``wkb`` of at most ``LARGEST_OVERLAY`` polygons per group, on the same ground.
 
     Larger groups are merged as a tree, neighbours first, so that inner boundaries vanish early.
     """
-    groups = extents(shapes, keys, "_all").where(F.col("objects") > FAN_IN)
-    large, totals = sized_and_observed(groups, largest=F.max("objects"))
+    groups = extents(shapes, keys, "_all").where(F.col("objects") > LARGEST_OVERLAY)
+    large, totals = sized_and_observed(groups, largest=F.max("objects"), polygons=F.sum("objects"))
     if not large.rows:
         return shapes.select(*keys, "wkb")
 
@@ -40,11 +45,14 @@ def condensed(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = shapes.join(large.for_join, list(keys)).withColumns({"column": column, "row": row})
     place = hilbert_position(F.col("column"), F.col("row")).alias("place")
     merged = ranked(placed.select(*keys, "wkb", place), keys, ["place", F.xxhash64("wkb")])
-    last_position = totals["largest"] - 1
-    while last_position >= FAN_IN:
-        merged = merged.withColumn("position", F.expr(f"position DIV {FAN_IN}"))
-        merged = _unite(merged, [*keys, "position"])
-        last_position //= FAN_IN
+
+    largest, polygons = totals["largest"], totals["polygons"]
+    run = ["position", *keys]
+    while largest > LARGEST_OVERLAY:
+        tasks = task_count(shapes.sparkSession, polygons, _POLYGONS_PER_TASK)
+        merged = merged.withColumn("position", F.expr(f"position DIV {_FAN_IN}"))
+        merged = _unite(merged.repartition(tasks, *run), run)
+        largest, polygons = math.ceil(largest / _FAN_IN), polygons // _FAN_IN
     small = shapes.join(large.for_join, list(keys), "left_anti")
     return small.select(*keys, "wkb").union(merged.select(*keys, "wkb"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tilewright.frames import union_all
 from tilewright.functions.ragged import lowest_linked
+from tilewright.operators.group_join import with_group_values
 from tilewright.session import core_count
 from tilewright.workspace import materialize, observed, sized
 
@@ -112,7 +113,8 @@ def _with_rivals(claims: DataFrame) -> DataFrame:
         F.count("*").alias("claimants"), F.min_by("item", "priority").alias("leader")
     )
     leads = (F.col("item") == F.col("leader")).alias("leads")
-    return claims.join(demand, "resource").select(*claims.columns, "claimants", leads)
+    contested = with_group_values(claims, demand, ["resource"], "claimants")
+    return contested.select(*claims.columns, "claimants", leads)
 
 
 def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from tilewright.functions.scores import comparable_distance
 from tilewright.operators.copies import Copies, find_copies
 from tilewright.operators.pyramid import Pyramid, Spread
 from tilewright.operators.spatial_join import pairs_within, with_distance
-from tilewright.session import core_count
+from tilewright.session import task_count
 from tilewright.workspace import Sized, materialize, sized
 
 # A limit of up to this many times a target's usual size takes in few enough to compare them all.
@@ -44,11 +44,11 @@ class _Search:
         return self._best(pairs_within(probes, self.targets, radius, self.on))
 
     def _anywhere(self, probes: Sized, pyramid: Pyramid) -> DataFrame:
-        tasks = max(core_count(probes.frame.sparkSession), probes.rows // _PROBES_PER_TASK)
+        tasks = task_count(probes.frame.sparkSession, probes.rows, _PROBES_PER_TASK)
         a = suffixed(probes.frame, "_a", self.on).repartition(tasks, "id_a")
         b = suffixed(self.targets.select("id", "wkb"), "_b")
-        pairs = pyramid.candidates(a, self.limit).join(a, "id_a").join(b, "id_b")
-        return self._best(with_distance(pairs))
+        pairs = pyramid.candidates(a, self.limit).select("id_a", "id_b")
+        return self._best(with_distance(pairs.join(a, "id_a").join(b, "id_b")))
 
     def neighbours(self, probes: DataFrame) -> DataFrame:
         spread = Spread.of(self.targets)

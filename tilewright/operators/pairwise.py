@@ -68,8 +68,8 @@ class DatasetPairs:
         algos = self._algos
         if algos["first_a"] == algos["last_a"] and algos["first_b"] == algos["last_b"]:
             left, right = dataset(left, algos["first_a"]), dataset(right, algos["first_b"])
-        once = each_pair_once("algo")
-        return spatial_join(left, right, predicate, ["case_id"], distance=distance, where=once)
+        on = ["case_id"]
+        return spatial_join(left, right, predicate, on, distance=distance, ascending="algo")
 
     def join(self, predicate: str = "intersects", distance: float | None = None) -> DataFrame:
         """The ``spatial_join`` of every pair of datasets."""

@@ -47,11 +47,14 @@ class Spread(NamedTuple):
 
 def _filled_level(targets: DataFrame, spread: Spread, per_cell: float, on: Sequence[str]) -> int:
     """The finest cell side at which the occupied cells hold so many targets on average."""
-    finest, top = spread.exponents[0], spread.exponents[-1]
-    tried = targets.withColumn("exponent", F.explode(F.sequence(F.lit(finest), F.lit(top))))
-    cell = F.xxhash64(*on, *cell_of(*Box.of().centre, F.pow(F.lit(2.0), "exponent")))
-    occupied = tried.groupBy("exponent").agg(F.approx_count_distinct(cell, rsd=0.15)).collect()
-    return min((level for level, cells in occupied if spread.rows >= cells * per_cell), default=top)
+    cell = F.xxhash64(*on, *cell_of(*Box.of().centre, F.pow(F.lit(2.0), "level")))
+    # Cells of a few times the shapes' own size usually do, so these are tried first.
+    for levels in filter(None, (spread.exponents[:4], spread.exponents[4:])):
+        tried = targets.withColumn("level", F.explode(F.lit(list(levels))))
+        occupied = tried.groupBy("level").agg(F.approx_count_distinct(cell, rsd=0.15)).collect()
+        if filled := [level for level, cells in occupied if spread.rows >= cells * per_cell]:
+            return min(filled)
+    return spread.exponents[-1]
 
 
 def _coarser(bits: Column | int, names: Sequence[str]) -> dict[str, Column]:
@@ -128,11 +131,13 @@ class Pyramid:
         ]
 
     def candidates(self, probes: DataFrame, reach: float) -> DataFrame:
-        """Pairs of a probe's ``id_a`` and a target's ``id_b`` that include its k nearest in reach.
+        """Each probe with the ``id_b`` and ``box_gap`` of all targets that may be its k nearest.
 
-        At each level a probe keeps only the cells that can still hold one of these, so it costs a
-        few cells per level however far away its neighbours are.
+        ``probes`` has the ``on`` columns, and a unique id and a box with the suffix ``_a``. At each
+        level a probe keeps only the cells that can still hold such a target, so it costs a few
+        cells per level however far away its neighbours are.
         """
+        probe = [*self._on, "id_a", *Box.of("_a")]
         gaps = {
             "least": Box.of("_a").least_distance(Box.of()),
             "most": Box.of("_a").greatest_distance(Box.of()),
@@ -148,7 +153,7 @@ class Pyramid:
         live = probes.withColumns({"reach": F.lit(reach), **dict.fromkeys(CELL_COLUMNS, F.lit(0))})
         for tier in self._tiers():
             live = (
-                live.select(*self._on, "id_a", *Box.of("_a"), "reach", *as_parent)
+                live.select(*probe, "reach", *as_parent)
                 .join(tier, [*_PARENT, *self._on])
                 .withColumns(gaps)
                 .where(in_reach)
@@ -156,4 +161,4 @@ class Pyramid:
                 .withColumn("reach", shorter_reach)
                 .where(in_reach)
             )
-        return live.select("id_a", F.col("id").alias("id_b"))
+        return live.select(*probe, F.col("id").alias("id_b"), F.col("least").alias("box_gap"))

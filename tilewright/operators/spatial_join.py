@@ -56,12 +56,16 @@ def with_distance(pairs: DataFrame) -> DataFrame:
 
 
 def pairs_within(
-    left: DataFrame, right: DataFrame, distance: Column | float, on: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    distance: Column | float,
+    on: Sequence[str],
+    ascending: str | None = None,
 ) -> DataFrame:
     """The pairs at most a distance apart, with their ``distance``. It may differ by left row."""
     reach = distance + DISTANCE_SLACK
     box_gap = Box.of("_a").least_distance(Box.of("_b"))
-    candidates = box_join(left, right, on, reach).where(box_gap <= reach)
+    candidates = box_join(left, right, on, reach, ascending).where(box_gap <= reach)
     return with_distance(candidates).where(comparable_distance("distance") <= distance)
 
 
@@ -85,12 +89,14 @@ def spatial_join(
     *,
     distance: float | None = None,
     where: Column | None = None,
+    ascending: str | None = None,
     statistics: bool = True,
 ) -> DataFrame:
     """Each pair of shapes with equal ``on`` values for which ``predicate(left, right)`` holds.
 
     Other columns get the suffixes ``_a`` and ``_b``, and ``where`` is a further condition on
-    these. The result has the columns of ``relate_pairs``, so ``holds`` can ask more of it.
+    these; for ``ascending`` see ``box_join``. The result has the columns of ``relate_pairs``, so
+    ``holds`` can ask more of it.
 
     ``disjoint`` gives the near misses, whose boxes meet although the shapes do not. ``dwithin``
     takes a ``distance`` and adds the exact one; it relates its pairs only for ``statistics``.
@@ -100,15 +106,17 @@ def spatial_join(
 
     def join(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
         if name == "dwithin":
-            near = pairs_within(a, b, distance, on).where(condition)
+            near = pairs_within(a, b, distance, on, ascending).where(condition)
             return relate_pairs(near) if statistics else near
         condition &= possible_for_boxes(name, Box.of("_a"), Box.of("_b"))
-        return relate_pairs(box_join(a, b, on).where(condition), statistics).where(holds(name))
+        candidates = box_join(a, b, on, ascending=ascending).where(condition)
+        return relate_pairs(candidates, statistics).where(holds(name))
 
-    if not _both_have_copies(left, right, on):
+    alike = [*on, ascending] if ascending else on
+    if not _both_have_copies(left, right, alike):
         return join(left, right, wanted)
-    copies_a = _copies_without_ids(left, on)
-    copies_b = copies_a if right is left else _copies_without_ids(right, on)
+    copies_a = _copies_without_ids(left, alike)
+    copies_b = copies_a if right is left else _copies_without_ids(right, alike)
     pairs = join(copies_a.originals, copies_b.originals, F.lit(True)).drop("copies_a", "copies_b")
     pairs = copies_b.unfold(copies_a.unfold(pairs, "_a"), "_b")
     return pairs.drop("_row_a", "_row_b").where(wanted)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.analysis import agreement, areas, groups, matching
 from tilewright.analysis.alignment import estimate_shifts
+from tilewright.analysis.clusters import dense_clusters
 from tilewright.analysis.fusion import fuse, rate_algorithms
 from tilewright.analysis.suppression import suppress_overlaps
 from tilewright.operators.pairwise import DatasetPairs, dataset
@@ -85,7 +86,7 @@ def overlap_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Find dense clusters among the old edge version's nuclei, such as immune aggregates."""
-    return groups.dense_clusters(Tables(spark, folder).boxes(EDGE_V1), radius=40, min_neighbours=5)
+    return dense_clusters(Tables(spark, folder).boxes(EDGE_V1), radius=40, min_neighbours=5)
 
 
 def align_datasets(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Partitions for costly work on few bytes, which adaptive execution would give to one task."""
+    return max(core_count(spark), rows // rows_per_task)
+
+
 @contextmanager
 def grouped_listing(spark: SparkSession) -> Iterator[None]:
     """Within the block, readers list their paths with one task per core instead of one per path."""

@@ -14,6 +14,8 @@ DOCUMENT_SCHEMA = (
     "geometry struct<coordinates array<array<string>>>"
 )
 IMAGE_SCHEMA = "image_id bigint, case_id string, width double, height double"
+# Commas and white space. Listing single characters keeps Java's patterns on their fast path.
+_SEPARATORS = r", \t\n\x0B\f\r"
 
 
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +44,7 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
 def _rejection(numbers: Column, width: Column, height: Column) -> Column:
     has_size = is_finite(width) & is_finite(height) & (F.least(width, height) > 0)
     # A cast alone would also let through words such as NaN and numbers such as 0x1p3 or 1d.
-    decimal = ~F.col("ring").rlike(r"[^-+.0-9eE,\s]")
+    decimal = F.col("ring").rlike(rf"\A[-+.0123456789eE{_SEPARATORS}]*+\z")
     all_read = F.forall(numbers, F.isnotnull)
     finite = is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers))
     has_points = decimal & all_read & finite & (F.size(numbers) % 2 == 0)
@@ -65,12 +67,12 @@ def to_pixels(documents: DataFrame, images: DataFrame) -> DataFrame:
     def scaled(axis: int, factor: Column) -> Column:
         return F.transform(F.filter(numbers, lambda _, i: i % 2 == axis), lambda v: v * factor)
 
-    pieces = F.array_remove(F.split("ring", r"[\s,]+"), "")
+    pieces = F.array_remove(F.split("ring", f"[{_SEPARATORS}]+"), "")
     points = F.zip_with("xs", "ys", lambda x, y: F.concat_ws(" ", x, y))
     box = Box(F.array_min("xs"), F.array_min("ys"), F.array_max("xs"), F.array_max("ys"))
     return (
         documents.join(lookup(images.groupBy("case_id").agg(first_image)), "case_id", "left")
-        .withColumn("numbers", F.transform(pieces, lambda piece: piece.try_cast("double")))
+        .withColumn("numbers", pieces.try_cast("array<double>"))
         .withColumns({"xs": scaled(0, width), "ys": scaled(1, height)})
         .select(
             *documents.columns,

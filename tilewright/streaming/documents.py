@@ -10,6 +10,7 @@ from tilewright.operators.pairwise import DATASET
 from tilewright.sinks.partitioned import restore_empty_keys
 from tilewright.sources.documents import flatten_documents, polygon_line, to_pixels
 from tilewright.sources.lines import ID_TAB_POLYGON, parse_lines
+from tilewright.storage import matching
 from tilewright.streaming.base import StreamJob
 
 EXPORT_SUMMARY_SQL = r"""
@@ -77,6 +78,8 @@ class DocumentExportStream(StreamJob):
     def written_lines(self) -> DataFrame:
         """``status``, ``algo``, ``case_id`` and ``line`` of all completely written files."""
         schema = "line string, status string, algo string, case_id string"
+        if not matching(self.spark, self.files, "status=*"):
+            return self.spark.createDataFrame([], schema)
         return restore_empty_keys(self.spark.read.schema(schema).text(self.files), DATASET)
 
     def result(self) -> DataFrame:
