@@ -8,12 +8,13 @@ import pytest
 
 from tests.expected.comparison import density_clusters
 from tests.support import exact
-from tests.support.frames import object_table
+from tests.support.frames import object_table, shape_table
 from tests.support.rows import assert_same_rows, rows_of
 from tilewright.analysis.alignment import estimate_shifts
 from tilewright.analysis.clusters import dense_clusters
 from tilewright.analysis.fusion import fuse, rate_algorithms
 from tilewright.analysis.join_size import estimate_candidates
+from tilewright.analysis.learning import predict_cell_types, shape_clusters
 from tilewright.operators.pairwise import dataset
 
 
@@ -88,3 +89,20 @@ def test_join_sizes_from_a_sample(spark):
     }
     assert estimates == pytest.approx(true, rel=0.15)
     assert estimates["sparse"] == true["sparse"]
+
+
+def test_equal_shapes_all_fall_into_one_cluster(spark):
+    objects = object_table(spark, [("a", "c", square(x, 0)) for x in range(5)])
+    assert rows_of(shape_clusters(objects, count=4).select("cluster_id")) == [(0,)] * 5
+
+
+@pytest.mark.parametrize(
+    "labels, wanted",
+    [({"a": "x", "b": "y"}, {"a": "y", "b": "x"}), ({"a": "x", "b": None}, {"a": None, "b": "x"})],
+)
+def test_no_case_is_predicted_from_its_own_clicks(spark, labels, wanted):
+    objects = object_table(spark, [("algo", case_id, square(0, 0)) for case_id in labels])
+    clicks = [exact.parse_wkt("POINT (1 1)")] * len(labels)
+    marks = shape_table(spark, clicks, case_id=list(labels), cell_type=list(labels.values()))
+    predicted = predict_cell_types(objects, marks.withColumnRenamed("id", "mark_id"))
+    assert dict(rows_of(predicted.select("case_id", "predicted_type"))) == wanted

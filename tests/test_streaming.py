@@ -96,6 +96,11 @@ def test_document_export(spark, awkward_study, tables, folder, interrupted):
     assert job.written_lines().count() == len(documents)
 
 
+def test_an_export_that_wrote_nothing_has_an_empty_result(spark, tables, folder):
+    job = DocumentExportStream(spark, folder, tables.read("slide_images"))
+    assert rows_of(job.catch_up(tables.stream("segmentation_docs").where("object_id = ''"))) == []
+
+
 def test_a_rolling_table_reads_nothing_from_before_its_last_snapshot(spark, folder):
     table = RollingTable(VersionedTable(spark, folder), lambda df: df.selectExpr("sum(id) AS id"))
     for batch in 0, 1, 2, 2, 3:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.frames import union_all
-from tilewright.functions.text import is_finite
+from tilewright.functions.text import finite_or_zero
 from tilewright.session import concurrently
 from tilewright.workspace import materialize, observed
 
@@ -23,7 +23,7 @@ MOST_CLASSES = 100
 
 def feature_vector(features: Sequence[Column]) -> Column:
     """An MLlib vector in which missing and infinite values are 0."""
-    return array_to_vector(F.array(*(F.when(is_finite(f), f).otherwise(0.0) for f in features)))
+    return array_to_vector(F.array(*map(finite_or_zero, features)))
 
 
 def _folds(labelled: DataFrame) -> tuple[Column, set[int]]:

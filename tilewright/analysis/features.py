@@ -37,7 +37,7 @@ def with_surroundings(measured: DataFrame, side: float) -> DataFrame:
         .agg(*totals)
         .withColumn("dx", step)
         .withColumn("dy", step)
-        .withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
+        .withColumns({"cell_x": F.try_add("cell_x", "dx"), "cell_y": F.try_add("cell_y", "dy")})
         .groupBy(*cell)
         .agg(
             F.expr("sum(n) FILTER (WHERE dx = 0 AND dy = 0)").alias("own_objects"),

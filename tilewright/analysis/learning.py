@@ -3,7 +3,7 @@
 from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.analysis.cross_fit import classify_held_out, feature_vector, regress_held_out
@@ -15,10 +15,11 @@ from tilewright.analysis.features import (
 )
 from tilewright.analysis.matching import best_matches
 from tilewright.functions.scores import weighted_mean
+from tilewright.functions.text import finite_or_zero, is_finite
 from tilewright.operators.copies import find_copies, fold_copies
 from tilewright.operators.pairwise import dataset
 from tilewright.operators.spatial_join import spatial_join
-from tilewright.workspace import lookup, materialize, observed
+from tilewright.workspace import lookup, materialize, observed, sized
 
 # Side in pixels of the cells whose 3 by 3 block makes up an object's surroundings.
 SURROUNDING_CELL = 48.0
@@ -83,23 +84,32 @@ def predict_agreement(objects: DataFrame, algo: str, other: str) -> DataFrame:
     return predicted.selectExpr("line_id", "case_id", "best_jaccard", score)
 
 
+def _standardised(measured: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The materialized rows, and their shape features at mean 0 and variance 1."""
+    moments = {}
+    for name in SHAPE_FEATURES:
+        finite = F.when(is_finite(F.col(name)), F.col(name))
+        moments |= {f"mean {name}": F.avg(finite), f"spread {name}": F.stddev_pop(finite)}
+    rows, found = observed(measured, **moments)
+    scaled = (
+        F.try_divide(F.col(name) - found[f"mean {name}"], F.lit(found[f"spread {name}"]))
+        for name in SHAPE_FEATURES
+    )
+    return rows, [finite_or_zero(value) for value in scaled]
+
+
 def shape_clusters(objects: DataFrame, count: int, seed: int = 1) -> DataFrame:
     """Each object's size, roundness and ``cluster_id`` by k-means on these two, standardised.
 
     The model is fitted to a weighted histogram, so its iterations do not reread the objects.
     """
-    moments = {f"mean_{name}": F.avg(name) for name in SHAPE_FEATURES}
-    moments |= {f"spread_{name}": F.stddev_pop(name) for name in SHAPE_FEATURES}
-    rows, found = observed(with_measures(objects).select("line_id", *SHAPE_FEATURES), **moments)
-    if None in found.values():
-        return rows.withColumn("cluster_id", F.lit(0))
-    scaled = [
-        F.try_divide(F.col(name) - found[f"mean_{name}"], F.lit(found[f"spread_{name}"]))
-        for name in SHAPE_FEATURES
-    ]
+    rows, scaled = _standardised(with_measures(objects).select("line_id", *SHAPE_FEATURES))
     binned = (F.rint(value * _BINS_PER_DEVIATION) / _BINS_PER_DEVIATION for value in scaled)
-    bins = rows.groupBy(*binned).count().toDF(*SHAPE_FEATURES, "count")
-    bins = materialize(bins).withColumn("features", feature_vector([*map(F.col, SHAPE_FEATURES)]))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, weightCol="count").fit(bins)
+    bins = sized(rows.groupBy(*binned).count().toDF(*SHAPE_FEATURES, "count"))
+    if bins.rows < 2:
+        return rows.withColumn("cluster_id", F.lit(0))
+
+    points = bins.frame.withColumn("features", feature_vector([*map(F.col, SHAPE_FEATURES)]))
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, weightCol="count").fit(points)
     clustered = model.transform(rows.withColumn("features", feature_vector(scaled)))
     return clustered.select(*rows.columns, F.col("prediction").alias("cluster_id"))

@@ -28,6 +28,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def finite_or_zero(number: Column) -> Column:
+    """The number, or 0 in place of null, NaN and the infinities."""
+    return F.when(is_finite(number), number).otherwise(0.0)
+
+
 def finite_decimal(text: Column) -> Column:
     """The text as a double if it is a finite decimal number, otherwise null."""
     number = text.try_cast("double")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,19 +36,24 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 
 
 @contextmanager
-def grouped_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, readers list their paths with one task per core instead of one per path."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def unless_configured(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Within the block, give a SQL setting a value if the user has not chosen one."""
     if spark.conf.get(key, None) is not None:
         yield
         return
-    spark.conf.set(key, core_count(spark))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.unset(key)
 
 
+def grouped_listing(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, readers list their paths with one task per core instead of one per path."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return unless_configured(spark, key, core_count(spark))
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """Do independent pieces of work at once, so that their small Spark jobs share the cluster."""
     with ThreadPoolExecutor(len(items)) as pool:

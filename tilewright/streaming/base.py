@@ -5,15 +5,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tilewright.session import core_count
+from tilewright.session import core_count, unless_configured
 from tilewright.sinks.versioned import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream whose progress and results live in one folder.
 
     Started again on the same folder, it repeats at most the batch that was cut short, and that
-    batch's output counts once. No watermark is set, so no row is ever too late.
+    batch's output counts once. No watermark is set, so no row is ever too late; as state then
+    grows with the ids seen, it is kept in RocksDB rather than on the executors' heaps.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,7 +39,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, by default for the rows that are available now."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with unless_configured(self.spark, _STATE_STORE, _ROCKSDB):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process the available rows and return the result."""
