@@ -42,6 +42,12 @@ def test_only_the_wanted_files_are_opened(spark, base):
     assert opened.endswith(f"/{NEW}/007")
 
 
+@pytest.mark.parametrize("spelling", ["{}/", "file:{}", "file://{}", "{}/edge-v1/.."])
+def test_the_base_may_be_spelled_in_any_way(spark, base, spelling):
+    lines = read_layout(spark, spelling.format(base), algos=[NEW], cases=["007"])
+    assert set(rows_of(lines.select("algo", "case_id"))) == {(NEW, "007")}
+
+
 def test_lines_without_ids_and_of_other_kinds(spark):
     lines = frame(spark, line=["POINT (1 2);x", "POLYGON ((0 0,1 0,1 1,0 0))", None])
     points = LineFormat(delimiter=";", shape_field=0, constant_id="none", kinds=("POINT",))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.frames import union_all
-from tilewright.functions.text import finite_or_zero
+from tilewright.functions.finite import finite_or_zero
 from tilewright.session import concurrently
 from tilewright.workspace import materialize, observed
 

@@ -14,8 +14,8 @@ from tilewright.analysis.features import (
     with_surroundings,
 )
 from tilewright.analysis.matching import best_matches
+from tilewright.functions.finite import finite_or_zero, is_finite
 from tilewright.functions.scores import weighted_mean
-from tilewright.functions.text import finite_or_zero, is_finite
 from tilewright.operators.copies import find_copies, fold_copies
 from tilewright.operators.pairwise import dataset
 from tilewright.operators.spatial_join import spatial_join

@@ -1 +1,9 @@
-"""Column functions: built-in expressions where they suffice, Arrow batches for exact geometry."""
+"""Column functions: built-in expressions where they suffice, Arrow batches for exact geometry.
+
+* Built-in expressions: ``boxes``, ``finite``, ``hilbert``, ``scores`` and ``text``.
+* Arrow functions, all named ``st_...``: ``geometry``, ``predicates``, ``distance`` and ``overlay``.
+  Each answers a question about the shapes in one row. Finding, pairing and grouping those rows is
+  left to Spark.
+* Their array helpers: ``batch``, ``ragged``, ``rings``, ``topology``, ``validity``, ``wkb`` and
+  ``wkt``.
+"""

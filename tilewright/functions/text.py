@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tilewright.functions.finite import is_finite
+
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
@@ -23,16 +25,6 @@ def pick_fields(line: Column | str, delimiter: str, positions: Sequence[int]) ->
     return F.concat_ws("\t", *([F.get(fields, position - 1) for position in positions] or [fields]))
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")
-
-
-def finite_or_zero(number: Column) -> Column:
-    """The number, or 0 in place of null, NaN and the infinities."""
-    return F.when(is_finite(number), number).otherwise(0.0)
-
-
 def finite_decimal(text: Column) -> Column:
     """The text as a double if it is a finite decimal number, otherwise null."""
     number = text.try_cast("double")

@@ -19,11 +19,12 @@ from tilewright.frames import suffixed, union_all
 from tilewright.functions.boxes import Box
 from tilewright.operators.cells import (
     CELL_COLUMNS,
+    CELL_OVER_SHAPE,
     SizeClass,
-    cell_exponent,
     cell_of,
     cover,
     fits_cells,
+    median_extent,
     size_classes,
 )
 from tilewright.workspace import Sized, fits_broadcast, lookup, sized
@@ -59,7 +60,7 @@ class _Side(NamedTuple):
 def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
     """Split the join so that each pair meets once, on the cells that its larger box needs."""
     classes = a.classes + b.classes
-    base = cell_exponent(classes)
+    base = median_extent(classes) + CELL_OVER_SHAPE
     yield a.between(-math.inf, base), b.between(-math.inf, base), base
     steps = {math.ceil((c.finest - base) / _COARSER) for c in classes if c.finest > base}
     for step in sorted(steps):
@@ -106,6 +107,13 @@ def _facing_later(a: _Side, b: _Side, on: Sequence[str], ascending: str) -> _Sid
     return a._replace(rows=a.rows.join(values, list(on)).where(f"{ascending}_a < {ascending}_b"))
 
 
+def _merge_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Spark sorts fastest by the first key, so that is made a hash of all the others."""
+    spread = F.xxhash64(*(k for k in keys if left.schema[k].dataType == right.schema[k].dataType))
+    left, right = left.withColumn("_hash", spread), right.withColumn("_hash", spread)
+    return left.join(right.hint("merge"), ["_hash", *keys])
+
+
 def _shuffled(
     a: _Side, b: _Side, side: float, on: Sequence[str], ascending: str | None
 ) -> DataFrame:
@@ -113,11 +121,11 @@ def _shuffled(
     left, right = cover(a.rows, a.box, side), cover(b.rows, b.box, side)
     hot = _hot_cells(a, b, side, keys)
     if not hot.rows:
-        return left.join(right.hint("merge"), keys)
+        return _merge_join(left, right, keys)
     if ascending and on:
         return _shuffled(_facing_later(a, b, on, ascending), b, side, [*on, f"{ascending}_b"], None)
     left, right = _salted(left, hot, keys, "a", "b"), _salted(right, hot, keys, "b", "a")
-    return left.join(right.hint("merge"), [*keys, "_salt_a", "_salt_b"])
+    return _merge_join(left, right, [*keys, "_salt_a", "_salt_b"])
 
 
 def _join_on_cells(

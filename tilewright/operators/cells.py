@@ -17,7 +17,7 @@ from tilewright.workspace import row_bytes
 
 CELL_COLUMNS = ("cell_x", "cell_y")
 # A cell is 2 to this power times as wide as the typical shape, so few shapes straddle cells.
-_CELL_OVER_SHAPE = 2
+CELL_OVER_SHAPE = 2
 # A shape may cover about 2 to this power cells; larger ones are handled on coarser cells.
 _MOST_CELLS = 10
 # The exponents that stand for no extent at all and for the largest finite one.
@@ -81,15 +81,15 @@ def size_classes(*tables: tuple[DataFrame, Box]) -> list[list[SizeClass]]:
     return classes
 
 
-def cell_exponent(classes: Sequence[SizeClass]) -> int:
-    """The cell side, as a power of two, that suits the median box; points have no say."""
+def median_extent(classes: Sequence[SizeClass]) -> int:
+    """The longer side of the median box, as a power of two; points have no say."""
     boxes = sorted((c for c in classes if c.extent > _NO_EXTENT), key=lambda c: c.extent)
     rows_to_median = sum(c.rows for c in boxes) / 2
     for size_class in boxes:
         rows_to_median -= size_class.rows
         if rows_to_median <= 0:
-            return size_class.extent + _CELL_OVER_SHAPE
-    return _CELL_OVER_SHAPE
+            return size_class.extent
+    return 0
 
 
 def cell_of(

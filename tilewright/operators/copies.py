@@ -66,7 +66,7 @@ class Copies:
 def may_have_copies(shapes: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some box occurs often enough for folding to matter. No geometry is read for this."""
     boxes = shapes.groupBy(F.xxhash64(*keys, *BOX_COLUMNS)).count()
-    return boxes.where(F.col("count") >= FOLD_FROM).count() > 0
+    return not boxes.where(F.col("count") >= FOLD_FROM).isEmpty()
 
 
 def find_copies(

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tilewright.frames import union_all
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.functions.overlay import ballot, st_vote_areas
-from tilewright.operators.cells import CELL_COLUMNS, cell_box, cell_exponent, cover, size_classes
+from tilewright.operators.cells import (
+    CELL_COLUMNS,
+    CELL_OVER_SHAPE,
+    cell_box,
+    cover,
+    median_extent,
+    size_classes,
+)
 from tilewright.operators.dissolve import union_by
 from tilewright.workspace import materialize, sized
 
@@ -21,9 +28,10 @@ from tilewright.workspace import materialize, sized
 CROWDED_LAYER = 96
 
 
-def _fitting_exponent(shapes: DataFrame) -> int:
+def _fitting_exponent(shapes: DataFrame, over_shape: int) -> int:
+    """Cells that are 2 to a power times as wide as the median shape, if the largest allows it."""
     (classes,) = size_classes((shapes, Box.of()))
-    return max([cell_exponent(classes), *(size_class.finest for size_class in classes)])
+    return max([median_extent(classes) + over_shape, *(c.finest for c in classes)])
 
 
 def _cut_into_cells(shapes: DataFrame, keys: Sequence[str], exponent: int) -> DataFrame:
@@ -45,7 +53,8 @@ def _merge_layers(pieces: DataFrame, cell: list[str]) -> DataFrame:
 
 
 def _in_uncrowded_cells(shapes: DataFrame, keys: Sequence[str], cell: list[str]) -> DataFrame:
-    exponent, settled = _fitting_exponent(shapes), []
+    exponent = _fitting_exponent(shapes, CELL_OVER_SHAPE)
+    settled = []
     while True:
         pieces = _cut_into_cells(shapes, keys, exponent)
         loads = pieces.groupBy("cell_hash", "layer").count()
@@ -54,7 +63,7 @@ def _in_uncrowded_cells(shapes: DataFrame, keys: Sequence[str], cell: list[str])
             return union_all([*settled, pieces])
         settled.append(pieces.join(crowded.for_join, "cell_hash", "left_anti"))
         shapes = materialize(pieces.join(crowded.for_join, "cell_hash", "left_semi").distinct())
-        previous, exponent = exponent, _fitting_exponent(shapes)
+        previous, exponent = exponent, _fitting_exponent(shapes, 0)
         if exponent >= previous:
             return union_all([*settled, _merge_layers(shapes, cell)])
 

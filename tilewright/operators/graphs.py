@@ -22,7 +22,7 @@ from tilewright.workspace import materialize, observed, sized
 
 # A task holds about this many rows at most, and is not worth starting for fewer than the least.
 MOST_TASK_ROWS = 1_000_000
-LEAST_TASK_ROWS = 10_000
+LEAST_TASK_ROWS = 50_000
 
 
 def _in_stretches(df: DataFrame, rows: int, order: Sequence[str], first_pass: bool) -> DataFrame:

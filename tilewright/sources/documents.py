@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import Box
-from tilewright.functions.text import is_finite, tab_record
+from tilewright.functions.finite import is_finite
+from tilewright.functions.text import tab_record
 from tilewright.storage import literal
 from tilewright.workspace import lookup
 

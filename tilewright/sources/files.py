@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tilewright.frames import union_all
 from tilewright.session import grouped_listing
 from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat
-from tilewright.storage import literal, matching, qualified, stored_bytes
+from tilewright.storage import folder_uri, literal, matching, stored_bytes
 
 log = logging.getLogger(__name__)
 
@@ -42,19 +42,24 @@ def _unescaped(text: Column) -> Column:
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def _with_path_value(lines: DataFrame, base: str, depth: int, key: str) -> DataFrame:
-    """Add the ``key`` that each row's ``file_path`` names ``depth`` levels below base."""
-    above = qualified(lines.sparkSession, base).rstrip("/").count("/")
-    path = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/"))
-    name = F.substring_index(F.substring_index(path, "/", above + depth + 1), "/", -1)
-    value = (
-        F.when(~F.col(key).startswith(f"{key}="), F.col(key))
-        .when(F.col(key) == f"{key}={_NO_VALUE}", "")
-        .otherwise(_unescaped(F.substr(key, F.lit(len(key) + 2))))
-    )
-    for step in name, _unescaped(F.col(key)), value:
-        lines = lines.withColumn(key, step)
-    return lines
+def _value_column(key: str) -> Column:
+    """``_value`` for the folder name in the column ``key``."""
+    name = F.col(key)
+    written = F.when(name != f"{key}={_NO_VALUE}", _unescaped(F.substr(name, F.lit(len(key) + 2))))
+    # If it could be null, every join on the key would compute it again to test for that.
+    return F.coalesce(F.when(name.startswith(f"{key}="), written).otherwise(name), F.lit(""))
+
+
+def _with_path_values(lines: DataFrame, base: str, keys: Sequence[str]) -> DataFrame:
+    """Add the keys that each row's ``file_path`` names, one per level below ``base``."""
+    path, prefix = F.col("file_path"), folder_uri(lines.sparkSession, base)
+    elsewhere = F.raise_error(F.concat(path, F.lit(f" is not in the folder {prefix}")))
+    below = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    lines = lines.withColumn("_names", F.split(below.otherwise(elsewhere), "/", len(keys) + 1))
+    for level, key in enumerate(keys):
+        lines = lines.withColumn(key, _unescaped(F.get("_names", level)))
+        lines = lines.withColumn(key, _value_column(key))
+    return lines.drop("_names")
 
 
 def list_datasets(
@@ -96,8 +101,7 @@ def read_datasets(
 ) -> DataFrame:
     """``line_id``, ``algo``, ``case_id`` and ``line`` for the listed datasets below ``base``."""
     lines = read_lines(spark, [dataset.path for dataset in datasets], line_format)
-    lines = _with_path_value(lines, base, 1, "algo")
-    lines = _with_path_value(lines, base, 2, "case_id")
+    lines = _with_path_values(lines, base, ["algo", "case_id"])
     return lines.select("line_id", "algo", "case_id", "line")
 
 
@@ -129,7 +133,7 @@ def read_sets(
             log.warning("skipping %s, which is empty or missing", path)
         lines = read_lines(spark, present, line_format).withColumn("algo", F.lit(number))
         if by_case:
-            lines = _with_path_value(lines, path, 1, "case_id")
+            lines = _with_path_values(lines, path, ["case_id"])
         else:
             lines = lines.withColumn("case_id", F.lit(""))
         if not line_format.numbered:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tilewright.functions.boxes import Box
-from tilewright.functions.text import is_finite
+from tilewright.functions.finite import is_finite
 
 
 def usable_windows(requests: DataFrame) -> DataFrame:

@@ -19,10 +19,11 @@ def literal(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The absolute form of a path, with its scheme."""
-    system, path = _open(spark, location)
-    return system.makeQualified(path).toString()
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """How the ``_metadata.file_path`` of every file below a folder begins."""
+    system, path = _open(spark, folder)
+    _, absolute = _open(spark, system.makeQualified(path).toString())
+    return absolute.toUri().toString().rstrip("/") + "/"
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

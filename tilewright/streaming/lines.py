@@ -8,16 +8,13 @@ from tilewright.analysis.maps import TILE, agreement_tiles, pooled_agreement
 from tilewright.functions.boxes import Box
 from tilewright.jobs.prepare import dataset_totals
 from tilewright.operators.copies import fold_copies, pair_weight
-from tilewright.operators.extents import extents
 from tilewright.operators.pairwise import DATASET, dataset
 from tilewright.operators.spatial_join import spatial_join
 from tilewright.sinks.versioned import RollingTable
 from tilewright.sources.lines import accepted, load_objects, parse_lines, prepared, rejected
-from tilewright.streaming.base import StreamJob, on_all_cores
-from tilewright.workspace import materialize, sized
+from tilewright.streaming.base import StreamJob, on_all_cores, within_reach
+from tilewright.workspace import materialize
 
-# Up to this many cases in a batch become a filter that skips the other cases' stored files.
-_FILTER_CASES = 1000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -80,16 +77,6 @@ class HeatmapStream(StreamJob):
         lines = stream.where(F.col("algo").isin(*self.algos))
         return lines.writeStream.foreachBatch(self.store_batch)
 
-    def _earlier_nearby(self, new: DataFrame, batch: int) -> DataFrame:
-        """The stored objects in the part of each slide that a batch reaches."""
-        earlier = self.objects.read(range(batch)).drop("version")
-        reached = sized(extents(new, ["case_id"], "_new"))
-        if reached.rows <= _FILTER_CASES:
-            cases = [row.case_id for row in reached.frame.collect()]
-            earlier = earlier.where(F.col("case_id").isin(cases))
-        nearby = earlier.join(reached.for_join, "case_id").where(Box.of().meets(Box.of("_new")))
-        return nearby.select(*new.columns)
-
     def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         first, second = self.algos
         pairs = spatial_join(dataset(left, first), dataset(right, second), on=["case_id"])
@@ -102,7 +89,7 @@ class HeatmapStream(StreamJob):
         if batch == 0:
             pairs = self._pairs(new, new)
         else:
-            old = self._earlier_nearby(new, batch)
+            old = within_reach(self.objects.read(range(batch)).drop("version"), new)
             pairs = self._pairs(new, new.unionByName(old)).unionByName(self._pairs(old, new))
         self.tiles.update(agreement_tiles(pairs, self.tile_side), batch)
 

@@ -8,7 +8,7 @@ from tilewright.operators.copies import fold_copies
 from tilewright.operators.pairwise import DATASET
 from tilewright.operators.range_query import window_join
 from tilewright.sources.windows import usable_windows
-from tilewright.streaming.base import StreamJob
+from tilewright.streaming.base import StreamJob, within_reach
 from tilewright.workspace import materialize
 
 
@@ -27,7 +27,7 @@ class RangeQueryStream(StreamJob):
         """Commit the answers to the requests that were first seen in this batch."""
         windows = materialize(requests)
         totals = (
-            window_join(self.objects, windows, DATASET)
+            window_join(within_reach(self.objects, windows), windows, DATASET)
             .groupBy(F.col("window_id_b").alias("window_id"))
             .agg(
                 F.sum("copies_a").alias("objects"),
