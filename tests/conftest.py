@@ -12,7 +12,7 @@ from tilewright.session import build_session
 TINY_LIMITS = {
     "tilewright.workspace.BROADCAST_BYTES": -1,
     "tilewright.workspace.COLUMNAR_INPUT_BYTES": 0,
-    "tilewright.operators.box_join.HOT_CELL_ROWS": 8,
+    "tilewright.operators.hot_cells.HOT_CELL_ROWS": 8,
     "tilewright.operators.copies.FOLD_FROM": 3,
     "tilewright.operators.copies.COPIES_PER_TASK": 4,
     "tilewright.operators.coverage.CROWDED_LAYER": 5,
@@ -23,7 +23,7 @@ TINY_LIMITS = {
     "tilewright.operators.pyramid.FULLEST_CELL": 8,
     "tilewright.operators.tilings.binary_space.TASK_MEMBERS": 20,
     "tilewright.analysis.areas.TEAM_SIZE": 2,
-    "tilewright.analysis.clusters.PACKED_SITES": 2,
+    "tilewright.analysis.sites.PACKED_SITES": 2,
 }
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -90,3 +90,9 @@ def test_export_of_one_case(spark, run, tmp_path):
     (tmp_path / "images").write_text("\n".join(images))
     lines = read_layout(spark, run("export @/docs @/images @/out --case y"))
     assert rows_of(lines.select("line")) == [("y\tPOLYGON ((1.0 2.0))",)]
+
+
+def test_senseless_options_end_with_a_message(run, capsys):
+    with pytest.raises(SystemExit):
+        run("join @/in/a @/in/b --predicate dwithin --output @/out")
+    assert "a distance goes with" in capsys.readouterr().err

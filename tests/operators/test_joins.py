@@ -10,6 +10,7 @@ from tests.support import exact
 from tests.support.frames import box_table, plan_of, shape_table
 from tests.support.random_shapes import scattered
 from tests.support.rows import assert_same_rows, rows_of
+from tilewright.functions.boxes import Box
 from tilewright.functions.predicates import PREDICATES
 from tilewright.operators.box_join import box_join
 from tilewright.operators.spatial_join import self_join, spatial_join
@@ -21,7 +22,8 @@ def boxes_of_all_sizes(rng, count) -> list:
     for _ in range(count):
         x, y = rng.randint(-32, 32), rng.randint(-32, 32)
         boxes.append((x, y - rng.choice(lengths), x + rng.choice(lengths), y))
-    return boxes
+    specks = ((rng.randrange(12) / 1024, rng.randrange(12) / 1024) for _ in range(count // 3))
+    return boxes + [(x, y, x + 1 / 512, y + 1 / 512) for x, y in specks]
 
 
 @pytest.mark.parametrize("margin", [None, 2.0])
@@ -59,7 +61,7 @@ def test_a_hot_cell_is_spread_over_all_tasks(spark, as_if_large):
 
 
 def test_a_pile_from_one_source_is_not_tried_against_itself(spark):
-    """Trying every two of these boxes would take hours."""
+    """Trying every two of these boxes would take far too long."""
     pile = spark.range(1_000_000).selectExpr(
         "id", "0 AS plane", "if(id < 2, id, 2) AS source", "1 + id / 1e6 AS minx", "1D AS miny"
     )
@@ -67,6 +69,15 @@ def test_a_pile_from_one_source_is_not_tried_against_itself(spark):
     assert box_join(pile, pile, ["plane"], ascending="source").count() == 999_999 + 999_998
 
 
+def test_many_tiny_boxes_in_one_cell_get_finer_cells(spark):
+    """A third of the rows lie within one unit. Trying every two of them would take far too long."""
+    unit = F.when(F.col("id") < 400_000, 2.0**-20).otherwise(8.0)
+    x, y = F.expr("id % 1000 * 2") * unit, F.expr("id DIV 1000 * 2") * unit
+    boxes = spark.range(1_200_000).select("id", *Box(x, y, x + unit, y + unit).named())
+    matches = box_join(boxes, boxes).groupBy(F.col("id_a") == F.col("id_b")).count()
+    assert rows_of(matches) == [(True, 1_200_000)]
+
+
 @pytest.fixture(scope="module")
 def sides():
     rng = random.Random(11)
@@ -109,7 +120,7 @@ def test_self_join_pairs_a_row_with_its_copies_but_not_itself(spark, any_scale,
 
 
 def test_copies_are_not_compared_with_each_other(spark):
-    """Comparing every two of these rows would take many hours."""
+    """Comparing every two of these rows would take far too long."""
     lines = map(exact.parse_wkt, ["LINESTRING (0 0,4 4)", "LINESTRING (0 4,4 0)"])
     ids = F.explode(F.expr("if(id = 0, array(0), sequence(1, 100000))"))
     shapes = shape_table(spark, list(lines)).withColumn("id", ids)

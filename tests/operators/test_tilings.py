@@ -46,14 +46,16 @@ def test_quadtree_stops_splitting_equal_centres(any_scale, objects, boxes):
     assert_same_rows(rows_of(tilings.quadtree_tiles(boxes, CASE, [7, 20])), wanted)
 
 
-def test_quantile_tiles_are_balanced(spark, any_scale):
+@pytest.mark.parametrize("size", [10, 100])
+def test_quantile_tiles_are_balanced_in_large_and_small_cases(spark, any_scale, size):
     rng = random.Random(21)
-    corners = [(rng.expovariate(0.01), rng.gauss(0, 50)) for _ in range(3000)]
+    corners = [(rng.expovariate(0.01), rng.gauss(0, 50)) for _ in range(3200)]
     shapes = [exact.rectangle(x, x + y, x + 1, x + y + 1) for x, y in corners]
-    members = [SimpleNamespace(case_id="c", shape=shape, box=shape.box) for shape in shapes]
-    boxes = box_table(spark, [shape.box for shape in shapes]).withColumn("case_id", F.lit("c"))
-    tiles = tilings.quantile_tiles(boxes, CASE, [100]).drop("tile_size")
-    expected.check_approx_balanced_tiles(SimpleNamespace(objects=members), rows_of(tiles), size=100)
+    cases = ["large"] * 3000 + ["small"] * 200
+    members = [SimpleNamespace(case_id=c, shape=s, box=s.box) for c, s in zip(cases, shapes)]
+    boxes = box_table(spark, [shape.box for shape in shapes], case_id=cases)
+    tiles = tilings.quantile_tiles(boxes, CASE, [size]).drop("tile_size")
+    expected.check_approx_balanced_tiles(SimpleNamespace(objects=members), rows_of(tiles), size)
 
 
 @pytest.mark.parametrize("method", tilings.TILING_METHODS)

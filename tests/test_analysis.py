@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.expected.comparison import density_clusters
+from tests.expected.comparison import align_datasets, density_clusters
 from tests.support import exact
 from tests.support.frames import object_table, shape_table
 from tests.support.rows import assert_same_rows, rows_of
+from tests.support.study import BASIN, OLD
 from tilewright.analysis.alignment import estimate_shifts
 from tilewright.analysis.clusters import dense_clusters
 from tilewright.analysis.fusion import fuse, rate_algorithms
@@ -22,6 +23,15 @@ def square(x, y, side=10):
     return exact.rectangle(x, y, x + side, y + side)
 
 
+def study_of(rows):
+    """What the brute-force versions need to know of (algorithm, case, shape) rows."""
+    objects = [
+        SimpleNamespace(line_id=number, algo=algo, case_id=case_id, shape=shape, box=shape.box)
+        for number, (algo, case_id, shape) in enumerate(rows)
+    ]
+    return SimpleNamespace(of=lambda *algos: [o for o in objects if o.algo in algos])
+
+
 def test_fusion_trusts_the_algorithms_that_agree(spark):
     places = [(30 * i, 30 * j) for i, j in product(range(4), repeat=2)]
     rows = [(algo, "c", square(x, y)) for algo in ("good", "fine") for x, y in places]
@@ -46,20 +56,27 @@ def test_a_shift_may_grow_beyond_the_first_search_radius(spark):
     assert_same_rows(rows_of(shifts), [("c", (18 * 4 + 25 * 16) / 20, 0, 20)])
 
 
+def test_shifts_where_centres_are_packed(spark):
+    rng = random.Random(25)
+    spans = [12] * 300 + [300] * 60
+    corners = [(rng.randrange(4 * span) / 4, rng.randrange(4 * span) / 4) for span in spans]
+    rows = [(OLD, "c", square(x, y)) for x, y in corners]
+    rows += [(BASIN, "c", square(x - 3, y + 1.5)) for x, y in corners]
+    objects = object_table(spark, rows)
+    shifts = estimate_shifts(dataset(objects, BASIN), dataset(objects, OLD), reach=10, steps=5)
+    assert_same_rows(rows_of(shifts), align_datasets(study_of(rows)))
+
+
 def test_packed_spots_join_only_where_two_of_their_sites_are_neighbours(spark, any_scale):
     rng = random.Random(24)
     spots = [(rng.randrange(400), rng.randrange(400)) for _ in range(30)]
     corners = [(x + rng.randrange(16), y + rng.randrange(16)) for x, y in spots * 20]
     corners += [(rng.randrange(-200, 600), rng.randrange(-200, 600)) for _ in range(80)]
-    shapes = [square(x, y) for x, y in corners]
-    rows = [
-        SimpleNamespace(line_id=number, case_id="c", shape=shape, box=shape.box)
-        for number, shape in enumerate(shapes)
-    ]
-    wanted = list(density_clusters(SimpleNamespace(of=lambda algo: rows)))
+    rows = [(OLD, "c", square(x, y)) for x, y in corners]
+    wanted = list(density_clusters(study_of(rows)))
     assert {row[2] for row in wanted} == {"core", "border", "noise"}
 
-    objects = object_table(spark, [("a", "c", shape) for shape in shapes])
+    objects = object_table(spark, rows)
     assert_same_rows(rows_of(dense_clusters(objects, radius=40, min_neighbours=5)), wanted)
 
 

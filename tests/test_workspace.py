@@ -1,10 +1,13 @@
 """Where intermediate results are kept, and when a table may be broadcast."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.frames import plan_of
+from tests.support.rows import rows_of
 from tilewright import workspace
 from tilewright.sources.tables import Tables
 
@@ -31,6 +34,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert not chosen
 
 
+def test_materialized_rows_outlast_everything_that_executors_hold(spark):
+    noise = F.udf(lambda: random.random(), "double").asNondeterministic()
+    rows = workspace.materialize(spark.range(50).withColumn("noise", noise()).repartition("id"))
+    before = rows_of(rows)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(rows) == before
+
+
 @pytest.mark.parametrize("text_length, broadcast", [(10, True), (1000, False)])
 def test_the_measured_size_decides_on_a_broadcast(spark, monkeypatch, text_length, broadcast):
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 5000)

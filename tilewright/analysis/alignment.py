@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.analysis.clusters import boxes_within, centre_sites
+from tilewright.analysis.sites import boxes_within, centre_sites, split_packed
+from tilewright.functions.boxes import Box
 from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance, weighted_mean
+from tilewright.operators.pyramid import Pyramid
 from tilewright.workspace import Sized, materialize, sized_and_observed
 
 
@@ -15,6 +17,21 @@ def _offsets(moving: DataFrame, fixed: DataFrame, radius: float) -> DataFrame:
     return materialize(pairs.selectExpr("case_id", "node_a", "node_b", "copies_a", *offset))
 
 
+def _searched_offsets(moving: DataFrame, fixed: Pyramid, shifts: Sized, reach: float) -> DataFrame:
+    """Like ``_offsets``, but only to the fixed centres that are nearest under the given shifts."""
+    moved = Box.at(F.col("minx") + F.col("shift_x"), F.col("miny") + F.col("shift_y"))
+    unmoved = F.struct("node", "copies", "minx", "miny").alias("id_a")
+    probes = moving.join(shifts.for_join, "case_id").select("case_id", unmoved, *moved.named("_a"))
+    return fixed.candidates(probes, reach).selectExpr(
+        "case_id",
+        "id_a.node AS node_a",
+        "id_b AS node_b",
+        "id_a.copies AS copies_a",
+        "minx_b - id_a.minx AS x",
+        "miny_b - id_a.miny AS y",
+    )
+
+
 def _next_shifts(offsets: DataFrame, shifts: Sized, reach: float) -> DataFrame:
     dx, dy = F.col("x") - F.col("shift_x"), F.col("y") - F.col("shift_y")
     gap = comparable_distance(F.sqrt(dx * dx + dy * dy))
@@ -43,17 +60,23 @@ def estimate_shifts(moving: DataFrame, fixed: DataFrame, reach: float, steps: in
 
     In each step every moved centre takes the nearest fixed centre within ``reach``, and the mean
     offset becomes the new shift. One spatial join with room to spare serves all steps, and is
-    repeated only if a shift outgrows that room.
+    repeated only if a shift outgrows that room. Packed fixed centres are searched at every step.
     """
     moving, fixed = centre_sites(moving), centre_sites(fixed)
+    loose, packed = split_packed(fixed, 2 * reach)
+    search = packed.nearest_search("case_id") if packed else None
+
     cases = moving.select("case_id").distinct().join(fixed.select("case_id").distinct(), "case_id")
     shifts = cases.selectExpr("case_id", "0D AS shift_x", "0D AS shift_y", "0L AS matched")
-    offsets, radius = None, 0.0
+    listed, radius = None, 0.0
     for _ in range(steps):
         current, totals = sized_and_observed(shifts, longest=F.max(F.hypot("shift_x", "shift_y")))
         needed = (totals["longest"] or 0.0) + reach + DISTANCE_SLACK
         if needed > radius:
             radius = needed + reach
-            offsets = _offsets(moving, fixed, radius)
+            listed = _offsets(moving, loose, radius)
+        offsets = listed
+        if search:
+            offsets = offsets.unionByName(_searched_offsets(moving, search, current, reach))
         shifts = _next_shifts(offsets, current, reach)
     return shifts

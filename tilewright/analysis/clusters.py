@@ -1,88 +1,49 @@
 """Dense clusters of nuclei, by exact DBSCAN on the centres of their boxes.
 
-Equal centres are folded into one *site*. Where very many sites share a small cell, their pairs are
-never listed: they are all core and all connected, and one link to a neighbouring cell is enough.
+The pairs of packed sites are never listed: the sites of such a cell are all core and all
+connected, and one link to a neighbouring cell is enough.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.frames import suffixed, union_all
-from tilewright.functions.boxes import BOX_COLUMNS, Box
-from tilewright.functions.scores import DISTANCE_SLACK
-from tilewright.operators.box_join import box_join
-from tilewright.operators.cells import CELL_COLUMNS, cell_of
+from tilewright.analysis.sites import Packed, boxes_within, centre_sites, split_packed
+from tilewright.frames import suffixed
+from tilewright.functions.boxes import Box
 from tilewright.operators.graphs import connected_components
 from tilewright.operators.group_join import with_group_values
-from tilewright.operators.pyramid import Pyramid, Spread
-from tilewright.workspace import lookup, materialize, sized
+from tilewright.workspace import lookup, materialize
 
-# A cell with more sites than this is packed.
-PACKED_SITES = 64
 # A cell's side is this share of the radius, so any two sites in it are neighbours.
 _CELL_SHARE = 0.7
 _LINK = ["case_id", "minx_a", "node_a", "node_b"]
+_NEIGHBOURS = [*_LINK, "miny_a", "copies_a", "copies_b"]
 
 
-def centre_sites(objects: DataFrame) -> DataFrame:
-    """The distinct box centres of each case as point boxes, with their lowest id and ``copies``."""
-    sites = objects.groupBy("case_id", *Box.at(*Box.of().centre).named())
-    return materialize(sites.agg(F.min("line_id").alias("node"), F.count("*").alias("copies")))
-
-
-def boxes_within(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
-    """The pairs of one case whose boxes lie at most a radius apart."""
-    pairs = box_join(left, right, ["case_id"], radius + DISTANCE_SLACK)
-    return pairs.where(Box.of("_a").least_distance(Box.of("_b")) <= radius)
-
-
-def _packed_links(packed: DataFrame, cells: DataFrame, radius: float) -> DataFrame:
-    """Link each site to the ``leader`` of its cell, and the leaders of cells that have neighbours.
+def _packed_links(packed: Packed, radius: float) -> DataFrame:
+    """Link each site to the leader of its cell, and the leaders of cells that have neighbours.
 
     Two cells do if some site of one finds its nearest site of the other within the radius.
     """
-    facing = boxes_within(packed, cells, radius).where("leader_a < leader_b")
+    facing = boxes_within(packed.sites, packed.cells, radius).where("leader_a < leader_b")
     search = F.struct("node_a", "leader_b", "leader_a", "case_id").alias("id_a")
     probes = facing.select(F.col("leader_b").alias("leader"), search, *Box.of("_a"))
-    targets = packed.withColumnRenamed("node", "id")
     bridges = (
-        Pyramid(targets, Spread.of(targets), 1, ["leader"])
+        packed.nearest_search("leader")
         .candidates(probes, radius)
         .where(F.col("box_gap") <= radius)
         .groupBy("id_a.case_id", "id_a.leader_a", "leader")
         .agg(F.min("minx_a"))
         .toDF("case_id", "node_a", "node_b", "minx_a")
     )
-    spokes = packed.select("case_id", "minx", "node", "leader").toDF(*_LINK)
+    spokes = packed.sites.select("case_id", "minx", "node", "leader").toDF(*_LINK)
     return spokes.unionByName(bridges)
 
 
-def _loose_neighbours(loose: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
-    pairs = boxes_within(loose, sites, radius)
-    return materialize(pairs.select(*_LINK, "miny_a", "copies_a", "copies_b"))
-
-
-def _neighbours_and_links(
-    sites: DataFrame, radius: float, min_neighbours: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Pairs of neighbouring sites, and further links between core sites.
-
-    A packed site is paired only with itself, and there stands in for enough neighbours.
-    """
-    cell = ["case_id", *CELL_COLUMNS]
-    placed = sites.select("*", *cell_of(F.col("minx"), F.col("miny"), radius * _CELL_SHARE))
-    cells = placed.groupBy(*cell).agg(
-        F.count("*").alias("sites"), F.min("node").alias("leader"), *Box.of().extent().named()
-    )
-    cells = sized(cells.where(F.col("sites") > max(PACKED_SITES, min_neighbours)))
-    if not cells.rows:
-        return _loose_neighbours(sites, sites, radius), []
-
-    packed = materialize(placed.join(cells.for_join.drop(*BOX_COLUMNS), cell))
-    near = _loose_neighbours(placed.join(cells.for_join, cell, "left_anti"), sites, radius)
+def _stand_ins(packed: Packed) -> DataFrame:
+    """Pair each packed site with itself alone, counting as all the sites of its cell."""
     itself = {"node_b": F.col("node_a"), "copies_b": F.col("sites_a")}
-    stand_ins = suffixed(packed, "_a", ["case_id"]).withColumns(itself).select(*near.columns)
-    return near.union(stand_ins), [_packed_links(packed, cells.frame, radius)]
+    return suffixed(packed.sites, "_a", ["case_id"]).withColumns(itself).select(*_NEIGHBOURS)
 
 
 def dense_clusters(objects: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
@@ -93,16 +54,21 @@ def dense_clusters(objects: DataFrame, radius: float, min_neighbours: int) -> Da
     """
     if not radius > 0:
         raise ValueError("the radius must be positive")
-    near, further_links = _neighbours_and_links(centre_sites(objects), radius, min_neighbours)
+    sites = centre_sites(objects)
+    loose, packed = split_packed(sites, radius * _CELL_SHARE, min_neighbours)
+    near = materialize(boxes_within(loose, sites, radius).select(*_NEIGHBOURS))
+    if packed:
+        near = near.unionByName(_stand_ins(packed))
     crowds = near.groupBy("node_a").agg(F.sum("copies_b").alias("neighbours"))
     cores = lookup(crowds.where(F.col("neighbours") >= min_neighbours).select("node_a"))
 
     # Every site is its own neighbour, so a lone core still gets a component.
     links = near.join(cores, "node_a").join(cores.toDF("node_b"), "node_b").select(*_LINK)
-    if not further_links:
-        # Without packed cells every pair is there in both orders.
+    if packed:
+        links = links.unionByName(_packed_links(packed, radius))
+    else:
         links = links.where("node_a <= node_b")
-    clusters = connected_components(union_all([links, *further_links]), ["case_id", "minx_a"])
+    clusters = connected_components(links, ["case_id", "minx_a"])
     reached = (
         near.join(clusters.toDF("node_b", "component"), "node_b")
         .groupBy("case_id", F.col("minx_a").alias("x"), F.col("miny_a").alias("y"), "copies_a")

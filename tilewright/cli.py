@@ -223,7 +223,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print where its result is."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tilewright").setLevel(logging.INFO)
-    print(args.run(build_session(), args))
+    try:
+        print(args.run(build_session(), args))
+    except ValueError as refusal:
+        parser.error(str(refusal))

@@ -1,8 +1,9 @@
 """The join of boxes that meet, written as an equi-join on working cells.
 
-Every spatial join starts here. Three things keep it from degrading at scale:
+Every spatial join starts here. These things keep it from degrading at scale:
 
 * Boxes far larger than the rest are joined on coarser cells instead of being copied endlessly.
+* Crowds of boxes far smaller than the rest are joined on finer cells.
 * A side is broadcast only if its measured size, copies included, is small.
 * Otherwise both sides are shuffled, and cells with very many rows are split over many tasks.
 """
@@ -13,7 +14,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from tilewright.frames import suffixed, union_all
 from tilewright.functions.boxes import Box
@@ -23,129 +23,123 @@ from tilewright.operators.cells import (
     SizeClass,
     cell_of,
     cover,
+    extent_exponent,
     fits_cells,
     median_extent,
     size_classes,
 )
-from tilewright.workspace import Sized, fits_broadcast, lookup, sized
+from tilewright.operators.hot_cells import (
+    could_fill_hot_cell,
+    find_hot_cells,
+    sample_for_hot_cells,
+    shuffle_join,
+)
+from tilewright.workspace import fits_broadcast, lookup
 
-# One task gets about this many rows of one side of a cell at most.
-HOT_CELL_ROWS = 4096
-# Hot cells are spotted in a sample that holds about this many of those rows.
-_SAMPLED_ROWS = 32
-_MOST_PARTS = 4096
 # Each coarser set of cells is 2 to this power times as wide as the one before.
 _COARSER = 4
+# A box is tiny if a cell is at least 2 to this power times as wide.
+_TINY = 6
 
 
 class _Side(NamedTuple):
+    """One input of a join, with the histogram of its boxes' sizes."""
+
     rows: DataFrame
     box: Box
     classes: list[SizeClass]
 
-    def between(self, above: float, up_to: int) -> "_Side":
-        """The boxes whose finest allowed cells lie in a range of exponents."""
-        classes = [c for c in self.classes if above < c.finest <= up_to]
-        if len(classes) in (0, len(self.classes)):
-            return self._replace(classes=classes)
-        rows = self.rows.where(fits_cells(self.box, up_to))
-        if above > -math.inf:
-            rows = rows.where(~fits_cells(self.box, above))
-        return _Side(rows, self.box, classes)
+    def _split(self, classes: list[SizeClass], is_in_them: Column) -> tuple["_Side", "_Side"]:
+        others = [size_class for size_class in self.classes if size_class not in classes]
+        chosen_rows = self.rows.where(is_in_them) if others else self.rows
+        other_rows = self.rows.where(~is_in_them) if classes and others else self.rows
+        return _Side(chosen_rows, self.box, classes), _Side(other_rows, self.box, others)
+
+    def split_fitting(self, exponent: int) -> tuple["_Side", "_Side"]:
+        """The boxes that may be copied into cells of a size, and the larger ones."""
+        fitting = [size_class for size_class in self.classes if size_class.finest <= exponent]
+        return self._split(fitting, fits_cells(self.box, exponent))
+
+    def split_tiny(self, exponent: int) -> tuple["_Side", "_Side"]:
+        """The boxes that are tiny in cells of a size, and the larger ones."""
+        tiny = [size_class for size_class in self.classes if size_class.extent <= exponent - _TINY]
+        return self._split(tiny, extent_exponent(self.box) <= exponent - _TINY)
 
     def placed_bytes(self, exponent: int) -> int:
         return sum(size_class.placed_bytes(exponent) for size_class in self.classes)
 
+    def placed(self, exponent: int) -> DataFrame:
+        return cover(self.rows, self.box, 2.0**exponent)
 
-def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
-    """Split the join so that each pair meets once, on the cells that its larger box needs."""
-    classes = a.classes + b.classes
-    base = median_extent(classes) + CELL_OVER_SHAPE
-    yield a.between(-math.inf, base), b.between(-math.inf, base), base
-    steps = {math.ceil((c.finest - base) / _COARSER) for c in classes if c.finest > base}
-    for step in sorted(steps):
-        exponent = base + step * _COARSER
-        finer = exponent - _COARSER
-        yield a.between(finer, exponent), b.between(-math.inf, exponent), exponent
-        yield a.between(-math.inf, finer), b.between(finer, exponent), exponent
+    def placed_sample(self, exponent: int) -> DataFrame:
+        return cover(sample_for_hot_cells(self.rows), self.box, 2.0**exponent)
 
 
-def _hot_cells(a: _Side, b: _Side, side: float, cell: list[str]) -> Sized:
-    """The crowded cells, with the number of parts that each side is to be dealt into.
+def _usual_exponent(a: _Side, b: _Side) -> int:
+    return median_extent(a.classes + b.classes) + CELL_OVER_SHAPE
 
-    The sample decides only how the work is spread; every row is joined whatever it shows.
-    """
-    share = min(_SAMPLED_ROWS / HOT_CELL_ROWS, 1.0)
-    sample = union_all(
-        cover(own.rows.sample(share, seed=0), own.box, side).select(*cell, F.lit(name).alias("of"))
-        for name, own in (("a", a), ("b", b))
-    )
-
-    def parts(name: str) -> Column:
-        rows = F.count_if(F.col("of") == name) / share
-        return F.least(F.ceil(rows / HOT_CELL_ROWS), F.lit(_MOST_PARTS)).alias(f"_parts_{name}")
-
-    cells = sample.groupBy(*cell).agg(parts("a"), parts("b"))
-    return sized(cells.where("_parts_a > 1 OR _parts_b > 1"))
-
-
-def _salted(placed: DataFrame, hot: Sized, cell: list[str], own: str, other: str) -> DataFrame:
-    """Deal a side's rows into its own parts, and repeat them for every part of the other side."""
-    plain = [f.name for f in placed.schema if isinstance(f.dataType, (NumericType, StringType))]
-    own_parts = F.greatest(f"_parts_{own}", F.lit(1))
-    other_parts = F.greatest(f"_parts_{other}", F.lit(1))
-    return placed.join(hot.for_join, cell, "left").select(
-        *placed.columns,
-        F.pmod(F.xxhash64(*plain), own_parts).alias(f"_salt_{own}"),
-        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"_salt_{other}"),
-    )
-
-
-def _facing_later(a: _Side, b: _Side, on: Sequence[str], ascending: str) -> _Side:
-    """Repeat the left rows for each greater value on the right, which then serves as a key."""
+
+def _by_scale(a: _Side, b: _Side) -> Iterator[tuple[_Side, _Side, int]]:
+    """Split the join so that each pair meets once, on the cells that its larger box needs."""
+    usual = _usual_exponent(a, b)
+    steps = {math.ceil((c.finest - usual) / _COARSER) for c in a.classes + b.classes}
+    for step in sorted((step for step in steps if step > 0), reverse=True):
+        exponent = usual + step * _COARSER
+        smaller_a, largest_a = a.split_fitting(exponent - _COARSER)
+        smaller_b, largest_b = b.split_fitting(exponent - _COARSER)
+        yield largest_a, b, exponent
+        yield smaller_a, largest_b, exponent
+        a, b = smaller_a, smaller_b
+    yield a, b, usual
+
+
+def _with_tiny_apart(a: _Side, b: _Side, exponent: int) -> list[tuple[_Side, _Side, int]]:
+    """Split the join so that two tiny boxes meet on finer cells; nothing unless they are many."""
+    tiny_a, other_a = a.split_tiny(exponent)
+    tiny_b, other_b = b.split_tiny(exponent)
+    fewer = min(sum(size_class.rows for size_class in tiny.classes) for tiny in (tiny_a, tiny_b))
+    if not could_fill_hot_cell(fewer) or _usual_exponent(tiny_a, tiny_b) >= exponent:
+        return []
+    return [(other_a, b, exponent), (tiny_a, other_b, exponent), *_by_scale(tiny_a, tiny_b)]
+
+
+def _facing_greater(a: _Side, b: _Side, on: Sequence[str], ascending: str) -> _Side:
+    """Repeat the left rows for each greater value on the right, which can then serve as a key."""
     values = lookup(b.rows.select(*on, f"{ascending}_b").distinct())
     return a._replace(rows=a.rows.join(values, list(on)).where(f"{ascending}_a < {ascending}_b"))
 
 
-def _merge_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Spark sorts fastest by the first key, so that is made a hash of all the others."""
-    spread = F.xxhash64(*(k for k in keys if left.schema[k].dataType == right.schema[k].dataType))
-    left, right = left.withColumn("_hash", spread), right.withColumn("_hash", spread)
-    return left.join(right.hint("merge"), ["_hash", *keys])
-
-
-def _shuffled(
-    a: _Side, b: _Side, side: float, on: Sequence[str], ascending: str | None
-) -> DataFrame:
-    keys = [*CELL_COLUMNS, *on]
-    left, right = cover(a.rows, a.box, side), cover(b.rows, b.box, side)
-    hot = _hot_cells(a, b, side, keys)
-    if not hot.rows:
-        return _merge_join(left, right, keys)
-    if ascending and on:
-        return _shuffled(_facing_later(a, b, on, ascending), b, side, [*on, f"{ascending}_b"], None)
-    left, right = _salted(left, hot, keys, "a", "b"), _salted(right, hot, keys, "b", "a")
-    return _merge_join(left, right, [*keys, "_salt_a", "_salt_b"])
+def _in_owning_cell(pairs: DataFrame, a: Box, b: Box, exponent: int) -> DataFrame:
+    """Two boxes may share many cells; only the one with their lowest common corner reports them."""
+    common = a.common(b)
+    x, y = cell_of(common.minx, common.miny, 2.0**exponent)
+    return pairs.where(a.meets(b) & (F.col("cell_x") == x) & (F.col("cell_y") == y))
 
 
 def _join_on_cells(
     a: _Side, b: _Side, exponent: int, on: Sequence[str], ascending: str | None
-) -> DataFrame:
-    side = 2.0**exponent
-    large, small = (a, b) if a.placed_bytes(exponent) >= b.placed_bytes(exponent) else (b, a)
-    if fits_broadcast(small.placed_bytes(exponent)):
-        everywhere = F.broadcast(cover(small.rows, small.box, side))
-        pairs = cover(large.rows, large.box, side).join(everywhere, [*CELL_COLUMNS, *on])
+) -> Iterator[DataFrame]:
+    if not (a.classes and b.classes):
+        return
+    cell = [*CELL_COLUMNS, *on]
+    small, large = sorted((b, a), key=lambda side: side.placed_bytes(exponent))
+    hot = None
+    if not fits_broadcast(small.placed_bytes(exponent)):
+        hot = find_hot_cells(a.placed_sample(exponent), b.placed_sample(exponent), cell)
+
+    # A further broadcast join costs little, but a further shuffle has to be needed.
+    if (hot is None or hot.rows) and (parts := _with_tiny_apart(a, b, exponent)):
+        for part in parts:
+            yield from _join_on_cells(*part, on, ascending)
+    elif hot is None:
+        pairs = large.placed(exponent).join(F.broadcast(small.placed(exponent)), cell)
+        yield _in_owning_cell(pairs, a.box, b.box, exponent)
+    elif hot.rows and ascending and on:
+        facing = _facing_greater(a, b, on, ascending)
+        yield from _join_on_cells(facing, b, exponent, [*on, f"{ascending}_b"], None)
     else:
-        pairs = _shuffled(a, b, side, on, ascending)
-    if ascending:
-        pairs = pairs.where(f"{ascending}_a < {ascending}_b")
-
-    # Two boxes may share many cells; only the one with their lowest common corner reports them.
-    common = a.box.common(b.box)
-    owner_x, owner_y = cell_of(common.minx, common.miny, side)
-    owned = (F.col("cell_x") == owner_x) & (F.col("cell_y") == owner_y)
-    return pairs.where(a.box.meets(b.box) & owned)
+        pairs = shuffle_join(a.placed(exponent), b.placed(exponent), cell, hot)
+        yield _in_owning_cell(pairs, a.box, b.box, exponent)
 
 
 def box_join(
@@ -163,18 +157,20 @@ def box_join(
     ``ascending`` names a column with few values, such as ``algo``, that must be smaller on the
     left. Rows with the same value are then not even tried against each other in hot cells.
     """
-    a = suffixed(left, "_a", on), Box.of("_a") if margin is None else Box.of("_a").grown(margin)
-    b = suffixed(right, "_b", on), Box.of("_b")
-    same_boxes = left is right and margin is None
-    classes_a, classes_b = size_classes(a) * 2 if same_boxes else size_classes(a, b)
-    a, b = _Side(*a, classes_a), _Side(*b, classes_b)
+    rows_a, rows_b = suffixed(left, "_a", on), suffixed(right, "_b", on)
+    box_a, box_b = Box.of("_a") if margin is None else Box.of("_a").grown(margin), Box.of("_b")
+    if left is right and margin is None:
+        classes_a = classes_b = size_classes((rows_a, box_a))[0]
+    else:
+        classes_a, classes_b = size_classes((rows_a, box_a), (rows_b, box_b))
 
-    fields = a.rows.schema.fields + [field for field in b.rows.schema if field.name not in on]
+    fields = rows_a.schema.fields + [field for field in rows_b.schema if field.name not in on]
     joins = [
-        _join_on_cells(part_a, part_b, exponent, on, ascending).select(*(f.name for f in fields))
-        for part_a, part_b, exponent in _by_scale(a, b)
-        if part_a.classes and part_b.classes
+        pairs.select(*(field.name for field in fields))
+        for part in _by_scale(_Side(rows_a, box_a, classes_a), _Side(rows_b, box_b, classes_b))
+        for pairs in _join_on_cells(*part, on, ascending)
     ]
-    if joins:
-        return union_all(joins)
-    return left.limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    if not joins:
+        return left.limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    pairs = union_all(joins)
+    return pairs.where(f"{ascending}_a < {ascending}_b") if ascending else pairs

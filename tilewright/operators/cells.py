@@ -56,6 +56,11 @@ def _exponent(length: Column) -> Column:
     return F.least(F.greatest(exponent, F.lit(_NO_EXTENT)), F.lit(_LARGEST_EXTENT))
 
 
+def extent_exponent(box: Box) -> Column:
+    """The ``SizeClass.extent`` of a box."""
+    return F.greatest(_exponent(box.width), _exponent(box.height))
+
+
 def fits_cells(box: Box, exponent: int) -> Column:
     """Whether a box may be copied into cells of a size; true from ``SizeClass.finest`` upwards."""
     columns = F.greatest(_exponent(box.width) - exponent, F.lit(0))

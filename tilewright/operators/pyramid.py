@@ -22,27 +22,30 @@ _PARENT = ("parent_x", "parent_y")
 
 
 class Spread(NamedTuple):
-    """How many shapes there are, how far they extend together and how large one usually is."""
+    """How many shapes there are, how far they extend together and how large they are."""
 
     rows: int
     span: float
     usual_size: float
+    least_size: float
 
     @classmethod
     def of(cls, shapes: DataFrame) -> "Spread":
         """Measure a table. The usual size of points is 0."""
-        box, extent = Box.of(), Box.of().extent()
+        extent, size = Box.of().extent(), F.greatest(Box.of().width, Box.of().height)
         span = F.least(F.greatest(extent.width, extent.height), F.lit(2.0**1000))
-        usual_size = F.exp(F.avg(F.log(F.greatest(box.width, box.height))))
-        rows, span, usual_size = shapes.agg(F.count("*"), span, usual_size).first()
-        return cls(rows, span, min(usual_size or 0.0, span))
+        totals = shapes.agg(F.count("*"), span, F.exp(F.avg(F.log(size))), F.min(size))
+        rows, span, usual_size, least_size = totals.first()
+        return cls(rows, span, min(usual_size or 0.0, span), least_size or 0.0)
+
+    def exponent_for(self, size: float) -> int:
+        """The finest cells, as a power of two, that are worth trying for shapes of a size."""
+        return math.frexp(max(size, self.span / 2**_HALVINGS))[1]
 
     @property
     def exponents(self) -> range:
-        """The cell sides, as powers of two, from the size of one shape to the span of all."""
-        top = math.frexp(self.span)[1]
-        smallest = max(self.usual_size, self.span / 2**_HALVINGS)
-        return range(math.frexp(smallest)[1], top + 1)
+        """The cell sides, as powers of two, from the usual size of one shape to the span of all."""
+        return range(self.exponent_for(self.usual_size), self.exponent_for(self.span) + 1)
 
 
 def _filled_level(targets: DataFrame, spread: Spread, per_cell: float, on: Sequence[str]) -> int:
@@ -78,7 +81,7 @@ class Pyramid:
         while True:
             self._levels = range(finest, top, _LEVEL_BITS)
             self._cells, fullest = self._count()
-            if fullest <= FULLEST_CELL or finest <= spread.exponents[0]:
+            if fullest <= FULLEST_CELL or finest <= spread.exponent_for(spread.least_size):
                 break
             finest -= _LEVEL_BITS * math.ceil(math.log(fullest / FULLEST_CELL, 4**_LEVEL_BITS))
 
@@ -113,13 +116,19 @@ class Pyramid:
 
     def with_likely_radius(self, probes: DataFrame) -> DataFrame:
         """Add a ``radius`` that should reach a few more than k targets at the local density."""
-        side = 2.0**self._filled
-        cell = [*CELL_COLUMNS, *self._on]
-        counts = self._cells[self._filled].for_join.select(*cell, "targets")
-        placed = probes.select("*", *cell_of(*Box.of().centre, side)).join(counts, cell, "left")
+        cell, columns = [*CELL_COLUMNS, *self._on], probes.columns
         wanted = self._k + 2
-        radius = side * F.sqrt(wanted / math.pi / F.coalesce("targets", F.lit(1)))
-        return placed.select(*probes.columns, radius.alias("radius"))
+        reach_of_one = math.sqrt(wanted / math.pi)
+        probes = probes.withColumn("radius", F.lit(2.0**self._filled * reach_of_one))
+        # There are finer levels only if some cells were too full to tell their density.
+        for level in range(self._filled, self._levels[0] - 1, -_LEVEL_BITS):
+            counts = self._cells[level].for_join.select(*cell, "targets")
+            if level < self._filled:
+                counts = counts.where(F.col("targets") > wanted)
+            radius = F.least("radius", 2.0**level * reach_of_one / F.sqrt("targets"))
+            placed = probes.select("*", *cell_of(*Box.of().centre, 2.0**level))
+            probes = placed.join(counts, cell, "left").select(*columns, radius.alias("radius"))
+        return probes
 
     def _tiers(self) -> list[DataFrame]:
         """From the top down, each level's cells and at last the targets, with their parents."""
@@ -131,7 +140,7 @@ class Pyramid:
         ]
 
     def candidates(self, probes: DataFrame, reach: float) -> DataFrame:
-        """Each probe with the ``id_b`` and ``box_gap`` of all targets that may be its k nearest.
+        """Each probe with all targets (``_b``) that may be its k nearest, and their ``box_gap``.
 
         ``probes`` has the ``on`` columns, and a unique id and a box with the suffix ``_a``. At each
         level a probe keeps only the cells that can still hold such a target, so it costs a few
@@ -161,4 +170,5 @@ class Pyramid:
                 .withColumn("reach", shorter_reach)
                 .where(in_reach)
             )
-        return live.select(*probe, F.col("id").alias("id_b"), F.col("least").alias("box_gap"))
+        target = F.col("id").alias("id_b"), *Box.of().named("_b")
+        return live.select(*probe, *target, F.col("least").alias("box_gap"))

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.frames import number_array
+from tilewright.frames import number_array, union_all
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.extents import extents
 from tilewright.operators.grids import for_each_size
-from tilewright.workspace import Sized, observed, sized
+from tilewright.workspace import Sized, sized, sized_and_observed
 
 # Quantiles taken per division; a cut is then off by a few per cent of a division's rows at most.
 _QUANTILES_PER_DIVISION = 32
+# Groups are cut in the same pass only if their divisions differ by less than this factor.
+_SIMILAR_DIVISIONS = 16.0
 
 
 def _edges(low: Column, high: Column) -> Column:
@@ -67,24 +69,36 @@ class _Cuts:
         return self._divided_cells(cuts), self._numbered_centres(cuts, centres)
 
 
+def _tiles(frames: DataFrame, centres: DataFrame, grid: list[str], most: int) -> DataFrame:
+    slabs, centres = _Cuts("x", "slab", grid, most).apply(frames, centres)
+    tiles, centres = _Cuts("y", "run", [*grid, "slab"], most).apply(slabs, centres)
+    tile = [*grid, "slab", "run"]
+    counts = centres.groupBy(*tile).agg(F.count("*").alias("objects"))
+    tile_id = F.col("slab").cast("long") * F.col("divisions") + F.col("run") + 1
+    filled = tiles.join(counts, tile, "left").fillna(0, ["objects"])
+    return filled.select(*grid, tile_id.alias("tile_id"), *BOX_COLUMNS, "objects")
+
+
 def quantile_tiles(shapes: DataFrame, keys: Sequence[str], tile_sizes: Sequence[int]) -> DataFrame:
     """S by S tiles that cover each group's box without overlap, S being about sqrt(tiles needed).
 
     A tile holds the centres on its lower borders but not those on its upper ones.
     """
     grid = [*keys, "tile_size"]
-    divisions = F.ceil(F.sqrt(F.col("objects") / F.col("tile_size"))).cast("int")
-    frames = for_each_size(extents(shapes, keys), tile_sizes).withColumn("divisions", divisions)
-    frames, totals = observed(frames.drop("objects"), most=F.max("divisions"))
-    most = totals["most"] or 1
-
     x, y = Box.of().centre
     centres = for_each_size(shapes.select(*keys, x.alias("x"), y.alias("y")), tile_sizes)
-    slabs, centres = _Cuts("x", "slab", grid, most).apply(frames, centres)
-    tiles, centres = _Cuts("y", "run", [*grid, "slab"], most).apply(slabs, centres)
+    divisions = F.ceil(F.sqrt(F.col("objects") / F.col("tile_size"))).cast("int")
+    frames = for_each_size(extents(shapes, keys), tile_sizes).withColumn("divisions", divisions)
 
-    tile = [*grid, "slab", "run"]
-    counts = centres.groupBy(*tile).agg(F.count("*").alias("objects"))
-    tile_id = F.col("slab").cast("long") * F.col("divisions") + F.col("run") + 1
-    filled = tiles.join(counts, tile, "left").fillna(0, ["objects"])
-    return filled.select(*grid, tile_id.alias("tile_id"), *BOX_COLUMNS, "objects")
+    # Sketches have one size per pass, so a huge group must not share its pass with small ones.
+    rank = F.floor(F.log(_SIMILAR_DIVISIONS, "divisions"))
+    sizes = F.collect_set(F.struct(rank, "divisions"))
+    frames, found = sized_and_observed(frames.drop("objects"), sizes=sizes)
+    most_by_rank = dict(sorted(found["sizes"])) or {0: 1}
+    passes = []
+    for number, most in most_by_rank.items():
+        members = centres
+        if len(most_by_rank) > 1:
+            members = centres.join(frames.for_join.where(rank == number), grid, "left_semi")
+        passes.append(_tiles(frames.frame.where(rank == number), members, grid, most))
+    return union_all(passes)
