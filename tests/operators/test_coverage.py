@@ -10,6 +10,7 @@ from tests.support import exact
 from tests.support.frames import shape_table
 from tests.support.random_shapes import scattered, transformed
 from tests.support.rows import assert_same_rows, rows_of
+from tilewright.functions.boxes import Box
 from tilewright.functions.geometry import POLYGONS
 from tilewright.operators.coverage import compare_coverage, covered_area
 from tilewright.operators.dissolve import dissolve
@@ -17,13 +18,15 @@ from tilewright.operators.dissolve import dissolve
 TRIANGLE = exact.parse_wkt("POLYGON ((0 0,8 1,3 7,0 0))")
 
 
-def test_two_sides_with_a_pile_and_a_giant(spark, any_scale):
+@pytest.mark.parametrize("focus", [None, (-21.0, -3.0, 50.0, 19.0)], ids=str)
+def test_two_sides_with_a_pile_and_a_giant(spark, any_scale, focus):
     rng = random.Random(19)
     pile = [transformed(TRIANGLE, 1, step / 16, step / 32) for step in range(12)]
     first = scattered(rng, 25, POLYGONS) + pile + [TRIANGLE] * 120
     second = scattered(rng, 25, POLYGONS) + [exact.rectangle(3, -1e6, 1e6, 2)]
     shapes = shape_table(spark, first + second).withColumn("plane", F.lit(0))
-    areas = compare_coverage(shapes, ["plane"], F.col("id") < len(first))
+    focus = focus and Box(*map(F.lit, focus))
+    areas = compare_coverage(shapes, ["plane"], F.col("id") < len(first), focus=focus)
     assert_same_rows(rows_of(areas), [(0, *exact.compare_layers(list(set(first)), second))])
 
 

@@ -124,6 +124,6 @@ def coverage_preview(datasets: DatasetPairs, side: float, scan_step: float) -> D
     centres = members.groupBy(*DATASET_PAIR, *cell_of(*Box.of().centre, side, TILE))
     inside = Box.of().common(cell_box(side, TILE))
     pieces = cover(members, Box.of(), side, TILE).withColumns(inside.by_name())
-    areas = compare_coverage(pieces, tile, F.col("algo") == F.col("algo_a"), scan_step)
+    areas = compare_coverage(pieces, tile, F.col("algo") == F.col("algo_a"), scan_step=scan_step)
     scored = areas.withColumn("dice", dice(F.col("shared_area"), F.col("area_a"), F.col("area_b")))
     return centres.agg(F.count("*").alias("objects")).join(scored, tile, "left").fillna(0)

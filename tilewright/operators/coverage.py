@@ -5,7 +5,8 @@ results. The list of polygons in a cell stays short: crowded cells are cut finer
 cannot help because the polygons lie on top of each other, each layer is merged first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,44 +29,74 @@ from tilewright.workspace import materialize, sized
 CROWDED_LAYER = 96
 
 
-def _fitting_exponent(shapes: DataFrame, over_shape: int) -> int:
-    """Cells that are 2 to a power times as wide as the median shape, if the largest allows it."""
-    (classes,) = size_classes((shapes, Box.of()))
-    return max([median_extent(classes) + over_shape, *(c.finest for c in classes)])
-
-
-def _cut_into_cells(shapes: DataFrame, keys: Sequence[str], exponent: int) -> DataFrame:
-    """One row per shape and cell, with the box narrowed to the cell.
-
-    ``cell_hash`` is quicker to count and sort by than the columns that it is made from.
-    """
-    side = 2.0**exponent
+def _cut_everywhere(shapes: DataFrame, side: float) -> DataFrame:
     narrowed = Box.of().common(cell_box(side))
-    cell = {"exponent": F.lit(exponent), "cell_hash": F.xxhash64(*keys, *CELL_COLUMNS)}
-    pieces = cover(shapes, Box.of(), side).withColumns(narrowed.by_name() | cell)
-    return pieces.where("minx < maxx AND miny < maxy")
-
-
-def _merge_layers(pieces: DataFrame, cell: list[str]) -> DataFrame:
-    layer = [*cell, "layer", "votes"]
-    windows = pieces.groupBy(*layer).agg(*Box.of().extent().named())
-    return union_by(pieces, layer).select(*layer, "wkb").join(windows, layer)
-
-
-def _in_uncrowded_cells(shapes: DataFrame, keys: Sequence[str], cell: list[str]) -> DataFrame:
-    exponent = _fitting_exponent(shapes, CELL_OVER_SHAPE)
-    settled = []
-    while True:
-        pieces = _cut_into_cells(shapes, keys, exponent)
-        loads = pieces.groupBy("cell_hash", "layer").count()
-        crowded = sized(loads.where(F.col("count") > CROWDED_LAYER).select("cell_hash"))
-        if not crowded.rows:
-            return union_all([*settled, pieces])
-        settled.append(pieces.join(crowded.for_join, "cell_hash", "left_anti"))
-        shapes = materialize(pieces.join(crowded.for_join, "cell_hash", "left_semi").distinct())
-        previous, exponent = exponent, _fitting_exponent(shapes, 0)
-        if exponent >= previous:
-            return union_all([*settled, _merge_layers(shapes, cell)])
+    return cover(shapes, Box.of(), side).withColumns(narrowed.by_name())
+
+
+def _cut_within(shapes: DataFrame, side: float, focus: Box) -> DataFrame:
+    """Cut only at the cell borders well inside the focus; the outermost cells have no far end."""
+    for axis, (start, stop) in ("x", focus.x_range), ("y", focus.y_range):
+        low, high, index = F.col(f"min{axis}"), F.col(f"max{axis}"), F.col(f"cell_{axis}")
+        first = F.floor(start / side + 0.5)
+        last = F.greatest(F.floor(stop / side - 0.5), first)
+        reached = (F.least(F.greatest(F.floor(end / side), first), last) for end in (low, high))
+        narrowed = {
+            f"min{axis}": F.greatest(low, F.when(index > first, index * side)),
+            f"max{axis}": F.least(high, F.when(index < last, index * side + side)),
+        }
+        shapes = shapes.withColumn(f"cell_{axis}", F.explode(F.sequence(*reached)))
+        shapes = shapes.withColumns(narrowed)
+    return shapes
+
+
+class _Cutter(NamedTuple):
+    """Cuts the shapes of each group into cells that can be overlaid one by one."""
+
+    keys: Sequence[str]
+    focus: Box | None
+
+    @property
+    def cell(self) -> list[str]:
+        """The hash is quicker to count and sort by than the columns that it is made from."""
+        return ["cell_hash", *self.keys, "exponent", *CELL_COLUMNS]
+
+    def _fitting_exponent(self, shapes: DataFrame, over_shape: int) -> int:
+        """Cells 2 to a power times as wide as the median shape, if the largest allows it."""
+        box = Box.of() if self.focus is None else self.focus.nearest_part(Box.of())
+        (classes,) = size_classes((shapes.drop("wkb"), box))
+        return max([median_extent(classes) + over_shape, *(c.finest for c in classes)])
+
+    def _cut(self, shapes: DataFrame, exponent: int) -> DataFrame:
+        """One row per shape and cell, with the box narrowed to the cell."""
+        if self.focus is None:
+            pieces = _cut_everywhere(shapes, 2.0**exponent)
+        else:
+            pieces = _cut_within(shapes, 2.0**exponent, self.focus)
+        cell = {"exponent": F.lit(exponent), "cell_hash": F.xxhash64(*self.keys, *CELL_COLUMNS)}
+        return pieces.withColumns(cell).where("minx < maxx AND miny < maxy")
+
+    def _merge_layers(self, pieces: DataFrame) -> DataFrame:
+        layer = [*self.cell, "layer", "votes"]
+        windows = pieces.groupBy(*layer).agg(*Box.of().extent().named())
+        return union_by(pieces, layer).select(*layer, "wkb").join(windows, layer)
+
+    def uncrowded_pieces(self, shapes: DataFrame) -> Iterator[DataFrame]:
+        """The pieces of all shapes, in one table for each size of cell that was needed."""
+        exponent = self._fitting_exponent(shapes, CELL_OVER_SHAPE)
+        while True:
+            pieces = self._cut(shapes, exponent)
+            loads = pieces.groupBy("cell_hash", "layer").count()
+            crowded = sized(loads.where(F.col("count") > CROWDED_LAYER).select("cell_hash"))
+            if not crowded.rows:
+                yield pieces
+                return
+            yield pieces.join(crowded.for_join, "cell_hash", "left_anti")
+            shapes = materialize(pieces.join(crowded.for_join, "cell_hash", "left_semi").distinct())
+            previous, exponent = exponent, self._fitting_exponent(shapes, 0)
+            if exponent >= previous:
+                yield self._merge_layers(shapes)
+                return
 
 
 def vote_areas(
@@ -73,6 +104,8 @@ def vote_areas(
     keys: Sequence[str],
     layer: Column,
     votes: Column,
+    *,
+    focus: Box | None = None,
     scan_step: float | None = None,
 ) -> DataFrame:
     """Pieces of ``area`` with their total of ``votes``, to be summed per group of non-null keys.
@@ -80,15 +113,26 @@ def vote_areas(
     Every layer that covers a point gives it that layer's votes once. If the boxes of a group
     were all narrowed to one window, only ground inside it counts. For ``scan_step`` see
     ``st_vote_areas``.
+
+    A ``focus`` is one box per group that all its shapes meet. It changes no result, but a huge
+    shape that belongs to many groups is then not cut up in full for each of them.
     """
-    cell = ["cell_hash", *keys, "exponent", *CELL_COLUMNS]
-    layered = shapes.select(*keys, layer.alias("layer"), votes.alias("votes"), "wkb", *BOX_COLUMNS)
-    # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
-    pieces = _in_uncrowded_cells(layered, keys, cell).repartition("cell_hash")
+    columns = [*keys, layer.alias("layer"), votes.alias("votes"), "wkb", *BOX_COLUMNS]
+    if focus is not None:
+        columns += focus.named("_focus")
+    cutter = _Cutter(keys, None if focus is None else Box.of("_focus"))
+    pieces = union_all(
+        table.select(*cutter.cell, "layer", "votes", "wkb", *BOX_COLUMNS)
+        for table in cutter.uncrowded_pieces(shapes.select(*columns))
+    )
     ballots = F.collect_list(ballot(F.col("wkb"), F.col("layer"), F.col("votes")))
-    cells = pieces.groupBy(*cell).agg(ballots.alias("ballots"), *Box.of().extent().named())
-    areas = st_vote_areas("ballots", *BOX_COLUMNS, scan_step=scan_step)
-    return cells.select(*keys, F.inline(areas))
+    # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
+    return (
+        pieces.repartition("cell_hash")
+        .groupBy(*cutter.cell)
+        .agg(ballots.alias("ballots"), *Box.of().extent().named())
+        .select(*keys, F.inline(st_vote_areas("ballots", *BOX_COLUMNS, scan_step=scan_step)))
+    )
 
 
 def covered_area(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,9 +154,7 @@ def side_areas(bit_a: Column | int, bit_b: Column | int) -> list[Column]:
     ]
 
 
-def compare_coverage(
-    shapes: DataFrame, keys: Sequence[str], is_a: Column, scan_step: float | None = None
-) -> DataFrame:
-    """Per group, the ``side_areas`` of its two sides."""
+def compare_coverage(shapes: DataFrame, keys: Sequence[str], is_a: Column, **options) -> DataFrame:
+    """Per group, the ``side_areas`` of its two sides. The options are those of ``vote_areas``."""
     bit = F.when(is_a, 1).otherwise(2)
-    return vote_areas(shapes, keys, bit, bit, scan_step).groupBy(*keys).agg(*side_areas(1, 2))
+    return vote_areas(shapes, keys, bit, bit, **options).groupBy(*keys).agg(*side_areas(1, 2))

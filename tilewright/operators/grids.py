@@ -85,23 +85,30 @@ class Grid:
     def _tile_id(self) -> Column:
         return (F.col("_column").cast("long") * self._y.tiles + F.col("_row") + 1).alias("tile_id")
 
+    def _tile_box(self) -> Box:
+        minx, maxx = self._x.bounds(F.col("_column"))
+        miny, maxy = self._y.bounds(F.col("_row"))
+        return Box(minx, miny, maxx, maxy)
+
     def tiles(self) -> DataFrame:
         """The keys, ``tile_id`` and box of every tile."""
         layout = self._layout.frame
-        minx, maxx = self._x.bounds(F.col("_column"))
-        miny, maxy = self._y.bounds(F.col("_row"))
         return (
             layout.withColumn("_column", F.explode(F.sequence(F.lit(0), self._x.tiles - 1)))
             .repartition(core_count(layout.sparkSession), *self.keys, "_column")
             .withColumn("_row", F.explode(F.sequence(F.lit(0), self._y.tiles - 1)))
-            .select(*self.keys, self._tile_id(), *Box(minx, miny, maxx, maxy).named())
+            .select(*self.keys, self._tile_id(), *self._tile_box().named())
         )
 
-    def place(self, df: DataFrame, box: Box) -> DataFrame:
+    def place(self, df: DataFrame, box: Box, with_bounds: bool = False) -> DataFrame:
         """One row per tile that a row's box meets, with ``tile_id`` and the count ``tiles_met``.
 
-        Rows are matched to grids by the keys that they have, and gain the other keys.
+        Rows are matched to grids by the keys that they have, and gain the other keys. The tile's
+        bounds, if asked for, have the suffix ``_tile``.
         """
+        tile = [self._tile_id(), "tiles_met"]
+        if with_bounds:
+            tile += self._tile_box().named("_tile")
         left, right = self._x.reached(*box.x_range)
         bottom, top = self._y.reached(*box.y_range)
         reached = {
@@ -116,7 +123,7 @@ class Grid:
             .withColumn("_column", _each_from_to("_left", "_right"))
             .withColumn("_row", _each_from_to("_bottom", "_top"))
             .withColumn("tiles_met", F.expr("(_right - _left + 1) * (_top - _bottom + 1)"))
-            .select(*dict.fromkeys([*self.keys, *df.columns]), self._tile_id(), "tiles_met")
+            .select(*dict.fromkeys([*self.keys, *df.columns]), *tile)
         )
 
 

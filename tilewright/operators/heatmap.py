@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.boxes import Box
 from tilewright.functions.scores import dice, weighted_mean
 from tilewright.operators.coverage import compare_coverage
-from tilewright.operators.grids import Tiling, heatmap_grid
+from tilewright.operators.grids import Grid, Tiling, heatmap_grid
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 
 METRICS = ("jaccard", "dice", "tile_dice")
@@ -52,14 +52,14 @@ def mean_overlap_map(pairs: DataFrame, tiling: Tiling, score: str = "jaccard") -
     return on_all_tiles(tiling, scores)
 
 
-def tile_dice_map(datasets: DatasetPairs, tiling: Tiling) -> DataFrame:
+def tile_dice_map(datasets: DatasetPairs, grid: Grid) -> DataFrame:
     """Per tile, each side's objects and the Dice score of their two unclipped unions."""
-    tile = [*tiling.keys, tiling.label]
-    placed = tiling.place(datasets.members(datasets.copies.originals), Box.of())
+    tile = [*grid.keys, grid.label]
+    placed = grid.place(datasets.members(datasets.copies.originals), Box.of(), with_bounds=True)
     counts = placed.groupBy(*tile).agg(*side_counts(F.col("copies")))
-    areas = compare_coverage(placed, tile, F.col("algo") == F.col("algo_a"))
+    areas = compare_coverage(placed, tile, F.col("algo") == F.col("algo_a"), focus=Box.of("_tile"))
     score = dice(F.col("shared_area"), F.col("area_a"), F.col("area_b")).alias("statistic")
-    return on_all_tiles(tiling, counts.join(areas.select(*tile, score), tile, "left"))
+    return on_all_tiles(grid, counts.join(areas.select(*tile, score), tile, "left"))
 
 
 def heatmaps(
