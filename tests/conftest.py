@@ -14,6 +14,7 @@ TINY_LIMITS = {
     "tilewright.workspace.COLUMNAR_INPUT_BYTES": 0,
     "tilewright.operators.hot_cells.HOT_CELL_ROWS": 8,
     "tilewright.operators.copies.FOLD_FROM": 3,
+    "tilewright.operators.copies.FEW_COPIES": 0,
     "tilewright.operators.copies.COPIES_PER_TASK": 4,
     "tilewright.operators.coverage.CROWDED_LAYER": 5,
     "tilewright.operators.dissolve.LARGEST_OVERLAY": 3,

@@ -8,6 +8,7 @@ import pytest
 from tests.expected.heatmaps import mean_maps
 from tests.jobs.conftest import ODD_FILE
 from tests.support.awkward_study import CROWDED
+from tests.support.exact import rectangle, to_wkt
 from tests.support.rows import assert_same_rows, rows_of
 from tests.support.study import NEW, OLD
 from tilewright.jobs.heatmaps import run_heatmap_job, run_listed_cases, stored_outcome
@@ -80,6 +81,22 @@ def test_a_restart_keeps_complete_maps_and_redoes_broken_ones(
         run(metric="dice")
 
 
+def test_the_whole_pixel_grid_reports_the_cases_that_it_does_not_fit(spark, tmp_path):
+    boxes = {"fits": (0.5, 0, 8, 3), "negative": (-1, 0, 8, 3), "narrow": (0, 0, 8, 2)}
+    for algo in OLD, NEW:
+        (tmp_path / "in" / algo).mkdir(parents=True)
+        for case_id, box in boxes.items():
+            (tmp_path / "in" / algo / case_id).write_text(f"1\t{to_wkt(rectangle(*box))}")
+    paths = f"{tmp_path}/in", f"{tmp_path}/out"
+    folder = run_heatmap_job(spark, *paths, grid_size=SIZE, whole_pixels=True, metric="tile_dice")
+
+    unfit = dict.fromkeys(["negative", "narrow"], "grid_does_not_fit")
+    assert statuses(spark, folder) == {"fits": "done"} | unfit
+    lowest = HeatmapStore(spark, folder).tiles().where("miny = 0")
+    wanted = [(x, x + 2.5, 1) for x in range(0, 9, 2)]
+    assert_same_rows(rows_of(lowest.select("minx", "maxx", "statistic")), wanted)
+
+
 def test_a_job_without_any_dataset_stores_no_maps(spark, tmp_path):
     store = HeatmapStore(spark, run_heatmap_job(spark, f"{tmp_path}/nothing", str(tmp_path)))
     assert store.exists()

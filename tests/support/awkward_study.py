@@ -19,6 +19,7 @@ PLAIN, CROWDED, ODD_NAME, NAMELESS = "plain", "007", "_a/b %20=é+[x]", ""
 ORIGINS = {PLAIN: 1024, CROWDED: 1060, ODD_NAME: -64, NAMELESS: 224}
 POLYGONS = ["POLYGON", "POLYGON", "MULTIPOLYGON"]
 
+# Deliberately corrupted lines, made up for the tests.
 NO_OBJECTS = [
     "",
     "no tab",

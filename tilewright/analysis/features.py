@@ -13,7 +13,7 @@ from tilewright.operators.group_join import with_group_values
 from tilewright.operators.pairwise import DATASET
 
 SHAPE_FEATURES = ("log_area", "circularity")
-SURROUNDING_FEATURES = ("log_crowd", *(f"usual_{name}" for name in SHAPE_FEATURES))
+SURROUNDING_FEATURES = tuple(f"usual_{name}" for name in SHAPE_FEATURES)
 
 
 def with_measures(objects: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def with_measures(objects: DataFrame) -> DataFrame:
 
 
 def with_surroundings(measured: DataFrame, side: float) -> DataFrame:
-    """Add the ``SURROUNDING_FEATURES``: count and mean shape in the 3 by 3 cells around an object.
+    """Add the ``SURROUNDING_FEATURES``: the mean shape in the 3 by 3 cells around an object.
 
     They come from sums per cell, so no pairs of objects are formed however dense the tissue is.
     """
@@ -41,7 +41,6 @@ def with_surroundings(measured: DataFrame, side: float) -> DataFrame:
         .groupBy(*cell)
         .agg(
             F.expr("sum(n) FILTER (WHERE dx = 0 AND dy = 0)").alias("own_objects"),
-            F.log(F.sum("n")).alias("log_crowd"),
             *((F.sum(name) / F.sum("n")).alias(f"usual_{name}") for name in SHAPE_FEATURES),
         )
         .where("own_objects > 0")

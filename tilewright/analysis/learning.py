@@ -47,8 +47,8 @@ def predict_cell_types(objects: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each region's ``predicted_type``, from the density, size and roundness of its ``objects``."""
+def _with_contents(regions: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add each region's ``objects`` and their mean shape, or that of all objects if it has none."""
     nuclei = with_measures(fold_copies(objects, ["case_id"], "line_id"))
     nuclei, usual = observed(nuclei, **{name: F.avg(name) for name in SHAPE_FEATURES})
     copies = find_copies(regions, ["case_id"], "region_id")
@@ -60,10 +60,20 @@ def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
             *(weighted_mean(f"{name}_b", "copies_b").alias(name) for name in SHAPE_FEATURES),
         )
     )
-    rows = copies.share(contents).drop("wkb").fillna(0, ["objects"])
-    features = [F.coalesce(name, F.lit(usual[name])) for name in SHAPE_FEATURES]
-    features.append(F.log(F.try_divide(F.col("objects") + 0.5, "area")))
-    return classify_held_out(rows, features, "tissue_type").selectExpr(
+    if_empty = {"objects": 0} | {name: value or 0.0 for name, value in usual.items()}
+    return copies.share(contents).drop("wkb").fillna(if_empty)
+
+
+def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each region's ``predicted_type``, from the size, roundness and density of its ``objects``.
+
+    Density counts relative to the other regions of the slide, as whole slides differ in it.
+    """
+    rows = materialize(_with_contents(regions, objects))
+    density = F.log(F.try_divide(F.col("objects") + 0.5, "area"))
+    slides = lookup(rows.groupBy("case_id").agg(F.avg(density).alias("usual_density")))
+    features = [*map(F.col, SHAPE_FEATURES), density - F.col("usual_density")]
+    return classify_held_out(rows.join(slides, "case_id"), features, "tissue_type").selectExpr(
         "region_id", "case_id", "tissue_type", "objects", "prediction AS predicted_type"
     )
 

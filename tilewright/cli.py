@@ -44,6 +44,7 @@ def _heatmap(spark: SparkSession, args: argparse.Namespace) -> str:
         metric=args.metric,
         grid_size=args.grid_size,
         predicate=args.predicate,
+        whole_pixels=args.whole_pixels,
         line_format=_line_format(args),
         cases_per_batch=args.cases_per_batch,
     )
@@ -174,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     heatmap.add_argument("base", help=_BASE)
     _add_map_options(heatmap)
     _add_predicate(heatmap, list(PREDICATES))
+    heatmap.add_argument("--whole-pixels", action="store_true", help="use the older integer grid")
     heatmap.add_argument("--algos", type=_listed, help="comma-separated (default: all)")
     cases = heatmap.add_mutually_exclusive_group()
     cases.add_argument("--cases", type=_listed, help="comma-separated (default: all)")

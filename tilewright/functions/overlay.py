@@ -88,6 +88,7 @@ class _Slabs:
             y = self.segments.height(live[run], middle[slab])
             order = order_within(slab - block.start, y)
             k, slab, y = live[run[order]], slab[order], y[order]
+            # A layer's votes change only where it starts or stops covering the ground.
             by_layer, change = stable_order(layer[k]), np.empty(len(k), int)
             covered = np.cumsum(self.segments.heading[k[by_layer]]) > 0
             change[by_layer] = np.diff(covered, prepend=0)
@@ -97,6 +98,7 @@ class _Slabs:
 def _outlines(segments: Segments, group, layer, votes, needed: np.ndarray) -> pa.Array:
     """Per group, the polygons around the ground with at least the needed votes."""
     slabs = _Slabs(segments, group, segments.left, segments.right, _crossings(segments, group))
+    # The boundary is made of the pieces, one slab wide, at which the votes pass the threshold.
     boundary = []
     for k, slab, _, total in slabs.sweep(layer, votes):
         heading = np.diff(total >= needed[slabs.group[slab]], prepend=0)
@@ -104,6 +106,7 @@ def _outlines(segments: Segments, group, layer, votes, needed: np.ndarray) -> pa
         boundary.append((k[flips], slab[flips], heading[flips]))
     k, slab, heading = stacked(boundary)
 
+    # Ends of pieces that nearly coincide become one node; given vertices win over computed ones.
     both, border = np.tile(k, 2), np.concatenate([slab, slab + 1])
     at_left, at_right = border == slabs.first[both], border == slabs.last[both]
     at_vertex = at_left | at_right
@@ -172,7 +175,8 @@ def st_vote_areas(ballots, minx, miny, maxx, maxy, *, scan_step: float | None =
     With ``scan_step`` crossings are not searched for and slabs are at most that wide instead,
     which is cheaper and off only in the slabs where outlines cross.
     """
-    box, found = [bound.to_numpy() for bound in (minx, miny, maxx, maxy)], []
+    box = [bound.to_numpy() for bound in (minx, miny, maxx, maxy)]
+    found = []
     for rows, segments, group, layer, votes in _read_ballots(ballots):
         x0, y0, x1, y1 = (bound[rows] for bound in box)
         left, right = np.maximum(segments.left, x0[group]), np.minimum(segments.right, x1[group])

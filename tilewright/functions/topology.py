@@ -34,6 +34,7 @@ def side(x0, y0, x1, y1, x, y) -> np.ndarray:
     along, across = (x1 - x0) * (y - y0), (y1 - y0) * (x - x0)
     determinant, size = along - across, np.abs(along) + np.abs(across)
     sign = np.sign(determinant)
+    # Where rounding could have changed the sign, it is worked out again in rational numbers.
     close = np.flatnonzero(~(np.abs(determinant) >= _DETERMINANT_ERROR * size))
     close = close[(x[close] != x1[close]) | (y[close] != y1[close])]
     if not len(close):
@@ -86,6 +87,7 @@ def locate(shapes: Shapes, shape, x, y, to_x, to_y) -> tuple[np.ndarray, ...]:
         sign = side(x0, y0, x1, y1, px, py)
         tied = np.flatnonzero(sign == 0)
         sign[tied] = side(*segments.ends(k[tied]), to_x[probe[tied]], to_y[probe[tied]])
+        # A point is inside if an odd number of segments pass above it.
         spanning = reached(x0, px, dx) != reached(x1, px, dx)
         above += np.bincount(probe[spanning & (sign * segments.heading[k] < 0)], minlength=len(x))
         on = (sign == 0) & reached(segments.left[k], px, dx) & reached(px, segments.right[k], -dx)
@@ -182,32 +184,44 @@ def _is_line_end(shapes: Shapes, shape, x, y) -> np.ndarray:
     return hits % 2 == 1
 
 
+def _shared_area(summed: np.ndarray, smaller: np.ndarray, interiors, both_outside) -> np.ndarray:
+    """Make the summed area agree with the exact facts: none, a true part or all of the smaller."""
+    partial = np.clip(summed, smaller * np.finfo(float).eps ** 2, np.nextafter(smaller, 0))
+    return np.where(interiors, np.where(both_outside, partial, smaller), 0.0)
+
+
 def _relate_block(a: Shapes, ia, b: Shapes, ib, with_area: bool) -> Relation:
-    count, solid_a, solid_b = len(ia), a.dimension[ia] == 2, b.dimension[ib] == 2
+    count = len(ia)
+    solid_a, solid_b = a.dimension[ia] == 2, b.dimension[ib] == 2
+    solid = solid_a & solid_b
     crossings, touches, area = _compare_segments(a, ia, b, ib, with_area)
 
     # Most pairs are plain rings whose outlines cross, and that settles every question.
-    solid = solid_a & solid_b
     plain = solid & (np.diff(a.shape_rings)[ia] == 1) & (np.diff(b.shape_rings)[ib] == 1)
     settled = plain & flagged(crossings[0], count)
-    crossings, touches = ([c[~settled[found[0]]] for c in found] for found in (crossings, touches))
+    crossings = [column[~settled[crossings[0]]] for column in crossings]
+    touches = [column[~settled[touches[0]]] for column in touches]
     crossing, touches = _demote_crossings_at_vertices(a.segments, b.segments, crossings, touches)
-    crossed, rest = settled | flagged(crossing, count), np.flatnonzero(~settled)
+    crossed = settled | flagged(crossing, count)
 
+    # For the others, see on which side of each shape the other's linework runs.
+    rest = np.flatnonzero(~settled)
     pair, e, f, x, y = touches
     a_in, a_out, along, against = _follow_linework(a, ia, b, ib, rest, (pair, e, x, y))
     b_in, b_out, _, _ = _follow_linework(b, ib, a, ia, rest, (pair, f, x, y))
-    at_end = _is_line_end(a, ia[pair], x, y) | _is_line_end(b, ib[pair], x, y)
     stretch = (along | against) & (a.dimension[ia] > 0)
+
+    # Lines and points meet in their interiors wherever they touch away from a line's end.
+    at_end = _is_line_end(a, ia[pair], x, y) | _is_line_end(b, ib[pair], x, y)
     thin_interiors_meet = ~solid_a & ~solid_b & (stretch | flagged(pair[~at_end], count))
+
+    # Outlines that run along each other have their insides on one side; against, on opposite ones.
     interiors = crossed | a_in | b_in | (solid & along) | thin_interiors_meet
     a_outside = a_out | b_in | np.where(solid_b, crossed | (solid & against), solid_a)
     b_outside = b_out | a_in | np.where(solid_a, crossed | (solid & against), solid_b)
 
-    smaller = np.minimum(a.area[ia], b.area[ib])
-    partial = np.clip(area, smaller * np.finfo(float).eps ** 2, np.nextafter(smaller, 0))
-    area = np.where(interiors, np.where(a_outside & b_outside, partial, smaller), 0.0)
     meets = interiors | flagged(pair, count)
+    area = _shared_area(area, np.minimum(a.area[ia], b.area[ib]), interiors, a_outside & b_outside)
     return Relation(meets, interiors, a_outside, b_outside, stretch, area)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilewright.analysis.tile_loads import map_occupancy
 from tilewright.frames import text_table
-from tilewright.operators.grids import checked_grid_size
+from tilewright.operators.grids import checked_grid_size, fits_integer_grid
 from tilewright.operators.heatmap import GRID_SIZE, checked_metric, heatmaps
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 from tilewright.operators.spatial_join import checked_predicate
@@ -24,6 +24,7 @@ from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat, load_objects, p
 
 log = logging.getLogger(__name__)
 
+# A job that is stopped loses the work on at most this many cases.
 CASES_PER_BATCH = 1000
 
 
@@ -35,6 +36,7 @@ class MapSettings:
     metric: str = "jaccard"
     grid_size: int = GRID_SIZE
     predicate: str = "intersects"
+    whole_pixels: bool = False
 
     @property
     def algo_pairs(self) -> list[list[str]]:
@@ -56,12 +58,14 @@ def _case_table(spark: SparkSession, cases: Collection[str]) -> DataFrame:
 
 def _outcomes(datasets: DatasetPairs, cases: DataFrame, settings: MapSettings) -> DataFrame:
     pair = F.explode(F.lit(settings.algo_pairs).cast("array<array<string>>"))
-    status = F.when(F.col("objects").isNull(), "missing_input").otherwise("done")
+    status = F.when(F.col("objects").isNull(), "missing_input")
+    if settings.whole_pixels:
+        status = status.when(~fits_integer_grid(settings.grid_size), "grid_does_not_fit")
     return (
         cases.withColumn("pair", pair)
         .selectExpr("case_id", "pair[0] AS algo_a", "pair[1] AS algo_b")
         .join(datasets.frames.for_join, DATASET_PAIR, "left")
-        .select(*DATASET_PAIR, status.alias("status"), "objects_a", "objects_b")
+        .select(*DATASET_PAIR, status.otherwise("done").alias("status"), "objects_a", "objects_b")
         .withColumn("settings", F.lit(settings.as_json()))
     )
 
@@ -69,12 +73,14 @@ def _outcomes(datasets: DatasetPairs, cases: DataFrame, settings: MapSettings) -
 def store_maps(
     store: HeatmapStore, objects: DataFrame, cases: DataFrame, settings: MapSettings
 ) -> int:
-    """Make and store the maps of some cases from their objects, and say how many there are.
+    """Make and store the maps of some cases from their objects, and say how many had input.
 
     A pair of algorithms that lacks a dataset is recorded with the status ``missing_input``.
     """
     datasets = DatasetPairs(prepared(objects))
-    tiles = heatmaps(datasets, settings.metric, settings.grid_size, settings.predicate)
+    tiles = heatmaps(
+        datasets, settings.metric, settings.grid_size, settings.predicate, settings.whole_pixels
+    )
     store.put(tiles, _outcomes(datasets, cases, settings))
     return datasets.frames.rows
 
@@ -98,6 +104,7 @@ def run_heatmap_job(
     metric: str = "jaccard",
     grid_size: int = GRID_SIZE,
     predicate: str = "intersects",
+    whole_pixels: bool = False,
     line_format: LineFormat = ID_TAB_POLYGON,
     cases_per_batch: int = CASES_PER_BATCH,
     max_batches: int | None = None,
@@ -112,7 +119,7 @@ def run_heatmap_job(
     found = list_datasets(spark, base, algos, cases)
     algos = sorted({dataset.algo for dataset in found} if algos is None else set(algos))
     cases = sorted({dataset.case_id for dataset in found} if cases is None else set(cases))
-    settings = MapSettings(tuple(algos), *options)
+    settings = MapSettings(tuple(algos), *options, whole_pixels)
 
     store = _job_store(spark, results, job_id)
     if store.exists():
@@ -124,9 +131,9 @@ def run_heatmap_job(
     for batch in map(set, batches[:max_batches]):
         datasets = [dataset for dataset in found if dataset.case_id in batch]
         objects = load_objects(read_datasets(spark, base, datasets, line_format), line_format)
-        made = store_maps(store, objects, _case_table(spark, batch), settings)
-        log.info("stored %d maps of %d cases in %s", made, len(batch), store.folder)
-        if skipped := len(batch) * len(settings.algo_pairs) - made:
+        with_input = store_maps(store, objects, _case_table(spark, batch), settings)
+        log.info("stored the maps of %d cases in %s", len(batch), store.folder)
+        if skipped := len(batch) * len(settings.algo_pairs) - with_input:
             log.warning("%d maps lack a dataset; see the manifest in %s", skipped, store.folder)
     return store.folder
 

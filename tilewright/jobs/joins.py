@@ -30,6 +30,7 @@ from tilewright.sources.lines import (
 
 log = logging.getLogger(__name__)
 
+# Objects per tile, unless a job says otherwise.
 TILE_SIZE = 512
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import BOX_COLUMNS
-from tilewright.workspace import Sized, materialize, sized
+from tilewright.workspace import Sized, lookup, materialize, sized, sized_and_observed
 
+# Groups of at least this many rows are folded.
 FOLD_FROM = 8
+# Up to this many copies in all are looked up by id; for more, the table is written anew.
+FEW_COPIES = 1_000_000
 # When results go back to the rows of a group, one task gets about this many of those rows.
 COPIES_PER_TASK = 1024
 _MOST_TASKS = 65536
@@ -63,10 +66,18 @@ class Copies:
         return rows.select(*own.values(), "_pair.*").select(*pairs.columns)
 
 
+def _box_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, *BOX_COLUMNS).alias("_box")
+
+
+def _frequent_boxes(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The boxes that occur often enough for folding to matter. No geometry is read for this."""
+    return shapes.groupBy(_box_hash(keys)).count().where(F.col("count") >= FOLD_FROM)
+
+
 def may_have_copies(shapes: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some box occurs often enough for folding to matter. No geometry is read for this."""
-    boxes = shapes.groupBy(F.xxhash64(*keys, *BOX_COLUMNS)).count()
-    return not boxes.where(F.col("count") >= FOLD_FROM).isEmpty()
+    """Whether ``find_copies`` could find any large group."""
+    return not _frequent_boxes(shapes, keys).isEmpty()
 
 
 def find_copies(
@@ -77,17 +88,23 @@ def find_copies(
     The first row by ``order``, by default the one with the smallest id, is a group's original.
     """
     alone = {"copy_of": F.col(id_column), "copies": F.lit(1).cast("long")}
-    if not may_have_copies(shapes, keys):
+    boxes, totals = sized_and_observed(_frequent_boxes(shapes, keys), suspects=F.sum("count"))
+    if not boxes.rows:
         return Copies(shapes.withColumns(alone), id_column)
 
-    group = ["_digest", *keys]
-    digested = shapes.withColumn("_digest", F.unhex(F.sha2("wkb", 256)))
+    group, digest = ["_digest", *keys], F.unhex(F.sha2("wkb", 256))
+    suspects = shapes.select("*", _box_hash(keys)).join(boxes.for_join, "_box", "left_semi")
+    suspects = suspects.withColumn("_digest", digest)
     first = F.min(id_column) if order is None else F.min_by(id_column, order)
-    groups = digested.groupBy(*group).agg(first.alias("copy_of"), F.count("*").alias("copies"))
+    groups = suspects.groupBy(*group).agg(first.alias("copy_of"), F.count("*").alias("copies"))
     large = sized(groups.where(F.col("copies") >= FOLD_FROM))
-    marks = (F.coalesce(name, default).alias(name) for name, default in alone.items())
-    marked = digested.join(large.for_join, group, "left").select(*shapes.columns, *marks)
-    return Copies(materialize(marked), id_column, large)
+
+    columns = [*shapes.columns, *(F.coalesce(name, alone[name]).alias(name) for name in alone)]
+    if totals["suspects"] <= FEW_COPIES:
+        marks = lookup(suspects.join(large.for_join, group).select(id_column, *alone))
+        return Copies(shapes.join(marks, id_column, "left").select(*columns), id_column, large)
+    marked = shapes.withColumn("_digest", digest).join(large.for_join, group, "left")
+    return Copies(materialize(marked.select(*columns)), id_column, large)
 
 
 def fold_copies(shapes: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:

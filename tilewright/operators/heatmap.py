@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tilewright.functions.boxes import Box
 from tilewright.functions.scores import dice, weighted_mean
 from tilewright.operators.coverage import compare_coverage
-from tilewright.operators.grids import Grid, Tiling, heatmap_grid
+from tilewright.operators.grids import Grid, Tiling, heatmap_grid, integer_grid
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 
 METRICS = ("jaccard", "dice", "tile_dice")
+# Tiles per axis, unless a job says otherwise.
 GRID_SIZE = 32
 
 
@@ -67,14 +68,17 @@ def heatmaps(
     metric: str = "jaccard",
     grid_size: int = GRID_SIZE,
     predicate: str = "intersects",
+    whole_pixels: bool = False,
 ) -> DataFrame:
     """One map of ``grid_size`` squared tiles for every pair of datasets.
 
     ``jaccard`` and ``dice`` average over the pairs of objects that satisfy the predicate;
-    ``tile_dice`` compares all the ground that each side covers.
+    ``tile_dice`` compares all the ground that each side covers. ``whole_pixels`` chooses the older
+    ``integer_grid``, which has a few more tiles and does not fit all datasets.
     """
     metric = checked_metric(metric)
-    grid = heatmap_grid(datasets.frames, DATASET_PAIR, grid_size)
+    make_grid = integer_grid if whole_pixels else heatmap_grid
+    grid = make_grid(datasets.frames, DATASET_PAIR, grid_size)
     if metric == "tile_dice":
         return tile_dice_map(datasets, grid)
     return mean_overlap_map(datasets.weighted_join(predicate), grid, metric)

@@ -152,6 +152,7 @@ class Pyramid:
             "most": Box.of("_a").greatest_distance(Box.of()),
         }
         in_reach = F.col("least") <= F.col("reach") * (1 + 1e-12) + DISTANCE_SLACK
+        # The k-th nearest is no farther than the far side of the cells that first add up to k.
         surest_first = Window.partitionBy("id_a").orderBy("most")
         so_far = surest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         overall = surest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -8,7 +8,7 @@ from tilewright.analysis import maps
 from tilewright.jobs.edits import refresh_maps, store_line_maps, unedited
 from tilewright.jobs.heatmaps import MapSettings, run_binary_heatmap_job, run_heatmap_job
 from tilewright.jobs.prepare import export_polygon_files
-from tilewright.operators.grids import TileTable, fits_integer_grid, integer_grid
+from tilewright.operators.grids import TileTable, fits_integer_grid
 from tilewright.operators.heatmap import GRID_SIZE, heatmaps, mean_overlap_map
 from tilewright.operators.pairwise import DatasetPairs, weighted_pairs
 from tilewright.operators.tilings import quadtree_tiles
@@ -55,10 +55,10 @@ def heatmap_integer_grid(spark: SparkSession, folder: str) -> DataFrame:
     datasets = DatasetPairs(Tables(spark, folder).objects(EDGE_V1, EDGE_V2))
     unfit = sized(datasets.frames.frame.where(~fits_integer_grid(GRID_SIZE)))
     if unfit.rows:
-        store_table(unfit.frame, report := scratch_folder(spark, "uncovered-cases"))
+        report = scratch_folder(spark, "uncovered-cases")
+        store_table(unfit.frame, report)
         log.warning("the whole-pixel grid cannot cover %d cases; see %s", unfit.rows, report)
-    grid = integer_grid(datasets.frames, ["case_id"], GRID_SIZE)
-    return mean_overlap_map(weighted_pairs(datasets.objects, EDGE_V1), grid)
+    return heatmaps(datasets, whole_pixels=True).drop("algo_a", "algo_b")
 
 
 def heatmap_adaptive_tiles(spark: SparkSession, folder: str) -> DataFrame:
