@@ -189,15 +189,19 @@ def align_datasets(study):
         yield case_id, shift.real, shift.imag, len(offsets)
 
 
+def _pooled_dice(study) -> dict:
+    return {
+        pair: float(2 * sum(s[5] for s in slides) / sum(s[3] + s[4] for s in slides))
+        for pair, slides in grouped(slide_agreement(study), lambda row: row[1:3]).items()
+    }
+
+
 def check_algorithm_reliability(study, rows):
     """No single reliability can be changed so that the products fit the Dice scores better."""
     algos = grouped(study.objects, lambda o: o.algo)
     sizes = [(algo, len(by_case(own)), len(own)) for algo, own in algos.items()]
     assert_same_rows([row[:3] for row in rows], sizes)
-    scores = {
-        pair: 2 * sum(s[5] for s in slides) / sum(s[3] + s[4] for s in slides)
-        for pair, slides in grouped(slide_agreement(study), lambda row: row[1:3]).items()
-    }
+    scores = _pooled_dice(study)
 
     def misfit(values):
         return sum((values[a] * values[b] - score) ** 2 for (a, b), score in scores.items())
@@ -208,10 +212,25 @@ def check_algorithm_reliability(study, rows):
             assert misfit(fitted) <= misfit(fitted | {algo: other})
 
 
+def _votes(study) -> dict:
+    """A thousand times each reliability, by moving all halfway to their best value many times."""
+    partners = defaultdict(dict)
+    for (a, b), score in _pooled_dice(study).items():
+        partners[a][b] = partners[b][a] = score
+    values = {o.algo: 0.5 for o in study.objects}
+    for _ in range(200):
+        old = dict(values)
+        for algo, scores in partners.items():
+            best = sum(s * old[p] for p, s in scores.items()) / sum(old[p] ** 2 for p in scores)
+            values[algo] = min(max((old[algo] + best) / 2, 0.001), 1)
+    return {algo: round(1000 * value) for algo, value in values.items()}
+
+
 def check_fuse_segmentations(study, rows):
     nuclei = _groups(study, lambda r: round(r.jaccard, 9) > 0.5)
     sources = (source.rsplit(":", 1) for row in rows for source in row[3].split(","))
-    votes = {algo: round(1000 * float(reliability)) for algo, reliability in sources}
+    votes = _votes(study)
+    assert all(votes[algo] == round(1000 * float(reliability)) for algo, reliability in sources)
     voters = {case_id: {o.algo for o in found} for case_id, found in by_case(study.objects).items()}
 
     def share(algos, case_id):

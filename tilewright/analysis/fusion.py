@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tilewright.analysis.areas import pairwise_coverage
 from tilewright.analysis.groups import with_components
 from tilewright.functions.batch import fields
+from tilewright.functions.finite import is_finite
 from tilewright.functions.geometry import st_as_text
 from tilewright.functions.overlay import ballot, st_vote_outline
 from tilewright.functions.scores import comparable_score, dice
@@ -52,7 +53,8 @@ def estimate_reliability(objects: DataFrame) -> Column:
     """
     score = dice(F.sum("shared_area"), F.sum("area_a"), F.sum("area_b"))
     slides = pairwise_coverage(objects, ["case_id"], "algo")
-    fitted = _fit_products(slides.groupBy("algo_a", "algo_b").agg(score).collect())
+    scores = slides.groupBy("algo_a", "algo_b").agg(score.alias("score"))
+    fitted = _fit_products(scores.where(is_finite(F.col("score"))).collect())
     by_algo = F.create_map(*(F.lit(item) for entry in fitted.items() for item in entry))
     known = by_algo.cast("map<string, double>")[F.col("algo")]
     return F.coalesce(known, F.lit(_UNKNOWN_RELIABILITY))

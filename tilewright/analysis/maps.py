@@ -69,7 +69,7 @@ def version_change(
 def _neighbouring(tiles: DataFrame) -> DataFrame:
     """``node_a`` and ``node_b`` for every two tiles that share an edge or a corner."""
     later_neighbours = [
-        F.struct((F.col("tile_x") + dx).alias("tile_x"), (F.col("tile_y") + dy).alias("tile_y"))
+        F.expr(f"struct(try_add(tile_x, {dx}) AS tile_x, try_add(tile_y, {dy}) AS tile_y)")
         for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))
     ]
     a = tiles.select("case_id", F.inline(F.array(*later_neighbours)), F.col("node").alias("node_a"))

@@ -1,9 +1,10 @@
 """Small DataFrame helpers that know nothing about geometry."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def from_both_sides(*names: str) -> Column:
     return F.inline(F.array(from_a, from_b))
 
 
+def once_per_id(df: DataFrame, id_column: str) -> DataFrame:
+    """One of each group of rows with the same id, from a table or a stream.
+
+    On a stream Spark would send all copies of a row to one task, so each task thins its own first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    rows = df.mapInArrow(thinned, df.schema) if df.isStreaming else df
+    return rows.dropDuplicates([id_column])
+
+
 def text_table(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of texts from a job's own arguments or file listing."""
     arrays = [pa.array([row[i] for row in rows], pa.string()) for i in range(len(columns))]

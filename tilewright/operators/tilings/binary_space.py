@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilewright.frames import union_all
 from tilewright.functions.boxes import BOX_COLUMNS, Box
@@ -42,7 +43,7 @@ def _halve(members: DataFrame, cell: list[str]) -> DataFrame:
     return rows.join(cuts, cell).withColumns(child).select(*members.columns)
 
 
-def _subtree(members: pa.Table, capacity: int) -> pa.Table:
+def _subtree(members: pa.Table, capacity: int, schema: pa.Schema) -> pa.Table:
     """One cell and all cells below it, down to those with at most ``capacity`` members."""
     ids = members["id"].to_numpy()
     centres = {axis: members[axis].to_numpy() for axis in "xy"}
@@ -61,7 +62,7 @@ def _subtree(members: pa.Table, capacity: int) -> pa.Table:
             counts = {"objects": len(half), "parent_objects": len(rows)}
             place = {"tile_path": cell["tile_path"] + digit, bound: cut}
             pending.append((cell | counts | place, half))
-    return pa.Table.from_pylist(cells, root.schema)
+    return pa.Table.from_pylist(cells, schema)
 
 
 def binary_space_tiles(
@@ -90,8 +91,9 @@ def binary_space_tiles(
 
     capacity = min(tile_sizes)
     schema = members.drop("id", "x", "y").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
     by_cell = union_all([*small, members]).groupBy(*cell)
-    cells = by_cell.applyInArrow(lambda table: _subtree(table, capacity), schema)
+    cells = by_cell.applyInArrow(lambda table: _subtree(table, capacity, arrow_schema), schema)
     leaves = for_each_size(cells, tile_sizes).where(
         "objects <= tile_size AND (parent_objects IS NULL OR parent_objects > tile_size)"
     )

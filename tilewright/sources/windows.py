@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tilewright.frames import once_per_id
 from tilewright.functions.boxes import Box
 from tilewright.functions.finite import is_finite
 
@@ -13,8 +14,6 @@ def usable_windows(requests: DataFrame) -> DataFrame:
     """
     box = Box.of()
     finite = is_finite(box.minx) & is_finite(box.miny) & is_finite(box.maxx) & is_finite(box.maxy)
-    return (
-        requests.where("algo IS NOT NULL AND case_id IS NOT NULL")
-        .where(finite & (box.minx <= box.maxx) & (box.miny <= box.maxy))
-        .dropDuplicates(["window_id"])
-    )
+    in_order = (box.minx <= box.maxx) & (box.miny <= box.maxy)
+    named = requests.where("algo IS NOT NULL AND case_id IS NOT NULL")
+    return once_per_id(named.where(finite & in_order), "window_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tilewright.frames import once_per_id
 from tilewright.functions.boxes import Box
 from tilewright.functions.text import split_fields
 from tilewright.operators.pairwise import DATASET
@@ -66,7 +67,7 @@ class DocumentExportStream(StreamJob):
         documents = flatten_documents(stream)
         usable = F.col("reason").isNull()
         as_json = F.to_json(F.struct(*documents.columns))
-        lines = to_pixels(documents.dropDuplicates(["object_id"]), self.images).select(
+        lines = to_pixels(once_per_id(documents, "object_id"), self.images).select(
             F.coalesce("reason", F.lit("exported")).alias("status"),
             F.when(usable, F.col("execution_id")).alias("algo"),
             F.when(usable, F.col("case_id")).alias("case_id"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tilewright.frames import once_per_id
 from tilewright.jobs.edits import counted_edits, winning_edits
 from tilewright.sinks.versioned import RollingTable
 from tilewright.sources.lines import parse_lines
@@ -30,7 +31,7 @@ class EditStream(StreamJob):
         self.states = RollingTable(self.table("states"), _newest_states)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        winners = winning_edits(counted_edits(stream).dropDuplicates(["edit_id"]))
+        winners = winning_edits(once_per_id(counted_edits(stream), "edit_id"))
         return winners.writeStream.outputMode("update").foreachBatch(self.store_batch)
 
     def store_batch(self, winners: DataFrame, batch: int) -> None:
