@@ -46,6 +46,19 @@ def test_greedy_choice_equals_going_through_the_items_in_order(spark, any_scale)
     assert_same_rows(rows_of(greedy_choice(table, ["x"]).select("item", "resource")), wanted)
 
 
+def test_a_choice_that_needs_many_passes_comes_to_an_end(spark, monkeypatch):
+    def by_place(claims, *_):
+        return claims.repartitionByRange(2, "x")
+
+    # Neighbours in this chain always lie in different tasks, so a pass decides only two items.
+    monkeypatch.setattr("tilewright.operators.graphs._in_stretches", by_place)
+    claims = spark.range(56).selectExpr(
+        "id AS item", "explode(array(id, id + 1)) AS resource", "id AS priority", "id % 2 AS x"
+    )
+    chosen = rows_of(greedy_choice(claims, ["x"]).select("item").distinct())
+    assert sorted(chosen) == [(item,) for item in range(0, 56, 2)]
+
+
 def test_positions_run_through_groups_that_span_partitions(spark, any_scale):
     rng = random.Random(18)
     rows = list(zip(rng.choices("aaaaaabbc", k=500), rng.sample(range(10**6), 500)))

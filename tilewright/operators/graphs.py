@@ -18,11 +18,14 @@ from tilewright.frames import union_all
 from tilewright.functions.ragged import lowest_linked
 from tilewright.operators.group_join import with_group_values
 from tilewright.session import core_count
-from tilewright.workspace import materialize, observed, sized
+from tilewright.workspace import materialize, materialize_as_table, observed, sized
 
 # A task holds about this many rows at most, and is not worth starting for fewer than the least.
 MOST_TASK_ROWS = 1_000_000
 LEAST_TASK_ROWS = 50_000
+# A checkpoint keeps Spark's estimate of its size, and each pass of a greedy choice squares that.
+# Planning would stall on such numbers, so a table is written after this many passes.
+_PASSES_PER_TABLE = 8
 
 
 def _in_stretches(df: DataFrame, rows: int, order: Sequence[str], first_pass: bool) -> DataFrame:
@@ -138,3 +141,5 @@ def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:
         waiting = decided.where("NOT chosen").select(*claims.columns)
         beaten = waiting.join(chosen.select("resource"), "resource", "left_semi").select("item")
         pending, rows, _ = sized(waiting.join(beaten, "item", "left_anti"))
+        if len(passes) % _PASSES_PER_TABLE == 0:
+            pending = materialize_as_table(pending)

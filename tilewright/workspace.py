@@ -38,17 +38,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: slower to write, but read by column and of known size."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal(path))
+
+
 def materialize_parsed(df: DataFrame) -> DataFrame:
     """Materialize shapes that are parsed straight from files.
 
     Most later passes look at boxes only, and Parquet lets them skip the geometry. That pays for
     the slower write once the input is large.
     """
-    if input_bytes(df) < COLUMNAR_INPUT_BYTES:
-        return materialize(df)
-    path = scratch_folder(df.sparkSession, "parsed")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(literal(path))
+    return materialize(df) if input_bytes(df) < COLUMNAR_INPUT_BYTES else materialize_as_table(df)
 
 
 def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
