@@ -49,7 +49,7 @@ def _exchange(unit: int, neighbours: np.ndarray, classes: np.ndarray, bigrams: n
         bigrams[to, to] += sign * doubled
 
     add(own, -1)
-    without, totals, inner = _x_log_x(bigrams), bigrams.sum(axis=1), bigrams.diagonal()
+    without, totals, inner = _x_log_x(bigrams), bigrams.sum(axis=1) + before, bigrams.diagonal()
     across = _x_log_x(bigrams + after) - without + (_x_log_x(bigrams + before[:, None]) - without).T
     gain = across.sum(axis=1) - across.diagonal()
     gain += _x_log_x(inner + after + before + doubled) - without.diagonal()
