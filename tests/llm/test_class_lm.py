@@ -23,7 +23,8 @@ def tokens_of(text) -> list[str]:
 
 
 def base_score(counts: Counter, total: int, text) -> float:
-    return sum(log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens_of(text))
+    smoothed_total = total + 0.5 * (len(counts) + 1)
+    return sum(log10((counts[token] + 0.5) / smoothed_total) for token in tokens_of(text))
 
 
 def test_scores_equal_plain_counting_under_the_learnt_classes(spark, monkeypatch):
@@ -62,7 +63,8 @@ def test_exchange_finds_the_parts_of_speech(spark):
     chance = random.Random(1)
     texts = [" ".join(chance.choice(kind) for kind in KINDS * 5) for _ in range(200)]
     model = fit_class_model(documents(spark, enumerate(texts)), classes=4)
-    assert sorted(tuple(set(model.classes_of(" ".join(kind)))) for kind in KINDS) == [(1,), (2,), (3,)]
+    classes = [list(set(model.classes_of(" ".join(kind)))) for kind in KINDS]
+    assert sorted(classes) == [[1], [2], [3]]
 
 
 def test_one_exchange_is_the_best_of_all_moves():

@@ -98,7 +98,8 @@ def test_merged_sketches_are_the_sketch_of_the_union():
 def test_the_likelihood_estimate_is_unbiased_and_no_noisier_than_counting(left, right, common):
     chance, union = np.random.default_rng(2), left + right - common
     sets = [chance.integers(0, 2**64, union, np.uint64) for _ in range(150)]
-    sketches = (np.vstack([sketch(s[part]) for s in sets]) for part in (np.s_[:left], np.s_[-right:]))
+    parts = slice(left), slice(-right, None)
+    sketches = (np.vstack([sketch(elements[part]) for elements in sets]) for part in parts)
     estimates = set_sketch.estimated_jaccard(*sketches, np.full(150, left), np.full(150, right))
     truth = common / union
     assert estimates.mean() == pytest.approx(truth, abs=0.01)

@@ -9,7 +9,8 @@ from tests.llm.support import with_clashing_columns
 from tests.support.frames import frame
 from tilewright.llm import permutation_index
 from tilewright.llm.corpus import Corpus
-from tilewright.llm.permutation_index import InvertedFiles, PermutationIndex
+from tilewright.llm.permutation_index import PermutationIndex
+from tilewright.llm.permutations import InvertedFiles
 from tilewright.llm.queries import nearest_embeddings
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -42,11 +43,24 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch):
     assert 0.9 <= recall == pytest.approx(index.recall(queries))
 
 
-def test_a_crowd_of_equal_vectors_goes_to_the_smallest_ids(spark):
+def test_queries_on_clustered_data_visit_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "SHARD_COMPONENTS", 100 * 16)
+    chance = np.random.default_rng(4)
+    vectors = np.tile(chance.normal(size=(60, 16)), (100, 1)) + chance.normal(0, 0.1, (6000, 16))
+    table = frame(spark, vec_id=range(6000), embedding=list(vectors))
+    index, queries = PermutationIndex.build(table, 128, 16), table.where("vec_id < 100")
+    assert index.routed(queries).count() < 100 * 60 / 5
+    assert measured_recall(index.search(queries).collect(), vectors, range(100)) >= 0.95
+
+
+def test_a_crowd_of_equal_vectors_is_split_and_goes_to_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "SHARD_COMPONENTS", 200 * 8)
     vectors = np.random.default_rng(2).normal(size=(1500, 8))
     vectors[::3] = vectors[0]
     table = frame(spark, vec_id=range(1500), embedding=list(vectors))
-    found = PermutationIndex.build(table).search(table.where("vec_id = 6")).orderBy("rank")
+    index = PermutationIndex.build(table)
+    assert index.sharded_entries().groupBy("shard").count().where("count > 250").isEmpty()
+    found = index.search(table.where("vec_id = 6")).orderBy("rank")
     assert [row.vec_id for row in found.collect()] == [0, 3, 9, 12, 15]
 
 

@@ -30,7 +30,7 @@ def encoded(rows, path: str):
 
 
 @pytest.mark.parametrize("path", [WORDS, tokenizer_file("byte_bpe_50k.json")], ids=["word", "byte"])
-def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, monkeypatch, as_if_large, path):
+def test_odd_rows_come_back_from_many_shards(spark, tmp_path, monkeypatch, as_if_large, path):
     monkeypatch.setattr(token_shards, "SHARD_TEXT_BYTES", 3000)
     texts = [*ODD_TEXTS, *(" ".join(prose(i, 100)) for i in range(40)), " ".join(prose(0, 30_000))]
     rows = [*enumerate(texts, -4), (99, "a"), (99, "a"), (99, "b")]

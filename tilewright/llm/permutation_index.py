@@ -2,28 +2,34 @@
 
 A vector is represented by the order of its nearest pivots, and is posted in the inverted file of
 each of these with that pivot's position. A query reads only the files of its own nearest pivots,
-which gives its footrule distance to every vector, and the closest are reranked exactly.
+which gives its footrule distances, and the closest vectors are reranked exactly.
 
-The index is split by a hash of the id into shards of bounded size, as a search engine's is. No
-pivot and no crowd of equal vectors can overload a task, and recall does not fall as data grow.
+The index is cut into shards of bounded size in the order of the vectors' first pivots. A crowded
+pivot spans several shards, and a query goes only to those of the pivots within its reach. That
+reach is measured against brute force: it is short for clustered data and long for uniform data.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tilewright.functions.ragged import offsets, spread, stable_order, stacked
+from tilewright.frames import number_array
+from tilewright.functions.ragged import offsets, spread
+from tilewright.llm.arrays import distinct_pairs
 from tilewright.llm.batches import Batches, Columns, lists, map_batches, shared
-from tilewright.workspace import materialize_as_table
+from tilewright.llm.permutations import as_matrix, cosines, largest_first, search_shard
+from tilewright.workspace import lookup, materialize_as_table
 
 # One task searches a shard of this many vector components for a block of so many queries.
 SHARD_COMPONENTS = 1 << 19
 BLOCK_QUERIES = 2048
+# The reach takes in this share of the true neighbours of so many sampled vectors.
+_REACHED, _TRIALS, _TRIAL_NEIGHBOURS = 0.99, 256, 10
 _ROWS_AT_ONCE = 1024
 _ENTRIES = "vec_id long, embedding array<double>, nearest array<short>"
 _FOUND = "query_id long, vec_id long, score double"
@@ -36,163 +42,149 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL").where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors' first components as rows, and their whole lengths.
-
-    Each is scaled by a power of two, which changes no cosine and keeps squares from overflowing.
-    """
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    sizes = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), max(dimension, sizes.max(initial=0))))
-    rows[spread(np.zeros(len(sizes), np.int64), sizes)] = vectors.flatten()
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows[:, :dimension], np.sqrt((rows * rows).sum(axis=1))
-
-
-def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    """Add ``nearest``: the numbers of each vector's nearest pivots, in order."""
-    directions = shared(vectors.sparkSession, pivots)
-
-    def ordered(batch: pa.RecordBatch) -> Columns:
-        rows, _ = _matrix(batch["embedding"], directions.value.shape[1])
-        distance = -rows @ directions.value.T
-        nearest = np.sort(np.argpartition(distance, prefix - 1, axis=1)[:, :prefix], axis=1)
-        order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1, kind="stable")
-        nearest = np.take_along_axis(nearest, order, axis=1)
-        return *batch.columns, lists(np.arange(nearest.size) // prefix, nearest.ravel(), len(batch))
-
-    def in_slices(batches: Batches) -> Iterator[Columns]:
+def _in_slices(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    def sliced(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield ordered(batch.slice(start, _ROWS_AT_ONCE))
-
-    return map_batches(vectors, in_slices, _ENTRIES)
-
-
-def _permutations(rows: pa.Table) -> np.ndarray:
-    return rows["nearest"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-class InvertedFiles:
-    """For each pivot, the vectors that have it among their nearest, and how far from the end."""
-
-    def __init__(self, permutations: np.ndarray, pivots: int):
-        self._size, self._prefix = permutations.shape
-        vector, position = np.divmod(stable_order(permutations.ravel()), self._prefix)
-        cuts = offsets(np.bincount(permutations.ravel(), minlength=pivots))[1:-1]
-        self._vectors = np.split(vector, cuts)
-        self._leads = np.split((self._prefix - position).astype(np.int16), cuts)
-
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """The sum over all pivots of how far their positions differ, for each vector.
-
-        A pivot that is not among the nearest stands just behind them. Two vectors without a common
-        pivot are then equally far apart, and each common pivot takes something off that.
-        """
-        vectors = [self._vectors[pivot] for pivot in permutation]
-        leads = np.concatenate([self._leads[pivot] for pivot in permutation])
-        own = np.repeat(np.arange(self._prefix, 0, -1, dtype=np.int16), list(map(len, vectors)))
-        saved = np.bincount(np.concatenate(vectors), np.minimum(leads, own), self._size)
-        return self._prefix * (self._prefix + 1) - 2 * saved
+                yield work(batch.slice(start, _ROWS_AT_ONCE))
 
+    return map_batches(df, sliced, schema)
 
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """Where the ``count`` smallest values are, and all that tie with them."""
-    if count >= len(values):
-        return np.arange(len(values))
-    return np.flatnonzero(values <= np.partition(values, count - 1)[count - 1])
 
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-def _search_shard(
-    shard: pa.Table, queries: pa.Table, shape: tuple[int, int], k: int, reranked: int
-) -> pa.Table:
-    """The k best of one shard for each query, among those closest to it by footrule."""
-    pivots, dimension = shape
-    ids, files = shard["vec_id"].to_numpy(), InvertedFiles(_permutations(shard), pivots)
-    vectors, lengths = _matrix(shard["embedding"], dimension)
 
-    def best(query_id: int, permutation: np.ndarray, query: np.ndarray, length: float) -> tuple:
-        others = np.flatnonzero(ids != query_id)
-        close = others[_smallest(files.footrule(permutation)[others], reranked)]
-        scores = (vectors[close] * query).sum(axis=1) / (lengths[close] * length)
-        order = np.lexsort((ids[close], -scores))
-        top = order[np.sort(np.unique(ids[close[order]], return_index=True)[1])[:k]]
-        return np.full(len(top), query_id), ids[close[top]], scores[top]
-
-    asked = queries["vec_id"].to_numpy(), _permutations(queries)
-    found = stacked(map(best, *asked, *_matrix(queries["embedding"], dimension)))
-    return pa.table(found, ["query_id", "vec_id", "score"])
-
-
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _top(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _measured_reach(entries: DataFrame, pivots: np.ndarray, trials: np.ndarray) -> int:
+    """How far down its order of pivots a vector finds the first pivots of its true neighbours."""
+    if len(trials) < _TRIALS:
+        return len(pivots)
+    sent = shared(entries.sparkSession, trials)
 
+    def closest(batch: pa.RecordBatch) -> Columns:
+        scores = cosines(batch["embedding"], sent.value).T
+        best = largest_first(scores, 1 + _TRIAL_NEIGHBOURS)
+        trial, row = np.arange(best.size) // best.shape[1], best.ravel()
+        return trial, batch["vec_id"].take(row), scores[trial, row], batch["first"].take(row)
 
-def _best_of_all_shards(found: DataFrame, k: int) -> DataFrame:
-    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(nearest_first).alias("rank")
-    ranked = pairs.agg(F.max("score").alias("score")).select("query_id", rank, "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rows = entries.selectExpr("vec_id", "embedding", "nearest[0] AS first")
+    found = _top(_in_slices(rows, closest, f"{_FOUND}, first short"), 1 + _TRIAL_NEIGHBOURS)
+    trial, first = np.array(found.where("rank > 1").select("query_id", "first").collect()).T
+    nearness = trials @ pivots.T
+    places = (nearness[trial] >= nearness[trial, first, None]).sum(axis=1)
+    return int(np.quantile(places, _REACHED, method="higher"))
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, and a table of ``entries``: ``vec_id``, ``embedding`` and ``nearest``."""
+    """Unit ``pivots``, and a table of ``entries``: ``vec_id``, ``embedding`` and ``nearest``.
+
+    ``bounds[p]`` entries have a first pivot before p. Queries visit their ``reach`` nearest pivots.
+    """
 
     pivots: np.ndarray
     prefix: int
     entries: DataFrame
+    bounds: np.ndarray
+    reach: int
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 2048, prefix: int = 128) -> "PermutationIndex":
         """Index every usable row of ``vec_id`` and ``embedding`` by its ``prefix`` nearest pivots.
 
-        The pivots are a sample, drawn by hash, of at most ``pivots`` distinct vectors. Rows without
-        an id, and vectors that are null, zero or hold a null or non-finite number take no part.
-        Shorter vectors count as filled up with zeros. Other columns are ignored.
+        A sample of distinct vectors, drawn by hash, gives at most ``pivots`` pivots and 256 trial
+        queries. Rows without an id, and vectors that are null, zero or hold a null or non-finite
+        number take no part. Shorter vectors count as filled up with zeros, repeated rows count
+        once, and other columns are ignored.
         """
         if not 0 < prefix <= pivots <= np.iinfo(np.int16).max:
             raise ValueError("need 0 < prefix <= pivots <= 32767")
         vectors = usable_vectors(vectors)
         dimension = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
         sample = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-        rows, lengths = _matrix(sample.limit(pivots).toArrow()["embedding"], dimension)
-        directions = rows / lengths[:, None] if len(rows) else np.ones((1, 1))
-        prefix = min(prefix, len(directions))
-        entries = _with_permutations(vectors.distinct(), directions, prefix)
-        return cls(directions, prefix, materialize_as_table(entries))
+        rows, lengths = as_matrix(sample.limit(pivots + _TRIALS).toArrow()["embedding"], dimension)
+        units = rows / lengths[:, None] if len(rows) else np.ones((1, 1))
+        directions, trials = np.split(units, [pivots])
+        sent = shared(vectors.sparkSession, directions)
+
+        def ordered(batch: pa.RecordBatch) -> Columns:
+            nearest = largest_first(cosines(batch["embedding"], sent.value), prefix)
+            return *batch.columns, _row_lists(nearest)
+
+        entries = materialize_as_table(_in_slices(vectors.distinct(), ordered, _ENTRIES))
+        sizes = dict(entries.groupBy(F.col("nearest")[0]).count().collect())
+        bounds = offsets(np.array([sizes.get(pivot, 0) for pivot in range(len(directions))]))
+        reach = _measured_reach(entries, directions, trials)
+        return cls(directions, prefix, entries, bounds, reach)
+
+    @property
+    def _shard_rows(self) -> int:
+        return math.ceil(SHARD_COMPONENTS / self.pivots.shape[1])
+
+    def sharded_entries(self) -> DataFrame:
+        """The entries with their ``shard``. Those of one first pivot are dealt out by their ids."""
+        bounds, first = number_array(self.bounds, "long"), F.col("nearest")[0].cast("int")
+        place = bounds[first] + F.pmod(F.xxhash64("vec_id"), bounds[first + 1] - bounds[first])
+        return self.entries.withColumn("shard", F.floor(place / self._shard_rows))
+
+    def routed(self, queries: DataFrame) -> DataFrame:
+        """Each usable query with its ``nearest`` pivots, once for every ``shard`` in its reach."""
+        sent = shared(queries.sparkSession, (self.pivots, self.bounds))
+        prefix, reach, shard_rows = self.prefix, self.reach, self._shard_rows
+
+        def with_shards(batch: pa.RecordBatch) -> Columns:
+            pivots, bounds = sent.value
+            order = largest_first(cosines(batch["embedding"], pivots), max(prefix, reach))
+            first, last = bounds[:-1] // shard_rows, (bounds[1:] - 1) // shard_rows
+            reached = order[:, :reach].ravel()
+            visit, shard = spread(first[reached], (last - first + 1)[reached])
+            shards = lists(*distinct_pairs(visit // reach, shard), len(batch))
+            return *batch.columns, _row_lists(order[:, :prefix]), shards
+
+        queries = usable_vectors(queries).distinct()
+        rows = _in_slices(queries, with_shards, f"{_ENTRIES}, shard array<long>")
+        return materialize_as_table(rows).withColumn("shard", F.explode("shard"))
 
     def search(self, queries: DataFrame, k: int = 5, reranked: float = 0.1) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score`` of the k best found.
 
         Of each shard the share ``reranked`` is scored exactly, but at least 32 k vectors and all
-        that tie with the last; 1 gives the exact answer. A query never finds its own id, equal
-        scores go to the smaller id, and a repeated id counts once, with its best score. Queries
-        follow the rules of ``build``. No queries or an empty index give no rows.
+        that tie with the last. A query never finds its own id, equal scores go to the smaller id,
+        and a repeated id counts once, with its best score. Queries follow the rules of ``build``.
+        No queries or an empty index give no rows.
         """
-        queries, shape, size = usable_vectors(queries), self.pivots.shape, self.entries.count()
-        shards = max(math.ceil(size * shape[1] / SHARD_COMPONENTS), 1)
-        blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
-        queries = _with_permutations(queries.distinct(), self.pivots, self.prefix)
+        queries, shape = self.routed(queries), self.pivots.shape
 
         def searched(shard: pa.Table, asked: pa.Table) -> pa.Table:
             if not len(shard) or not len(asked):
                 return pa.table({})
             shortlist = max(math.ceil(reranked * len(shard)), 32 * k)
-            return _search_shard(shard, asked, shape, k, shortlist)
+            return search_shard(shard, asked, shape, k, shortlist)
+
+        blocks = F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")
+        demand = lookup(queries.groupBy("shard").agg(blocks))
+
+        def in_blocks(rows: DataFrame, block: str) -> GroupedData:
+            placed = rows.join(demand, "shard").withColumn("block", F.expr(block))
+            return placed.drop("blocks").groupBy("shard", "block")
+
+        shards = in_blocks(self.sharded_entries(), "explode(sequence(0L, blocks - 1))")
+        tasks = shards.cogroup(in_blocks(queries, "pmod(xxhash64(vec_id), blocks)"))
+        found = tasks.applyInArrow(searched, _FOUND).repartition("query_id")
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return _top(once, k).select("query_id", "rank", "vec_id", "score")
 
-        entries = self.entries.withColumns({"shard": _dealt(shards), "block": _each_of(blocks)})
-        queries = queries.withColumns({"shard": _each_of(shards), "block": _dealt(blocks)})
-        tasks = entries.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
-        return _best_of_all_shards(tasks.applyInArrow(searched, _FOUND), k)
+    def exact_search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """Like ``search``, but every vector of every shard is scored."""
+        return replace(self, reach=len(self.pivots)).search(queries, k, reranked=1.0)
 
     def recall(self, queries: DataFrame, k: int = 5, reranked: float = 0.1) -> float:
         """The share of the true k nearest that ``search`` finds; 1 if there are none."""
         found = self.search(queries, k, reranked).selectExpr("query_id", "vec_id", "1.0D AS hit")
-        compared = self.search(queries, k, 1.0).join(found, ["query_id", "vec_id"], "left")
+        compared = self.exact_search(queries, k).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("ifnull(avg(ifnull(hit, 0)), 1)").first()[0]
