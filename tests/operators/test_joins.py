@@ -60,6 +60,13 @@ def test_a_hot_cell_is_spread_over_all_tasks(spark, as_if_large):
     assert max(count for _, count in loads) < 64 * 64 / 2
 
 
+def test_a_hot_cell_is_spread_even_if_its_rows_are_few_enough_to_broadcast(spark):
+    pile = box_table(spark, [(1, 1, 2, 2)] * 4000).coalesce(1)
+    loads = rows_of(box_join(pile, pile).groupBy(F.spark_partition_id()).count())
+    assert sum(count for _, count in loads) == 4000**2
+    assert max(count for _, count in loads) < 4000**2 / 2
+
+
 def test_a_pile_from_one_source_is_not_tried_against_itself(spark):
     """Trying every two of these boxes would take far too long."""
     pile = spark.range(1_000_000).selectExpr(

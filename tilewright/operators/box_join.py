@@ -4,8 +4,8 @@ Every spatial join starts here. These things keep it from degrading at scale:
 
 * Boxes far larger than the rest are joined on coarser cells instead of being copied endlessly.
 * Crowds of boxes far smaller than the rest are joined on finer cells.
-* A side is broadcast only if its measured size, copies included, is small.
-* Otherwise both sides are shuffled, and cells with very many rows are split over many tasks.
+* A side is broadcast only if its measured size, copies included, is small and no cell is hot.
+* Otherwise both sides are shuffled, and cells with very many pairs are split over many tasks.
 """
 
 import math
@@ -40,6 +40,8 @@ from tilewright.workspace import fits_broadcast, lookup
 _COARSER = 4
 # A box is tiny if a cell is at least 2 to this power times as wide.
 _TINY = 6
+# Boxes that lie side by side share their cell with fewer others than this.
+_USUAL_CROWDING = 32
 
 
 class _Side(NamedTuple):
@@ -68,6 +70,11 @@ class _Side(NamedTuple):
     def placed_bytes(self, exponent: int) -> int:
         return sum(size_class.placed_bytes(exponent) for size_class in self.classes)
 
+    def may_be_piled(self) -> bool:
+        """If not, no row of the other side meets many of these, and no cell can be hot."""
+        crowding = sum(c.crowding - _USUAL_CROWDING * c.rows for c in self.classes)
+        return could_fill_hot_cell(2 * math.sqrt(max(crowding, 0)))
+
     def placed(self, exponent: int) -> DataFrame:
         return cover(self.rows, self.box, 2.0**exponent)
 
@@ -123,9 +130,10 @@ def _join_on_cells(
         return
     cell = [*CELL_COLUMNS, *on]
     small, large = sorted((b, a), key=lambda side: side.placed_bytes(exponent))
-    hot = None
-    if not fits_broadcast(small.placed_bytes(exponent)):
+    hot, is_small = None, fits_broadcast(small.placed_bytes(exponent))
+    if not is_small or small.may_be_piled():
         hot = find_hot_cells(a.placed_sample(exponent), b.placed_sample(exponent), cell)
+        hot = None if is_small and not hot.rows else hot
 
     # A further broadcast join costs little, but a further shuffle has to be needed.
     if (hot is None or hot.rows) and (parts := _with_tiny_apart(a, b, exponent)):
@@ -160,9 +168,9 @@ def box_join(
     rows_a, rows_b = suffixed(left, "_a", on), suffixed(right, "_b", on)
     box_a, box_b = Box.of("_a") if margin is None else Box.of("_a").grown(margin), Box.of("_b")
     if left is right and margin is None:
-        classes_a = classes_b = size_classes((rows_a, box_a))[0]
+        classes_a = classes_b = size_classes((rows_a, box_a), on=on)[0]
     else:
-        classes_a, classes_b = size_classes((rows_a, box_a), (rows_b, box_b))
+        classes_a, classes_b = size_classes((rows_a, box_a), (rows_b, box_b), on=on)
 
     fields = rows_a.schema.fields + [field for field in rows_b.schema if field.name not in on]
     joins = [

@@ -23,15 +23,20 @@ _MOST_CELLS = 10
 # The exponents that stand for no extent at all and for the largest finite one.
 _NO_EXTENT = -64
 _LARGEST_EXTENT = 1023
+_SKETCH_BITS = 6
 
 
 class SizeClass(NamedTuple):
-    """The boxes of one table whose width and height are up to these powers of two."""
+    """The boxes of one table whose width and height are up to these powers of two.
+
+    ``crowding`` estimates how many ordered pairs of them lie in one cell of a few times their size.
+    """
 
     width: int
     height: int
     rows: int
     bytes: int
+    crowding: float = 0.0
 
     @property
     def extent(self) -> int:
@@ -68,7 +73,21 @@ def fits_cells(box: Box, exponent: int) -> Column:
     return columns + rows <= _MOST_CELLS
 
 
-def size_classes(*tables: tuple[DataFrame, Box]) -> list[list[SizeClass]]:
+def _place_hash(box: Box, on: Sequence[str]) -> Column:
+    side = F.pow(F.lit(2.0), extent_exponent(box) + CELL_OVER_SHAPE)
+    return F.xxhash64(*on, F.rint(box.minx / side), F.rint(box.miny / side))
+
+
+def _crowding() -> Column:
+    """The sum of the squared loads of all cells, by a sketch (Alon et al., 1996) without a shuffle.
+
+    Each cell counts up or down by a bit of its hash, and the square of the total has that mean.
+    """
+    squares = (f"pow(sum(2 * getbit(place, {bit}) - 1), 2)" for bit in range(_SKETCH_BITS))
+    return F.expr(" + ".join(squares)) / _SKETCH_BITS
+
+
+def size_classes(*tables: tuple[DataFrame, Box], on: Sequence[str] = ()) -> list[list[SizeClass]]:
     """A histogram of box sizes for each table, from one pass. Its length is independent of rows."""
     sizes = union_all(
         df.select(
@@ -76,10 +95,12 @@ def size_classes(*tables: tuple[DataFrame, Box]) -> list[list[SizeClass]]:
             _exponent(box.width).alias("width"),
             _exponent(box.height).alias("height"),
             row_bytes(df).alias("bytes"),
+            _place_hash(box, on).alias("place"),
         )
         for number, (df, box) in enumerate(tables)
     )
-    histogram = sizes.groupBy("table", "width", "height").agg(F.count("*"), F.sum("bytes"))
+    totals = F.count("*"), F.sum("bytes"), _crowding()
+    histogram = sizes.groupBy("table", "width", "height").agg(*totals)
     classes = [[] for _ in tables]
     for table, *values in histogram.collect():
         classes[table].append(SizeClass(*values))
@@ -110,8 +131,11 @@ def cell_box(side: Column | float, names: Sequence[str] = CELL_COLUMNS) -> Box:
     return Box(x * side, y * side, (x + 1) * side, (y + 1) * side)
 
 
+def cover_axis(df: DataFrame, ends: tuple[Column, Column], side: float, name: str) -> DataFrame:
+    """One row for each column, or each row, of cells between two coordinates."""
+    return df.withColumn(name, F.explode(F.sequence(*(F.floor(end / side) for end in ends))))
+
+
 def cover(df: DataFrame, box: Box, side: float, names: Sequence[str] = CELL_COLUMNS) -> DataFrame:
     """One row for each cell that holds a point of a row's box."""
-    for name, (low, high) in zip(names, (box.x_range, box.y_range)):
-        df = df.withColumn(name, F.explode(F.sequence(F.floor(low / side), F.floor(high / side))))
-    return df
+    return cover_axis(cover_axis(df, box.x_range, side, names[0]), box.y_range, side, names[1])

@@ -1,22 +1,22 @@
-"""The shuffle join on cells, in which a cell with very many rows is split over many tasks."""
+"""The shuffle join on cells, in which a cell with very many pairs is split over many tasks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tilewright.workspace import Sized, sized
 
-# One task gets about this many rows of one side of a cell at most.
-HOT_CELL_ROWS = 4096
+# Of one cell, a task gets about as many pairs as this many rows on each side make.
+HOT_CELL_ROWS = 1024
 # Hot cells are spotted in a sample that holds about this many of those rows.
-_SAMPLED_ROWS = 32
+_SAMPLED_ROWS = 16
 _MOST_PARTS = 4096
 
 
-def could_fill_hot_cell(rows: int) -> bool:
-    """Whether a cell would be hot if it held this many rows of one side."""
+def could_fill_hot_cell(rows: float) -> bool:
+    """Whether a cell would be hot if it held this many rows of each side."""
     return rows > HOT_CELL_ROWS
 
 
@@ -30,15 +30,15 @@ def sample_for_hot_cells(rows: DataFrame) -> DataFrame:
 
 
 def find_hot_cells(sample_a: DataFrame, sample_b: DataFrame, cell: Sequence[str]) -> Sized:
-    """The crowded cells, with the number of parts that each side is to be dealt into."""
-
-    def parts(side: str) -> Column:
-        rows = F.count_if(F.col("_side") == side) / _sampled_share()
-        return F.least(F.ceil(rows / HOT_CELL_ROWS), F.lit(_MOST_PARTS)).alias(f"_parts_{side}")
-
-    a = sample_a.select(*cell, F.lit("a").alias("_side"))
-    b = sample_b.select(*cell, F.lit("b").alias("_side"))
-    cells = a.union(b).groupBy(*cell).agg(parts("a"), parts("b"))
+    """The cells with too many pairs, and the number of parts that each side is to be dealt into."""
+    sides = sample_a.select(*cell, F.lit("a").alias("_side")), sample_b.select(*cell, F.lit("b"))
+    # A side that the sample missed may still have about as many rows as one sampled row stands for.
+    a, b = (F.greatest(F.count_if(F.col("_side") == side), F.lit(1)) for side in "ab")
+    tasks = a * b / (HOT_CELL_ROWS * _sampled_share()) ** 2
+    parts_a = F.ceil(F.least(a / (HOT_CELL_ROWS * _sampled_share()), tasks, F.lit(_MOST_PARTS)))
+    parts_b = F.ceil(F.least(tasks / parts_a, F.lit(_MOST_PARTS)))
+    cells = sides[0].union(sides[1]).groupBy(*cell)
+    cells = cells.agg(parts_a.alias("_parts_a"), parts_b.alias("_parts_b"))
     return sized(cells.where("_parts_a > 1 OR _parts_b > 1"))
 
 
@@ -63,4 +63,8 @@ def shuffle_join(left: DataFrame, right: DataFrame, cell: Sequence[str], hot: Si
     # Spark sorts fastest by the first key, so that is made a hash of all the others.
     mixed = F.xxhash64(*(k for k in keys if left.schema[k].dataType == right.schema[k].dataType))
     left, right = left.withColumn("_hash", mixed), right.withColumn("_hash", mixed)
+    if hot.rows:
+        # Adaptive execution goes by bytes, and would put the small parts of a cell together again.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(tasks, "_hash", *keys) for side in (left, right))
     return left.join(right.hint("merge"), ["_hash", *keys])
