@@ -3,23 +3,59 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.functions.boxes import Box
+from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import find_copies
+from tilewright.operators.extents import extents
 from tilewright.operators.graphs import connected_components
 from tilewright.operators.group_join import with_group_values
+from tilewright.operators.piles import split_piles, spot
 from tilewright.operators.spatial_join import each_pair_once, spatial_join
-from tilewright.workspace import materialize
+from tilewright.workspace import lookup, materialize
+
+_CASE = ["case_id"]
+_PLACE = ["case_id", "minx_a"]
+
+
+def _still_apart(behind: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join on ``group`` in which piled shapes meet only other components.
+
+    A group is the shapes of one pile and component. Each left shape is repeated for the groups of
+    higher components whose box meets that of its own.
+    """
+    group = F.struct(spot(_CASE), F.coalesce("component", "node").alias("component"))
+    rows = materialize(behind.join(components, "node", "left").withColumn("group", group))
+    groups = materialize(extents(rows, [*_CASE, "group"]))
+    facing = box_join(groups, groups, _CASE).where("group_a.component < group_b.component")
+    facing = facing.select(F.col("group_a").alias("group"), "group_b", *Box.of("_b"))
+    reaching = rows.join(lookup(facing), "group").where(Box.of().meets(Box.of("_b")))
+    return reaching.withColumn("group", F.col("group_b")).select(rows.columns), rows
+
+
+def _components(nodes: DataFrame, linked: Column, statistics: bool) -> DataFrame:
+    """Join piles through their fronts first, and compare the rest only across components."""
+
+    def links(left: DataFrame, right: DataFrame, on: list[str], **options) -> DataFrame:
+        pairs = spatial_join(left, right, on=on, statistics=statistics, **options)
+        return pairs.where(linked).select("node_a", "node_b", *_PLACE)
+
+    front, behind, _ = split_piles(nodes, _CASE, "node")
+    found = links(front, front, _CASE, where=each_pair_once("node"))
+    if behind is not None:
+        found = materialize(found.union(links(behind, front, _CASE)))
+        sides = _still_apart(behind, connected_components(found, _PLACE))
+        found = found.union(links(*sides, [*_CASE, "group"]))
+    return connected_components(found, _PLACE)
 
 
 def with_components(objects: DataFrame, linked: Column, statistics: bool) -> DataFrame:
     """Add ``component_id``: the smallest ``line_id`` that chains of linked objects lead to.
 
-    ``linked`` is a condition on the output of ``spatial_join`` that holds for equal shapes.
+    ``linked`` is a symmetric condition on the output of ``spatial_join`` that equal shapes meet.
     """
-    copies = find_copies(objects, ["case_id"], "line_id")
+    copies = find_copies(objects, _CASE, "line_id")
     nodes = copies.originals.withColumnRenamed("line_id", "node")
-    once = each_pair_once("node")
-    pairs = spatial_join(nodes, nodes, on=["case_id"], where=once, statistics=statistics)
-    components = connected_components(pairs.where(linked), ["case_id", "minx_a"])
+    components = _components(nodes, linked, statistics)
     members = copies.share(components.withColumnRenamed("node", "copy_of"))
     component_id = F.coalesce("component", "copy_of").alias("component_id")
     return members.select(*objects.columns, component_id)

@@ -131,10 +131,10 @@ def one_to_one(objects: DataFrame, first: str, second: str) -> DataFrame:
     if copies.groups is not None:
         pairs = materialize(pairs.select(*result, "minx_a", "copies_a", "copies_b"))
         pairs = _unfold_candidates(pairs, copies)
-    claims = pairs.select(
+    claims = pairs.withColumn("item", F.monotonically_increasing_id()).select(
         *result,
         "minx_a",
-        F.concat_ws(" ", *ids).alias("item"),
+        "item",
         F.struct((-comparable_score("jaccard")).alias("rank"), *ids).alias("priority"),
         F.explode(F.array(*ids)).alias("resource"),
     )

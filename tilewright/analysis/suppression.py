@@ -2,14 +2,53 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.frames import from_both_sides
 from tilewright.functions.scores import comparable_score
 from tilewright.operators.copies import find_copies
 from tilewright.operators.graphs import greedy_choice
+from tilewright.operators.piles import split_piles
 from tilewright.operators.spatial_join import each_pair_once, spatial_join
+from tilewright.workspace import materialize_as_table
+
+# Piles are thinned for as long as each time removes at least this share of them.
+_LEAST_PROGRESS = 0.1
+
+
+def _conflicts(better: DataFrame, worse: DataFrame, threshold: float) -> DataFrame:
+    pairs = spatial_join(better, worse, on=["case_id"], where=each_pair_once("priority"))
+    return pairs.where(comparable_score("jaccard") > threshold)
+
+
+def _unbeaten(rivals: DataFrame, conflicts: DataFrame) -> DataFrame:
+    beaten = conflicts.select(F.col("item_b").alias("item"))
+    return materialize_as_table(rivals.join(beaten, "item", "left_anti"))
+
+
+def _thinned(rivals: DataFrame, threshold: float) -> DataFrame:
+    """Let the best of each pile suppress first. What they remove could have suppressed nothing."""
+    piles, before = split_piles(rivals, ["case_id"], "priority"), math.inf
+    while 0 < piles.rows_behind < (1 - _LEAST_PROGRESS) * before:
+        certain = _unbeaten(piles.front, _conflicts(rivals, piles.front, threshold))
+        rivals = _unbeaten(rivals, _conflicts(certain, rivals, threshold))
+        piles, before = split_piles(rivals, ["case_id"], "priority"), piles.rows_behind
+    return rivals
+
+
+def _won_conflicts(rivals: DataFrame, threshold: float) -> DataFrame:
+    """The conflicts whose better side is kept. Each is a resource that only one side can have."""
+    conflicts = _conflicts(rivals, rivals, threshold)
+    numbered = conflicts.withColumn("resource", F.monotonically_increasing_id())
+    sides = from_both_sides("item", "priority", "minx")
+    claims = numbered.select("*", sides).select("case_id", "resource", "item_b", "own.*")
+    won = greedy_choice(claims, ["case_id", "minx"])
+    return won.where("item != item_b").selectExpr("item item_a", "priority priority_a", "item_b")
+
+
+def _priority() -> Column:
+    return F.struct(F.coalesce(0.0 - F.col("score"), F.lit(math.inf)).alias("rank"), "item")
 
 
 def suppress_overlaps(detections: DataFrame, threshold: float) -> DataFrame:
@@ -20,25 +59,16 @@ def suppress_overlaps(detections: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 <= threshold < 1:
         raise ValueError("the threshold must be at least 0 and below 1")
-    rank = F.coalesce(0.0 - F.col("score"), F.lit(math.inf)).alias("rank")
-    items = detections.withColumnRenamed("detection_id", "item")
-    items = items.withColumn("priority", F.struct(rank, "item"))
+    items = detections.withColumnRenamed("detection_id", "item").withColumn("priority", _priority())
     copies = find_copies(items, ["case_id"], "item", order=F.col("priority"))
     rivals = copies.originals
 
-    # Each conflict is a resource that only one of its two detections can have.
-    claims = (
-        spatial_join(rivals, rivals, on=["case_id"], where=each_pair_once("priority"))
-        .where(comparable_score("jaccard") > threshold)
-        .select("case_id", "item_a", "item_b", from_both_sides("item", "priority", "minx"))
-        .selectExpr("case_id", "item_b", "own.*", "concat_ws(' ', item_a, item_b) AS resource")
-    )
-    beaten = (
-        greedy_choice(claims, ["case_id", "minx"])
-        .where("item != item_b")
-        .groupBy(F.col("item_b").alias("copy_of"))
-        .agg(F.min_by("item", "priority").alias("victor"))
-    )
+    survivors = _thinned(rivals, threshold)
+    won = _won_conflicts(survivors, threshold)
+    if survivors is not rivals:
+        won = _conflicts(_unbeaten(survivors, won), rivals, threshold)
+    beaten = won.groupBy(F.col("item_b").alias("copy_of"))
+    beaten = beaten.agg(F.min_by("item_a", "priority_a").alias("victor"))
     # A copy falls to whatever beats its original, or else to that original.
     victor = F.nullif(F.coalesce("victor", "copy_of"), F.col("item"))
     return copies.share(beaten).select(

@@ -7,7 +7,6 @@ crosses between tasks goes on to another, far smaller pass, so long chains cost
 import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.frames import union_all
-from tilewright.functions.ragged import lowest_linked
+from tilewright.functions.ragged import flagged, lowest_linked
 from tilewright.operators.group_join import with_group_values
 from tilewright.session import core_count
 from tilewright.workspace import materialize, materialize_as_table, observed, sized
@@ -91,23 +90,27 @@ def _choose_in_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Go through a task's items by priority. Drops the beaten ones and marks the ``chosen``.
 
     An item stays undecided while a rival that comes before it is undecided or in another task.
+    Most items lead all their rivals or face one that does, and only the others are looped over.
     """
     for claims in _whole(batches):
-        resource = claims["resource"].dictionary_encode().indices.to_numpy()
-        claimed_elsewhere = np.bincount(resource)[resource] < claims["claimants"].to_numpy()
-        doubtful = set(resource[claimed_elsewhere].tolist())
-        taken, verdicts = set(), []
-        rows = zip(claims["item"].to_pylist(), resource.tolist(), claims["leads"].to_pylist())
-        for _, item_claims in groupby(rows, key=itemgetter(0)):
-            _, wanted, leads = zip(*item_claims)
-            if not taken.isdisjoint(wanted):
-                verdict = None
+        item, resource = (
+            claims[name].dictionary_encode().indices.to_numpy() for name in ("item", "resource")
+        )
+        leads = claims["leads"].to_numpy(zero_copy_only=False)
+        doubtful = np.zeros(len(claims), bool)
+        doubtful[resource] = np.bincount(resource)[resource] < claims["claimants"].to_numpy()
+        chosen = ~flagged(item[~leads], len(claims))[item]
+        taken = flagged(resource[chosen], len(claims))
+        beaten = ~chosen & flagged(item[taken[resource]], len(claims))[item]
+        for _, rows in groupby(np.flatnonzero(~chosen & ~beaten).tolist(), key=item.__getitem__):
+            rows = list(rows)
+            if taken[wanted := resource[rows]].any():
+                beaten[rows] = True
+            elif (leads[rows] | ~doubtful[wanted]).all():
+                chosen[rows] = taken[wanted] = True
             else:
-                verdict = all(first or one not in doubtful for one, first in zip(wanted, leads))
-                (taken if verdict else doubtful).update(wanted)
-            verdicts += [verdict] * len(wanted)
-        chosen = pa.array(verdicts, pa.bool_())
-        yield claims.append_column("chosen", chosen).filter(chosen.is_valid())
+                doubtful[wanted] = True
+        yield claims.append_column("chosen", pa.array(chosen)).filter(~beaten)
 
 
 def _with_rivals(claims: DataFrame) -> DataFrame:

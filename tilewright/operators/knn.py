@@ -3,6 +3,9 @@
 One distance join, with each probe's radius fitted to the density around it, answers most probes.
 The others walk down a ``Pyramid`` of counts, so an isolated probe is never compared with its
 whole plane. Copies of a probe share one search, and of a target only the first k copies matter.
+
+Piles of targets are opened in waves, smallest ids first. A probe takes part in a later wave only
+if the box and the ids of what is left could still beat its k-th neighbour.
 """
 
 import math
@@ -12,17 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.frames import suffixed
-from tilewright.functions.boxes import BOX_COLUMNS
-from tilewright.functions.scores import comparable_distance
+from tilewright.functions.boxes import BOX_COLUMNS, Box
+from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance
+from tilewright.operators import piles
+from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import Copies, find_copies
 from tilewright.operators.pyramid import Pyramid, Spread
 from tilewright.operators.spatial_join import pairs_within, with_distance
-from tilewright.session import task_count
-from tilewright.workspace import Sized, materialize, sized
+from tilewright.session import concurrently, task_count
+from tilewright.workspace import Sized, materialize, materialize_as_table, sized
 
 # A limit of up to this many times a target's usual size takes in few enough to compare them all.
 _SHORT_LIMIT = 2
 _PROBES_PER_TASK = 250_000
+# Each wave takes this many times more of a pile. Beyond the largest, it takes all that is left.
+_WAVE_GROWTH, _LARGEST_WAVE = 8, 1000
 
 
 def _first_k(pairs: DataFrame, k: int, on: Sequence[str]) -> DataFrame:
@@ -37,18 +44,18 @@ class _Search:
     def __init__(self, targets: DataFrame, k: int, limit: float, on: Sequence[str]):
         self.targets, self.k, self.limit, self.on = targets, k, limit, on
 
-    def _best(self, pairs: DataFrame) -> DataFrame:
+    def best(self, pairs: DataFrame) -> DataFrame:
         return _first_k(pairs.where(comparable_distance("distance") < self.limit), self.k, self.on)
 
     def _within(self, probes: DataFrame, radius: Column | float) -> DataFrame:
-        return self._best(pairs_within(probes, self.targets, radius, self.on))
+        return self.best(pairs_within(probes, self.targets, radius, self.on))
 
     def _anywhere(self, probes: Sized, pyramid: Pyramid) -> DataFrame:
         tasks = task_count(probes.frame.sparkSession, probes.rows, _PROBES_PER_TASK)
         a = suffixed(probes.frame, "_a", self.on).repartition(tasks, "id_a")
         b = suffixed(self.targets.select("id", "wkb"), "_b")
         pairs = pyramid.candidates(a, self.limit).select("id_a", "id_b")
-        return self._best(with_distance(pairs.join(a, "id_a").join(b, "id_b")))
+        return self.best(with_distance(pairs.join(a, "id_a").join(b, "id_b")))
 
     def neighbours(self, probes: DataFrame) -> DataFrame:
         spread = Spread.of(self.targets)
@@ -84,9 +91,52 @@ def _first_copies(copies: Copies, k: int) -> DataFrame:
     return rows.drop("copy_of", "copies")
 
 
+def _with_bar(probes: DataFrame, best: DataFrame, k: int, limit: float) -> DataFrame:
+    """Add what a further target must beat: the distance ``bar``, or at that distance ``bar_id``."""
+    last = best.where(F.col("neighbor_rank") == k).select(
+        F.col("id_a").alias("id"),
+        comparable_distance("distance").alias("bar"),
+        F.col("id_b").alias("bar_id"),
+    )
+    return probes.join(last, "id", "left").fillna(limit, ["bar"]).where(F.col("bar") < math.inf)
+
+
+def _challengers(probes: DataFrame, boxes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The pairs in which a box, by its gap and its ``id``, might beat the probe's bar."""
+    gap = comparable_distance(Box.of("_a").least_distance(Box.of("_b")) * (1 - 1e-12))
+    wins_tie = (gap == F.col("bar_a")) & (F.col("id_b") < F.col("bar_id_a"))
+    pairs = box_join(probes, boxes, on, F.col("bar_a") + DISTANCE_SLACK)
+    return pairs.where((gap < F.col("bar_a")) | wins_tie)
+
+
+def _in_waves(
+    probes: DataFrame, targets: DataFrame, k: int, limit: float, on: Sequence[str]
+) -> DataFrame:
+    """Search the fronts of all piles, then ever more of them for the probes that are unsettled."""
+    wave = max(piles.FRONT_SIZE, 2 * k)
+    front, behind, _ = piles.split_piles(targets, on, "id", wave)
+    search = _Search(front, k, limit, on)
+    best = search.neighbours(probes)
+    while behind is not None:
+        best, wave = materialize_as_table(best), wave * _WAVE_GROWTH
+        unseen = behind.groupBy(*on, piles.spot(on))
+        unseen = materialize(unseen.agg(F.min("id").alias("id"), *Box.of().extent().named()))
+        barred = materialize(_with_bar(probes, best, k, limit))
+        doubts = _challengers(barred, unseen, on).select(F.col("id_a").alias("id"))
+        unsettled = sized(barred.join(doubts, "id", "left_semi"))
+        if not unsettled.rows:
+            break
+        front, behind = behind, None
+        if wave <= _LARGEST_WAVE:
+            front, behind, _ = piles.split_piles(front, on, "id", wave)
+        found = with_distance(_challengers(unsettled.frame, front, on))
+        best = search.best(best.unionByName(found, allowMissingColumns=True))
+    return best
+
+
 def _neighbours(left: Copies, right: Copies, k: int, limit: float, on: Sequence[str]) -> DataFrame:
-    search = _Search(_first_copies(right, k), k, limit, on)
-    return left.unfold(search.neighbours(left.originals.drop("copies")), "_a")
+    found = _in_waves(left.originals.drop("copies"), _first_copies(right, k), k, limit, on)
+    return left.unfold(found, "_a")
 
 
 def _check(k: int, max_distance: float) -> None:
@@ -111,7 +161,9 @@ def knn_join(
     smaller id, and fewer than k neighbours give fewer rows.
     """
     _check(k, max_distance)
-    found = _neighbours(_copies(left, ids[0], on), _copies(right, ids[1], on), k, max_distance, on)
+    sides = [(left, ids[0]), (right, ids[1])]
+    copies = concurrently(left.sparkSession, lambda side: _copies(*side, on), sides)
+    found = _neighbours(*copies, k, max_distance, on)
     return found.withColumnsRenamed({"id_a": f"{ids[0]}_a", "id_b": f"{ids[1]}_b"})
 
 
