@@ -7,13 +7,16 @@ from tilewright.functions.batch import fields
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.functions.predicates import st_relate_box
 from tilewright.functions.scores import SCORE_DECIMALS, comparable_score, dice, weighted_mean
-from tilewright.operators.cells import cell_box, cell_of, cover
+from tilewright.operators.box_join import box_join
+from tilewright.operators.cells import cell_box, cell_of, cover, cover_axis
 from tilewright.operators.coverage import compare_coverage
 from tilewright.operators.graphs import connected_components
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs, weighted_pairs
+from tilewright.session import core_count
 from tilewright.workspace import materialize
 
 TILE = ["tile_x", "tile_y"]
+_TILES_PER_TASK = 4096
 
 
 def _corner_tile(side: float) -> list[Column]:
@@ -103,13 +106,23 @@ def least_agreeing_tiles(maps: DataFrame, count: int) -> DataFrame:
     return maps.where("pairs > 0").select(*columns).where(F.col("review_rank") <= count)
 
 
+def _in_all_its_tiles(objects: DataFrame, side: float) -> DataFrame:
+    """Like ``cover``, but a shape of very many tiles is dealt out to all tasks by column."""
+    box = Box.of()
+    is_huge = (box.width / side + 1) * (box.height / side + 1) > _TILES_PER_TASK
+    columns = cover_axis(objects.where(is_huge), box.x_range, side, "tile_x")
+    columns = columns.repartition(core_count(objects.sparkSession), "line_id", "tile_x")
+    huge = cover_axis(columns, box.y_range, side, "tile_y")
+    return cover(objects.where(~is_huge), box, side, TILE).union(huge)
+
+
 def object_density(objects: DataFrame, side: float) -> DataFrame:
     """Per dataset and tile, the ``objects`` centred in it and the ``clipped_area`` lying in it."""
     tile = cell_box(side, TILE)
     x, y = cell_of(*Box.of().centre, side)
     centred = (F.col("tile_x") == x) & (F.col("tile_y") == y)
     cut = st_relate_box(F.when(~tile.covers(Box.of()), F.col("wkb")), *tile)
-    pieces = cover(objects, Box.of(), side, TILE).select("*", fields(cut))
+    pieces = _in_all_its_tiles(objects, side).select("*", fields(cut))
     tiles = pieces.groupBy(*DATASET, *TILE).agg(
         F.count_if(centred).alias("objects"),
         F.sum(F.coalesce("intersection_area", "area")).alias("clipped_area"),
@@ -118,12 +131,18 @@ def object_density(objects: DataFrame, side: float) -> DataFrame:
 
 
 def coverage_preview(datasets: DatasetPairs, side: float, scan_step: float) -> DataFrame:
-    """Per pair of datasets and tile with object centres, estimated covered areas and their Dice."""
+    """Per pair of datasets and tile with object centres, estimated covered areas and their Dice.
+
+    Shapes are joined to these tiles, so a huge one costs nothing for the empty ground it covers.
+    """
     tile = [*DATASET_PAIR, *TILE]
-    members = datasets.members(datasets.objects)
+    members = datasets.members(datasets.objects).select(*DATASET_PAIR, "algo", "wkb", *BOX_COLUMNS)
     centres = members.groupBy(*DATASET_PAIR, *cell_of(*Box.of().centre, side, TILE))
-    inside = Box.of().common(cell_box(side, TILE))
-    pieces = cover(members, Box.of(), side, TILE).withColumns(inside.by_name())
-    areas = compare_coverage(pieces, tile, F.col("algo") == F.col("algo_a"), scan_step=scan_step)
+    tiles = materialize(centres.agg(F.count("*").alias("objects")))
+    shapes = members.withColumn("first", F.col("algo") == F.col("algo_a")).drop("algo")
+    pieces = box_join(shapes, tiles.select(*tile, *cell_box(side, TILE).named()), DATASET_PAIR)
+    pieces = pieces.withColumnsRenamed({"wkb_a": "wkb", **{f"{name}_b": name for name in TILE}})
+    pieces = pieces.withColumns(Box.of("_a").common(Box.of("_b")).by_name())
+    areas = compare_coverage(pieces, tile, F.col("first_a"), scan_step=scan_step)
     scored = areas.withColumn("dice", dice(F.col("shared_area"), F.col("area_a"), F.col("area_b")))
-    return centres.agg(F.count("*").alias("objects")).join(scored, tile, "left").fillna(0)
+    return tiles.join(scored, tile, "left").fillna(0)

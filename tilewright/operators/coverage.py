@@ -76,6 +76,11 @@ class _Cutter(NamedTuple):
         cell = {"exponent": F.lit(exponent), "cell_hash": F.xxhash64(*self.keys, *CELL_COLUMNS)}
         return pieces.withColumns(cell).where("minx < maxx AND miny < maxy")
 
+    def uncut(self, shapes: DataFrame) -> DataFrame:
+        """Each group as a single cell."""
+        cell = dict.fromkeys(["exponent", *CELL_COLUMNS], F.lit(0))
+        return shapes.withColumns(cell | {"cell_hash": F.xxhash64(*self.keys)})
+
     def _merge_layers(self, pieces: DataFrame) -> DataFrame:
         layer = [*self.cell, "layer", "votes"]
         windows = pieces.groupBy(*layer).agg(*Box.of().extent().named())
@@ -107,6 +112,7 @@ def vote_areas(
     *,
     focus: Box | None = None,
     scan_step: float | None = None,
+    group_size: Column | None = None,
 ) -> DataFrame:
     """Pieces of ``area`` with their total of ``votes``, to be summed per group of non-null keys.
 
@@ -115,16 +121,21 @@ def vote_areas(
     ``st_vote_areas``.
 
     A ``focus`` is one box per group that all its shapes meet. It changes no result, but a huge
-    shape that belongs to many groups is then not cut up in full for each of them.
+    shape that belongs to many groups is then not cut up in full for each of them. Where each
+    row knows its ``group_size``, small groups are overlaid whole, and only the others are measured.
     """
     columns = [*keys, layer.alias("layer"), votes.alias("votes"), "wkb", *BOX_COLUMNS]
     if focus is not None:
         columns += focus.named("_focus")
     cutter = _Cutter(keys, None if focus is None else Box.of("_focus"))
-    pieces = union_all(
-        table.select(*cutter.cell, "layer", "votes", "wkb", *BOX_COLUMNS)
-        for table in cutter.uncrowded_pieces(shapes.select(*columns))
-    )
+    tables = []
+    if group_size is not None:
+        is_small = group_size <= CROWDED_LAYER // 2
+        tables.append(cutter.uncut(shapes.where(is_small).select(*columns)))
+        shapes = shapes.where(~is_small)
+    tables += cutter.uncrowded_pieces(shapes.select(*columns))
+    piece = *cutter.cell, "layer", "votes", "wkb", *BOX_COLUMNS
+    pieces = union_all(table.select(*piece) for table in tables)
     ballots = F.collect_list(ballot(F.col("wkb"), F.col("layer"), F.col("votes")))
     # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
     return (

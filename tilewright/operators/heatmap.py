@@ -8,6 +8,7 @@ from tilewright.functions.scores import dice, weighted_mean
 from tilewright.operators.coverage import compare_coverage
 from tilewright.operators.grids import Grid, Tiling, heatmap_grid, integer_grid
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
+from tilewright.workspace import sized
 
 METRICS = ("jaccard", "dice", "tile_dice")
 # Tiles per axis, unless a job says otherwise.
@@ -54,13 +55,25 @@ def mean_overlap_map(pairs: DataFrame, tiling: Tiling, score: str = "jaccard") -
 
 
 def tile_dice_map(datasets: DatasetPairs, grid: Grid) -> DataFrame:
-    """Per tile, each side's objects and the Dice score of their two unclipped unions."""
+    """Per tile, each side's objects and the Dice score of their two unclipped unions.
+
+    A first pass counts boxes. Geometry then moves only for tiles with both sides; others score 0.
+    """
     tile = [*grid.keys, grid.label]
     placed = grid.place(datasets.members(datasets.copies.originals), Box.of(), with_bounds=True)
-    counts = placed.groupBy(*tile).agg(*side_counts(F.col("copies")))
-    areas = compare_coverage(placed, tile, F.col("algo") == F.col("algo_a"), focus=Box.of("_tile"))
+    counts = placed.groupBy(*tile).agg(*side_counts(F.col("copies")), F.count("*").alias("shapes"))
+    counts = sized(counts)
+    two_sided = counts.for_join.where("objects_a > 0 AND objects_b > 0").select(*tile, "shapes")
+    areas = compare_coverage(
+        placed.join(two_sided, tile),
+        tile,
+        F.col("algo") == F.col("algo_a"),
+        focus=Box.of("_tile"),
+        group_size=F.col("shapes"),
+    )
     score = dice(F.col("shared_area"), F.col("area_a"), F.col("area_b")).alias("statistic")
-    return on_all_tiles(grid, counts.join(areas.select(*tile, score), tile, "left"))
+    scored = counts.frame.drop("shapes").join(areas.select(*tile, score), tile, "left")
+    return on_all_tiles(grid, scored)
 
 
 def heatmaps(
