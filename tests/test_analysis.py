@@ -5,6 +5,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expected.comparison import align_datasets, density_clusters
 from tests.support import exact
@@ -13,10 +14,12 @@ from tests.support.rows import assert_same_rows, rows_of
 from tests.support.study import BASIN, OLD
 from tilewright.analysis.alignment import estimate_shifts
 from tilewright.analysis.clusters import dense_clusters
+from tilewright.analysis.cross_fit import classify_held_out, regress_held_out
 from tilewright.analysis.fusion import fuse, rate_algorithms
 from tilewright.analysis.join_size import estimate_candidates
 from tilewright.analysis.learning import predict_cell_types, shape_clusters
-from tilewright.operators.pairwise import dataset
+from tilewright.analysis.maps import coverage_preview
+from tilewright.operators.pairwise import DatasetPairs, dataset
 
 
 def square(x, y, side=10):
@@ -80,16 +83,20 @@ def test_packed_spots_join_only_where_two_of_their_sites_are_neighbours(spark, a
     assert_same_rows(rows_of(dense_clusters(objects, radius=40, min_neighbours=5)), wanted)
 
 
-def test_join_sizes_from_a_sample(spark):
+def test_join_sizes_at_any_density(spark):
     rng = random.Random(23)
 
     def sprinkled(span):
         return [square(rng.randrange(span), rng.randrange(span)) for _ in range(1200)]
 
+    def piled():
+        return [square(rng.randrange(256) / 16, rng.randrange(256) / 16) for _ in range(1200)]
+
     cases = {
         "dense": (sprinkled(200), sprinkled(200)),
         "sparse": (sprinkled(4000), sprinkled(4000)),
         "giant": (sprinkled(200) + [square(0, 0, 200)], sprinkled(200)),
+        "pile": (piled(), piled()),
         "copies": (sprinkled(200), sprinkled(200) + [square(90, 90)] * 600),
     }
     rows = [
@@ -98,7 +105,7 @@ def test_join_sizes_from_a_sample(spark):
         for algo, shapes in zip("ab", sides)
         for shape in shapes
     ]
-    found = estimate_candidates(object_table(spark, rows), sample_size=400)
+    found = estimate_candidates(object_table(spark, rows))
     estimates = dict(rows_of(found.select("case_id", "estimated_pairs")))
     true = {
         case_id: sum(exact.boxes_meet(a.box, b.box) for a, b in product(*sides))
@@ -108,6 +115,30 @@ def test_join_sizes_from_a_sample(spark):
     assert estimates["sparse"] == true["sparse"]
 
 
+def test_a_huge_outline_is_overlaid_only_in_the_tiles_with_centres(spark):
+    """Overlaying all its forty billion tiles would take far too long."""
+    rows = [("a", "c", square(0, 0, 10**8)), ("a", "c", square(5, 5)), ("b", "c", square(9, 9))]
+    tiles = coverage_preview(DatasetPairs(object_table(spark, rows)), side=512, scan_step=2.0)
+    areas = tiles.select("objects", "area_a", "shared_area")
+    assert_same_rows(rows_of(areas), [(2, 512**2, 100), (1, 512**2, 0)])
+
+
+def test_every_one_of_many_classes_is_predicted_and_the_accuracy_is_stored(spark, tmp_path):
+    columns = "string(id % 4) AS case_id", "string(id DIV 8) AS label", "id DIV 8 + id % 8 / 99 x"
+    rows, report = spark.range(130 * 8).selectExpr(*columns), f"{tmp_path}/report"
+    predicted = classify_held_out(rows, [F.col("x")], "label", report)
+    assert predicted.where("prediction = label").count() == 130 * 8
+    wanted = [(None, 1040, 1.0), *((case_id, 260, 1.0) for case_id in "0123")]
+    assert_same_rows(rows_of(spark.read.parquet(report)), wanted)
+
+
+def test_the_held_out_error_is_stored(spark, tmp_path):
+    rows = spark.range(100).selectExpr("string(id % 4) AS case_id", "id AS x", "2D * id AS y")
+    regress_held_out(rows, [F.col("x").cast("double")], "y", f"{tmp_path}/report")
+    overall = spark.read.parquet(f"{tmp_path}/report").where("case_id IS NULL").first()
+    assert overall.mean_squared_error < 0.01 and overall.variance == pytest.approx(3333)
+
+
 def test_equal_shapes_all_fall_into_one_cluster(spark):
     objects = object_table(spark, [("a", "c", square(x, 0)) for x in range(5)])
     assert rows_of(shape_clusters(objects, count=4).select("cluster_id")) == [(0,)] * 5

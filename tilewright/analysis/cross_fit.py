@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 from tilewright.frames import union_all
 from tilewright.functions.finite import finite_or_zero
 from tilewright.session import concurrently
-from tilewright.workspace import materialize, observed
+from tilewright.sinks.partitioned import store_table
+from tilewright.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 FOLDS = 4
-# A classifier chooses among this many of the commonest labels; rarer ones are taken for typos.
-MOST_CLASSES = 100
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
@@ -64,26 +64,36 @@ def _cross_fit(
     return union_all(concurrently(rows.sparkSession, held_out, range(FOLDS + 1)))
 
 
-def classify_held_out(rows: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
-    """Add a text ``prediction`` by Gaussian naive Bayes, and log its held-out accuracy."""
+def _reported(predicted: DataFrame, label: str, report: str | None, **metrics: Column) -> DataFrame:
+    """Store the metrics per held-out case, and under a null case for all of them together."""
+    predicted = materialize(predicted)
+    if report:
+        tested = predicted.where(F.col(label).isNotNull() & F.col("prediction").isNotNull())
+        named = (metric.alias(name) for name, metric in metrics.items())
+        store_table(tested.rollup("case_id").agg(F.count("*").alias("tested"), *named), report)
+        log.info("how well %s is predicted on held-out cases is stored in %s", label, report)
+    return predicted
+
+
+def classify_held_out(
+    rows: DataFrame, features: Sequence[Column], label: str, report: str | None = None
+) -> DataFrame:
+    """Add a text ``prediction`` by Gaussian naive Bayes; its ``accuracy`` goes to ``report``."""
 
     def predict(training: DataFrame, own: DataFrame) -> DataFrame:
-        commonest = training.groupBy(label).count().orderBy(F.desc("count"), label)
-        classes = F.lit([row[label] for row in commonest.take(MOST_CLASSES)])
-        numbered = training.withColumn("class", F.array_position(classes, F.col(label)) - 1)
-        model = NaiveBayes(labelCol="class", modelType="gaussian").fit(numbered.where("class >= 0"))
-        name = F.get(classes, F.col("prediction").cast("int"))
-        return model.transform(own).withColumn("prediction", name)
-
-    right = (F.col("prediction") == F.col(label)).cast("int")
-    predicted = _cross_fit(rows, features, label, predict)
-    predicted, scores = observed(predicted, accuracy=F.avg(right), labelled_rows=F.count(right))
-    log.info("%s on held-out cases: %s", label, scores)
-    return predicted
+        classes = StringIndexer(inputCol=label, outputCol="class").fit(training)
+        bayes = NaiveBayes(labelCol="class", predictionCol="chosen", modelType="gaussian")
+        names = IndexToString(inputCol="chosen", outputCol="prediction", labels=classes.labels)
+        return names.transform(bayes.fit(classes.transform(training)).transform(own))
+
+    accuracy = F.avg((F.col("prediction") == F.col(label)).cast("int"))
+    return _reported(_cross_fit(rows, features, label, predict), label, report, accuracy=accuracy)
 
 
-def regress_held_out(rows: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
-    """Add a numeric ``prediction`` by ridge regression, and log its held-out squared error."""
+def regress_held_out(
+    rows: DataFrame, features: Sequence[Column], label: str, report: str | None = None
+) -> DataFrame:
+    """Add a numeric ``prediction`` by ridge regression; its error goes to ``report``."""
 
     def predict(training: DataFrame, own: DataFrame) -> DataFrame:
         ridge = LinearRegression(labelCol=label, regParam=1e-4, solver="normal")
@@ -91,6 +101,4 @@ def regress_held_out(rows: DataFrame, features: Sequence[Column], label: str) ->
 
     error = F.avg(F.pow(F.col("prediction") - F.col(label), 2))
     predicted = _cross_fit(rows, features, label, predict)
-    predicted, scores = observed(predicted, mean_squared_error=error, variance=F.var_pop(label))
-    log.info("%s on held-out cases: %s", label, scores)
-    return predicted
+    return _reported(predicted, label, report, mean_squared_error=error, variance=F.var_pop(label))

@@ -1,73 +1,43 @@
-"""How many candidate pairs a join will have, estimated without running it in full."""
+"""How many candidate pairs a join will have, estimated from a histogram of all boxes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.boxes import BOX_COLUMNS, Box
+from tilewright.frames import suffixed
+from tilewright.functions.boxes import Box
 from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import pair_weight
-from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs
-from tilewright.workspace import lookup, materialize, observed
+from tilewright.operators.pairwise import DATASET, DATASET_PAIR
+from tilewright.operators.spatial_join import each_pair_once
+from tilewright.workspace import materialize
 
-SAMPLE_SIZE = 10_000
-# Boxes with more copies than this would swing an estimate, so they are never left to chance.
-_HEAVY_COPIES = 8
-# An estimate from fewer sampled pairs than this is too uncertain, and is replaced by a count.
-CONCLUSIVE_PAIRS = 2_000
+# The bounds of the boxes in one bin differ by less than their own size over this.
+_BINS_PER_SIZE = 8
 
 
-def _sampled(boxes: DataFrame, sample_size: int) -> DataFrame:
-    """A repeatable sample of each dataset, with each box's ``chance`` of being drawn.
+def _histogram(objects: DataFrame) -> DataFrame:
+    """One box in the middle of each group of nearly equal boxes, and their number, ``copies``."""
+    box, bins = Box.of(), []
+    for low, high in box.x_range, box.y_range:
+        step = F.pow(F.lit(2.0), F.floor(F.log2((high - low) / _BINS_PER_SIZE)))
+        bins += [F.coalesce(F.rint(F.try_divide(end, step)) * step, end) for end in (low, high)]
+    middle = Box(*(F.min(bound) / 2 + F.max(bound) / 2 for bound in box))
+    binned = objects.groupBy(*DATASET, *(end.alias(f"bin_{i}") for i, end in enumerate(bins)))
+    counted = binned.agg(F.count("*").alias("copies"), *middle.named())
+    return counted.select(*DATASET, "copies", *Box.of())
 
-    Large and much-copied boxes have more partners, so they are drawn more readily.
-    """
-    girth = Box.of().width + Box.of().height
-    datasets = boxes.groupBy(*DATASET).agg(
-        F.count("*").alias("boxes"), F.exp(F.avg(F.log(girth))).alias("usual_girth")
-    )
-    bulk = F.col("copies") * F.greatest(F.pow(girth / F.col("usual_girth"), 2), F.lit(1.0))
-    chance = F.least(sample_size * bulk / F.col("boxes"), F.lit(1.0)).alias("chance")
-    draw = F.xxhash64(*DATASET, *BOX_COLUMNS) / 2.0**64 + 0.5
-    weighed = boxes.join(lookup(datasets), DATASET).select(*boxes.columns, chance)
-    return materialize(weighed.where(draw <= F.col("chance")))
-
-
-def _counted(
-    wanted: DataFrame, left: DataFrame, right: DataFrame, weight: Column, name: str
-) -> DataFrame:
-    """Per wanted pair of datasets, the weight of the boxes that meet and its number of hits."""
-    partners = wanted.selectExpr("case_id", "algo_a AS algo", "algo_b")
-    probes, targets = left.join(partners, DATASET), right.withColumnRenamed("algo", "algo_b")
-    return (
-        box_join(probes, targets, ["case_id", "algo_b"])
-        .groupBy(*DATASET_PAIR)
-        .agg(F.sum(weight).alias(name), F.count("*").alias(f"{name}_hits"))
-    )
 
-
-def estimate_candidates(objects: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def estimate_candidates(objects: DataFrame) -> DataFrame:
     """Per pair of datasets, ``estimated_pairs`` of objects whose boxes meet.
 
-    A sample of the first side probes the second, and each hit is scaled up by its chance.
+    The objects are read once. Two bins that meet count for all pairs of their boxes, so the cost
+    follows the ground covered and not the pairs, however many boxes are piled on it. The count
+    is exact where boxes are alone in their bins, and elsewhere errs only for boxes that graze.
     """
-    pairs = DatasetPairs(objects).frames
-    heavy = F.col("copies") > _HEAVY_COPIES
-    boxes = objects.groupBy(*DATASET, *BOX_COLUMNS).agg(F.count("*").alias("copies"))
-    boxes, totals = observed(boxes, heavy=F.count_if(heavy))
-
-    sample, scaled_up = _sampled(boxes, sample_size), pair_weight() / F.col("chance_a")
-    sampled = _counted(pairs.for_join, sample, boxes.where(~heavy), scaled_up, "sampled")
-    found = pairs.frame.join(sampled, DATASET_PAIR, "left")
-    estimate = F.rint("sampled").cast("long")
-    if totals["heavy"]:
-        certain = _counted(pairs.for_join, boxes, boxes.where(heavy), pair_weight(), "certain")
-        found = found.join(certain, DATASET_PAIR, "left")
-        estimate += F.col("certain")
-
-    unsure = (F.col("sampled_hits") < CONCLUSIVE_PAIRS) & (F.col("objects_a") > sample_size)
-    found, totals = observed(found.fillna(0), unsure=F.count_if(unsure))
-    if totals["unsure"]:
-        exact = _counted(lookup(found.where(unsure)), boxes, boxes, pair_weight(), "exact")
-        found = found.join(exact, DATASET_PAIR, "left").fillna(0)
-        estimate = F.when(unsure, F.col("exact")).otherwise(estimate)
-    return found.select(*DATASET_PAIR, "objects_a", "objects_b", estimate.alias("estimated_pairs"))
+    bins = materialize(_histogram(objects))
+    sizes = bins.groupBy(*DATASET).agg(F.sum("copies").alias("objects"))
+    a, b = (suffixed(sizes, suffix, ["case_id"]) for suffix in ("_a", "_b"))
+    meeting = box_join(bins, bins, ["case_id"], ascending="algo").groupBy(*DATASET_PAIR)
+    counts = meeting.agg(F.sum(pair_weight()).alias("estimated_pairs"))
+    pairs = a.join(b, "case_id").where(each_pair_once("algo"))
+    return pairs.join(counts, DATASET_PAIR, "left").fillna(0)

@@ -1,4 +1,7 @@
-"""What can be learned from the geometry of outlines: cell types, tissue types, quality, kinds."""
+"""What can be learned from the geometry of outlines: cell types, tissue types, quality, kinds.
+
+Each prediction can store how it did on held-out cases as a small table at the path ``report``.
+"""
 
 from itertools import combinations_with_replacement
 
@@ -33,7 +36,9 @@ def _described(objects: DataFrame) -> DataFrame:
     return described.select("line_id", "case_id", *SHAPE_FEATURES, *SURROUNDING_FEATURES)
 
 
-def predict_cell_types(objects: DataFrame, marks: DataFrame) -> DataFrame:
+def predict_cell_types(
+    objects: DataFrame, marks: DataFrame, report: str | None = None
+) -> DataFrame:
     """Each object's ``known_type`` from the first typed click on it, and its ``predicted_type``."""
     typed = fold_copies(marks.where("cell_type IS NOT NULL"), ["case_id"], "mark_id")
     clicks = spatial_join(objects, typed, on=["case_id"], statistics=False)
@@ -42,7 +47,7 @@ def predict_cell_types(objects: DataFrame, marks: DataFrame) -> DataFrame:
     )
     rows = _described(objects).join(known, "line_id", "left")
     features = [F.col(name) for name in SHAPE_FEATURES + SURROUNDING_FEATURES]
-    return classify_held_out(rows, features, "known_type").selectExpr(
+    return classify_held_out(rows, features, "known_type", report).selectExpr(
         "line_id", "case_id", "known_type", "prediction AS predicted_type"
     )
 
@@ -64,7 +69,9 @@ def _with_contents(regions: DataFrame, objects: DataFrame) -> DataFrame:
     return copies.share(contents).drop("wkb").fillna(if_empty)
 
 
-def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
+def predict_tissue_types(
+    regions: DataFrame, objects: DataFrame, report: str | None = None
+) -> DataFrame:
     """Each region's ``predicted_type``, from the size, roundness and density of its ``objects``.
 
     Density counts relative to the other regions of the slide, as whole slides differ in it.
@@ -73,12 +80,15 @@ def predict_tissue_types(regions: DataFrame, objects: DataFrame) -> DataFrame:
     density = F.log(F.try_divide(F.col("objects") + 0.5, "area"))
     slides = lookup(rows.groupBy("case_id").agg(F.avg(density).alias("usual_density")))
     features = [*map(F.col, SHAPE_FEATURES), density - F.col("usual_density")]
-    return classify_held_out(rows.join(slides, "case_id"), features, "tissue_type").selectExpr(
+    predicted = classify_held_out(rows.join(slides, "case_id"), features, "tissue_type", report)
+    return predicted.selectExpr(
         "region_id", "case_id", "tissue_type", "objects", "prediction AS predicted_type"
     )
 
 
-def predict_agreement(objects: DataFrame, algo: str, other: str) -> DataFrame:
+def predict_agreement(
+    objects: DataFrame, algo: str, other: str, report: str | None = None
+) -> DataFrame:
     """Each outline's ``best_jaccard`` with another algorithm, and a prediction made without it."""
     cases = lookup(dataset(objects, other).selectExpr("case_id", "true AS has_other").distinct())
     truth = (
@@ -90,7 +100,7 @@ def predict_agreement(objects: DataFrame, algo: str, other: str) -> DataFrame:
     features = [F.col(name) for name in SHAPE_FEATURES + SURROUNDING_FEATURES]
     features += [F.col(a) * F.col(b) for a, b in combinations_with_replacement(SHAPE_FEATURES, 2)]
     score = "least(greatest(coalesce(prediction, 0.5D), 0), 1) AS predicted_jaccard"
-    predicted = regress_held_out(rows, features, "best_jaccard")
+    predicted = regress_held_out(rows, features, "best_jaccard", report)
     return predicted.selectExpr("line_id", "case_id", "best_jaccard", score)
 
 

@@ -1,27 +1,29 @@
-"""Queries that learn from the geometry of outlines."""
+"""Queries that learn from the geometry of outlines. Each model's held-out metrics are stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.analysis import learning
 from tilewright.plans import BASIN, EDGE_V1
 from tilewright.sources.tables import Tables
+from tilewright.workspace import scratch_folder
 
 
 def classify_cell_types(spark: SparkSession, folder: str) -> DataFrame:
     """Label every nucleus of the old edge version by a model of the clicks on other slides."""
-    tables = Tables(spark, folder)
-    return learning.predict_cell_types(tables.objects(EDGE_V1), tables.marks())
+    tables, report = Tables(spark, folder), scratch_folder(spark, "cell-type-accuracy")
+    return learning.predict_cell_types(tables.objects(EDGE_V1), tables.marks(), report)
 
 
 def classify_tissue_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each region's tissue type from its nuclei, to fill in and to question labels."""
-    tables = Tables(spark, folder)
-    return learning.predict_tissue_types(tables.regions(), tables.objects(EDGE_V1))
+    tables, report = Tables(spark, folder), scratch_folder(spark, "tissue-type-accuracy")
+    return learning.predict_tissue_types(tables.regions(), tables.objects(EDGE_V1), report)
 
 
 def predict_outline_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Predict from the baseline alone how well each outline agrees with the old edge version."""
-    return learning.predict_agreement(Tables(spark, folder).objects(BASIN, EDGE_V1), BASIN, EDGE_V1)
+    tables, report = Tables(spark, folder), scratch_folder(spark, "outline-quality-error")
+    return learning.predict_agreement(tables.objects(BASIN, EDGE_V1), BASIN, EDGE_V1, report)
 
 
 def cluster_shapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,4 +89,4 @@ def tiling_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_join_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each join's number of candidate pairs, to size a run beforehand."""
-    return estimate_candidates(Tables(spark, folder).boxes())
+    return estimate_candidates(Tables(spark, folder).parsed_objects())
