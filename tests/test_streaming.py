@@ -4,11 +4,15 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expected import streams as expected
+from tests.support.frames import box_table
 from tests.support.rows import assert_same_rows, rows_of
 from tests.support.study import NEW, OLD
+from tilewright.functions.boxes import Box
 from tilewright.sinks.versioned import RollingTable, VersionedTable
+from tilewright.sinks.zoned import ZonedTable
 from tilewright.sources.tables import Tables
 from tilewright.streaming.documents import DocumentExportStream
 from tilewright.streaming.edits import EditStream
@@ -21,6 +25,7 @@ BATCHES = 4
 @pytest.fixture(autouse=True)
 def frequent_snapshots(monkeypatch):
     monkeypatch.setattr("tilewright.sinks.versioned.SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr("tilewright.sinks.zoned.MERGED_EVERY", 2)
 
 
 @pytest.fixture
@@ -107,3 +112,29 @@ def test_a_rolling_table_reads_nothing_from_before_its_last_snapshot(spark, fold
         table.update(spark.range(10**batch, 10**batch + 1, numPartitions=1), batch)
     assert rows_of(table.current()) == [(1111,)]
     assert len(table.current().inputFiles()) == 2
+
+
+def scanned(df) -> tuple[int, int]:
+    """The files and rows that Spark reads from Parquet to compute a DataFrame."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().executedPlan().plan()
+    leaves = plan.collectLeaves()
+    (scan,) = (
+        leaves.apply(i) for i in range(leaves.size()) if "parquet" in leaves.apply(i).nodeName()
+    )
+    return tuple(scan.metrics().apply(name).value() for name in ("numFiles", "numOutputRows"))
+
+
+def test_what_a_batch_reads_follows_its_zones_and_not_the_history(spark, folder, monkeypatch):
+    monkeypatch.setattr("tilewright.sinks.zoned.PAGE_ROWS", 100)
+    monkeypatch.setattr("tilewright.sinks.zoned.MERGED_EVERY", 4)
+    table, window = ZonedTable(spark, folder), box_table(spark, [(0, 0, 9, 9)], case_id=["c"])
+    for batch in range(20):
+        x, y = F.expr(f"{1024 * batch}D + id % 100"), F.expr("id DIV 100 * 1024D")
+        boxes = spark.range(1000).select(F.lit("c").alias("case_id"), *Box.at(x, y).named())
+        table.commit(boxes, batch)
+    for batches, most_files in (1, 1), (7, 4), (20, 2):
+        nearby = table.near(window, batches)
+        files, rows = scanned(nearby)
+        assert nearby.count() == 100 and rows <= 200 and files <= most_files
+    assert table.near(box_table(spark, [(0, 0, 1e9, 1e9)], case_id=["c"]), 19).count() == 19_000

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,46 +20,62 @@ class VersionedTable:
     """Each attempt at a version gets a folder of its own and counts once Spark marks it complete.
 
     A writer that is stopped therefore leaves nothing that readers see, and repeating a version
-    changes nothing. Versions may be increments (``read``) or snapshots (``latest``). There must
-    be only one writer at a time.
+    changes nothing. Versions may be increments (``read``) or snapshots (``latest``). They count
+    from 0 without gaps, and there must be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
-
-    def attempts(self) -> dict[int, str]:
-        """The name of the complete attempt at every version that has one."""
-        markers = matching(self.spark, self.path, "version=*/attempt=*/_SUCCESS")
+    file_format: str = "parquet"
+
+    def attempts(self, versions: Collection[int] | None = None) -> dict[int, str]:
+        """The name of the complete attempt at every version that has one.
+
+        Given some versions, only their folders are listed, however many others there are.
+        """
+        markers = (
+            marker
+            for version in (["*"] if versions is None else versions)
+            for marker in matching(self.spark, self.path, f"version={version}/attempt=*/_SUCCESS")
+        )
         found = (re.search(r"/version=(\d+)/attempt=([^/]+)/_SUCCESS$", path) for path in markers)
         return {int(match[1]): match[2] for match in found}
 
+    def last_version(self) -> int:
+        """The highest complete version, or -1. As versions have no gaps, bisection finds it."""
+
+        def is_missing(version: int) -> bool:
+            return not self.attempts([version])
+
+        missing = 0
+        while not is_missing(missing):
+            missing = 2 * missing + 1
+        return bisect_left(range(missing), True, (missing + 1) // 2, key=is_missing) - 1
+
     def _folder(self, version: int, attempt: str) -> str:
         return f"{self.path}/version={version}/attempt={attempt}"
 
-    def commit(self, rows: DataFrame, version: int | None = None, attempt: str = "") -> None:
-        """Write a version, by default the next one, unless it is complete already."""
-        complete = self.attempts()
-        if version is None:
-            version = max(complete, default=-1) + 1
-        if version not in complete:
+    def commit(
+        self, rows: DataFrame, version: int | None = None, attempt: str = "", **options
+    ) -> int:
+        """Write a version, by default the next one, unless it is complete already; returns it."""
+        version = self.last_version() + 1 if version is None else version
+        if not self.attempts([version]):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(version, attempt or str(uuid.uuid4())))
+            folder = self._folder(version, attempt or str(uuid.uuid4()))
+            writer.save(folder, self.file_format, **options)
+        return version
 
-    def read(self, versions: range | None = None) -> DataFrame:
+    def read(self, versions: Collection[int] | None = None) -> DataFrame:
         """The rows of all complete versions, or of some, with their ``version``."""
-        folders = [
-            literal(self._folder(version, attempt))
-            for version, attempt in self.attempts().items()
-            if versions is None or version in versions
-        ]
+        folders = [literal(self._folder(*found)) for found in self.attempts(versions).items()]
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
+        return self.spark.read.load(folders, self.file_format, basePath=self.path).drop("attempt")
 
     def latest(self) -> DataFrame:
         """The rows of the last complete version."""
-        last = max(self.attempts(), default=0)
-        return self.read(range(last, last + 1)).drop("version")
+        return self.read([self.last_version()]).drop("version")
 
 
 @dataclass(frozen=True)
@@ -84,4 +101,4 @@ class RollingTable:
 
     def current(self) -> DataFrame:
         """The result after the last complete batch."""
-        return self.combine(self._since_snapshot(max(self.versions.attempts(), default=0)))
+        return self.combine(self._since_snapshot(self.versions.last_version()))

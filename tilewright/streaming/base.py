@@ -3,17 +3,11 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tilewright.functions.boxes import Box
-from tilewright.operators.extents import extents
 from tilewright.session import core_count, unless_configured
 from tilewright.sinks.versioned import VersionedTable
-from tilewright.workspace import sized
 
-# Up to this many cases in a batch become a filter that skips the other cases' stored files.
-_FILTER_CASES = 1000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,13 +52,3 @@ def on_all_cores(batch: DataFrame, id_column: str) -> DataFrame:
     """Deal out a batch that came from too few files to keep all cores parsing."""
     cores = core_count(batch.sparkSession)
     return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, id_column)
-
-
-def within_reach(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored shapes in the part of each slide that the boxes of a batch span."""
-    reached = sized(extents(batch, ["case_id"], "_batch"))
-    if reached.rows <= _FILTER_CASES:
-        cases = [row.case_id for row in reached.frame.collect()]
-        stored = stored.where(F.col("case_id").isin(cases))
-    nearby = stored.join(reached.for_join, "case_id").where(Box.of().meets(Box.of("_batch")))
-    return nearby.select(*stored.columns)

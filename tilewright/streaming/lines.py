@@ -11,8 +11,9 @@ from tilewright.operators.copies import fold_copies, pair_weight
 from tilewright.operators.pairwise import DATASET, dataset
 from tilewright.operators.spatial_join import spatial_join
 from tilewright.sinks.versioned import RollingTable
+from tilewright.sinks.zoned import ZonedTable
 from tilewright.sources.lines import accepted, load_objects, parse_lines, prepared, rejected
-from tilewright.streaming.base import StreamJob, on_all_cores, within_reach
+from tilewright.streaming.base import StreamJob, on_all_cores
 from tilewright.workspace import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -63,35 +64,33 @@ class HeatmapStream(StreamJob):
     """Keeps a map of two algorithms' agreement while both are still delivering.
 
     A pair is counted in the batch that brings the later of its objects. Earlier objects are kept
-    in a table rather than in executor state, because a partner may arrive at any time.
+    in a table rather than in executor state, because a partner may arrive at any time. A batch
+    reads only the zones of that table that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, algos: tuple[str, str], tile_side: float):
         super().__init__(spark, folder)
         self.algos = algos
         self.tile_side = tile_side
-        self.objects = self.table("objects")
+        self.objects = ZonedTable(spark, f"{folder}/objects")
         self.tiles = RollingTable(self.table("tiles"), _pooled_tiles)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = stream.where(F.col("algo").isin(*self.algos))
         return lines.writeStream.foreachBatch(self.store_batch)
 
-    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        first, second = self.algos
-        pairs = spatial_join(dataset(left, first), dataset(right, second), on=["case_id"])
-        return pairs.withColumn("weight", pair_weight())
-
     def store_batch(self, lines: DataFrame, batch: int) -> None:
         """Commit a batch's objects, and then what their pairs add to the map."""
         new = fold_copies(_objects(lines), DATASET, "line_id")
-        self.objects.commit(new.sortWithinPartitions("case_id", "algo"), batch)
-        if batch == 0:
-            pairs = self._pairs(new, new)
-        else:
-            old = within_reach(self.objects.read(range(batch)).drop("version"), new)
-            pairs = self._pairs(new, new.unionByName(old)).unionByName(self._pairs(old, new))
-        self.tiles.update(agreement_tiles(pairs, self.tile_side), batch)
+        self.objects.commit(new, batch)
+        known = new.withColumn("is_new", F.lit(True))
+        if batch:
+            old = materialize(self.objects.near(new, batch))
+            known = known.unionByName(old.withColumn("is_new", F.lit(False)))
+        sides = (dataset(known, algo) for algo in self.algos)
+        pairs = spatial_join(*sides, on=["case_id"], where=F.expr("is_new_a OR is_new_b"))
+        added = agreement_tiles(pairs.withColumn("weight", pair_weight()), self.tile_side)
+        self.tiles.update(added, batch)
 
     def result(self) -> DataFrame:
         return self.tiles.current()

@@ -7,17 +7,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from tilewright.operators.copies import fold_copies
 from tilewright.operators.pairwise import DATASET
 from tilewright.operators.range_query import window_join
+from tilewright.sinks.zoned import ZonedTable
 from tilewright.sources.windows import usable_windows
-from tilewright.streaming.base import StreamJob, within_reach
+from tilewright.streaming.base import StreamJob
 from tilewright.workspace import materialize
 
 
 class RangeQueryStream(StreamJob):
-    """Answers each request once with the number and total area of the objects in its window."""
+    """Answers each request once with the number and total area of the objects in its window.
+
+    The objects are stored by zone when the job is first made, and a batch reads only the zones that
+    its windows touch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, objects: DataFrame):
         super().__init__(spark, folder)
-        self.objects = fold_copies(objects, DATASET, "line_id")
+        self.objects = ZonedTable(spark, f"{folder}/objects")
+        self.objects.commit(fold_copies(objects, DATASET, "line_id"), batch=0)
         self.answers = self.table("answers")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -26,8 +32,9 @@ class RangeQueryStream(StreamJob):
     def store_batch(self, requests: DataFrame, batch: int) -> None:
         """Commit the answers to the requests that were first seen in this batch."""
         windows = materialize(requests)
+        nearby = materialize(self.objects.near(windows, batches=1))
         totals = (
-            window_join(within_reach(self.objects, windows), windows, DATASET)
+            window_join(nearby, windows, DATASET)
             .groupBy(F.col("window_id_b").alias("window_id"))
             .agg(
                 F.sum("copies_a").alias("objects"),
