@@ -3,6 +3,7 @@
 Both kinds list their tiles and place boxes in every tile that they meet, borders included.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.box_join import box_join
 from tilewright.session import core_count
-from tilewright.workspace import Sized, materialize
+from tilewright.workspace import Sized, materialize, scratch_folder
+
+log = logging.getLogger(__name__)
+
+# The longest sequence that Spark can list, and so the most tiles along one axis.
+_MOST_TILES = 2**31 - 16
 
 
 class _EvenAxis(NamedTuple):
@@ -167,10 +173,23 @@ def for_each_size(df: DataFrame, tile_sizes: Sequence[int]) -> DataFrame:
     return df.withColumn("tile_size", F.explode(F.lit(list(tile_sizes))))
 
 
+def _with_countable_tiles(frames: Sized) -> DataFrame:
+    """The groups whose box is not absurdly thin. The others are stored and warned of."""
+    box = Box.of()
+    slenderness = F.try_divide(F.greatest(box.width, box.height), F.least(box.width, box.height))
+    countable = F.coalesce(F.col("objects") * slenderness, F.lit(0.0)) < float(_MOST_TILES) ** 2
+    if not (extreme := frames.frame.where(~countable)).isEmpty():
+        report = scratch_folder(extreme.sparkSession, "untiled-cases")
+        extreme.write.parquet(report)
+        log.warning("some cases are too extreme for a grid and get no tiles; see %s", report)
+    return frames.frame.where(countable)
+
+
 def fixed_grid(frames: Sized, keys: Sequence[str], tile_sizes: Sequence[int]) -> Grid:
     """Near-square tiles that would hold ``tile_size`` objects each if these were spread evenly.
 
-    ``frames`` has one row per group with its number of ``objects`` and its box.
+    ``frames`` has one row per group with its number of ``objects`` and its box. A group that a
+    stray coordinate stretches over billions of tiles is reported, and gets none.
     """
     box, objects, tile_size = Box.of(), F.col("objects"), F.col("tile_size")
     longer, shorter = F.greatest(box.width, box.height), F.least(box.width, box.height)
@@ -183,7 +202,7 @@ def fixed_grid(frames: Sized, keys: Sequence[str], tile_sizes: Sequence[int]) ->
     columns = F.when(box.width >= box.height, along).otherwise(across)
     rows = F.when(box.width >= box.height, across).otherwise(along)
 
-    repeated = for_each_size(frames.frame, tile_sizes)
+    repeated = for_each_size(_with_countable_tiles(frames), tile_sizes)
     grids = Sized(repeated, frames.rows * len(tile_sizes), frames.bytes * len(tile_sizes))
     x_axis, y_axis = _EvenAxis(*box.x_range, columns, columns), _EvenAxis(*box.y_range, rows, rows)
     return Grid(grids, [*keys, "tile_size"], x_axis, y_axis)
