@@ -3,7 +3,7 @@
 import cmath
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from tests.expected.joins import nearest
 from tests.expected.tiles import extent
@@ -115,3 +115,19 @@ def annotator_agreement(study):
         for people in combinations(sorted(drawn), 2):
             a, b, shared = exact.compare_layers(*(shapes(drawn[person]) for person in people))
             yield *key, *people, a, b, shared, 2 * shared / (a + b)
+
+
+def cell_colocalization(study):
+    for case_id, marks in by_case(m for m in study.marks if m.cell_type is not None).items():
+        sizes, ordered_pairs = Counter(m.cell_type for m in marks), len(marks) * (len(marks) - 1)
+        for radius in 25, 50, 100, 200:
+            near = Counter(
+                tuple(sorted((a.cell_type, b.cell_type)))
+                for a, b in combinations(marks, 2)
+                if round(math.dist(a.box[:2], b.box[:2]), 6) <= radius
+            )
+            for a, b in combinations_with_replacement(sorted(sizes), 2):
+                ways = sizes[a] * (sizes[a] - 1 if a == b else 2 * sizes[b])
+                expected = near.total() * ways / max(ordered_pairs, 1)
+                enrichment = near[a, b] / expected if expected else None
+                yield case_id, radius, a, b, sizes[a], sizes[b], near[a, b], expected, enrichment

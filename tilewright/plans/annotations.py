@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tilewright.analysis import annotated
 from tilewright.analysis.areas import pairwise_coverage
+from tilewright.analysis.colocalization import type_enrichment
 from tilewright.functions.batch import fields
 from tilewright.functions.geometry import st_as_text
 from tilewright.functions.overlay import st_buffer_line
@@ -64,6 +65,11 @@ def margin_infiltration(spark: SparkSession, folder: str) -> DataFrame:
     return annotated.clicks_by_distance(typed, margins, band_width=50)
 
 
+def cell_colocalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which clicked cell types lie near each other more often than chance, at four radii."""
+    return type_enrichment(Tables(spark, folder).marks(), radii=(25, 50, 100, 200))
+
+
 def region_cell_density(spark: SparkSession, folder: str) -> DataFrame:
     """Count the old edge version's nuclei in every region, and how much of it they cover."""
     tables = Tables(spark, folder)
