@@ -27,9 +27,9 @@ def _map_grid(objects, size):
     return Grid.even(extent(objects), (size - 1, size - 1), extra=1)
 
 
-def _mean_map(grid, first, second, score="jaccard"):
+def _mean_map(grid, first, second, score="jaccard", predicate="intersects"):
     scores = defaultdict(list)
-    for a, b, relation in related(first, second):
+    for a, b, relation in related(first, second, predicate):
         for tile_id in grid.met_by(a.box) & grid.met_by(b.box):
             scores[tile_id].append(getattr(relation, score))
     return [(t, *box, len(scores[t]), mean(scores[t], 0)) for t, box in grid.tiles.items()]
@@ -71,6 +71,13 @@ def heatmap_listed_cases(study):
     return _without_algos(mean_maps(listed, size=64))
 
 
+def binary_store_study(study):
+    listed = [o for o in study.of(BASIN, NEW, "net-v3") if o.case_id in study.cohorts]
+    for predicate, (key, a, b) in product(["overlaps", "within"], dataset_pairs(listed)):
+        tiles = _mean_map(_map_grid(a + b, 32), a, b, predicate=predicate)
+        yield from ((predicate, *key, *row) for row in tiles)
+
+
 def heatmap_batch_resume(study):
     maps = grouped(mean_maps(study.of(BASIN, OLD, NEW)), lambda row: row[:3])
     cases = by_case(study.table("polygon_lines"))

@@ -42,10 +42,10 @@ def spatial_join_tiled(study):
 def check_spatial_join_records(study, rows):
     wkt = {o.line_id: exact.to_wkt(o.shape) for o in study.objects}
     wanted = [
-        (1, id_a, wkt[a], 2, id_b, wkt[b], *numbers, str(tile_id))
-        for _, tile_id, a, b, id_a, id_b, *numbers in spatial_join_tiled(study)
+        (case_id, 1, id_a, wkt[a], 2, id_b, wkt[b], *numbers, str(tile_id))
+        for case_id, tile_id, a, b, id_a, id_b, *numbers in spatial_join_tiled(study)
     ]
-    got = [(*r[:2], exact.respelled(r[2]), *r[3:5], exact.respelled(r[5]), *r[6:]) for r in rows]
+    got = [(*r[:3], exact.respelled(r[3]), *r[4:6], exact.respelled(r[6]), *r[7:]) for r in rows]
     assert_same_rows(got, wanted)
 
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 from tests.support import exact
@@ -54,6 +54,42 @@ def rejected_lines(study):
             yield row.line_id, row.algo, row.case_id, _reason(row.line), row.line
 
 
+def load_foreign_files(study):
+    for row in study.table("polygon_lines"):
+        written = re.sub("[\r\n]", " ", row.line).replace("\t", "|" if row.line_id % 2 else " ; ")
+        fields = re.split(" *[;|] *", written)
+        line = "\t".join(fields)
+        if shape := exact.usable(exact.parse_wkt(field(line, 1))):
+            yield row.algo, row.case_id, "object", fields[0], fields[-1], *shape.box
+        else:
+            yield row.algo, row.case_id, _reason(line), *[None] * 6
+
+
+def _enclosed_area(shape):
+    rings = [exact.polygon([*ring, ring[0]]) for ring in shape.rings]
+    bounds = list(accumulate(map(len, shape.parts), initial=0))
+    return sum(
+        area
+        for cover, area in exact.areas_by_cover(rings, self_crossing=True).items()
+        if any(cover & set(range(shell, stop)) == {shell} for shell, stop in pairwise(bounds))
+    )
+
+
+def check_repair_outlines(study, rows):
+    given, wanted = {row[0]: row[-1] for row in rows}, []
+    for row in study.table("polygon_lines"):
+        key, text = (row.line_id, row.algo, row.case_id), field(row.line, 1)
+        if shape := exact.usable(exact.parse_wkt(text)):
+            wanted.append((*key, "valid", shape.area, *shape.box, text))
+        elif _reason(row.line) == "invalid" and (area := _enclosed_area(exact.parse_wkt(text))):
+            shape = exact.usable(exact.parse_wkt(given[row.line_id]))
+            assert math.isclose(shape.area, area)
+            wanted.append((*key, "repaired", area, *shape.box, given[row.line_id]))
+        else:
+            wanted.append((*key, "dropped", *[None] * 6))
+    assert_same_rows(rows, wanted)
+
+
 def load_delimited_lines(study):
     for d in study.detections:
         class_name, _, object_id = d.line.split("|")[:3]

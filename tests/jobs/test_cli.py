@@ -8,6 +8,7 @@ from tests.jobs.test_prepare import document
 from tests.support.rows import assert_same_rows, rows_of
 from tilewright.cli import main
 from tilewright.sinks.heatmap_store import HeatmapStore
+from tilewright.sinks.records import read_join_records
 from tilewright.sources.files import read_layout
 
 FILES = {
@@ -78,6 +79,27 @@ def test_commands_that_write_one_table(spark, run, command, columns, wanted):
     assert_same_rows(rows_of(table.select(*columns.split())), wanted)
 
 
+def test_text_records_keep_apart_slides_with_the_same_ids_and_tiles(spark, run, tmp_path):
+    for algo, text in FILES.items():
+        (tmp_path / "in" / algo / "02").write_text(text)
+    output = run("join @/in/a @/in/b --by-case --output @/out --delimiter ; --text")
+    records = read_join_records(spark, output).select("case_id", "object_id_a", "tile")
+    assert sorted(rows_of(records)) == [("01", "a1", "1"), ("02", "a1", "1")]
+
+
+def test_a_prepared_table_gives_the_same_answers_as_the_files(spark, run):
+    store = run("prepare @/in @/prepared --delimiter [;|] --delimiter-is-pattern") + "/objects"
+    for number, command in enumerate(["join", "nearest -k 2", "range --window 3 0 7 1"]):
+        from_files = run(f"{command} @/in/b @/in/a --by-case --delimiter ; --output @/f{number}")
+        from_store = run(f"{command} b a --store {store} --output @/s{number}")
+        tables = [spark.read.parquet(path) for path in (from_store, from_files)]
+        columns = [name for name in tables[0].columns if not name.startswith("line_id")]
+        assert not tables[0].isEmpty()
+        assert_same_rows(*(rows_of(table.select(columns)) for table in tables))
+    maps = run(f"binary-heatmap {store} @/maps --grid-size 2 --predicate contains --cases 01")
+    assert HeatmapStore(spark, maps).tiles().where("statistic = 0.25").count() == 1
+
+
 def test_prepare(spark, run):
     output = run("prepare @/in @/out --delimiter ; --kinds polygon")
     assert spark.read.parquet(f"{output}/objects").count() == 3

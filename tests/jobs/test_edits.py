@@ -1,8 +1,10 @@
 """Merging corrections into stored lines and stored maps."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.jobs.test_heatmaps import crash, indexed_tiles
 from tests.support import exact
 from tests.support.rows import assert_same_rows, rows_of
 from tilewright.jobs.edits import merge_edits, refresh_maps, store_line_maps, unedited
@@ -60,3 +62,16 @@ def test_a_refresh_redoes_only_the_cases_that_changed(spark, lines, edits, tmp_p
     for maps in store.tiles(), store.text_tiles():
         scores = rows_of(maps.where("tile_id = 1").select("case_id", "statistic"))
         assert sorted(scores) == [("calm", 1), ("gains", 1), ("redrawn", 0.5)]
+
+
+def test_text_alone_shows_one_current_map_per_pair_after_a_crash_and_two_refreshes(
+    spark, lines, edits, tmp_path, monkeypatch
+):
+    store, settings = HeatmapStore(spark, str(tmp_path)), MapSettings(("a", "b"), grid_size=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DataFrameWriter, "text", crash)
+        store_line_maps(store, lines, settings)
+    for _ in range(2):
+        refresh_maps(store, lines, edits, settings)
+    scores = [(tile[0], tile[-1]) for tile in indexed_tiles(tmp_path) if tile[3] == 1]
+    assert sorted(scores) == [("calm", 1), ("gains", 1), ("redrawn", 0.5)]

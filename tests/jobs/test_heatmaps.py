@@ -1,5 +1,6 @@
 """What the heat-map job writes, reports and does when it is started again."""
 
+import re
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -9,9 +10,13 @@ from tests.expected.heatmaps import mean_maps
 from tests.jobs.conftest import ODD_FILE
 from tests.support.awkward_study import CROWDED
 from tests.support.exact import rectangle, to_wkt
+from tests.support.frames import plan_of
 from tests.support.rows import assert_same_rows, rows_of
 from tests.support.study import NEW, OLD
-from tilewright.jobs.heatmaps import run_heatmap_job, run_listed_cases, stored_outcome
+from tilewright.jobs import inputs
+from tilewright.jobs.heatmaps import run_heatmap_job, run_heatmaps, run_listed_cases, stored_outcome
+from tilewright.jobs.inputs import ObjectStore
+from tilewright.jobs.prepare import convert_datasets
 from tilewright.sinks.heatmap_store import HeatmapStore
 from tilewright.sinks.versioned import VersionedTable
 
@@ -22,6 +27,19 @@ def text_files(folder) -> dict:
     return {path: path.stat().st_mtime_ns for path in Path(folder).glob("case_id=*/map=*/*.txt")}
 
 
+def indexed_tiles(folder) -> list[tuple]:
+    """The current maps, as a reader finds them who knows only text files."""
+    complete = Path(folder).glob("_current/version=*/*/_SUCCESS")
+    index = max(complete, key=lambda path: int(path.parts[-3].removeprefix("version="))).parent
+    tiles = []
+    for entry in (line for part in index.glob("*.txt") for line in part.read_text().splitlines()):
+        place, *key = entry.split("\t")
+        (file,) = Path(folder, place).glob("*.txt")
+        rows = (map(float, line.split("\t")) for line in file.read_text().splitlines())
+        tiles += [(*map(unquote, key), *tile, statistic) for statistic, *tile in rows]
+    return tiles
+
+
 def statuses(spark, folder) -> dict:
     return dict(rows_of(HeatmapStore(spark, folder).manifest().select("case_id", "status")))
 
@@ -51,29 +69,36 @@ def test_only_leading_listed_cases_are_mapped_and_gaps_are_reported(spark, base,
     assert len(text_files(folder)) == 1
 
 
+def crash(*args, **kwargs):
+    raise OSError("stopped")
+
+
+@pytest.mark.parametrize("stop", [(VersionedTable, "commit"), (HeatmapStore, "_write_index")])
 def test_a_restart_keeps_complete_maps_and_redoes_broken_ones(
-    spark, base, objects, tmp_path, monkeypatch
+    spark, base, objects, tmp_path, monkeypatch, stop
 ):
     def run(**options):
         job = spark, base, str(tmp_path), [OLD, NEW], [CROWDED, ODD_FILE]
         return run_heatmap_job(*job, job_id="job", grid_size=SIZE, cases_per_batch=1, **options)
 
-    def crash(*args, **kwargs):
-        raise OSError("stopped before the manifest was written")
-
     folder = run(max_batches=1)
     complete = text_files(folder)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(VersionedTable, "commit", crash)
+        patch.setattr(*stop, crash)
         run()
-    (broken,) = text_files(folder).keys() - complete.keys()
-    broken.write_text(broken.read_text()[:20])
+    # Text appears only once the manifest has accepted it.
+    unindexed = text_files(folder).keys() - complete.keys()
+    assert len(unindexed) == (stop[0] is HeatmapStore)
+    for broken in unindexed:
+        broken.write_text(broken.read_text()[:20])
+        broken.with_name(f".{broken.name}.crc").unlink()
 
     store = HeatmapStore(spark, run())
     finished = text_files(folder)
     assert complete.items() < finished.items()
     wanted = list(mean_maps([o for o in objects if o.algo in (OLD, NEW)], size=SIZE))
     assert_same_rows(rows_of(store.tiles()), wanted)
+    assert_same_rows(indexed_tiles(folder), [(*row[:-2], row[-1]) for row in wanted])
     assert rows_of(stored_outcome(store).select("status", "tiles")) == [("done", SIZE**2)] * 2
 
     assert text_files(run()) == finished
@@ -81,6 +106,48 @@ def test_a_restart_keeps_complete_maps_and_redoes_broken_ones(
         run(metric="dice")
 
 
+def write_datasets(base: Path, *datasets: str) -> None:
+    for dataset in datasets:
+        (base / dataset).parent.mkdir(parents=True, exist_ok=True)
+        (base / dataset).write_text(f"1\t{to_wkt(rectangle(0, 0, 4, 4))}")
+
+
+def test_a_late_dataset_gets_its_maps_and_a_hidden_one_is_reported(spark, tmp_path, caplog):
+    def run():
+        job = spark, f"{tmp_path}/in", str(tmp_path), ["a", "b", "c"]
+        return run_heatmap_job(*job, job_id="job", grid_size=SIZE)
+
+    write_datasets(tmp_path / "in", "a/x", "b/x", "a/_y", "b/_y")
+    early = text_files(run())
+    write_datasets(tmp_path / "in", "c/x")
+    late = text_files(folder := run())
+    assert (len(early), len(late)) == (1, 3) and early.items() < late.items()
+    assert statuses(spark, folder) == {"x": "done", "_y": "missing_input"}
+    assert "a/_y cannot be read" in caplog.text
+
+
+def test_large_input_is_committed_in_several_steps(spark, tmp_path, monkeypatch):
+    write_datasets(tmp_path / "in", *(f"{algo}/{case}" for algo in "ab" for case in range(40)))
+    monkeypatch.setattr(inputs, "stored_sizes", lambda _, paths: [30 << 20] * len(paths))
+    folder = run_heatmap_job(spark, f"{tmp_path}/in", str(tmp_path), grid_size=SIZE)
+    steps = HeatmapStore(spark, folder).manifest().groupBy("run").count()
+    assert sorted(count for _, count in rows_of(steps)) == [4, 18, 18]
+
+
+def test_a_job_on_a_store_takes_its_choices_and_resumes(spark, base, objects, tmp_path):
+    convert_datasets(spark, base, f"{tmp_path}/store")
+    store = ObjectStore(spark, f"{tmp_path}/store")
+    job = store, str(tmp_path), [OLD, NEW], [CROWDED, ODD_FILE]
+    options = {"job_id": "job", "grid_size": SIZE, "batch_bytes": 1}
+    assert len(text_files(run_heatmaps(*job, **options, max_batches=1))) == 1
+    with pytest.raises(ValueError, match="other settings"):
+        run_heatmaps(*job, **options, predicate="within")
+    tiles = HeatmapStore(spark, run_heatmaps(*job, **options)).tiles()
+    wanted = mean_maps([o for o in objects if o.algo in (OLD, NEW)], size=SIZE)
+    assert_same_rows(rows_of(tiles), wanted)
+    assert re.search(r"PartitionFilters: .*algo.*case_id", plan_of(store.objects([OLD], [CROWDED])))
+
+
 def test_the_whole_pixel_grid_reports_the_cases_that_it_does_not_fit(spark, tmp_path):
     boxes = {"fits": (0.5, 0, 8, 3), "negative": (-1, 0, 8, 3), "narrow": (0, 0, 8, 2)}
     for algo in OLD, NEW:

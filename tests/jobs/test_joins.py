@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from tests.jobs.conftest import ODD_FILE
+from tests.jobs.test_heatmaps import write_datasets
 from tests.support import exact
 from tests.support.rows import assert_same_rows, rows_of
 from tests.support.study import BASIN, NEW, OLD, box_pairs, field, related
@@ -39,6 +40,16 @@ def test_no_tiling_loses_a_pair_even_if_its_boxes_lie_apart(spark, base, objects
     assert_same_rows(rows_of(once), [(distance,) for distance in distances if distance <= 6])
 
 
+def test_one_extreme_slide_is_reported_and_the_others_are_joined(spark, tmp_path, caplog):
+    write_datasets(tmp_path, "a/fine", "b/fine", "a/extreme", "b/extreme")
+    with open(tmp_path / "a" / "extreme", "a") as file:
+        file.write("\n2\tPOLYGON ((1e300 0,2e300 0,1e300 1,1e300 0))")
+    pairs = join_files(spark, [f"{tmp_path}/a", f"{tmp_path}/b"], by_case=True)
+    assert rows_of(pairs.select("case_id")) == [("fine",)]
+    report = spark.read.parquet(caplog.records[-1].args[0])
+    assert rows_of(report.select("case_id")) == [("extreme",)]
+
+
 @pytest.mark.parametrize(
     "arguments", [(["a", "b"], "near"), (["a", "b"], "touches", "voronoi"), (["a"],)], ids=str
 )

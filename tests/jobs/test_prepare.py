@@ -9,7 +9,13 @@ from tests.support import exact
 from tests.support.frames import frame
 from tests.support.rows import assert_same_rows, grouped, rows_of
 from tests.support.study import NEW, field
-from tilewright.jobs.prepare import describe_datasets, export_polygon_files, prepare_datasets
+from tilewright.jobs.prepare import (
+    describe_datasets,
+    export_polygon_files,
+    prepare_datasets,
+    repair_datasets,
+)
+from tilewright.sources.case_list import read_case_ids
 from tilewright.sources.documents import read_json_documents, read_json_images
 from tilewright.sources.files import read_layout
 from tilewright.sources.lines import LineFormat, load_objects
@@ -48,6 +54,34 @@ def test_the_base_may_be_spelled_in_any_way(spark, base, spelling):
     assert set(rows_of(lines.select("algo", "case_id"))) == {(NEW, "007")}
 
 
+def test_numbered_lines_with_any_line_end_and_bad_numbers(spark, tmp_path):
+    shape = "POLYGON ((0 0,1 0,1 1,0 0))"
+    (tmp_path / "in" / "a").mkdir(parents=True)
+    # Deliberately corrupted numbers, made up for the test.
+    text = f"1\tx\t{shape}\r\n\r\nseven\ty\t{shape}\r2\tz%0A%250A\t{shape}\n"
+    (tmp_path / "in" / "a" / "c").write_bytes(text.encode())
+    stored = prepare_datasets(spark, f"{tmp_path}/in", f"{tmp_path}/out", LineFormat(numbered=True))
+    assert sorted(rows_of(stored.select("line_id", "object_id"))) == [(1, "x"), (2, "z\n%0A")]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/rejected").select("reason", "line")
+    assert sorted(rows_of(quarantine)) == [("blank", ""), ("unnumbered", f"seven\ty\t{shape}")]
+
+
+def test_a_case_list_of_any_size_is_read_by_line(spark, tmp_path):
+    listing = tmp_path / "cases.csv"
+    listing.write_text("".join(f"{n:03},cohort,{'remark ' * 15_000}\n" for n in range(700)))
+    assert listing.stat().st_size > 64 << 20
+    assert len(read_case_ids(spark, str(listing))) == 700
+    assert read_case_ids(spark, str(listing), 400) == [f"{n:03}" for n in range(400)]
+
+
+def test_repaired_files_load_without_rejects_and_need_no_more_repair(spark, base, tmp_path):
+    first = repair_datasets(read_layout(spark, base), f"{tmp_path}/once")
+    again = repair_datasets(read_layout(spark, f"{tmp_path}/once"), f"{tmp_path}/twice")
+    assert {status for (status,) in rows_of(first.select("status"))} > {"valid", "repaired"}
+    kept = first.where("status != 'dropped'").selectExpr("case_id", "'valid'", "wkt")
+    assert_same_rows(rows_of(again.select("case_id", "status", "wkt")), rows_of(kept))
+
+
 def test_lines_without_ids_and_of_other_kinds(spark):
     lines = frame(spark, line=["POINT (1 2);x", "POLYGON ((0 0,1 0,1 1,0 0))", None])
     points = LineFormat(delimiter=";", shape_field=0, constant_id="none", kinds=("POINT",))

@@ -212,13 +212,13 @@ def _clumps(shapes):
     return groups
 
 
-def areas_by_cover(shapes):
+def areas_by_cover(shapes, self_crossing=False):
     """For each set of polygon numbers, the area of the ground that exactly these cover."""
     areas = defaultdict(int)
     for clump in _clumps(shapes):
         edges = [(*sorted(segment), i) for i in clump for segment in shapes[i].segments]
         xs = {point[0] for i in clump for point in shapes[i].points}
-        for a, b in combinations([shapes[i] for i in clump], 2):
+        for a, b in combinations([shapes[i] for i in clump] * (1 + self_crossing), 2):
             if boxes_meet(a.box, b.box):
                 for s, t in product(a.segments, b.segments):
                     xs.update(x for x, _ in common_points(s, t))

@@ -3,103 +3,85 @@
 import argparse
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.functions.predicates import FACT_COLUMNS, PREDICATES
 from tilewright.jobs import heatmaps, joins, prepare
+from tilewright.jobs.inputs import Datasets, ObjectStore, TextFiles
 from tilewright.operators.heatmap import GRID_SIZE, METRICS
 from tilewright.operators.spatial_join import JOIN_PREDICATES
 from tilewright.operators.tilings import TILING_METHODS
 from tilewright.session import build_session
 from tilewright.sinks.partitioned import store_table
 from tilewright.sinks.records import write_join_records
-from tilewright.sources.binary import read_binary_datasets
 from tilewright.sources.case_list import read_case_ids
 from tilewright.sources.documents import read_json_documents, read_json_images
 from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat
 
 _BASE = "folder with the files ALGO/CASE"
+_STORE = "folder that convert wrote, or the objects folder of prepare"
 _OUTPUT = "folder to write; it must not exist yet"
 
 
 def _line_format(args: argparse.Namespace) -> LineFormat:
-    kinds = tuple(kind.upper() for kind in args.kinds)
-    return LineFormat(args.delimiter, args.shape_field, args.constant_id, kinds)
+    fields = args.delimiter, args.shape_field, args.constant_id, tuple(map(str.upper, args.kinds))
+    return LineFormat(*fields, delimiter_is_pattern=args.delimiter_is_pattern)
 
 
-def _heatmap(spark: SparkSession, args: argparse.Namespace) -> str:
-    """write a heat map for every case and pair of algorithms"""
+def _run_heatmaps(source: Datasets, args: argparse.Namespace, **options) -> str:
     cases = args.cases
     if args.case_list:
-        cases = read_case_ids(spark, args.case_list, args.leading_lines)
-    return heatmaps.run_heatmap_job(
-        spark,
-        args.base,
-        args.results,
-        args.algos,
-        cases,
-        job_id=args.job_id,
-        metric=args.metric,
-        grid_size=args.grid_size,
-        predicate=args.predicate,
-        whole_pixels=args.whole_pixels,
-        line_format=_line_format(args),
-        cases_per_batch=args.cases_per_batch,
-    )
+        cases = read_case_ids(source.spark, args.case_list, args.leading_lines)
+    names = "job_id", "metric", "grid_size", "predicate", "batch_bytes", "cases_per_batch"
+    options |= {name: getattr(args, name) for name in names}
+    return heatmaps.run_heatmaps(source, args.results, args.algos, cases, **options)
+
+
+def _heatmap(spark: SparkSession, args: argparse.Namespace) -> str:
+    """write a heat map for every case and pair of algorithms"""
+    files = TextFiles(spark, args.base, _line_format(args))
+    return _run_heatmaps(files, args, whole_pixels=args.whole_pixels)
 
 
 def _binary_heatmap(spark: SparkSession, args: argparse.Namespace) -> str:
-    """write heat maps from the binary datasets that convert stored"""
-    records = read_binary_datasets(spark, args.datasets)
-    return heatmaps.run_binary_heatmap_job(
-        records, args.results, job_id=args.job_id, metric=args.metric, grid_size=args.grid_size
-    )
+    """write heat maps from the objects that prepare or convert stored"""
+    return _run_heatmaps(ObjectStore(spark, args.store), args, occupancy=True)
+
+
+def _on_datasets(
+    spark: SparkSession, args: argparse.Namespace, on_files: Callable, on_store: Callable
+) -> Callable[..., DataFrame]:
+    """The form of a job that suits where the datasets are, with these already given."""
+    if args.store:
+        return partial(on_store, ObjectStore(spark, args.store), args.datasets)
+    options = {"by_case": args.by_case, "line_format": _line_format(args)}
+    return partial(on_files, spark, args.datasets, **options)
 
 
 def _join(spark: SparkSession, args: argparse.Namespace) -> str:
     """join every two datasets and write the pairs with their overlap"""
-    pairs = joins.join_files(
-        spark,
-        args.datasets,
-        args.predicate,
-        None if args.tiling == "none" else args.tiling,
-        args.tile_size,
-        by_case=args.by_case,
-        distance=args.distance,
-        line_format=_line_format(args),
-    )
+    join = _on_datasets(spark, args, joins.join_files, joins.join_stored)
+    tiling = None if args.tiling == "none" else args.tiling
+    pairs = join(args.predicate, tiling, args.tile_size, distance=args.distance).drop(*FACT_COLUMNS)
     write = write_join_records if args.text else store_table
-    write(pairs.drop(*FACT_COLUMNS), args.output)
+    write(pairs if args.by_case or args.store else pairs.drop("case_id"), args.output)
     return args.output
 
 
 def _nearest(spark: SparkSession, args: argparse.Namespace) -> str:
     """find for each object of one dataset its k nearest in another"""
-    found = joins.nearest_in_files(
-        spark,
-        args.datasets,
-        args.k,
-        args.max_distance,
-        by_case=args.by_case,
-        line_format=_line_format(args),
-    )
-    store_table(found, args.output)
+    search = _on_datasets(spark, args, joins.nearest_in_files, joins.nearest_stored)
+    store_table(search(args.k, args.max_distance), args.output)
     return args.output
 
 
 def _range(spark: SparkSession, args: argparse.Namespace) -> str:
     """fetch the objects that meet a rectangular window"""
-    found = joins.window_in_files(
-        spark,
-        args.datasets,
-        args.window,
-        args.predicate,
-        by_case=args.by_case,
-        line_format=_line_format(args),
-    )
-    store_table(found, args.output)
+    search = _on_datasets(spark, args, joins.window_in_files, joins.window_stored)
+    store_table(search(args.window, args.predicate), args.output)
     return args.output
 
 
@@ -136,6 +118,7 @@ def _listed(text: str) -> list[str]:
 def _add_line_format(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("format of the input lines")
     group.add_argument("--delimiter", default="\t", help="between fields (default: TAB)")
+    group.add_argument("--delimiter-is-pattern", action="store_true", help="a regular expression")
     group.add_argument("--shape-field", type=int, default=1, help="position of the WKT, from 0")
     group.add_argument("--constant-id", help="give all objects this id instead of reading one")
     group.add_argument(
@@ -148,11 +131,20 @@ def _add_map_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--job-id", help="made up if not given")
     parser.add_argument("--metric", type=str.lower, choices=METRICS, default="jaccard")
     parser.add_argument("--grid-size", type=int, default=GRID_SIZE, help="tiles per axis")
+    _add_predicate(parser, list(PREDICATES))
+    parser.add_argument("--algos", type=_listed, help="comma-separated (default: all)")
+    cases = parser.add_mutually_exclusive_group()
+    cases.add_argument("--cases", type=_listed, help="comma-separated (default: all)")
+    cases.add_argument("--case-list", help="file whose lines start with a case id")
+    parser.add_argument("--leading-lines", type=int, help="use only so many lines of the list")
+    parser.add_argument("--batch-bytes", type=int, help="input after which results are committed")
+    parser.add_argument("--cases-per-batch", type=int, default=heatmaps.CASES_PER_BATCH)
 
 
 def _add_datasets(parser: argparse.ArgumentParser, count: int | str) -> None:
     parser.add_argument("datasets", nargs=count, help="text files, or folders of them")
     parser.add_argument("--output", required=True, help=_OUTPUT)
+    parser.add_argument("--store", help=f"{_STORE}; DATASETS then names algorithms in it")
     parser.add_argument("--by-case", action="store_true", help="each folder has a file per case")
     _add_line_format(parser)
 
@@ -174,18 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
     heatmap = command("heatmap", _heatmap)
     heatmap.add_argument("base", help=_BASE)
     _add_map_options(heatmap)
-    _add_predicate(heatmap, list(PREDICATES))
     heatmap.add_argument("--whole-pixels", action="store_true", help="use the older integer grid")
-    heatmap.add_argument("--algos", type=_listed, help="comma-separated (default: all)")
-    cases = heatmap.add_mutually_exclusive_group()
-    cases.add_argument("--cases", type=_listed, help="comma-separated (default: all)")
-    cases.add_argument("--case-list", help="file whose lines start with a case id")
-    heatmap.add_argument("--leading-lines", type=int, help="use only so many lines of the list")
-    heatmap.add_argument("--cases-per-batch", type=int, default=heatmaps.CASES_PER_BATCH)
     _add_line_format(heatmap)
 
     binary = command("binary-heatmap", _binary_heatmap)
-    binary.add_argument("datasets", help="folder that convert wrote")
+    binary.add_argument("store", help=_STORE)
     _add_map_options(binary)
 
     join = command("join", _join)

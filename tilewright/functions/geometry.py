@@ -4,6 +4,8 @@ A *shape table* is any DataFrame with the ``SHAPE_COLUMNS``: the geometry as lit
 and its kind, box and area as plain columns that Spark can filter, join and prune by itself.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,9 +37,16 @@ def _shape_records(shapes: Shapes, size: int) -> pa.Array:
 
 
 @arrow_function(_SHAPE_TYPE)
-def st_from_text(wkt):
-    """The shape columns and ``valid`` for WKT; null if it is malformed, empty or not finite."""
-    return _shape_records(read_wkt(wkt), len(wkt))
+def st_from_text(wkt, *, near: Sequence[float] | None = None):
+    """The shape columns and ``valid`` for WKT; null if it is malformed, empty or not finite.
+
+    It is also null if a window (minx, miny, maxx, maxy) is given as ``near`` and the box misses it.
+    """
+    shapes = read_wkt(wkt)
+    if near is not None:
+        low, high = np.column_stack(shapes.box[:2]), np.column_stack(shapes.box[2:])
+        shapes = shapes.subset(((low <= near[2:]) & (high >= near[:2])).all(axis=1))
+    return _shape_records(shapes, len(wkt))
 
 
 @arrow_function(_SHAPE_TYPE)

@@ -26,6 +26,7 @@ from tilewright.functions.ragged import (
 )
 from tilewright.functions.rings import polygons_from_boundary
 from tilewright.functions.wkb import read_wkb, write_wkb
+from tilewright.functions.wkt import read_wkt
 
 # Computed coordinates closer than this share of their size count as the same.
 _RESOLUTION = 2.0**-44
@@ -77,7 +78,7 @@ class _Slabs:
         number, self.group, self.x = _snap(owner, np.concatenate([left, right, cut_x]), slack)
         self.first, self.last = number[: len(group)], number[len(group) : 2 * len(group)]
 
-    def sweep(self, layer: np.ndarray, votes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def sweep(self, layer, votes, even_odd: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
         """(segment, slab, y in mid-slab, votes for the ground just above), from the bottom up."""
         opened, closed = (np.bincount(at, minlength=len(self.x)) for at in (self.first, self.last))
         middle = (self.x[:-1] + self.x[1:]) / 2
@@ -90,17 +91,18 @@ class _Slabs:
             k, slab, y = live[run[order]], slab[order], y[order]
             # A layer's votes change only where it starts or stops covering the ground.
             by_layer, change = stable_order(layer[k]), np.empty(len(k), int)
-            covered = np.cumsum(self.segments.heading[k[by_layer]]) > 0
+            winding = np.cumsum(self.segments.heading[k[by_layer]])
+            covered = (winding % 2 if even_odd else winding) > 0
             change[by_layer] = np.diff(covered, prepend=0)
             yield k, slab, y, np.cumsum(change * votes[k])
 
 
-def _outlines(segments: Segments, group, layer, votes, needed: np.ndarray) -> pa.Array:
+def _outlines(segments: Segments, group, layer, votes, needed, even_odd: bool = False) -> pa.Array:
     """Per group, the polygons around the ground with at least the needed votes."""
     slabs = _Slabs(segments, group, segments.left, segments.right, _crossings(segments, group))
     # The boundary is made of the pieces, one slab wide, at which the votes pass the threshold.
     boundary = []
-    for k, slab, _, total in slabs.sweep(layer, votes):
+    for k, slab, _, total in slabs.sweep(layer, votes, even_odd):
         heading = np.diff(total >= needed[slabs.group[slab]], prepend=0)
         flips = np.flatnonzero(heading)
         boundary.append((k[flips], slab[flips], heading[flips]))
@@ -217,6 +219,23 @@ def st_intersection(wkb_a: Column, wkb_b: Column) -> Column:
     return st_vote_outline(ballots, F.lit(2))
 
 
+@arrow_function("array<binary>")
+def st_enclosed_parts(wkt):
+    """For each part of a polygon that need not be valid, the ground that it encloses, or null.
+
+    Rings are closed and filled by the even-odd rule, and later rings are cut out of the first.
+    """
+    shapes = read_wkt(wkt)
+    part_row, following = shapes.ring_row[shapes.opens_part], np.arange(1, len(shapes.x) + 1)
+    following[shapes.ring_points[1:] - 1] = shapes.ring_points[:-1]
+    ring = np.repeat(np.arange(len(shapes.ring_size)), shapes.ring_size)
+    edges = Segments(shapes.x, shapes.y, shapes.x[following], shapes.y[following], ring)
+    votes, needed = np.where(shapes.opens_part, 1, -1)[ring], np.ones(len(part_row))
+    parts = _outlines(edges, shapes.ring_part[ring], ring, votes, needed, even_odd=True)
+    bounds = offsets(np.bincount(part_row, minlength=len(wkt)))
+    return pa.ListArray.from_arrays(bounds, parts.field("wkb"))
+
+
 def _offset_curves(lines: Shapes, distance: float) -> Segments:
     """Closed curves that wind around exactly the ground within ``distance`` of each line.
 

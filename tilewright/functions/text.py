@@ -11,9 +11,10 @@ from tilewright.functions.finite import is_finite
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def split_fields(line: Column | str, delimiter: str) -> Column:
-    """Split at every literal delimiter. Quotes mean nothing and empty fields are kept."""
-    return F.split(line, re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", delimiter), -1)
+def split_fields(line: Column | str, delimiter: str, is_pattern: bool = False) -> Column:
+    """Split at a literal text or a Java regular expression. Empty fields are kept, quotes too."""
+    literal = re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", delimiter)
+    return F.split(line, delimiter if is_pattern else literal, -1)
 
 
 def pick_fields(line: Column | str, delimiter: str, positions: Sequence[int]) -> Column:

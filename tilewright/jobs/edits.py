@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.jobs.heatmaps import MapSettings, store_maps
+from tilewright.operators.pairwise import DatasetPairs
 from tilewright.sinks.heatmap_store import HeatmapStore
 from tilewright.sinks.versioned import VersionedTable
-from tilewright.sources.lines import load_objects
+from tilewright.sources.lines import load_objects, prepared
 from tilewright.workspace import sized
 
 LINE_COLUMNS = ("line_id", "algo", "case_id", "line", "edit_id")
@@ -80,7 +81,10 @@ def store_line_maps(
         chosen = sized(cases)
         lines = lines.join(chosen.for_join, "case_id", "left_semi")
         cases = chosen.frame
-    store_maps(store, load_objects(lines), cases, settings)
+    pair = F.explode(F.lit(settings.algo_pairs).cast("array<array<string>>"))
+    pairs = cases.withColumn("pair", pair)
+    wanted = pairs.selectExpr("case_id", "pair[0] AS algo_a", "pair[1] AS algo_b")
+    store_maps(store, DatasetPairs(prepared(load_objects(lines))), wanted, settings)
 
 
 def refresh_maps(

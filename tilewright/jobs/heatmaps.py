@@ -1,32 +1,37 @@
-"""The heat-map job: from outline files to stored maps, for many cases, able to resume."""
+"""The heat-map job: from datasets to stored maps, for many cases, able to resume."""
 
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
-from itertools import batched, combinations
+from itertools import combinations, groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.analysis.tile_loads import map_occupancy
 from tilewright.frames import text_table
+from tilewright.jobs.inputs import Dataset, Datasets, Names, TextFiles
 from tilewright.operators.grids import checked_grid_size, fits_integer_grid
 from tilewright.operators.heatmap import GRID_SIZE, checked_metric, heatmaps
 from tilewright.operators.pairwise import DATASET_PAIR, DatasetPairs
 from tilewright.operators.spatial_join import checked_predicate
+from tilewright.session import core_count
 from tilewright.sinks.heatmap_store import HeatmapStore
-from tilewright.sources.binary import load_binary_objects
 from tilewright.sources.case_list import read_case_ids
-from tilewright.sources.files import list_datasets, read_datasets
-from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat, load_objects, prepared
+from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat
 
 log = logging.getLogger(__name__)
 
-# A job that is stopped loses the work on at most this many cases.
+# A job that is stopped loses one batch: a few minutes' input for each core, or this many cases.
+BATCH_BYTES_PER_CORE = 256 << 20
 CASES_PER_BATCH = 1000
 
+# A case and two algorithms.
+_Map = tuple[str, str, str]
+
 
 @dataclass(frozen=True)
 class MapSettings:
@@ -37,6 +42,7 @@ class MapSettings:
     grid_size: int = GRID_SIZE
     predicate: str = "intersects"
     whole_pixels: bool = False
+    occupancy: bool = False
 
     @property
     def algo_pairs(self) -> list[list[str]]:
@@ -48,101 +54,138 @@ class MapSettings:
         return json.dumps(asdict(self))
 
 
-def _job_store(spark: SparkSession, results: str, job_id: str | None) -> HeatmapStore:
-    return HeatmapStore(spark, f"{results.rstrip('/')}/{job_id or uuid.uuid4()}")
-
-
-def _case_table(spark: SparkSession, cases: Collection[str]) -> DataFrame:
-    return text_table(spark, ["case_id"], [(case_id,) for case_id in cases])
-
-
-def _outcomes(datasets: DatasetPairs, cases: DataFrame, settings: MapSettings) -> DataFrame:
-    pair = F.explode(F.lit(settings.algo_pairs).cast("array<array<string>>"))
+def _outcomes(datasets: DatasetPairs, wanted: DataFrame, settings: MapSettings) -> DataFrame:
     status = F.when(F.col("objects").isNull(), "missing_input")
     if settings.whole_pixels:
         status = status.when(~fits_integer_grid(settings.grid_size), "grid_does_not_fit")
-    return (
-        cases.withColumn("pair", pair)
-        .selectExpr("case_id", "pair[0] AS algo_a", "pair[1] AS algo_b")
-        .join(datasets.frames.for_join, DATASET_PAIR, "left")
-        .select(*DATASET_PAIR, status.otherwise("done").alias("status"), "objects_a", "objects_b")
-        .withColumn("settings", F.lit(settings.as_json()))
+    outcomes = wanted.join(datasets.frames.for_join, DATASET_PAIR, "left").select(
+        *DATASET_PAIR, status.otherwise("done").alias("status"), "objects_a", "objects_b"
     )
+    if settings.occupancy:
+        tiles = map_occupancy(datasets, settings.grid_size).drop("objects_a", "objects_b")
+        outcomes = outcomes.join(tiles, DATASET_PAIR, "left")
+    return outcomes.withColumn("settings", F.lit(settings.as_json()))
 
 
 def store_maps(
-    store: HeatmapStore, objects: DataFrame, cases: DataFrame, settings: MapSettings
-) -> int:
-    """Make and store the maps of some cases from their objects, and say how many had input.
+    store: HeatmapStore, datasets: DatasetPairs, wanted: DataFrame, settings: MapSettings
+) -> None:
+    """Make and store the maps of some pairs of datasets.
 
-    A pair of algorithms that lacks a dataset is recorded with the status ``missing_input``.
+    A ``wanted`` pair that is not among them is recorded with the status ``missing_input``.
     """
-    datasets = DatasetPairs(prepared(objects))
     tiles = heatmaps(
         datasets, settings.metric, settings.grid_size, settings.predicate, settings.whole_pixels
     )
-    store.put(tiles, _outcomes(datasets, cases, settings))
-    return datasets.frames.rows
+    store.put(tiles, _outcomes(datasets, wanted, settings))
 
 
-def _cases_left(store: HeatmapStore, cases: list[str], settings: MapSettings) -> list[str]:
+def _inputs(maps: Collection[_Map], sizes: dict[Dataset, int]) -> set[Dataset]:
+    """The datasets of those maps that have both of theirs."""
+    needs = ({(first, case_id), (second, case_id)} for case_id, first, second in maps)
+    return {dataset for both in needs if both <= sizes.keys() for dataset in both}
+
+
+def _maps_left(
+    store: HeatmapStore, maps: list[_Map], sizes: dict[Dataset, int], settings: MapSettings
+) -> list[_Map]:
+    """The maps that were never tried, and those not done whose datasets are both there now."""
     manifest = store.manifest()
     if other := manifest.where(F.col("settings") != settings.as_json()).first():
         raise ValueError(f"{store.folder} holds maps with other settings: {other.settings}")
-    left = _case_table(store.spark, cases).join(manifest, "case_id", "left_anti")
-    return sorted(row.case_id for row in left.collect())
-
-
-def run_heatmap_job(
-    spark: SparkSession,
-    base: str,
+    known = text_table(store.spark, DATASET_PAIR, maps).join(manifest, DATASET_PAIR, "left")
+    undone = known.where("NOT status <=> 'done'").select(*DATASET_PAIR, "status").collect()
+    return sorted(row[:3] for row in undone if row.status is None or _inputs([row[:3]], sizes))
+
+
+def _batches(
+    maps: list[_Map], sizes: dict[Dataset, int], most_bytes: int, most_cases: int
+) -> Iterator[list[_Map]]:
+    """Whole cases, until their input or their number reaches the limit."""
+    batch, size, cases = [], 0, 0
+    for _, of_case in groupby(maps, key=itemgetter(0)):
+        of_case = list(of_case)
+        batch, cases = batch + of_case, cases + 1
+        size += sum(sizes[dataset] for dataset in _inputs(of_case, sizes))
+        if size >= most_bytes or cases >= most_cases:
+            yield batch
+            batch, size, cases = [], 0, 0
+    if batch:
+        yield batch
+
+
+def run_heatmaps(
+    source: Datasets,
     results: str,
-    algos: Collection[str] | None = None,
-    cases: Collection[str] | None = None,
+    algos: Names = None,
+    cases: Names = None,
     *,
     job_id: str | None = None,
     metric: str = "jaccard",
     grid_size: int = GRID_SIZE,
     predicate: str = "intersects",
     whole_pixels: bool = False,
-    line_format: LineFormat = ID_TAB_POLYGON,
+    occupancy: bool = False,
+    batch_bytes: int | None = None,
     cases_per_batch: int = CASES_PER_BATCH,
     max_batches: int | None = None,
 ) -> str:
-    """Map every case and pair of algorithms below ``base``; returns the folder ``results/job_id``.
+    """Map every case and pair of algorithms of a source; returns the folder ``results/job_id``.
 
-    Algorithms and cases default to all that have files, and a missing job id is made up. Each
-    batch of cases is one Spark plan and is stored before the next begins. Started again under
-    the same id, whether after a failure or after ``max_batches``, the job does only what is left.
+    Algorithms and cases default to all that there are, and a missing job id is made up. With
+    ``occupancy`` the manifest also counts each map's tiles and those that hold objects.
+
+    Each batch of cases is one Spark plan and is stored before the next begins. Started again under
+    the same id, whether after a failure or after ``max_batches``, the job refuses other settings,
+    leaves finished maps alone and makes the rest, also those whose input has only now arrived.
     """
     options = checked_metric(metric), checked_grid_size(grid_size), checked_predicate(predicate)
-    found = list_datasets(spark, base, algos, cases)
-    algos = sorted({dataset.algo for dataset in found} if algos is None else set(algos))
-    cases = sorted({dataset.case_id for dataset in found} if cases is None else set(cases))
-    settings = MapSettings(tuple(algos), *options, whole_pixels)
-
-    store = _job_store(spark, results, job_id)
+    if whole_pixels and occupancy:
+        raise ValueError("occupancy is counted on the regular grid only")
+    spark, sizes = source.spark, source.sizes(algos, cases)
+    algos = sorted({algo for algo, _ in sizes} if algos is None else set(algos))
+    cases = sorted({case_id for _, case_id in sizes} if cases is None else set(cases))
+    settings = MapSettings(tuple(algos), *options, whole_pixels, occupancy)
+    maps = [(case_id, *pair) for case_id in cases for pair in settings.algo_pairs]
+    limits = batch_bytes or BATCH_BYTES_PER_CORE * core_count(spark), cases_per_batch
+
+    store = HeatmapStore(spark, f"{results.rstrip('/')}/{job_id or uuid.uuid4()}")
     if store.exists():
-        batches = list(batched(_cases_left(store, cases, settings), cases_per_batch))
+        batches = _batches(_maps_left(store, maps, sizes, settings), sizes, *limits)
+        store.finish()
+        done = store.manifest().where("status = 'done'")
     else:
         # A new job has at least one batch, so that it leaves a manifest.
-        batches = list(batched(cases, cases_per_batch)) or [()]
-
-    for batch in map(set, batches[:max_batches]):
-        datasets = [dataset for dataset in found if dataset.case_id in batch]
-        objects = load_objects(read_datasets(spark, base, datasets, line_format), line_format)
-        with_input = store_maps(store, objects, _case_table(spark, batch), settings)
-        log.info("stored the maps of %d cases in %s", len(batch), store.folder)
-        if skipped := len(batch) * len(settings.algo_pairs) - with_input:
+        batches, done = _batches(maps, sizes, *limits) if maps else [[]], None
+
+    for batch in islice(batches, max_batches):
+        datasets = source.pairs(_inputs(batch, sizes), without=done)
+        store_maps(store, datasets, text_table(spark, DATASET_PAIR, batch), settings)
+        log.info("stored %d maps in %s", datasets.frames.rows, store.folder)
+        if skipped := len(batch) - datasets.frames.rows:
             log.warning("%d maps lack a dataset; see the manifest in %s", skipped, store.folder)
     return store.folder
 
 
+def run_heatmap_job(
+    spark: SparkSession,
+    base: str,
+    results: str,
+    algos: Names = None,
+    cases: Names = None,
+    *,
+    line_format: LineFormat = ID_TAB_POLYGON,
+    **options,
+) -> str:
+    """``run_heatmaps`` for the text files below ``base``."""
+    return run_heatmaps(TextFiles(spark, base, line_format), results, algos, cases, **options)
+
+
 def run_listed_cases(
     spark: SparkSession,
     base: str,
     results: str,
-    algos: Collection[str] | None,
+    algos: Names,
     list_file: str,
     leading_lines: int | None = None,
     **options,
@@ -152,28 +195,6 @@ def run_listed_cases(
     return run_heatmap_job(spark, base, results, algos, cases, **options)
 
 
-def run_binary_heatmap_job(
-    records: DataFrame,
-    results: str,
-    *,
-    id_column: str = "line_id",
-    job_id: str | None = None,
-    metric: str = "jaccard",
-    grid_size: int = GRID_SIZE,
-) -> str:
-    """Map records of ``algo``, ``case_id`` and ``wkb``; returns the folder ``results/job_id``.
-
-    The manifest reports each map's tiles, objects per side and occupied tiles.
-    """
-    metric, grid_size = checked_metric(metric), checked_grid_size(grid_size)
-    objects = load_binary_objects(records).withColumnRenamed(id_column, "line_id")
-    datasets = DatasetPairs(prepared(objects))
-    report = map_occupancy(datasets, grid_size).withColumn("status", F.lit("done"))
-    store = _job_store(records.sparkSession, results, job_id)
-    store.put(heatmaps(datasets, metric, grid_size), report)
-    return store.folder
-
-
 def stored_outcome(store: HeatmapStore) -> DataFrame:
     """Per map its status and, from its text, ``tiles``, ``scored_tiles`` and ``mean_statistic``."""
     written = store.text_tiles().groupBy(*DATASET_PAIR)

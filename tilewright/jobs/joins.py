@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tilewright.frames import suffixed
 from tilewright.functions.boxes import Box
 from tilewright.functions.predicates import holds
+from tilewright.jobs.inputs import ObjectStore
 from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import fold_copies, pair_weight
 from tilewright.operators.knn import knn_join
@@ -76,6 +77,26 @@ def join_by_tile(
     return tiling.place(datasets.join(predicate, distance), facing).drop("tile_size", "tiles_met")
 
 
+def _joined_sets(
+    datasets: DatasetPairs, predicate: str, tiling: str | None, size: int, distance: float | None
+) -> DataFrame:
+    if tiling is None:
+        pairs = datasets.join(predicate, distance)
+    else:
+        pairs = join_by_tile(datasets, predicate, tiling, size, distance)
+    return pairs.withColumnsRenamed({"algo_a": "set_number_a", "algo_b": "set_number_b"})
+
+
+def _check_join(
+    sets: Sequence[str], predicate: str, tiling: str | None, distance: float | None
+) -> None:
+    checked_predicate(predicate, distance)
+    if tiling is not None:
+        checked_method(tiling)
+    if len(sets) < 2:
+        raise ValueError("a join needs at least two datasets")
+
+
 def join_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -93,17 +114,41 @@ def join_files(
     With a ``tiling`` a pair comes once per tile, and with None just once. With ``by_case`` each
     path is a folder with one dataset per case, and only datasets of the same case are joined.
     """
-    checked_predicate(predicate, distance)
-    method = None if tiling is None else checked_method(tiling)
-    if len(paths) < 2:
-        raise ValueError("a join needs at least two datasets")
+    _check_join(paths, predicate, tiling, distance)
     lines = read_sets(spark, paths, by_case, line_format)
     datasets = _prepared_pairs(parse_lines(lines, line_format), empty_report)
-    if method is None:
-        pairs = datasets.join(predicate, distance)
-    else:
-        pairs = join_by_tile(datasets, predicate, method, tile_size, distance)
-    return pairs.withColumnsRenamed({"algo_a": "set_number_a", "algo_b": "set_number_b"})
+    return _joined_sets(datasets, predicate, tiling, tile_size, distance)
+
+
+def _as_sets(rows: DataFrame, algos: Sequence[str]) -> DataFrame:
+    """Replace each row's ``algo`` by its place in the list, counted from 1."""
+    if len(set(algos)) < len(algos):
+        raise ValueError("an algorithm may be named only once")
+    return rows.withColumn("algo", F.array_position(F.lit(list(algos)), F.col("algo")).cast("int"))
+
+
+def join_stored(
+    store: ObjectStore,
+    algos: Sequence[str],
+    predicate: str = "intersects",
+    tiling: str | None = "fixed_grid",
+    tile_size: int = TILE_SIZE,
+    *,
+    distance: float | None = None,
+) -> DataFrame:
+    """Like ``join_files`` by case, for algorithms in a store, whose statistics are reused."""
+    _check_join(algos, predicate, tiling, distance)
+    tables = (_as_sets(table, algos) for table in (store.objects(algos), store.summary(algos)))
+    return _joined_sets(DatasetPairs(*tables), predicate, tiling, tile_size, distance)
+
+
+def _nearest_by_id(objects: DataFrame, k: int, max_distance: float) -> DataFrame:
+    probes, targets = dataset(objects, 1), dataset(objects, 2)
+    found = knn_join(probes, targets, k, ("line_id", "line_id"), ["case_id"], max_distance)
+    for suffix, side in ("_a", probes), ("_b", targets):
+        ids = suffixed(side.select("line_id", "object_id"), suffix)
+        found = found.join(ids, f"line_id{suffix}")
+    return found.select("case_id", "object_id_a", "neighbor_rank", "object_id_b", "distance")
 
 
 def nearest_in_files(
@@ -117,13 +162,25 @@ def nearest_in_files(
 ) -> DataFrame:
     """The ``knn_join`` of the first dataset with the second, with the ids that the files give."""
     lines = read_sets(spark, paths, by_case, line_format)
-    objects = prepared(load_objects(lines, line_format), "object_id")
-    probes, targets = dataset(objects, 1), dataset(objects, 2)
-    found = knn_join(probes, targets, k, ("line_id", "line_id"), ["case_id"], max_distance)
-    for suffix, side in ("_a", probes), ("_b", targets):
-        ids = suffixed(side.select("line_id", "object_id"), suffix)
-        found = found.join(ids, f"line_id{suffix}")
-    return found.select("case_id", "object_id_a", "neighbor_rank", "object_id_b", "distance")
+    return _nearest_by_id(prepared(load_objects(lines, line_format), "object_id"), k, max_distance)
+
+
+def nearest_stored(
+    store: ObjectStore, algos: tuple[str, str], k: int, max_distance: float = math.inf
+) -> DataFrame:
+    """Like ``nearest_in_files`` by case, for two algorithms in a store."""
+    return _nearest_by_id(_as_sets(store.objects(algos), algos), k, max_distance)
+
+
+def window_in_lines(
+    lines: DataFrame,
+    window: Sequence[float],
+    predicate: str = "intersects",
+    line_format: LineFormat = ID_TAB_POLYGON,
+) -> DataFrame:
+    """The ``range_query`` over text. Only shapes that can be in its result are validated."""
+    near = None if predicate.lower() == "disjoint" else window
+    return range_query(load_objects(lines, line_format, near), window, predicate)
 
 
 def window_in_files(
@@ -136,8 +193,16 @@ def window_in_files(
     line_format: LineFormat = ID_TAB_POLYGON,
 ) -> DataFrame:
     """The ``range_query`` over any number of datasets; ``set_number`` counts paths from 1."""
-    objects = load_objects(read_sets(spark, paths, by_case, line_format), line_format)
-    return range_query(objects, window, predicate).withColumnRenamed("algo", "set_number")
+    lines = read_sets(spark, paths, by_case, line_format).withColumnRenamed("algo", "set_number")
+    return window_in_lines(lines, window, predicate, line_format)
+
+
+def window_stored(
+    store: ObjectStore, algos: Sequence[str], window: Sequence[float], predicate: str = "intersects"
+) -> DataFrame:
+    """Like ``window_in_files``, for algorithms in a store. The window reaches the Parquet scan."""
+    objects = _as_sets(store.objects(algos), algos).withColumnRenamed("algo", "set_number")
+    return range_query(objects, window, predicate)
 
 
 def count_by_predicate(left: DataFrame, right: DataFrame, predicates: Sequence[str]) -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.frames import text_table
+from tilewright.functions.batch import fields
 from tilewright.functions.boxes import BOX_COLUMNS, Box
-from tilewright.functions.geometry import SHAPE_COLUMNS
+from tilewright.functions.geometry import SHAPE_COLUMNS, st_as_text
+from tilewright.functions.overlay import st_enclosed_parts, st_union
+from tilewright.functions.text import tab_record
+from tilewright.jobs.inputs import ObjectStore
 from tilewright.operators.pairwise import DATASET
 from tilewright.sinks.partitioned import store_and_read, store_table, write_layout
 from tilewright.sources.annotations import parse_annotations
@@ -21,7 +25,7 @@ from tilewright.sources.lines import (
     parse_lines,
     rejected,
 )
-from tilewright.workspace import materialize_parsed
+from tilewright.workspace import materialize, materialize_parsed
 
 
 def quarantine_lines(parsed: DataFrame, path: str) -> DataFrame:
@@ -34,23 +38,61 @@ def prepare_datasets(
 ) -> DataFrame:
     """Load all files below ``base`` into ``target/objects`` and ``target/rejected``.
 
-    Returns the stored objects. Each file of them is in order of dataset and x, so that filters
-    on either skip most of it.
+    Returns the objects, which form an ``ObjectStore``. Each file of them is in order of dataset
+    and x, so that filters on either skip most of it.
     """
     parsed = parse_lines(read_layout(spark, base, line_format=line_format), line_format)
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
     parsed = materialize_parsed(parsed.withColumn("line", bad_line))
     quarantine_lines(parsed, f"{target}/rejected")
-    objects = accepted(parsed).drop("line")
-    return store_and_read(objects, f"{target}/objects", order=[*DATASET, "minx"])
+    return ObjectStore.write(accepted(parsed).drop("line"), f"{target}/objects")
 
 
 def convert_datasets(
     spark: SparkSession, base: str, target: str, line_format: LineFormat = ID_TAB_POLYGON
 ) -> DataFrame:
-    """Store the objects below ``base`` as WKB with their ids, in one folder per dataset."""
+    """Turn the files below ``base`` into an ``ObjectStore`` with one folder per dataset."""
     objects = load_objects(read_layout(spark, base, line_format=line_format), line_format)
-    return store_and_read(objects.select("line_id", *DATASET, "object_id", "wkb"), target, DATASET)
+    return ObjectStore.write(objects.drop("line"), target, DATASET)
+
+
+def audit_lines(
+    spark: SparkSession, base: str, quarantine: str, line_format: LineFormat = ID_TAB_POLYGON
+) -> DataFrame:
+    """Show how a format reads unfamiliar files: each line's ``status``, and what an object gave.
+
+    The status is ``object`` or the reason for which the line was set aside in ``quarantine``.
+    """
+    lines = read_layout(spark, base, line_format=line_format)
+    parsed = materialize_parsed(parse_lines(lines, line_format).drop("wkb"))
+    quarantine_lines(parsed, quarantine)
+    read = {"object_id": F.col("object_id"), "last_field": line_format.last_field}
+    usable, read = F.col("reason").isNull(), read | Box.of().by_name()
+    status = F.coalesce("reason", F.lit("object")).alias("status")
+    return parsed.select(*DATASET, status, *(F.when(usable, read[n]).alias(n) for n in read))
+
+
+def repair_datasets(
+    lines: DataFrame, base: str, line_format: LineFormat = ID_TAB_POLYGON
+) -> DataFrame:
+    """Write valid and repaired outlines as new files below ``base``, and give each line's outcome.
+
+    An invalid polygon is ``repaired`` to the ground that its rings enclose, if there is any. The
+    other lines that are not ``valid`` are ``dropped`` into ``base/_unusable/lines``.
+    """
+    parsed, key = materialize_parsed(parse_lines(lines, line_format)), ["line_id", *DATASET]
+    ground = fields(st_union(st_enclosed_parts(line_format.shape_text)))
+    tried = parsed.where("reason = 'invalid'").drop(*SHAPE_COLUMNS).select("*", ground)
+    tried = materialize(tried.withColumn("wkt", st_as_text("wkb")))
+    as_given = F.when(F.col("reason").isNull(), line_format.shape_text)
+    others = parsed.where("NOT reason <=> 'invalid'").withColumn("wkt", as_given)
+    outcomes, has_shape = others.drop("kind").unionByName(tried), F.col("wkt").isNotNull()
+
+    write_layout(outcomes.where(has_shape).withColumn("line", tab_record("object_id", "wkt")), base)
+    quarantine_lines(outcomes.where(~has_shape), f"{base}/_unusable/lines")
+    status = F.when(F.col("reason").isNull(), "valid").when(has_shape, "repaired")
+    measures = (F.when(has_shape, F.col(name)).alias(name) for name in ("area", *BOX_COLUMNS))
+    return outcomes.select(*key, status.otherwise("dropped").alias("status"), *measures, "wkt")
 
 
 def dataset_totals() -> list[Column]:

@@ -81,13 +81,20 @@ def may_have_copies(shapes: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def find_copies(
-    shapes: DataFrame, keys: Sequence[str], id_column: str, order: Column | None = None
+    shapes: DataFrame,
+    keys: Sequence[str],
+    id_column: str,
+    order: Column | None = None,
+    at_most: int | None = None,
 ) -> Copies:
     """Group the rows that are equal in ``keys`` and geometry. Ids must be unique in the table.
 
     The first row by ``order``, by default the one with the smallest id, is a group's original.
+    If groups are known to have ``at_most`` a few rows, the table is not searched.
     """
     alone = {"copy_of": F.col(id_column), "copies": F.lit(1).cast("long")}
+    if at_most is not None and at_most < FOLD_FROM:
+        return Copies(shapes.withColumns(alone), id_column)
     boxes, totals = sized_and_observed(_frequent_boxes(shapes, keys), suspects=F.sum("count"))
     if not boxes.rows:
         return Copies(shapes.withColumns(alone), id_column)

@@ -5,11 +5,11 @@ A *dataset* is the objects of one ``algo`` in one ``case_id``; each object has a
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.frames import suffixed
-from tilewright.functions.boxes import Box
+from tilewright.functions.boxes import BOX_COLUMNS, Box
 from tilewright.operators.copies import Copies, find_copies, fold_copies, pair_weight
 from tilewright.operators.extents import extents
 from tilewright.operators.spatial_join import each_pair_once, spatial_join
@@ -24,28 +24,44 @@ def dataset(objects: DataFrame, algo: str | int) -> DataFrame:
     return objects.where(F.col("algo") == algo)
 
 
+def dataset_summary(objects: DataFrame) -> DataFrame:
+    """Per dataset: its ``objects``, the box around them, and the ``most_copies`` of any one box."""
+    boxes = objects.groupBy(*DATASET, *BOX_COLUMNS).count().groupBy(*DATASET)
+    most_copies = F.max("count").alias("most_copies")
+    return boxes.agg(F.sum("count").alias("objects"), *Box.of().extent().named(), most_copies)
+
+
 class DatasetPairs:
     """The pairs ``algo_a < algo_b`` of each case in which both have objects.
 
     ``frames`` has one row per pair: ``objects_a``, ``objects_b``, their sum ``objects`` and the
-    box around both datasets.
+    box around both datasets. It lacks the pairs of the table ``without``. A stored
+    ``dataset_summary`` spares the passes over the objects that find extents and copies.
     """
 
-    def __init__(self, objects: DataFrame):
+    def __init__(
+        self, objects: DataFrame, summary: DataFrame | None = None, without: DataFrame | None = None
+    ):
         self.objects = objects
-        datasets = extents(objects, DATASET)
-        a = suffixed(datasets, "_a", ["case_id"])
-        b = suffixed(datasets, "_b", ["case_id"])
+        if summary is None:
+            summary = extents(objects, DATASET).withColumn("most_copies", F.col("objects"))
+        a, b = (suffixed(summary, suffix, ["case_id"]) for suffix in ("_a", "_b"))
         pairs = a.join(b.hint("merge"), "case_id").where(each_pair_once("algo"))
+        most_copies = F.max(F.greatest("most_copies_a", "most_copies_b"))
+        pairs = pairs.withColumn("most_copies", most_copies.over(Window.partitionBy("case_id")))
+        if without is not None:
+            pairs = pairs.join(without, DATASET_PAIR, "left_anti")
         frames = pairs.select(
             *DATASET_PAIR,
             "objects_a",
             "objects_b",
             (F.col("objects_a") + F.col("objects_b")).alias("objects"),
             *Box.of("_a").around(Box.of("_b")).named(),
+            "most_copies",
         )
-        self.frames, self._algos = sized_and_observed(
+        self.frames, self._totals = sized_and_observed(
             frames,
+            most_copies=F.max("most_copies"),
             first_a=F.min("algo_a"),
             last_a=F.max("algo_a"),
             first_b=F.min("algo_b"),
@@ -55,7 +71,7 @@ class DatasetPairs:
     @cached_property
     def copies(self) -> Copies:
         """The large groups of equal outlines within each dataset."""
-        return find_copies(self.objects, DATASET, "line_id")
+        return find_copies(self.objects, DATASET, "line_id", at_most=self._totals["most_copies"])
 
     def members(self, objects: DataFrame) -> DataFrame:
         """Each object once for every pair that its dataset is in."""
@@ -65,7 +81,7 @@ class DatasetPairs:
     def _join_originals(self, predicate: str, distance: float | None) -> DataFrame:
         # As a join of the table with itself, any number of algorithms takes a single shuffle.
         left = right = self.copies.originals
-        algos = self._algos
+        algos = self._totals
         if algos["first_a"] == algos["last_a"] and algos["first_b"] == algos["last_b"]:
             left, right = dataset(left, algos["first_a"]), dataset(right, algos["first_b"])
         on = ["case_id"]

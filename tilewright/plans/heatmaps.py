@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.analysis import maps
 from tilewright.jobs.edits import refresh_maps, store_line_maps, unedited
-from tilewright.jobs.heatmaps import MapSettings, run_binary_heatmap_job, run_heatmap_job
+from tilewright.jobs.heatmaps import MapSettings, run_heatmap_job, run_heatmaps
+from tilewright.jobs.inputs import BinaryRecords
 from tilewright.jobs.prepare import export_polygon_files
 from tilewright.operators.grids import TileTable, fits_integer_grid
 from tilewright.operators.heatmap import GRID_SIZE, heatmaps, mean_overlap_map
@@ -28,7 +29,7 @@ def _edge_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def heatmap_binary(spark: SparkSession, folder: str) -> DataFrame:
     """Write Jaccard maps for the outlines that are held as binary geometry."""
     records, results = Tables(spark, folder).spread("wkb_objects"), scratch_folder(spark, "results")
-    written = run_binary_heatmap_job(records, results, id_column="record_id")
+    written = run_heatmaps(BinaryRecords(records, "record_id"), results, occupancy=True)
     return HeatmapStore(spark, written).tiles()
 
 
@@ -86,9 +87,8 @@ def heatmap_version_change(spark: SparkSession, folder: str) -> DataFrame:
 def heatmap_pyramid(spark: SparkSession, folder: str) -> DataFrame:
     """Store the agreement of both edge versions for each of a viewer's eleven zoom levels."""
     pyramid = maps.agreement_pyramid(_edge_pairs(spark, folder), side=128, levels=11)
-    # The coarse levels have a handful of rows each, too few for files of their own.
-    by_level = ["zoom_level", *maps.TILE]
-    return store_and_read(pyramid, scratch_folder(spark, "pyramid"), ["case_id"], by_level)
+    by_level = ["case_id", "zoom_level"]
+    return store_and_read(pyramid, scratch_folder(spark, "pyramid"), by_level, order=maps.TILE)
 
 
 def disagreement_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def disagreement_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def density_map(spark: SparkSession, folder: str) -> DataFrame:
     """Map each dataset's number of objects and their area on 256-pixel tiles."""
-    return maps.object_density(Tables(spark, folder).parsed_objects(), side=256)
+    return maps.object_density(Tables(spark, folder).objects(), side=256)
 
 
 def approx_tile_dice(spark: SparkSession, folder: str) -> DataFrame:

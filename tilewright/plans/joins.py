@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.boxes import Box
 from tilewright.functions.predicates import holds
-from tilewright.jobs.joins import count_by_predicate, join_datasets
+from tilewright.jobs.joins import count_by_predicate, join_datasets, window_in_lines
 from tilewright.operators import knn
 from tilewright.operators.box_join import box_join
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, dataset
-from tilewright.operators.range_query import range_query, window_join
+from tilewright.operators.range_query import window_join
 from tilewright.operators.spatial_join import each_pair_once, self_join, spatial_join, with_distance
 from tilewright.plans import BASIN, EDGE_V1, EDGE_V2
 from tilewright.sinks.records import projected_fields
@@ -172,7 +172,8 @@ def knn_self_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_window(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the objects of all datasets in one field of view."""
-    found = range_query(Tables(spark, folder).parsed_objects(), window=(1080, 1080, 1592, 1464))
+    lines = Tables(spark, folder).spread("polygon_lines")
+    found = window_in_lines(lines, window=(1080, 1080, 1592, 1464))
     return found.select("line_id", *DATASET, "object_id", "area", "inside")
 
 

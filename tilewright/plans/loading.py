@@ -6,7 +6,12 @@ from tilewright.analysis.features import with_measures
 from tilewright.functions.boxes import BOX_COLUMNS
 from tilewright.functions.geometry import st_as_text, st_measures
 from tilewright.jobs.edits import merge_edits, unedited
-from tilewright.jobs.prepare import export_polygon_files, prepare_annotations, quarantine_lines
+from tilewright.jobs.prepare import (
+    export_polygon_files,
+    prepare_annotations,
+    quarantine_lines,
+    repair_datasets,
+)
 from tilewright.sinks.versioned import VersionedTable
 from tilewright.sources.binary import parse_binary
 from tilewright.sources.detections import load_detections
@@ -21,6 +26,12 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_lines(parsed, scratch_folder(spark, "quarantine"))
 
 
+def repair_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover outlines with unclosed or crossing rings or stray holes into corrected files."""
+    lines = Tables(spark, folder).spread("polygon_lines")
+    return repair_datasets(lines, scratch_folder(spark, "repaired"))
+
+
 def load_delimited_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Load the detector's bar-separated lines with their class and score."""
     return load_detections(Tables(spark, folder).spread("detection_lines")).select(

@@ -1,11 +1,14 @@
-"""The results folder of a heat-map job::
+"""The results folder of a heat-map job, in the order in which it is written::
 
+    _tiles/run=RUN/                   maps as Parquet, with all their columns
+    _manifest/                        per map its status, and the run that made it
     case_id=CASE/map=ALGO~ALGO~RUN/   one map as TAB text, by descending statistic
-    _tiles/run=RUN/                   the same maps as Parquet, with all their columns
-    _manifest/                        per map its status, and the run that wrote it
+    _current/version=N/               as TAB text: folder, case and algorithms of each current map
 
-The manifest is written last. Files of a run that it does not name, whether half-written or out
-of date, are not part of the results.
+A run reaches the case folders only after the manifest has accepted it, so a job that is stopped
+leaves no stray map there. A map that is replaced or withdrawn keeps its folder, since nothing is
+ever deleted, but leaves the index: the highest complete version of ``_current`` names exactly one
+folder for every pair that has a map.
 """
 
 import uuid
@@ -17,9 +20,10 @@ from tilewright.functions.boxes import BOX_COLUMNS
 from tilewright.functions.text import tab_record
 from tilewright.operators.pairwise import DATASET_PAIR
 from tilewright.session import core_count, grouped_listing
-from tilewright.sinks.partitioned import restore_empty_keys, store_and_read
+from tilewright.sinks.partitioned import as_in_folder_name, restore_empty_keys, store_and_read
 from tilewright.sinks.versioned import VersionedTable
 from tilewright.storage import literal
+from tilewright.workspace import sized
 
 # The fields of a text line, in order.
 LINE_FIELDS = {"statistic": "double", "tile_id": "bigint", **dict.fromkeys(BOX_COLUMNS, "double")}
@@ -38,6 +42,7 @@ class HeatmapStore:
         self.spark = spark
         self.folder = folder
         self._manifest = VersionedTable(spark, f"{folder}/_manifest")
+        self._index = VersionedTable(spark, f"{folder}/_current", "text")
 
     def _tiles_folder(self, run: str) -> str:
         return f"{self.folder}/_tiles/run={run}"
@@ -47,26 +52,54 @@ class HeatmapStore:
 
     def put(self, tiles: DataFrame, outcomes: DataFrame) -> None:
         """Store maps. ``outcomes`` has a row for each map that is added, replaced or withdrawn."""
+        self.finish()
+        self._put(tiles, outcomes)
+
+    def _put(self, tiles: DataFrame, outcomes: DataFrame) -> None:
         run = str(uuid.uuid4())
-        # The maps of a case have a fixed number of tiles, so one task can put them in order.
+        stored = store_and_read(tiles, self._tiles_folder(run))
+        entries = outcomes.withColumns({"run": F.lit(run), "map": _map_name(run)})
+        version = self._manifest.commit(entries, attempt=run)
+        # A map is one file in one order, so one task sorts it.
         lines = (
-            store_and_read(tiles, self._tiles_folder(run))
-            .repartition(core_count(self.spark), "case_id")
+            stored.repartition(core_count(self.spark), *DATASET_PAIR)
             .withColumn("map", _map_name(run))
             .sortWithinPartitions(*_FOLDERS, F.desc("statistic"), "tile_id")
             .select(*_FOLDERS, tab_record(*LINE_FIELDS).alias("line"))
         )
         lines.write.mode("append").partitionBy(*_FOLDERS).text(self.folder)
-        entries = outcomes.withColumns({"run": F.lit(run), "map": _map_name(run)})
-        self._manifest.commit(entries, attempt=run)
+        self._write_index(version)
+
+    def _write_index(self, version: int) -> None:
+        folder = F.format_string("case_id=%s/map=%s", *map(as_in_folder_name, _FOLDERS))
+        line = tab_record(folder, *map(as_in_folder_name, DATASET_PAIR))
+        self._index.commit(self.manifest().where("status = 'done'").select(line), version)
+
+    def finish(self) -> None:
+        """Complete a ``put`` that was stopped after the manifest had accepted its maps.
+
+        Those whose text is missing or cut short are written anew from their stored tiles.
+        """
+        last = self._manifest.last_version()
+        if last < 0 or self._index.attempts([last]):
+            return
+        tiles, text = self.tiles(), self.text_tiles()
+        lacking = sized(tiles.select(text.columns).subtract(text).select(*DATASET_PAIR).distinct())
+        if lacking.rows:
+            tables = tiles, self.manifest().drop("run", "map")
+            self._put(*(rows.join(lacking.for_join, DATASET_PAIR, "left_semi") for rows in tables))
+        else:
+            self._write_index(last)
 
     def exists(self) -> bool:
-        """Whether anything has been stored completely."""
+        """Whether the manifest has accepted anything."""
         return bool(self._complete_runs())
 
     def manifest(self) -> DataFrame:
         """The latest outcome of every map, with the name of its ``map`` folder."""
         entries = self._manifest.read()
+        if len(self._complete_runs()) == 1:
+            return entries.drop("version")
         outcome = F.struct(*entries.drop(*DATASET_PAIR, "version").columns)
         latest = entries.groupBy(*DATASET_PAIR).agg(F.max_by(outcome, "version").alias("outcome"))
         return latest.select(*DATASET_PAIR, "outcome.*")
@@ -87,7 +120,5 @@ class HeatmapStore:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         with grouped_listing(self.spark):
             lines = self.spark.read.csv(literal(self.folder), schema, sep="\t")
-        # This filter is on a folder name, so the files of broken runs are never opened.
-        lines = lines.where(F.substring_index("map", "~", -1).isin(self._complete_runs()))
         current = restore_empty_keys(lines, ["case_id"]).join(self.manifest(), _FOLDERS)
         return current.select(*DATASET_PAIR, *LINE_FIELDS)

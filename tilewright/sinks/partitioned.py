@@ -2,10 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tilewright.session import grouped_listing
-from tilewright.storage import literal
+from tilewright.storage import NO_FOLDER_VALUE, literal
+
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+
+
+def as_in_folder_name(key: str) -> Column:
+    """A text column as Spark spells its values in folder names."""
+
+    def spelled(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED), code).otherwise(character)
+
+    name = F.array_join(F.transform(F.split(key, ""), spelled), "")
+    return F.when(F.col(key) != "", name).otherwise(NO_FOLDER_VALUE)
 
 
 def restore_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import st_as_text
 from tilewright.functions.text import pick_fields, split_fields, tab_record
+from tilewright.session import grouped_listing
+from tilewright.sinks.partitioned import restore_empty_keys
 from tilewright.storage import literal
 
 # The fields of a record, in order. The tile is its id or path, and is empty without a tiling.
@@ -27,21 +29,29 @@ _POSITIONS = r"(?:[1-9][0-9]*(?:,[1-9][0-9]*)*)?"
 
 
 def write_join_records(pairs: DataFrame, path: str) -> None:
-    """Write the rows of ``join_files`` as lines of the ``RECORD_FIELDS``."""
+    """Write the rows of ``join_files`` as lines of the ``RECORD_FIELDS``.
+
+    Ids and tiles mean something only within a slide, so each ``case_id`` gets a folder.
+    """
     labels = [F.col(label) for label in ("tile_id", "tile_path") if label in pairs.columns]
     texts = {"wkt_a": st_as_text("wkb_a"), "wkt_b": st_as_text("wkb_b")}
     rows = pairs.withColumns(texts | {"tile": labels[0] if labels else F.lit(None)})
-    rows.select(tab_record(*RECORD_FIELDS)).write.text(path, lineSep="\n")
+    folders = [key for key in ["case_id"] if key in pairs.columns]
+    lines = rows.select(*folders, tab_record(*RECORD_FIELDS).alias("line"))
+    lines = lines.hint("rebalance", *folders) if folders else lines
+    lines.write.partitionBy(*folders).text(path, lineSep="\n")
 
 
 def read_join_records(spark: SparkSession, path: str) -> DataFrame:
-    """Written records as typed columns."""
+    """Written records as typed columns, after their ``case_id``, which may be empty."""
     values = split_fields("value", "\t")
     columns = (
         F.get(values, position).try_cast(kind).alias(name)
         for position, (name, kind) in enumerate(RECORD_FIELDS.items())
     )
-    return spark.read.text(literal(path), lineSep="\n").select(*columns)
+    with grouped_listing(spark):
+        lines = spark.read.schema("value string, case_id string").text(literal(path), lineSep="\n")
+    return restore_empty_keys(lines, ["case_id"]).select("case_id", *columns)
 
 
 def _positions(listed: str) -> list[int]:

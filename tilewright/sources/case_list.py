@@ -4,10 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.text import split_fields
-from tilewright.storage import literal, stored_bytes
-
-# A list names the files of a job, so it must be small enough to plan with.
-MAX_LIST_BYTES = 64 << 20
+from tilewright.storage import literal
 
 
 def _field(position: int) -> Column:
@@ -23,10 +20,9 @@ def listed_cases(lines: DataFrame) -> DataFrame:
 
 def read_case_ids(spark: SparkSession, path: str, leading_lines: int | None = None) -> list[str]:
     """The distinct cases that a list file names, optionally only in its leading lines."""
-    if stored_bytes(spark, path) > MAX_LIST_BYTES:
-        raise ValueError(f"the case list {path} is larger than {MAX_LIST_BYTES} bytes")
-    text = spark.read.text(literal(path), wholetext=True)
-    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line"))
+    split = "_metadata.file_path", "_metadata.file_block_start"
+    place = F.struct(*split, F.monotonically_increasing_id()).alias("line_no")
+    lines = spark.read.text(literal(path)).select(place, F.col("value").alias("line"))
     if leading_lines is not None:
-        lines = lines.where(F.col("line_no") < leading_lines)
-    return sorted(row.case_id for row in listed_cases(lines).collect())
+        lines = lines.orderBy("line_no").limit(leading_lines)
+    return sorted(row.case_id for row in listed_cases(lines).select("case_id").collect())

@@ -5,6 +5,7 @@ A dataset may be one file or a folder of part files. Folder names as Spark write
 """
 
 import logging
+import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -13,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.frames import union_all
+from tilewright.functions.text import tab_record
 from tilewright.session import grouped_listing
 from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat
-from tilewright.storage import folder_uri, literal, matching, stored_bytes
+from tilewright.storage import NO_FOLDER_VALUE, folder_uri, literal, matching, stored_bytes
 
 log = logging.getLogger(__name__)
 
-# What Spark calls the folder of a null or empty partition value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Files and folders that writers leave beside datasets.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_unusable|\..*\.crc")
+# What would end a line is percent-encoded in a numbered file.
+_ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 
 class DatasetPath(NamedTuple):
@@ -30,11 +34,20 @@ class DatasetPath(NamedTuple):
     case_id: str
     path: str
 
+    @property
+    def is_hidden(self) -> bool:
+        """Spark does not read files or folders whose names start with ``_`` or ``.``."""
+        return any(name.startswith(("_", ".")) for name in self.path.split("/")[-2:])
+
+    def is_of(self, algos: Collection[str] | None, cases: Collection[str] | None) -> bool:
+        """Whether it belongs to one of the algorithms and one of the cases; None means any."""
+        return (algos is None or self.algo in algos) and (cases is None or self.case_id in cases)
+
 
 def _value(name: str, key: str) -> str:
     if not name.startswith(f"{key}="):
         return name
-    return "" if name == f"{key}={_NO_VALUE}" else unquote(name.removeprefix(f"{key}="))
+    return "" if name == f"{key}={NO_FOLDER_VALUE}" else unquote(name.removeprefix(f"{key}="))
 
 
 def _unescaped(text: Column) -> Column:
@@ -45,7 +58,8 @@ def _unescaped(text: Column) -> Column:
 def _value_column(key: str) -> Column:
     """``_value`` for the folder name in the column ``key``."""
     name = F.col(key)
-    written = F.when(name != f"{key}={_NO_VALUE}", _unescaped(F.substr(name, F.lit(len(key) + 2))))
+    value = F.substr(name, F.lit(len(key) + 2))
+    written = F.when(value != NO_FOLDER_VALUE, _unescaped(value))
     # If it could be null, every join on the key would compute it again to test for that.
     return F.coalesce(F.when(name.startswith(f"{key}="), written).otherwise(name), F.lit(""))
 
@@ -68,31 +82,56 @@ def list_datasets(
     algos: Collection[str] | None = None,
     cases: Collection[str] | None = None,
 ) -> list[DatasetPath]:
-    """The datasets below ``base``, optionally only those of some algorithms and cases."""
+    """The datasets below ``base``, optionally only those of some algorithms and cases.
+
+    One with a hidden name is listed and warned of, but reads as empty.
+    """
     cases = None if cases is None else set(cases)
     found = []
-    for path in matching(spark, base, "[^._]*/[^._]*"):
-        algo, case_id = map(_value, path.split("/")[-2:], ("algo", "case_id"))
-        if (algos is None or algo in algos) and (cases is None or case_id in cases):
-            found.append(DatasetPath(algo, case_id, path))
+    for path in matching(spark, base, "*/*"):
+        names = path.split("/")[-2:]
+        dataset = DatasetPath(*map(_value, names, ("algo", "case_id")), path)
+        if dataset.is_of(algos, cases) and not any(map(_BOOKKEEPING.fullmatch, names)):
+            found.append(dataset)
+            if dataset.is_hidden:
+                log.warning("%s cannot be read unless it is renamed to start otherwise", path)
     return found
 
 
+def numbered_line(line_id: Column | str, line: Column | str) -> Column:
+    """A line as a numbered file holds it. Line breaks inside it survive, as they are encoded."""
+    for character, code in _ENCODED.items():
+        line = F.replace(line, F.lit(character), F.lit(code))
+    return tab_record(line_id, line)
+
+
+def _number_and_line(written: Column) -> tuple[Column, Column]:
+    """The inverse of ``numbered_line``. A line that starts with no number stays whole."""
+    number = F.substring_index(written, "\t", 1)
+    line = F.substr(written, F.length(number) + 2)
+    decoded = line
+    for character, code in reversed(_ENCODED.items()):
+        decoded = F.replace(decoded, F.lit(code), F.lit(character))
+    line_id = number.try_cast("long")
+    as_written = F.when(line_id.isNull(), written).when(written.contains("%"), decoded)
+    return line_id, as_written.otherwise(line)
+
+
 def read_lines(
     spark: SparkSession, paths: Sequence[str], line_format: LineFormat = ID_TAB_POLYGON
 ) -> DataFrame:
     """``line_id``, ``line`` and ``file_path`` for all lines of the files, in one scan.
 
-    Unless the files are numbered, ids are unique but fixed only once the lines are stored.
+    Lines may end in LF, CRLF or CR. Unless the files are numbered, ids are unique but fixed only
+    once the lines are stored.
     """
     if not paths:
         return spark.createDataFrame([], "line_id bigint, line string, file_path string")
     with grouped_listing(spark):
-        text = spark.read.text([*map(literal, paths)], lineSep="\n", recursiveFileLookup=True)
+        text = spark.read.text([*map(literal, paths)], recursiveFileLookup=True)
     line_id, line = F.monotonically_increasing_id(), F.col("value")
     if line_format.numbered:
-        number = F.substring_index(line, "\t", 1)
-        line_id, line = number.cast("long"), F.substr(line, F.length(number) + 2)
+        line_id, line = _number_and_line(line)
     return text.select(line_id.alias("line_id"), line.alias("line"), "_metadata.file_path")
 
 
@@ -100,7 +139,8 @@ def read_datasets(
     spark: SparkSession, base: str, datasets: Sequence[DatasetPath], line_format: LineFormat
 ) -> DataFrame:
     """``line_id``, ``algo``, ``case_id`` and ``line`` for the listed datasets below ``base``."""
-    lines = read_lines(spark, [dataset.path for dataset in datasets], line_format)
+    paths = [dataset.path for dataset in datasets if not dataset.is_hidden]
+    lines = read_lines(spark, paths, line_format)
     lines = _with_path_values(lines, base, ["algo", "case_id"])
     return lines.select("line_id", "algo", "case_id", "line")
 

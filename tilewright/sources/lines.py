@@ -1,5 +1,6 @@
 """The common loader: delimited text lines become validated shapes, or rejects with a reason."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ class LineFormat:
 
     Fields count from 0 and the object's id is the field before the shape. With a ``constant_id``
     no id is read and all objects get that one. A ``numbered`` file starts every line with its
-    ``line_id`` and a TAB, ahead of all fields.
+    ``line_id`` and a TAB, ahead of all fields; see ``numbered_line``. The delimiter is literal text
+    unless ``delimiter_is_pattern`` makes it a regular expression.
     """
 
     delimiter: str = "\t"
@@ -29,6 +31,7 @@ class LineFormat:
     constant_id: str | None = None
     kinds: tuple[str, ...] = POLYGONS
     numbered: bool = False
+    delimiter_is_pattern: bool = False
 
     def __post_init__(self):
         if self.shape_field < (1 if self.constant_id is None else 0):
@@ -36,9 +39,18 @@ class LineFormat:
         if not self.kinds or not set(self.kinds) <= set(KINDS):
             raise ValueError(f"the kinds must be some of {', '.join(KINDS)}")
 
+    @property
+    def _fields(self) -> Column:
+        return split_fields("line", self.delimiter, self.delimiter_is_pattern)
+
     def field(self, position: int) -> Column:
         """One field of the column ``line``, verbatim; null if the line is too short."""
-        return F.get(split_fields("line", self.delimiter), position)
+        return F.get(self._fields, position)
+
+    @property
+    def last_field(self) -> Column:
+        """The field at the end of the line, whatever its position."""
+        return F.element_at(self._fields, -1)
 
     @property
     def shape_text(self) -> Column:
@@ -56,13 +68,17 @@ class LineFormat:
 ID_TAB_POLYGON = LineFormat()
 
 
-def _with_shapes(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    shape = fields(st_from_text(line_format.shape_text))
+def _with_shapes(lines: DataFrame, line_format: LineFormat, **options) -> DataFrame:
+    shape = fields(st_from_text(line_format.shape_text, **options))
     return lines.select("*", line_format.object_id.alias("object_id"), shape)
 
 
+def _lacks_number(line_format: LineFormat) -> Column:
+    return F.col("line_id").isNull() if line_format.numbered else F.lit(False)
+
+
 def _is_usable(line_format: LineFormat) -> Column:
-    return F.col("valid") & F.col("kind").isin(*line_format.kinds)
+    return F.col("valid") & F.col("kind").isin(*line_format.kinds) & ~_lacks_number(line_format)
 
 
 def _rejection(line_format: LineFormat) -> Column:
@@ -72,6 +88,7 @@ def _rejection(line_format: LineFormat) -> Column:
     return (
         F.when(_is_usable(line_format), None)
         .when(F.coalesce(F.length("line"), F.lit(0)) == 0, "blank")
+        .when(_lacks_number(line_format), "unnumbered")
         .when(F.coalesce(F.length(text), F.lit(0)) < 4, "short")
         .when(text.rlike(rf"(?i)\A\s*(?:{others})"), "other_kind")
         .when(text.rlike(rf"(?i)\A\s*(?:{wanted})\s+EMPTY\s*\z"), "empty")
@@ -83,8 +100,8 @@ def _rejection(line_format: LineFormat) -> Column:
 def parse_lines(lines: DataFrame, line_format: LineFormat = ID_TAB_POLYGON) -> DataFrame:
     """Add ``object_id``, the shape columns and ``reason``, which is null for a usable ``line``.
 
-    The reason is the first that applies of blank, short, other_kind, empty, unparsable and
-    invalid. No line makes the job fail, and none is repaired.
+    The reason is the first that applies of blank, unnumbered, short, other_kind, empty, unparsable
+    and invalid. No line makes the job fail, and none is repaired.
     """
     parsed = _with_shapes(lines, line_format)
     return parsed.withColumn("reason", _rejection(line_format)).drop("valid")
@@ -100,9 +117,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("object_id", *SHAPE_COLUMNS)
 
 
-def load_objects(lines: DataFrame, line_format: LineFormat = ID_TAB_POLYGON) -> DataFrame:
-    """The usable lines as a shape table; repeated lines stay separate objects."""
-    return _with_shapes(lines, line_format).where(_is_usable(line_format)).drop("valid")
+def load_objects(
+    lines: DataFrame, line_format: LineFormat = ID_TAB_POLYGON, near: Sequence[float] | None = None
+) -> DataFrame:
+    """The usable lines as a shape table; repeated lines stay separate objects.
+
+    With a window ``near``, shapes whose boxes miss it are dropped before they are validated.
+    """
+    return _with_shapes(lines, line_format, near=near).where(_is_usable(line_format)).drop("valid")
 
 
 def prepared(objects: DataFrame, *extra: Column | str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Read-only questions to any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark calls the folder of a null or empty partition value.
+NO_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The size of an input is estimated from this many of its files.
 _FILES_MEASURED = 8
 
@@ -32,15 +35,23 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def stored_sizes(spark: SparkSession, locations: Sequence[str]) -> list[int]:
+    """The size of each file or folder of one file system; 0 where there is no such path."""
+    if not locations:
+        return []
+    system, _ = _open(spark, locations[0])
+    paths = map(spark._jvm.org.apache.hadoop.fs.Path, locations)
+    return [system.getContentSummary(at).getLength() if system.exists(at) else 0 for at in paths]
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder; 0 if there is no such path."""
-    system, path = _open(spark, location)
-    return system.getContentSummary(path).getLength() if system.exists(path) else 0
+    return stored_sizes(spark, [location])[0]
 
 
 def input_bytes(df: DataFrame) -> int:
     """Roughly the size of the files that a DataFrame reads."""
     files = df.inputFiles()
     measured = files[:: len(files) // _FILES_MEASURED + 1]
-    total = sum(stored_bytes(df.sparkSession, unquote(file)) for file in measured)
+    total = sum(stored_sizes(df.sparkSession, [unquote(file) for file in measured]))
     return total * len(files) // max(len(measured), 1)
