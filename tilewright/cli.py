@@ -19,6 +19,7 @@ from tilewright.sinks.partitioned import store_table
 from tilewright.sinks.records import write_join_records
 from tilewright.sources.case_list import read_case_ids
 from tilewright.sources.documents import read_json_documents, read_json_images
+from tilewright.sources.files import read_layout
 from tilewright.sources.lines import ID_TAB_POLYGON, LineFormat
 
 _BASE = "folder with the files ALGO/CASE"
@@ -97,6 +98,13 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> str:
     return args.output
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> str:
+    """write all datasets anew, with invalid outlines mended where they enclose any ground"""
+    lines = read_layout(spark, args.base, line_format=_line_format(args))
+    prepare.repair_datasets(lines, args.output, _line_format(args))
+    return args.output
+
+
 def _describe(spark: SparkSession, args: argparse.Namespace) -> str:
     """count each dataset's lines and objects and find its extent"""
     store_table(prepare.describe_datasets(spark, args.base, _line_format(args)), args.output)
@@ -193,7 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--window", type=float, nargs=4, required=True, metavar=("MINX", "MINY", "MAXX", "MAXY")
     )
 
-    for name, run in ("prepare", _prepare), ("convert", _convert), ("describe", _describe):
+    loaders = {"prepare": _prepare, "convert": _convert, "repair": _repair, "describe": _describe}
+    for name, run in loaders.items():
         loader = command(name, run)
         loader.add_argument("base", help=_BASE)
         loader.add_argument("output", help=_OUTPUT)
