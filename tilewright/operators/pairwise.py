@@ -36,15 +36,14 @@ class DatasetPairs:
 
     ``frames`` has one row per pair: ``objects_a``, ``objects_b``, their sum ``objects`` and the
     box around both datasets. It lacks the pairs of the table ``without``. A stored
-    ``dataset_summary`` spares the passes over the objects that find extents and copies.
+    ``dataset_summary`` spares the pass over the objects that finds extents and copies.
     """
 
     def __init__(
         self, objects: DataFrame, summary: DataFrame | None = None, without: DataFrame | None = None
     ):
         self.objects = objects
-        if summary is None:
-            summary = extents(objects, DATASET).withColumn("most_copies", F.col("objects"))
+        summary = dataset_summary(objects) if summary is None else summary
         a, b = (suffixed(summary, suffix, ["case_id"]) for suffix in ("_a", "_b"))
         pairs = a.join(b.hint("merge"), "case_id").where(each_pair_once("algo"))
         most_copies = F.max(F.greatest("most_copies_a", "most_copies_b"))
@@ -68,6 +67,11 @@ class DatasetPairs:
             last_b=F.max("algo_b"),
         )
 
+    @classmethod
+    def unjoined(cls, objects: DataFrame) -> "DatasetPairs":
+        """For work that joins no objects, and so need not shuffle their boxes to count copies."""
+        return cls(objects, extents(objects, DATASET).withColumn("most_copies", F.col("objects")))
+
     @cached_property
     def copies(self) -> Copies:
         """The large groups of equal outlines within each dataset."""

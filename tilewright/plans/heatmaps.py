@@ -103,5 +103,5 @@ def density_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_tile_dice(spark: SparkSession, folder: str) -> DataFrame:
     """Preview how much ground both edge versions share in each 512-pixel tile."""
-    datasets = DatasetPairs(Tables(spark, folder).objects(EDGE_V1, EDGE_V2))
+    datasets = DatasetPairs.unjoined(Tables(spark, folder).objects(EDGE_V1, EDGE_V2))
     return maps.coverage_preview(datasets, side=512, scan_step=2.0).drop("algo_a", "algo_b")

@@ -21,14 +21,14 @@ _CASE = ["case_id"]
 
 def fixed_grid_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Lay uniform grids over both edge versions, for 512 and for 32 objects per tile."""
-    datasets = DatasetPairs(Tables(spark, folder).parsed_objects(EDGE_V1, EDGE_V2))
+    datasets = DatasetPairs.unjoined(Tables(spark, folder).parsed_objects(EDGE_V1, EDGE_V2))
     tiles = fixed_grid(datasets.frames, _CASE, TILE_SIZES).tiles()
     return tiles.withColumn("wkt", Box.of().as_wkt())
 
 
 def tile_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Store the outlines of both edge versions by the grid tiles that they reach."""
-    datasets = DatasetPairs(Tables(spark, folder).objects(EDGE_V1, EDGE_V2))
+    datasets = DatasetPairs.unjoined(Tables(spark, folder).objects(EDGE_V1, EDGE_V2))
     placed = fixed_grid(datasets.frames, _CASE, TILE_SIZES).place(datasets.objects, Box.of())
     set_number = F.when(F.col("algo") == EDGE_V1, 1).otherwise(2).alias("set_number")
     copies = F.col("tiles_met").alias("copies")
@@ -40,14 +40,15 @@ def tile_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def tile_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Show how unevenly both edge versions load the tiles of their uniform grids."""
-    datasets = DatasetPairs(Tables(spark, folder).boxes(EDGE_V1, EDGE_V2))
+    datasets = DatasetPairs.unjoined(Tables(spark, folder).boxes(EDGE_V1, EDGE_V2))
     grid = fixed_grid(datasets.frames, _CASE, TILE_SIZES)
     return tile_loads.tile_occupancy(datasets, grid).drop(*BOX_COLUMNS)
 
 
 def heatmap_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many tiles of each heat map hold any tissue, to tell whether its grid suits it."""
-    return tile_loads.map_occupancy(DatasetPairs(Tables(spark, folder).boxes()), GRID_SIZE)
+    datasets = DatasetPairs.unjoined(Tables(spark, folder).boxes())
+    return tile_loads.map_occupancy(datasets, GRID_SIZE)
 
 
 def strip_tiles(spark: SparkSession, folder: str) -> DataFrame:

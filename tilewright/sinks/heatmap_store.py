@@ -12,6 +12,8 @@ folder for every pair that has a map.
 """
 
 import uuid
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.boxes import BOX_COLUMNS
 from tilewright.functions.text import tab_record
 from tilewright.operators.pairwise import DATASET_PAIR
-from tilewright.session import core_count, grouped_listing
+from tilewright.session import concurrently, core_count, grouped_listing
 from tilewright.sinks.partitioned import as_in_folder_name, restore_empty_keys, store_and_read
 from tilewright.sinks.versioned import VersionedTable
 from tilewright.storage import literal
@@ -57,7 +59,8 @@ class HeatmapStore:
 
     def _put(self, tiles: DataFrame, outcomes: DataFrame) -> None:
         run = str(uuid.uuid4())
-        stored = store_and_read(tiles, self._tiles_folder(run))
+        steps = partial(store_and_read, tiles, self._tiles_folder(run)), partial(sized, outcomes)
+        stored, (outcomes, _, _) = concurrently(self.spark, call, steps)
         entries = outcomes.withColumns({"run": F.lit(run), "map": _map_name(run)})
         version = self._manifest.commit(entries, attempt=run)
         # A map is one file in one order, so one task sorts it.
