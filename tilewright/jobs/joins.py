@@ -138,7 +138,8 @@ def join_stored(
 ) -> DataFrame:
     """Like ``join_files`` by case, for algorithms in a store, whose statistics are reused."""
     _check_join(algos, predicate, tiling, distance)
-    tables = (_as_sets(table, algos) for table in (store.objects(algos), store.summary(algos)))
+    objects = store.objects(algos).select(*OBJECT_COLUMNS, "object_id")
+    tables = (_as_sets(table, algos) for table in (objects, store.summary(algos)))
     return _joined_sets(DatasetPairs(*tables), predicate, tiling, tile_size, distance)
 
 
