@@ -22,6 +22,7 @@ from tilewright.sinks.partitioned import store_table
 from tilewright.sources.files import read_sets
 from tilewright.sources.lines import (
     ID_TAB_POLYGON,
+    OBJECT_COLUMNS,
     LineFormat,
     accepted,
     load_objects,
