@@ -16,6 +16,8 @@ from tilewright.functions.ragged import offsets
 
 # Text handled at a time. The arrays derived from it take some tens of times as much.
 SLICE_BYTES = 1 << 20
+# Spark's default allows 64 MB, of which the JVM and the Python worker each hold several copies.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray]
@@ -59,11 +61,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
 def map_batches(
     df: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Like ``mapInArrow``, for work that yields plain arrays in the order of the schema."""
+    """Like ``mapInArrow``, for work that yields plain arrays in the order of the schema.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given a small one.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        # With a pool of its own, Arrow would hold on to memory beside that which NumPy has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
 

@@ -36,7 +36,7 @@ from tilewright.llm.words import VERBATIM, Words
 from tilewright.workspace import lookup, observed
 
 # The super-k-mers that one task holds, and the text whose super-k-mers are packed together.
-BUCKET_BYTES = 48 << 20
+BUCKET_BYTES = 32 << 20
 PACKED_TEXT_BYTES = 2 << 20
 # A minimiser can only be hot if one slice of text has it in at least this many contexts.
 NOTABLE_CONTEXTS = 4
