@@ -64,6 +64,14 @@ def test_a_crowd_of_equal_vectors_is_split_and_goes_to_the_smallest_ids(spark, m
     assert [row.vec_id for row in found.collect()] == [0, 3, 9, 12, 15]
 
 
+def test_recall_where_a_third_of_the_vectors_are_near_copies(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 32))
+    vectors[::3] = vectors[0] + 1e-2 * vectors[::3]
+    table = frame(spark, vec_id=range(3000), embedding=list(vectors))
+    found = PermutationIndex.build(table).search(table.where("vec_id < 60"))
+    assert measured_recall(found.collect(), vectors, range(60)) >= 0.97
+
+
 def test_odd_rows_and_extra_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1e300, 0.0]), (2, [3.0]), (3, [1e-300, 1e-300]), (3, [0.0, 1.0]), (2, [3.0])]

@@ -154,9 +154,9 @@ class PermutationIndex:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score`` of the k best found.
 
         Of each shard the share ``reranked`` is scored exactly, but at least 32 k vectors and all
-        that tie with the last. A query never finds its own id, equal scores go to the smaller id,
-        and a repeated id counts once, with its best score. Queries follow the rules of ``build``.
-        No queries or an empty index give no rows.
+        that the footrule cannot tell apart. A query never finds its own id, equal scores go to the
+        smaller id, and a repeated id counts once, with its best score. Queries follow the rules of
+        ``build``. No queries or an empty index give no rows.
         """
         queries, shape = self.routed(queries), self.pivots.shape
 

@@ -5,6 +5,9 @@ import pyarrow as pa
 
 from tilewright.functions.ragged import offsets, spread, stable_order, stacked
 
+# Below this share of the largest footrule distance, pivot orders no longer tell near copies apart.
+_TOO_CLOSE_TO_RANK = 0.1
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """The vectors' first components as rows, and their whole lengths.
@@ -60,11 +63,12 @@ def _permutations(rows: pa.Table) -> np.ndarray:
     return rows["nearest"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """Where the ``count`` smallest values are, and all that tie with them."""
-    if count >= len(values):
-        return np.arange(len(values))
-    return np.flatnonzero(values <= np.partition(values, count - 1)[count - 1])
+def _shortlist(distances: np.ndarray, count: int, prefix: int) -> np.ndarray:
+    """The ``count`` smallest footrule distances, all that tie with them, and all that are tiny."""
+    if count >= len(distances):
+        return np.arange(len(distances))
+    tiny = _TOO_CLOSE_TO_RANK * prefix * (prefix + 1)
+    return np.flatnonzero(distances <= max(np.partition(distances, count - 1)[count - 1], tiny))
 
 
 def search_shard(
@@ -80,7 +84,7 @@ def search_shard(
 
     def best(query_id: int, permutation: np.ndarray, query: np.ndarray, length: float) -> tuple:
         others = np.flatnonzero(ids != query_id)
-        close = others[_smallest(files.footrule(permutation)[others], reranked)]
+        close = others[_shortlist(files.footrule(permutation)[others], reranked, len(permutation))]
         scores = (vectors[close] * query).sum(axis=1) / (lengths[close] * length)
         order = np.lexsort((ids[close], -scores))
         top = order[np.sort(np.unique(ids[close[order]], return_index=True)[1])[:k]]
