@@ -76,10 +76,13 @@ def _seen_earlier(identity: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     return doc_id > earliest[identity]
 
 
+def _identities(texts: pa.Array) -> np.ndarray:
+    return texts.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
 def _settle_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
     """Drop the text of each super-k-mer that an earlier document among these holds whole."""
-    identity = runs["text"].dictionary_encode(null_encoding="encode").indices.to_numpy()
-    repeated = _seen_earlier(identity, runs["doc_id"].to_numpy())
+    repeated = _seen_earlier(_identities(runs["text"]), runs["doc_id"].to_numpy())
     text = pc.if_else(repeated, None, runs["text"])
     return runs.set_column(_RUNS.get_field_index("text"), "text", text)
 
@@ -139,21 +142,35 @@ class _Partitioning:
         hot = loads.dropna().where(F.col("bytes") > totals["bytes"] / buckets / 4).collect()
         return replace(self, buckets=buckets, hot=tuple(sorted(row.minimiser for row in hot)))
 
+    def _runs(self, batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        """A slice's super-k-mers and their buckets.
+
+        Those that an earlier document of the slice holds whole are known repeats. They are joined,
+        so that a common passage travels as one span for each document, without its text.
+        """
+        words, doc_id = Words(batch["text"], VERBATIM), batch["doc_id"].to_numpy()
+        first, length, key = self._super_kmers(words)
+        phrases = words.phrases(first, length)
+        known = _seen_earlier(_identities(phrases), doc_id[words.text_of[first]])
+        text, start, stop = joined_runs(words, first[known], (first + length)[known])
+
+        first = np.append(first[~known], words.bounds[text] + start)
+        length = np.append(length[~known], stop - start)
+        key = np.append(key[~known], doc_id[text].view(np.uint64))
+        phrases = pa.concat_arrays([phrases.filter(~known), pa.nulls(len(text), phrases.type)])
+        bucket, part = np.divmod(mixed(key) % np.uint64(self.buckets * _PARTS), _PARTS)
+        text = words.text_of[first]
+        origin = doc_id[text], batch["variant"].take(text), first - words.bounds[text]
+        runs = pa.RecordBatch.from_arrays([*origin, length, part, phrases], schema=_RUNS)
+        return runs, bucket.astype(np.int64)
+
     def pack(self, batches: Batches) -> Iterator[Columns]:
         """One compressed parcel of super-k-mers per slice of text and bucket."""
         compressor = zstandard.ZstdCompressor(level=3)
         for batch in text_slices(batches, PACKED_TEXT_BYTES):
-            words = Words(batch["text"], VERBATIM)
-            first, length, key = self._super_kmers(words)
-            bucket, part = np.divmod(mixed(key) % np.uint64(self.buckets * _PARTS), _PARTS)
-            text = words.text_of[first]
-            origin = batch["doc_id"].take(text), batch["variant"].take(text)
-            place = first - words.bounds[text], length
-            columns = [*origin, *place, part, words.phrases(first, length)]
-            runs = _settle_copies(pa.RecordBatch.from_arrays(columns, schema=_RUNS))
             parcels = {
-                number: compressor.compress(parcel.serialize())
-                for number, parcel in _split_by(runs, bucket.astype(np.int64))
+                bucket: compressor.compress(parcel.serialize())
+                for bucket, parcel in _split_by(*self._runs(batch))
             }
             yield list(parcels), list(parcels.values())
 
