@@ -48,6 +48,19 @@ def jaccard(a, b):
     return round(exact.relation(a, b).jaccard, 9) if exact.boxes_meet(a.box, b.box) else 0
 
 
+def count_comparisons(spark, monkeypatch, function: str):
+    """An accumulator of the pairs that reach one of the exact geometry functions."""
+    calls, compare = spark.sparkContext.accumulator(0), getattr(spatial_join, function)
+
+    @F.arrow_udf("binary")
+    def counted(wkb: pa.Array) -> pa.Array:
+        calls.add(len(wkb))
+        return wkb
+
+    monkeypatch.setattr(spatial_join, function, lambda a, b, **more: compare(counted(a), b, **more))
+    return calls
+
+
 @pytest.fixture
 def small_fronts(monkeypatch):
     monkeypatch.setattr("tilewright.operators.piles.FRONT_SIZE", 2)
@@ -94,17 +107,23 @@ def test_suppression_within_piles(spark, small_fronts):
     ids=["nearest", "components", "suppression"],
 )
 def test_doubling_a_pile_about_doubles_the_comparisons(spark, monkeypatch, function, operator):
-    calls, compare = spark.sparkContext.accumulator(0), getattr(spatial_join, function)
-
-    @F.arrow_udf("binary")
-    def counted(wkb: pa.Array) -> pa.Array:
-        calls.add(len(wkb))
-        return wkb
-
-    monkeypatch.setattr(spatial_join, function, lambda a, b, **more: compare(counted(a), b, **more))
-    totals = []
+    calls, totals = count_comparisons(spark, monkeypatch, function), []
     for size in 1000, 2000:
         rows_of(operator(table(spark, pile(random.Random(6), size, 4, 4))))
         totals.append(calls.value - sum(totals))
     assert totals[0] < 50 * 1000
     assert totals[1] < 2.3 * totals[0]
+
+
+def test_the_jaccard_bound_spares_comparisons_and_loses_no_pair(spark, monkeypatch):
+    shapes, calls = neighbouring_piles(7)[:60], count_comparisons(spark, monkeypatch, "st_relate")
+    rows, bound = table(spark, shapes), spatial_join.jaccard_may_exceed(0.5)
+    pairs = spatial_join.spatial_join(rows, rows, where=spatial_join.each_pair_once("id") & bound)
+    found = rows_of(pairs.where("round(jaccard, 9) > 0.5").select("id_a", "id_b"))
+    meeting = [
+        (i, j)
+        for i, j in combinations(range(len(shapes)), 2)
+        if exact.boxes_meet(shapes[i].box, shapes[j].box)
+    ]
+    assert_same_rows(found, [(i, j) for i, j in meeting if jaccard(shapes[i], shapes[j]) > 0.5])
+    assert 0 < len(found) <= calls.value < 0.8 * len(meeting)

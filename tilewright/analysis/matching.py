@@ -14,15 +14,20 @@ from tilewright.operators.group_join import with_group_values
 from tilewright.operators.heatmap import side_counts
 from tilewright.operators.pairwise import DATASET, DATASET_PAIR, DatasetPairs, dataset
 from tilewright.operators.ranking import ranked
-from tilewright.operators.spatial_join import spatial_join
+from tilewright.operators.spatial_join import jaccard_may_exceed, spatial_join
 from tilewright.workspace import lookup, materialize
 
 
-def _overlapping(objects: DataFrame, first: str, second: str) -> tuple[Copies, DataFrame]:
+def _overlapping(
+    objects: DataFrame, first: str, second: str, above: float | None = None
+) -> tuple[Copies, DataFrame]:
     """The copies among two algorithms' objects, and the pairs of originals that share area."""
     copies = find_copies(objects.where(F.col("algo").isin(first, second)), DATASET, "line_id")
     left, right = dataset(copies.originals, first), dataset(copies.originals, second)
-    return copies, spatial_join(left, right, on=["case_id"]).where("intersection_area > 0")
+    if above is None:
+        return copies, spatial_join(left, right, on=["case_id"]).where("intersection_area > 0")
+    pairs = spatial_join(left, right, on=["case_id"], where=jaccard_may_exceed(above))
+    return copies, pairs.where(comparable_score("jaccard") > above)
 
 
 def best_matches(objects: DataFrame, first: str, second: str) -> DataFrame:
@@ -43,10 +48,10 @@ def best_matches(objects: DataFrame, first: str, second: str) -> DataFrame:
 def match_scores(datasets: DatasetPairs, thresholds_percent: Sequence[int]) -> DataFrame:
     """Recall, precision and F1, where an object is matched if a Jaccard exceeds the threshold."""
     threshold = F.explode(F.lit(list(thresholds_percent)))
-    keys = [*DATASET_PAIR, "threshold_percent"]
+    keys, lowest = [*DATASET_PAIR, "threshold_percent"], min(thresholds_percent) / 100
     matched = (
-        datasets.weighted_join()
-        .where(comparable_score("jaccard") > min(thresholds_percent) / 100)
+        datasets.weighted_join(where=jaccard_may_exceed(lowest))
+        .where(comparable_score("jaccard") > lowest)
         .select(*DATASET_PAIR, "jaccard", from_both_sides("algo", "line_id", "copies"))
         .groupBy(*DATASET_PAIR, "own.algo", "own.line_id", "own.copies")
         .agg(comparable_score(F.max("jaccard")).alias("best"))
@@ -123,11 +128,16 @@ def _unfold_candidates(candidates: DataFrame, copies: Copies) -> DataFrame:
     )
 
 
-def one_to_one(objects: DataFrame, first: str, second: str) -> DataFrame:
-    """Greedy matching: pairs are accepted by descending Jaccard while both objects are free."""
+def one_to_one(
+    objects: DataFrame, first: str, second: str, above: float | None = None
+) -> DataFrame:
+    """Greedy matching: pairs are accepted by descending Jaccard while both objects are free.
+
+    Weaker pairs never displace stronger ones, so the matches ``above`` a Jaccard need none of them.
+    """
     ids = ["line_id_a", "line_id_b"]
     result = ["case_id", *ids, "jaccard"]
-    copies, pairs = _overlapping(objects, first, second)
+    copies, pairs = _overlapping(objects, first, second, above)
     if copies.groups is not None:
         pairs = materialize(pairs.select(*result, "minx_a", "copies_a", "copies_b"))
         pairs = _unfold_candidates(pairs, copies)
@@ -149,8 +159,7 @@ def panoptic_scores(objects: DataFrame, first: str, second: str) -> DataFrame:
     the share of all objects that are in one, and ``segmentation_quality`` their mean Jaccard.
     """
     totals = (
-        one_to_one(objects, first, second)
-        .where(comparable_score("jaccard") > 0.5)
+        one_to_one(objects, first, second, above=0.5)
         .groupBy("case_id")
         .agg(F.count("*").alias("matched"), F.avg("jaccard").alias("segmentation_quality"))
     )

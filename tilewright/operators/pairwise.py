@@ -5,7 +5,7 @@ A *dataset* is the objects of one ``algo`` in one ``case_id``; each object has a
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.frames import suffixed
@@ -82,23 +82,24 @@ class DatasetPairs:
         algo = F.explode(F.array("algo_a", "algo_b")).alias("algo")
         return objects.join(self.frames.for_join.select(*DATASET_PAIR, algo), DATASET)
 
-    def _join_originals(self, predicate: str, distance: float | None) -> DataFrame:
+    def _join_originals(self, predicate: str, **options) -> DataFrame:
         # As a join of the table with itself, any number of algorithms takes a single shuffle.
         left = right = self.copies.originals
         algos = self._totals
         if algos["first_a"] == algos["last_a"] and algos["first_b"] == algos["last_b"]:
             left, right = dataset(left, algos["first_a"]), dataset(right, algos["first_b"])
-        on = ["case_id"]
-        return spatial_join(left, right, predicate, on, distance=distance, ascending="algo")
+        return spatial_join(left, right, predicate, ["case_id"], ascending="algo", **options)
 
     def join(self, predicate: str = "intersects", distance: float | None = None) -> DataFrame:
         """The ``spatial_join`` of every pair of datasets."""
-        pairs = self._join_originals(predicate, distance).drop("copies_a", "copies_b")
+        pairs = self._join_originals(predicate, distance=distance).drop("copies_a", "copies_b")
         return self.copies.unfold(self.copies.unfold(pairs, "_a"), "_b")
 
-    def weighted_join(self, predicate: str = "intersects") -> DataFrame:
+    def weighted_join(
+        self, predicate: str = "intersects", where: Column | None = None
+    ) -> DataFrame:
         """Like ``join``, for aggregation: copies stay folded and each row has a ``weight``."""
-        return self._join_originals(predicate, None).withColumn("weight", pair_weight())
+        return self._join_originals(predicate, where=where).withColumn("weight", pair_weight())
 
 
 def weighted_pairs(objects: DataFrame, algo: str) -> DataFrame:

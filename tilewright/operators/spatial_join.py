@@ -127,6 +127,15 @@ def each_pair_once(id_column: str) -> Column:
     return F.col(f"{id_column}_a") < F.col(f"{id_column}_b")
 
 
+def jaccard_may_exceed(threshold: float) -> Column:
+    """For the ``where`` of a join: false if boxes and areas alone rule out a higher Jaccard.
+
+    Two shapes share no more than their boxes do, nor more than the smaller of them has.
+    """
+    common, a, b = Box.of("_a").common(Box.of("_b")), F.col("area_a"), F.col("area_b")
+    return jaccard(F.least(common.width * common.height, a, b), a, b) >= threshold
+
+
 def self_join(
     shapes: DataFrame,
     id_column: str,
