@@ -26,6 +26,10 @@ TEMPLATE_BYTES = 16 << 20
 # Any run of _GRAM + _WINNOWED - 1 words of a template holds one of its fingerprints.
 _GRAM, _WINNOWED = 3, 4
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+# A cell of an alignment is one integer: its score and its matched words in these units, and below
+# them its first word. Any stretch that faces a template of the greatest length has room in that.
+_SCORE, _MATCHED = 1 << 40, 1 << 20
+_MOST_WORDS = _MATCHED // 4
 
 
 class _Alignment(NamedTuple):
@@ -48,28 +52,25 @@ def winnowed(hashes: np.ndarray, window: int = _WINNOWED) -> np.ndarray:
     return distinct(np.arange(window - 1, len(hashes)) - from_right)
 
 
-def banded_alignment(template: list, text: list, low: int, high: int) -> _Alignment:
-    """The best local alignment in which template word i faces a text word from i+low to i+high."""
-    nothing = (0, 0, 0)
-    best, stop = nothing, 0
-    # Each cell is (score, matched words, first text word), and a row is indexed by diagonal.
-    row = [nothing] * (high - low + 2)
-    for i, word in enumerate(template):
-        above, row = row, [nothing] * len(row)
-        for j in range(max(i + low, 0), min(i + high + 1, len(text))):
-            at = j - i - low
-            score, matched, first = above[at]
-            if word == text[j]:
-                cell = (score + _MATCH, matched + 1, first if score else j)
-            else:
-                cell = (score + _MISMATCH, matched, first)
-            score, matched, first = max(above[at + 1], row[at - 1])
-            cell = max(cell, (score + _GAP, matched, first))
-            if cell[0] > 0:
-                row[at] = cell
-                if cell > best:
-                    best, stop = cell, j + 1
-    return _Alignment(*best, stop)
+def banded_alignment(template: Sequence, text: Sequence, low: int, high: int) -> _Alignment:
+    """The best local alignment in which template word i faces a text word from i+low to i+high.
+
+    The band of a template word is filled at once; gaps along it are a running maximum.
+    """
+    text, places = np.asarray(text), np.arange(len(text))
+    row, gaps = np.zeros(len(text) + 1, np.int64), places * _GAP * _SCORE
+    best = stop = 0
+    for i in range(max(-high, 0), min(len(text) - low, len(template))):
+        band = slice(max(i + low, 0), min(i + high + 1, len(text)))
+        before, above = row[band], row[1:][band]
+        agreeing = np.maximum(before, places[band]) + (_MATCH * _SCORE + _MATCHED)
+        cells = np.where(text[band] == template[i], agreeing, before + _MISMATCH * _SCORE)
+        cells = np.maximum(cells, above + _GAP * _SCORE)
+        cells = np.maximum.accumulate(cells - gaps[band]) + gaps[band]
+        above[:] = np.where(cells >= _SCORE, cells, 0)
+        if above[top := above.argmax()] > best:
+            best, stop = int(above[top]), band.start + int(top) + 1
+    return _Alignment(best // _SCORE, *divmod(best % _SCORE, _MATCHED), stop)
 
 
 class _TemplateIndex:
@@ -79,8 +80,10 @@ class _TemplateIndex:
         self._licenses = pa.array([name for name, _ in templates], pa.string())
         self._coverage = coverage
         words = Words(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC)
-        if not templates or words.counts.min() < _GRAM or len(words.data) > TEMPLATE_BYTES:
-            raise ValueError(f"templates need {_GRAM} words each, in at most {TEMPLATE_BYTES} B")
+        if not templates or not _GRAM <= words.counts.min() <= words.counts.max() <= _MOST_WORDS:
+            raise ValueError(f"templates need {_GRAM} to {_MOST_WORDS} words each")
+        if len(words.data) > TEMPLATE_BYTES:
+            raise ValueError(f"templates must fit in {TEMPLATE_BYTES} bytes")
         self._words, self._lengths = np.split(words.hashes, words.bounds[1:-1]), words.counts
 
         def postings(template: int) -> tuple[np.ndarray, ...]:
@@ -113,11 +116,14 @@ class _TemplateIndex:
         return zip(text[middle].tolist(), template[middle].tolist(), diagonal[middle].tolist())
 
     def _aligned(self, words: Words, text: int, template: int, diagonal: int) -> _Alignment:
-        wording, slack = self._words[template].tolist(), int(self._slack[template])
+        wording, slack = self._words[template], int(self._slack[template])
         begin = max(diagonal - slack, int(words.bounds[text]))
         end = min(diagonal + len(wording) + slack, int(words.bounds[text + 1]))
+        first, stop = max(diagonal, begin), min(diagonal + len(wording), end)
+        if np.array_equal(words.hashes[first:stop], wording):
+            return _Alignment(_MATCH * len(wording), len(wording), first, stop)
         band = diagonal - slack - begin, diagonal + slack - begin
-        found = banded_alignment(wording, words.hashes[begin:end].tolist(), *band)
+        found = banded_alignment(wording, words.hashes[begin:end], *band)
         return found._replace(first=found.first + begin, stop=found.stop + begin)
 
     def scan(self, texts: pa.Array) -> Columns:
