@@ -3,11 +3,13 @@
 import hashlib
 from itertools import groupby, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import in_order, with_clashing_columns
 from tests.support.frames import frame, plan_of
 from tilewright.llm.chat import (
+    TASK_EXAMPLE_BYTES,
     conversation_digests,
     escaped,
     parsed_turns,
@@ -57,7 +59,9 @@ def digests(turns):
         yield conv_id, len(said), digest(whole), len(replies), digest(replies)
 
 
-def test_each_reply_is_the_only_target_of_one_example(spark):
+@pytest.mark.parametrize("task_bytes", [TASK_EXAMPLE_BYTES, 50])
+def test_each_reply_is_the_only_target_of_one_example(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr("tilewright.llm.chat.TASK_EXAMPLE_BYTES", task_bytes)
     text, start, end = map(F.col, ("text", "loss_start", "loss_end"))
     examples = prefix_examples(turn_table(spark))
     read = examples.select("conv_id", "n_turns", parsed_turns(text), trained_text(text, start, end))
@@ -92,6 +96,19 @@ def test_whole_conversations_can_be_read_back(spark, corpus):
         assert in_order(row[:5] for row in read.collect()) == in_order(digests(turns.collect()))
 
 
+@pytest.mark.parametrize("long_id", [9, None])
+def test_a_long_conversation_is_cut_by_many_tasks(spark, monkeypatch, long_id):
+    monkeypatch.setattr("tilewright.llm.chat.TASK_EXAMPLE_BYTES", 200_000)
+    # A made-up conversation that holds most of the rows.
+    rows = TURNS + [(long_id, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(600)]
+    examples = prefix_examples(turn_table(spark, rows), keep_unanswered=True)
+    loads = [load for _, load in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 3
+    read = conversation_digests(examples)
+    assert in_order(row[:5] for row in read.collect()) == in_order(digests(rows))
+    assert not any(word in plan_of(read) for word in ("Python", "Pandas", "NestedLoop"))
+
+
 def test_one_shuffle_and_no_python(spark, corpus):
     examples = prefix_examples(Corpus(spark, corpus).read("conversations"))
     tree = plan_of(conversation_digests(examples)).split("\n\n")[0]

@@ -13,6 +13,12 @@ in a text changes.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilewright.session import core_count
+from tilewright.workspace import materialize_as_table
+
+# A conversation whose examples come to more bytes than this is cut by several tasks.
+TASK_EXAMPLE_BYTES = 256 << 20
+
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 _REST_OF_MARKER = r"(?=\\*+(?:turn|says|/turn)>)"
 
@@ -45,9 +51,6 @@ def trained_text(example: Column, loss_start: Column, loss_end: Column) -> Colum
 
 def _transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
     """Per conversation its ``transcript``, and the ``cuts`` at which an example may end."""
-    turns = turns.selectExpr(
-        "conv_id", "turn", "ifnull(string(role), '') AS role", "ifnull(string(text), '') AS text"
-    )
     written = turns.withColumn("said", escaped(F.col("text"))).withColumn(
         "written", F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(SAYS), "said", F.lit(CLOSE))
     )
@@ -68,6 +71,32 @@ def _transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
     )
 
 
+def _long_conversations(turns: DataFrame, trained_role: str) -> DataFrame:
+    """``long_id`` of the conversations whose examples need several ``tasks``, at most one each."""
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + len(OPEN + SAYS + CLOSE))
+    replies = F.count_if(F.col("role") == trained_role)
+    tasks = F.least(F.ceil(size / 2 * replies / TASK_EXAMPLE_BYTES), replies).alias("tasks")
+    return turns.groupBy(F.col("conv_id").alias("long_id")).agg(tasks).where("tasks > 1")
+
+
+def _balanced_transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Like ``_transcripts``, but a long one goes to several tasks, each with some of its cuts."""
+    long = materialize_as_table(_long_conversations(turns, trained_role))
+    tasks = long.agg(F.sum("tasks")).first()[0]
+    if not tasks:
+        return _transcripts(turns, trained_role)
+    is_long = F.expr("conv_id <=> long_id")
+    dealt = (
+        _transcripts(turns.join(long, is_long, "left_semi"), trained_role)
+        .join(long, is_long)
+        .withColumn("task", F.expr("explode(sequence(0L, tasks - 1))"))
+        .withColumn("cuts", F.expr("filter(cuts, cut -> pmod(hash(cut.n_turns), tasks) = task)"))
+        .repartition(max(tasks, core_count(turns.sparkSession)), "conv_id", "task")
+    )
+    others = _transcripts(turns.join(long, is_long, "left_anti"), trained_role)
+    return others.union(dealt.select(others.columns))
+
+
 def prefix_examples(
     turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False
 ) -> DataFrame:
@@ -79,7 +108,8 @@ def prefix_examples(
     mask, so that no turn is lost.
 
     The turns are shuffled once, and each transcript is built once and then cut. A task holds no
-    more of a conversation than its last example does.
+    more of a conversation than its last example does. The examples grow with the square of the
+    turns, so those of a very long conversation are shared out over many tasks.
 
     A null role or text is empty. Rows with the same ``turn`` are ordered by role and text, those
     without one come last, and repeated rows are all kept. Rows without a ``conv_id`` form one
@@ -90,10 +120,13 @@ def prefix_examples(
         is_last = cut["n_turns"] == F.col("all_turns")
         return cut["reply_length"].isNotNull() | (F.lit(keep_unanswered) & is_last)
 
+    turns = turns.selectExpr(
+        "conv_id", "turn", "ifnull(string(role), '') AS role", "ifnull(string(text), '') AS text"
+    )
     cuts = F.inline(F.filter("cuts", ends_example))
     loss_end = F.col("end") - len(CLOSE)
     return (
-        _transcripts(turns, trained_role)
+        _balanced_transcripts(turns, trained_role)
         .select("conv_id", "transcript", cuts)
         .select(
             "conv_id",
