@@ -15,7 +15,7 @@ from tilewright.llm import token_shards
 from tilewright.llm.corpus import Corpus, tokenizer_file
 from tilewright.llm.pair_grammar import PairGrammar
 from tilewright.llm.queries import END_ID, WORD_TOKENIZER, stored_token_ids
-from tilewright.llm.token_encoder import TokenEncoder
+from tilewright.llm.token_encoder import TokenEncoder, WordMemory
 from tilewright.llm.token_shards import read_token_shards, write_token_shards
 
 WORDS = tokenizer_file(WORD_TOKENIZER)
@@ -74,6 +74,17 @@ def test_remembering_words_changes_no_id(encoders, texts):
     assert [ids[first:stop].tolist() for first, stop in zip(bounds, bounds[1:])] == wanted
 
 
+@pytest.mark.parametrize("words, size, kept", [(64, 999, 8), (4, 999, 3), (64, 23, 4), (64, 0, 0)])
+def test_a_full_memory_or_equal_hashes_never_give_another_words_ids(words, size, kept):
+    spelled = pa.array([b"w%d" % i for i in range(10)], pa.large_binary())
+    ids = pa.array([b"id%d" % i for i in range(10)], pa.large_binary())
+    memory, hashes = WordMemory(words, size), np.arange(10, dtype=np.uint64) % 8
+    for some in slice(0, 2), slice(2, 2), slice(2, 10):
+        memory.learn(spelled[some], hashes[some], ids[some])
+    recalled, unknown = memory.recalled(spelled, hashes)
+    assert recalled[:kept] == ids[:kept] and unknown.tolist() == list(range(kept, 10))
+
+
 @PROPERTY
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 30), st.data())
 def test_any_stretch_decodes_exactly(pattern, times, data):

@@ -1,19 +1,22 @@
 """Encodes batches of texts with a file of the tokenizers library, remembering words."""
 
-from functools import cached_property
+import os
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tilewright.functions.ragged import offsets
 from tilewright.llm.arrays import binary_array, binary_parts
 from tilewright.llm.words import VERBATIM, Words, padded
 
-# A worker remembers the ids of this many words, in about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker remembers at most this many words, and this many bytes of their spellings and ids.
+REMEMBERED_WORDS = 1 << 21
+REMEMBERED_BYTES = 64 << 20
 
 _ID = np.dtype("<u4")
 # A tokenizer that encodes this text word by word as it does whole is taken to ignore white space.
@@ -22,6 +25,44 @@ _PROBE = " It's  3.14,\tnaïve\r\n(ΟΔΟΣ)\vword\fword \u0301 12 34 !! ?? 中
 _DIVIDER = "~"
 
 
+class WordMemory:
+    """The packed ids of words, in arrays of a fixed size. Once it is full it learns no more.
+
+    A word's hash picks one slot, which stays with the first word to claim it. That favours common
+    words, which are met early. A word is found only if its spelling is the stored one.
+    """
+
+    def __init__(self, words: int = REMEMBERED_WORDS, size: int = REMEMBERED_BYTES):
+        # Entry e is the strings 2e and 2e + 1, a spelling and its ids. Entry 0 marks a free slot.
+        self._entry_of_slot, self._entries = np.zeros(4 * words, np.int32), 1
+        self._data, self._bounds = np.empty(size, np.uint8), np.zeros(2 * words + 1, np.int64)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(len(self._entry_of_slot))).view(np.int64)
+
+    def recalled(self, words: pa.Array, hashes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The ids in each word's slot, and the positions of the words that these are not for."""
+        strings = binary_array(self._data, self._bounds[: 2 * self._entries + 1])
+        spelling = 2 * self._entry_of_slot[self._slots(hashes)]
+        unknown = pc.not_equal(strings.take(spelling), words).to_numpy(zero_copy_only=False)
+        return strings.take(spelling + 1), np.flatnonzero(unknown)
+
+    def learn(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Store the words whose slots are free, as far as there is room."""
+        slots, end = self._slots(hashes), 2 * self._entries
+        free = np.flatnonzero(self._entry_of_slot[slots] == 0)
+        in_turn = np.column_stack([free, free + len(words)]).ravel()
+        data, bounds = binary_parts(pa.concat_arrays([words, ids]).take(in_turn))
+        spare_data, spare_bounds = self._data[self._bounds[end] :], self._bounds[end:]
+        bounds = bounds[bounds <= len(spare_data)][: len(spare_bounds)]
+        spare_data[: bounds[-1]] = data[: bounds[-1]]
+        spare_bounds[: len(bounds)] = bounds + spare_bounds[0]
+        # Of several words that want one slot, the one that is assigned last keeps it.
+        stored = np.arange((len(bounds) - 1) // 2)[::-1]
+        self._entry_of_slot[slots[free[stored]]] = self._entries + stored
+        self._entries += len(stored)
+
+
 class TokenEncoder:
     """Gives exactly the library's ids, without special tokens added.
 
@@ -31,18 +72,25 @@ class TokenEncoder:
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library's own threads would take those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     def _each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode(errors="replace") for text in texts]
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        # An encoding is many times larger than its ids, so only a few are held at a time.
+        groups = batched((text.decode(errors="replace") for text in texts), 8)
+        encoded = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encoding.ids for group in groups for encoding in encoded(group)]
         return np.fromiter(chain.from_iterable(ids), _ID), offsets(np.fromiter(map(len, ids), int))
 
     @cached_property
@@ -50,7 +98,7 @@ class TokenEncoder:
         probe = _PROBE.encode()
         return np.array_equal(self._each([probe])[0], self._each(probe.split())[0])
 
-    def _of_new_words(self, words: list[bytes]) -> list[bytes]:
+    def _of_new_words(self, words: list[bytes]) -> pa.Array:
         """The packed ids of words that each end in a space."""
         divider = f"{_DIVIDER} ".encode()
         ids, _ = self._each([divider.join(some) + divider for some in batched(words, 64)])
@@ -59,18 +107,20 @@ class TokenEncoder:
             ids, bounds = np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
         else:
             ids, bounds = self._each(words)
-        return binary_array(ids, bounds * _ID.itemsize).to_pylist()
+        return binary_array(ids, bounds * _ID.itemsize)
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, VERBATIM)
         coded = binary_array(words.data, words.starts).dictionary_encode()
-        spelled = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, spelled), object, len(spelled))
-        new = np.flatnonzero(np.equal(packed, None))
-        packed[new] = np.fromiter(self._of_new_words(spelled[new].tolist()), object, len(new))
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known.update(zip(spelled[new], packed[new]))
-        data, bounds = binary_parts(pa.array(packed, pa.large_binary()).take(coded.indices))
+        spelled, hashes = coded.dictionary, Words(coded.dictionary, VERBATIM).hashes
+        recalled, new = self._memory.recalled(spelled, hashes)
+        new_words = spelled.take(new)
+        new_ids = self._of_new_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._memory.learn(new_words, hashes[new], new_ids)
+        place = np.arange(len(spelled))
+        place[new] = len(spelled) + np.arange(len(new))
+        packed = pa.concat_arrays([recalled, new_ids]).take(place[coded.indices.to_numpy()])
+        data, bounds = binary_parts(packed)
         return data.view(_ID), bounds[words.bounds] // _ID.itemsize
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
