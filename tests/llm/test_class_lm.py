@@ -31,7 +31,7 @@ def test_scores_equal_plain_counting_under_the_learnt_classes(spark, monkeypatch
     monkeypatch.setattr(class_lm, "FREQUENT_ONE_IN", 400)
     training = [*ODD_TEXTS, *(" ".join(prose(i % 30, 80, 300)) for i in range(40))]
     docs = with_clashing_columns(documents(spark, enumerate(training)), "word", "rare", "score")
-    model = fit_class_model(docs, classes=6, clustered_words=20, passes=1)
+    model = fit_class_model(docs, classes=6, passes=1)
 
     def classed(text):
         classes = [*model.classes_of(text or ""), 0]
@@ -67,6 +67,37 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert sorted(classes) == [[1], [2], [3]]
 
 
+@pytest.mark.parametrize("one_in", [class_lm.FREQUENT_ONE_IN, 100], ids=["broadcast", "joined"])
+def test_thousands_of_rare_words_with_one_ending_are_classed_by_context(spark, monkeypatch, one_in):
+    monkeypatch.setattr(class_lm, "FREQUENT_ONE_IN", one_in)
+    monkeypatch.setattr(word_classes, "_TEAM_TOKENS", 1000, raising=False)
+    kinds = {kind: [f"{kind}{i}ing" for i in range(2500)] for kind in "ab"}
+    texts = [f"{kind}-first {word} {kind}-last" for kind in kinds for word in kinds[kind]] * 3
+    model = fit_class_model(documents(spark, enumerate(texts)), classes=16)
+    first, second = (set(model.classes_of(" ".join(words))) for words in kinds.values())
+    assert not first & second
+
+
+def neighbours_of(units, pairs: np.ndarray) -> tuple:
+    both = np.stack([pairs, pairs.T], axis=1)[units]
+    member, side, other = np.nonzero(both)
+    return np.array(units)[member], side, other, both[member, side, other]
+
+
+def test_units_that_move_together_choose_as_they_would_alone():
+    pairs, sequence = np.zeros((40, 40)), np.random.default_rng(3).integers(0, 40, 500)
+    np.add.at(pairs, (np.roll(sequence, 1), sequence), 1)
+
+    def exchanged(units: list[int]) -> list[int]:
+        classes = np.append(0, 1 + np.arange(39) % 4)
+        bigrams = np.eye(5)[classes].T @ pairs @ np.eye(5)[classes]
+        word_classes._exchange(neighbours_of(units, pairs), classes, bigrams)
+        assert (bigrams == np.eye(5)[classes].T @ pairs @ np.eye(5)[classes]).all()
+        return classes[units].tolist()
+
+    assert exchanged([*range(40)]) == [exchanged([unit])[0] for unit in range(40)]
+
+
 def test_one_exchange_is_the_best_of_all_moves():
     chance = np.random.default_rng(2)
     sequence, pairs = chance.integers(0, 12, 400) ** 2 // 11, np.zeros((12, 12))
@@ -80,7 +111,7 @@ def test_one_exchange_is_the_best_of_all_moves():
     for unit in range(1, 12):
         best = max(word_classes.log_likelihood(bigrams_with(unit, own)) for own in (1, 2, 3))
         bigrams = bigrams_with(unit, classes[unit])
-        word_classes._exchange(unit, np.stack([pairs[unit], pairs[:, unit]]), classes, bigrams)
+        word_classes._exchange(neighbours_of([unit], pairs), classes, bigrams)
         assert (bigrams == bigrams_with(unit, classes[unit])).all()
         assert word_classes.log_likelihood(bigrams) == pytest.approx(best)
 

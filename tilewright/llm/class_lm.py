@@ -3,24 +3,27 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Both factors add ``SMOOTHING`` to every count, and each class keeps one share for unknown words.
-The commonest words are clustered one by one. All others, unknown ones too, are pooled by their
-endings and clustered pool by pool, but each is still emitted by its own count in the whole corpus.
+Every word that was seen a few times is clustered by its own bigrams, however many such words there
+are. The others, unknown ones too, are pooled by their endings and clustered pool by pool, but each
+is still emitted by its own count in the whole corpus.
 
-Words are told apart by 64-bit hashes. The counts of frequent words are broadcast, and those of the
-rest, which grow with the corpus, stay in a table that is joined.
+Words are told apart by 64-bit hashes. The counts and units of frequent words are broadcast, and
+those of the rest, which grow with the corpus, stay in a table that is joined.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilewright.functions.ragged import offsets
 from tilewright.llm.arrays import mixed
-from tilewright.llm.batches import Columns, lists, map_texts, shared
-from tilewright.llm.word_classes import BOUNDARY, exchange_classes
+from tilewright.llm.batches import Batches, Columns, lists, map_batches, map_texts, shared
+from tilewright.llm.word_classes import BOUNDARY, exchange_classes, packed, unpacked
 from tilewright.llm.words import LOWER_CASE, Words
 from tilewright.workspace import materialize_as_table
 
@@ -32,6 +35,9 @@ _END = 0
 _POOLS = 512
 _ENDING_BYTES = 3
 _COUNTED_TEXT_BYTES = 6 << 20
+_SEQUENCE_TEXT_BYTES = 2 << 20
+# Rare words are numbered in so many groups, so that no task sorts them all.
+_GROUPS = 1024
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,26 +64,77 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 class _Lexicon:
-    """The frequent words, commonest first, after the end of a text. The first have own units."""
+    """The frequent words, commonest first, after the end of a text.
 
-    def __init__(self, frequent: pa.Table, texts: int, clustered_words: int):
+    The units are those of these words that are clustered, then the pools, then rare words.
+    """
+
+    def __init__(self, frequent: pa.Table, texts: int, least_count: int):
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         self._words = pd.Index(np.append(_END, frequent["word"].to_numpy()))
         self.counts = np.append(texts, frequent["count"].to_numpy())
-        self.own_units = 1 + min(clustered_words, len(frequent))
-        self.pools_of_own = frequent["pool"].to_numpy()[: self.own_units - 1]
+        self.own_units = 1 + int((self.counts[1:] >= least_count).sum())
 
     def look_up(self, tokens: np.ndarray, pools: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, or -1 if it is not frequent, and its unit."""
+        """Each token's rank and unit; -1 and the unit of its pool if it is not frequent."""
         rank = self._words.get_indexer(tokens)
         return rank, np.where((rank >= 0) & (rank < self.own_units), rank, self.own_units + pools)
 
 
+def _with_units(rare: DataFrame, first: int, least_count: int) -> tuple[DataFrame, np.ndarray]:
+    """``word``, ``count`` and ``unit``, null if pooled, and which units from ``first`` are used."""
+    rare, clustered = rare.select("word", "count"), F.col("count") >= least_count
+    group = F.pmod("word", F.lit(_GROUPS))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("count"), "word")) - 1
+    own = rare.where(clustered).withColumn("unit", first + place.cast("long") * _GROUPS + group)
+    table = materialize_as_table(own.unionByName(rare.where(~clustered), allowMissingColumns=True))
+    groups, sizes = table.where(clustered).groupBy(group).count().toArrow().columns
+    sizes = np.bincount(groups.to_numpy(), sizes.to_numpy(), _GROUPS)
+    return table, (np.arange(sizes.max())[:, None] < sizes).ravel()
+
+
+def _own_units() -> Column:
+    """Gathers the ``place`` and ``unit`` of a row's rare words that are not pooled."""
+    return F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))).alias("own")
+
+
+def _unit_slices(texts: DataFrame, lexicon: _Lexicon, rare_words: DataFrame) -> DataFrame:
+    """A row for each slice of the texts, of which ``_sequences`` makes the units of its tokens.
+
+    ``units`` counts from 1, and has 0 for a rare word. That has its ``own`` unit, or its pool's.
+    """
+    sent = shared(texts.sparkSession, lexicon)
+
+    def encoded(batch: pa.RecordBatch) -> Columns:
+        tokens, pools, _ = _tokens(batch["text"])
+        rank, unit = sent.value.look_up(tokens, pools)
+        rare = rank < 0
+        return [packed(np.where(rare, 0, unit + 1))], [packed(unit[rare])], [tokens[rare]]
+
+    schema = "units binary, pools binary, rare array<long>"
+    slices = map_texts(texts, encoded, schema, _SEQUENCE_TEXT_BYTES)
+    slices = materialize_as_table(slices.withColumn("row", F.monotonically_increasing_id()))
+    rare = slices.select("row", F.posexplode("rare").alias("place", "word"))
+    own = rare.join(rare_words.where("unit IS NOT NULL"), "word").groupBy("row").agg(_own_units())
+    return slices.drop("rare").join(own, "row", "left")
+
+
+def _sequences(slices: Batches) -> Iterator[np.ndarray]:
+    for batch in slices:
+        for units, pools, own in zip(batch["units"], batch["pools"], batch["own"]):
+            units, rare = unpacked(units) - 1, unpacked(pools)
+            if own.is_valid:
+                place, unit = own.values.flatten()
+                rare[place.to_numpy()] = unit.to_numpy()
+            units[units < 0] = rare
+            yield units
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """``word_counts`` is a table; the rest is small. Probabilities are base-10 logarithms."""
+    """``rare_words`` is a table; the rest is in memory. Probabilities are base-10 logarithms."""
 
-    word_counts: DataFrame
+    rare_words: DataFrame
     train_tokens: int
     distinct_tokens: int
     lexicon: _Lexicon
@@ -88,42 +145,48 @@ class ClassModel:
     def classes_of(self, text: str) -> np.ndarray:
         """The class of each word of a text."""
         tokens, pools, _ = _tokens(pa.array([text]))
-        return self.class_of_unit[self.lexicon.look_up(tokens, pools)[1][:-1]]
+        rank, units = self.lexicon.look_up(tokens, pools)
+        if rare := np.unique(tokens[rank < 0]).tolist():
+            asked = f"unit IS NOT NULL AND word IN ({', '.join(map(str, rare))})"
+            own = dict(self.rare_words.where(asked).select("word", "unit").collect())
+            units = np.array([own.get(*pair) for pair in zip(tokens.tolist(), units.tolist())])
+        return self.class_of_unit[units[:-1]].astype(int)
 
 
 def fit_class_model(
-    docs: DataFrame, classes: int = 64, clustered_words: int = 4096, passes: int = 3
+    docs: DataFrame, classes: int = 64, least_count: int = 3, passes: int = 3
 ) -> ClassModel:
     """Learn word classes and all counts from every whole ``text`` of ``docs``.
 
     Tokens are words between ASCII white space, with A-Z folded, and one end per text; a null text
-    is an empty one. Repeated rows count each time. Of the ``classes``, one is the end's. Without
-    rows, all classes are equally likely and every word is unknown.
+    is an empty one. Repeated rows count each time. Every word seen ``least_count`` times or more is
+    clustered by itself. Of the ``classes``, one is the end's. Without rows, all classes are equally
+    likely and every word is unknown.
     """
     if classes < 2:
         raise ValueError("classes must be at least 2")
     texts = docs.selectExpr("string(text) AS text")
-    counts = materialize_as_table(_word_counts(texts))
-    words = counts.where(F.col("word") != _END)
-    by_pool = words.groupBy("pool").agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
+    words = materialize_as_table(_word_counts(texts)).where(F.col("word") != _END)
+    by_pool = words.groupBy("pool").agg(
+        F.count("*").alias("words"),
+        F.count_if(F.col("count") < least_count).alias("pooled"),
+        F.sum("count").alias("tokens"),
+    )
     by_pool, ends = by_pool.toArrow(), texts.count()
     tokens = int(by_pool["tokens"].to_numpy().sum()) + ends
-    frequent = words.where(F.col("count") >= tokens / FREQUENT_ONE_IN).toArrow()
-    lexicon = _Lexicon(frequent, ends, clustered_words)
-    sent = shared(docs.sparkSession, lexicon)
-
-    def units_of(batch: pa.Array) -> np.ndarray:
-        return sent.value.look_up(*_tokens(batch)[:2])[1]
-
-    units = lexicon.own_units + _POOLS
-    class_of_unit, bigrams = exchange_classes(texts, units_of, units, classes, passes)
-    pooled = np.bincount(by_pool["pool"].to_numpy(), by_pool["words"].to_numpy(), _POOLS)
-    pooled -= np.bincount(lexicon.pools_of_own, minlength=_POOLS)
-    shares = np.bincount(class_of_unit, np.append(np.ones(lexicon.own_units), pooled), classes)
+    frequent = F.col("count") >= tokens / FREQUENT_ONE_IN
+    lexicon = _Lexicon(words.where(frequent).drop("pool").toArrow(), ends, least_count)
+    rare_words, used = _with_units(words.where(~frequent), lexicon.own_units + _POOLS, least_count)
+
+    slices, units = _unit_slices(texts, lexicon, rare_words), lexicon.own_units + _POOLS + len(used)
+    class_of_unit, bigrams = exchange_classes(slices, _sequences, units, tokens, classes, passes)
+    of_frequent, of_pool, of_rare = np.split(class_of_unit, np.cumsum([lexicon.own_units, _POOLS]))
+    shares = np.bincount(of_pool[by_pool["pool"].to_numpy()], by_pool["pooled"].to_numpy(), classes)
+    shares += np.bincount(np.append(of_frequent, of_rare[used]), minlength=classes)
     shares[np.arange(classes) != BOUNDARY] += 1
     smoothed = bigrams + SMOOTHING
     return ClassModel(
-        word_counts=counts,
+        rare_words=rare_words,
         train_tokens=tokens,
         distinct_tokens=int(by_pool["words"].to_numpy().sum()) + (ends > 0),
         lexicon=lexicon,
@@ -134,27 +197,59 @@ def fit_class_model(
 
 
 def _scored_in_place(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """The sums of each text as if all its ``rare`` words were unknown, and a list of those."""
-    lexicon, class_of_unit = shared(docs.sparkSession, model.lexicon), model.class_of_unit
+    """The sums of each text as if all its ``rare`` words were unknown, and a list of those.
+
+    ``by_class`` lacks the steps to and from rare words. For each of these, ``around`` has three
+    classes: that before it, its pool's and that after it, with -1 for a neighbour that is rare too.
+    """
+    in_place = model.class_of_unit[: model.lexicon.own_units + _POOLS]
+    sent = shared(docs.sparkSession, (model.lexicon, in_place))
     per_count = model.log_transitions - model.log_class_totals
 
     def scored(batch: pa.RecordBatch) -> Columns:
+        lexicon, class_of_unit = sent.value
         tokens, pools, sizes = _tokens(batch["text"])
-        rank, unit = lexicon.value.look_up(tokens, pools)
-        text, classes, rare = np.repeat(np.arange(len(batch)), sizes), class_of_unit[unit], rank < 0
-        counts = np.where(rare, 0, lexicon.value.counts[rank])
+        rank, unit = lexicon.look_up(tokens, pools)
+        text = np.repeat(np.arange(len(batch)), sizes)
+        classes = class_of_unit[unit].astype(np.int32)
+        rare, settled = np.flatnonzero(rank < 0), np.where(rank < 0, -1, classes)
+        counts, steps = lexicon.counts[rank], per_count[np.roll(classes, 1), classes]
+        counts[rare] = steps[rare] = steps[rare + 1] = 0
+        around = np.column_stack([settled[rare - 1], classes[rare], settled[rare + 1]])
         return (
             batch["doc_id"],
             sizes,
-            np.bincount(text, per_count[np.roll(classes, 1), classes]),
+            np.bincount(text, steps),
             np.bincount(text[counts > 0], minlength=len(batch)),
             np.bincount(text, np.log10(counts + SMOOTHING)),
             lists(text[rare], tokens[rare], len(batch)),
+            lists(np.repeat(text[rare], 3), around.ravel(), len(batch)),
         )
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    sums = "n_tokens long, by_class double, n_known long, by_count double, rare array<long>"
-    return map_texts(rows, scored, f"doc_id long, {sums}")
+    sums = "n_tokens long, by_class double, n_known long, by_count double"
+    return map_texts(rows, scored, f"doc_id long, {sums}, rare array<long>, around array<int>")
+
+
+def _with_rare_steps(rows: DataFrame, model: ClassModel) -> DataFrame:
+    """Replace ``around`` and ``own`` by ``by_rare``, the sum that ``by_class`` lacks."""
+    class_of_unit = shared(rows.sparkSession, model.class_of_unit)
+    per_count = model.log_transitions - model.log_class_totals
+    schema = rows.drop("around", "own").withColumn("by_rare", F.lit(0.0)).schema
+    carried = schema.names[:-1]
+
+    def completed(batch: pa.RecordBatch) -> Columns:
+        sizes = batch["around"].value_lengths().to_numpy() // 3
+        before, classes, after = batch["around"].flatten().to_numpy().reshape(-1, 3).T.copy()
+        first = np.repeat(offsets(sizes)[:-1], batch["own"].value_lengths().fill_null(0))
+        place, unit = batch["own"].flatten().flatten()
+        classes[first + place.to_numpy()] = class_of_unit.value[unit.to_numpy()]
+        steps = per_count[np.where(before < 0, np.roll(classes, 1), before), classes]
+        steps += np.where(after < 0, 0, per_count[classes, after])
+        sums = np.bincount(np.repeat(np.arange(len(batch)), sizes), steps, len(batch))
+        return *batch.select(carried), sums.astype(float)
+
+    return map_batches(rows, lambda batches: map(completed, batches), schema)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -167,15 +262,16 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     numbered = _scored_in_place(docs, model).withColumn("row", F.monotonically_increasing_id())
     rows = materialize_as_table(numbered)
-    rare = rows.select("row", F.explode("rare").alias("word"))
-    known = rare.join(model.word_counts.select("word", "count"), "word")
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
+    known = rare.join(model.rare_words, "word")
     lift = F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("lift")
-    known = known.groupBy("row").agg(F.count("*").alias("found"), lift)
+    known = known.groupBy("row").agg(F.count("*").alias("found"), lift, _own_units())
+    rows = _with_rare_steps(rows.drop("rare").join(known, "row", "left"), model)
 
     by_count = F.expr("by_count + coalesce(lift, 0)")
     unigram_total = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
-    score = by_count + F.col("by_class")
-    return rows.join(known, "row", "left").select(
+    score = by_count + F.col("by_class") + F.col("by_rare")
+    return rows.select(
         "doc_id",
         "n_tokens",
         F.expr("n_known + coalesce(found, 0)").alias("n_known"),

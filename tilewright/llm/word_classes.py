@@ -1,62 +1,131 @@
 """Exchange clustering (Kneser and Ney, 1993) of numbered units by their bigrams.
 
 A unit is moved to the class under which a class bigram model gives the corpus the highest
-likelihood. The units are dealt out to teams. A team's bigrams are one row of a table, and one task
-moves its units in turn, on its own copy of the class counts (Uszkoreit and Brants, 2008).
+likelihood. The units are dealt out to teams, more of them for a larger corpus. A team's bigrams are
+one row of a table, and one task moves its units in turn, on its own copy of the classes and the
+class counts (Uszkoreit and Brants, 2008). Up to 256 classes, that copy takes one byte per unit.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.llm.batches import Batches, Columns, map_batches, map_texts, shuffle_partitions
+from tilewright.llm.arrays import run_heads, sorted_with_order
+from tilewright.llm.batches import Batches, Columns, map_batches, shared, shuffle_partitions
 from tilewright.workspace import materialize_as_table
 
 # Unit 0 stands between texts. It is alone in class 0.
 BOUNDARY = 0
 
-_TEAMS = 32
-_COUNTED_TEXT_BYTES = 6 << 20
+_LEAST_TEAMS = 32
+_TEAM_TOKENS = 1 << 20
+# Units choose together while they hold about one in so many tokens, too few to sway each other.
+_STEP_ONE_IN = 1 << 12
+_STEP_UNITS = 256
 _CONTEXTS = "team int, cells binary, counts binary"
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Non-negative integers, compressed with their bytes of equal weight side by side."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    """The inverse of ``packed``."""
+    data = data.as_py()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.stack(planes, axis=1).view(f"<u{data[0]}").ravel().astype(np.int64)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def log_likelihood(class_bigrams: np.ndarray) -> float:
     """The part of the corpus's log likelihood that depends on the classes."""
     return _x_log_x(class_bigrams).sum() - 2 * _x_log_x(class_bigrams.sum(axis=1)).sum()
 
 
-def _exchange(unit: int, neighbours: np.ndarray, classes: np.ndarray, bigrams: np.ndarray) -> None:
-    """Move one unit to its best class, and update ``classes`` and the class ``bigrams``.
+def _gains(
+    own: np.ndarray, beside: np.ndarray, doubled: np.ndarray, bigrams: np.ndarray
+) -> np.ndarray:
+    """For each unit, once out of its ``own`` class, the likelihood that it adds to each class.
 
-    ``neighbours`` counts how often each unit follows it, and how often each precedes it.
+    ``beside`` counts the classes of the other units after and before it, ``doubled`` its repeats.
+    """
+    size, each, inner = len(bigrams), np.arange(len(own)), bigrams.diagonal()
+    after, before = beside[:, 0], beside[:, 1]
+    unit, line = np.nonzero(flat := beside.reshape(len(own), -1))
+    # Rare units have the same few small counts, so each term is worked out only once.
+    terms, term = np.unique(flat[unit, line].astype(int) * 2 * size + line, return_inverse=True)
+    added, line = np.divmod(terms, 2 * size)
+    terms = _growth(np.vstack([bigrams.T, bigrams])[line], added[:, None])
+    bounds = np.searchsorted(unit, np.arange(len(own) + 1)).tolist()
+    gain = np.stack([terms.take(term[a:b], axis=0).sum(axis=0) for a, b in pairwise(bounds)])
+
+    # The terms are wrong where a class meets itself or the class that the unit leaves.
+    row, column = bigrams[own] - after, bigrams.T[own] - before
+    for side, whole, left in (after, bigrams.T, column), (before, bigrams, row):
+        met = np.flatnonzero(side[each, own])
+        added = side[met, own[met], None]
+        gain[met] += _growth(left[met], added) - _growth(whole[own[met]], added)
+    within = after + before + doubled[:, None]
+    gain += _growth(inner, within) - _growth(inner, after) - _growth(inner, before)
+    staying = _growth(row, after) + _growth(column, before)
+    staying[each, own] = _growth(inner[own] - within[each, own], within[each, own])
+
+    totals, count = bigrams.sum(axis=1), after.sum(axis=1) + doubled
+    gain -= 2 * _growth(totals, count[:, None])
+    gain[each, own] = staying.sum(axis=1) - 2 * _growth(totals[own] - count, count)
+    return gain
+
+
+def _exchange(neighbours: Columns, classes: np.ndarray, bigrams: np.ndarray) -> None:
+    """Move some units, each to its best class, and update ``classes`` and the class ``bigrams``.
+
+    ``neighbours`` has all their (unit, 0 for after or 1 for before, other unit, count), by unit.
     """
-    own, doubled = classes[unit], neighbours[0, unit]
-    after, before = (np.bincount(classes, side, len(bigrams)) for side in neighbours)
-    after[own] -= doubled
-    before[own] -= doubled
-
-    def add(to: int, sign: int) -> None:
-        bigrams[to] += sign * after
-        bigrams[:, to] += sign * before
-        bigrams[to, to] += sign * doubled
-
-    add(own, -1)
-    without, totals, inner = _x_log_x(bigrams), bigrams.sum(axis=1) + before, bigrams.diagonal()
-    across = _x_log_x(bigrams + after) - without + (_x_log_x(bigrams + before[:, None]) - without).T
-    gain = across.sum(axis=1) - across.diagonal()
-    gain += _x_log_x(inner + after + before + doubled) - without.diagonal()
-    gain -= 2 * (_x_log_x(totals + after.sum() + doubled) - _x_log_x(totals))
-    best = 1 + np.argmax(gain[1:])
-    classes[unit] = best if gain[best] > gain[own] + 1e-6 else own
-    add(classes[unit], 1)
+    (unit, side, other, counts), size = neighbours, len(bigrams)
+    if not len(unit):
+        return
+    heads = run_heads(unit)
+    units, member, theirs = unit[heads], np.cumsum(heads) - 1, classes[other].astype(int)
+    own, each, repeat = classes[units].astype(int), np.arange(len(units)), unit == other
+    beside = np.bincount((member * 2 + side) * size + theirs, counts * ~repeat, len(own) * 2 * size)
+    doubled = np.bincount(member[repeat], counts[repeat], len(own)) / 2
+    gain = _gains(own, beside.reshape(-1, 2, size), doubled, bigrams)
+    best = 1 + gain[:, 1:].argmax(axis=1)
+    moves = (gain[each, best] > gain[each, own] + 1e-6) & (units != BOUNDARY)
+    classes[units[moves]] = best[moves]
+
+    changed = np.flatnonzero(moves[member])
+    # A bigram of two units that both moved is listed twice, and counts with the first of them.
+    changed = changed[(side[changed] == 0) | (classes[other[changed]] == theirs[changed])]
+    member, side, counts = member[changed], side[changed], counts[changed]
+    now = classes[other[changed]].astype(int)
+    for sign, ours, others in (-1, own[member], theirs[changed]), (1, best[member], now):
+        pair = np.where(side, others * size + ours, ours * size + others)
+        bigrams += sign * np.bincount(pair, counts, size * size).reshape(size, size)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of several (cells, counts) in order, with their summed counts."""
+    cells, counts = map(np.concatenate, zip(*parts))
+    cells, order = sorted_with_order(cells)
+    heads = np.flatnonzero(run_heads(cells))
+    return cells[heads], np.add.reduceat(counts[order], heads)
 
 
 @dataclass(frozen=True)
@@ -64,100 +133,123 @@ class _Contexts:
     """The layout of a team's row: sparse counts by (member, after or before, other unit)."""
 
     units: int
+    teams: int
 
-    @property
-    def _shape(self) -> tuple[int, int, int]:
-        return -(-self.units // _TEAMS), 2, self.units
+    def _split(self, cells: np.ndarray, team: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bits = self.units.bit_length()
+        return (cells >> bits + 1) * self.teams + team, cells >> bits & 1, cells & (1 << bits) - 1
 
     def counted(self, sequence: np.ndarray) -> Columns:
-        """The rows of all teams for a sequence of units that ends in a boundary."""
-        previous, size = np.roll(sequence, 1), np.prod(self._shape)
-        unit = np.arange(self.units)
-        first_cell = unit % _TEAMS * size + unit // _TEAMS * 2 * self.units
-        after, before = first_cell[previous] + sequence, first_cell[sequence] + previous
-        cells = np.append(after, before + self.units).astype(np.min_scalar_type(_TEAMS * size))
-        cells, counts = np.unique(cells, return_counts=True)
-        cuts = np.searchsorted(cells, np.arange(1, _TEAMS) * size)
-        columns = (cells % size).astype(np.uint32), counts
-        return np.arange(_TEAMS), *([part.tobytes() for part in np.split(c, cuts)] for c in columns)
+        """The teams' rows for a sequence of units that ends in a boundary."""
+        bits = self.units.bit_length()
+        size = -(-self.units // self.teams) << bits + 1
+        member, team = np.divmod(sequence, self.teams)
+        first_cell = team * size + (member << bits + 1)
+        after, before = np.roll(first_cell, 1) + sequence, first_cell + np.roll(sequence, 1)
+        cells, counts = np.unique(np.append(after, before + (1 << bits)), return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(self.teams + 1) * size)
+        teams = np.flatnonzero(np.diff(bounds))
+        steps, starts = np.diff(cells, prepend=0), bounds[teams]
+        steps[starts] = cells[starts] % size
+        return teams, *([packed(part) for part in np.split(c, starts[1:])] for c in (steps, counts))
 
     @staticmethod
     def _rows(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
             for team, cells, counts in zip(batch["team"], batch["cells"], batch["counts"]):
-                cells, counts = cells.as_buffer(), counts.as_buffer()
-                yield team.as_py(), np.frombuffer(cells, np.uint32), np.frombuffer(counts, np.int64)
+                yield team.as_py(), np.cumsum(unpacked(cells)), unpacked(counts)
 
     def summed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up rows of one team."""
-        total = np.zeros(np.prod(self._shape), np.int64)
+        parts, waiting = [], 0
         for team, cells, counts in self._rows(batches):
-            total[cells] += counts
-        cells = np.flatnonzero(total)
-        row = {"cells": [cells.astype(np.uint32).tobytes()], "counts": [total[cells].tobytes()]}
+            parts.append((cells, counts))
+            waiting += len(cells)
+            if waiting > max(_TEAM_TOKENS, len(parts[0][0])) // 2:
+                parts, waiting = [_merged(parts)], 0
+        cells, counts = _merged(parts)
+        row = {"cells": [packed(np.diff(cells, prepend=0))], "counts": [packed(counts)]}
         yield pa.record_batch({"team": pa.array([team], pa.int32()), **row})
 
     def class_bigrams(self, batches: Batches, classes: np.ndarray, size: int) -> Iterator[Columns]:
-        """Each team's share of the class bigram counts."""
+        """Some teams' share of the class bigram counts."""
+        total = np.zeros(size * size)
         for team, cells, counts in self._rows(batches):
-            member, side, other = np.unravel_index(cells, self._shape)
-            pair = classes[team::_TEAMS][member] * size + classes[other]
-            yield [[np.bincount(pair, counts * (side == 0), size * size)]]
+            after = cells & 1 << self.units.bit_length() == 0
+            unit, _, other = self._split(cells[after], team)
+            pair = classes[unit].astype(int) * size + classes[other]
+            total += np.bincount(pair, counts[after], size * size)
+        yield np.flatnonzero(total), total[total > 0]
 
     def exchanged(
         self, batches: Batches, classes: np.ndarray, bigrams: np.ndarray
     ) -> Iterator[Columns]:
-        """Each team's units with their new classes."""
+        """Each team with the new classes of its units."""
+        step_size = 2 * bigrams.sum() / _STEP_ONE_IN
         for team, cells, counts in self._rows(batches):
-            neighbours = np.bincount(cells, counts, np.prod(self._shape)).reshape(self._shape)
             own_classes, own_bigrams = classes.copy(), bigrams.copy()
-            units = np.flatnonzero(neighbours.any(axis=(1, 2))) * _TEAMS + team
-            for unit in units[units != BOUNDARY]:
-                _exchange(unit, neighbours[unit // _TEAMS], own_classes, own_bigrams)
-            yield units, own_classes[units]
+            starts = np.flatnonzero(run_heads(cells >> self.units.bit_length() + 1))
+            sizes = np.add.reduceat(counts, starts)
+            cuts = run_heads((np.cumsum(sizes) - sizes) // step_size) | (sizes >= step_size)
+            cuts[::_STEP_UNITS] = True
+            for start, stop in pairwise([*starts[cuts], len(cells)]):
+                neighbours = *self._split(cells[start:stop], team), counts[start:stop]
+                _exchange(neighbours, own_classes, own_bigrams)
+            yield [team], [packed(own_classes[team :: self.teams])]
 
 
-def _context_table(texts: DataFrame, units_of: Callable, layout: _Contexts) -> DataFrame:
-    """Count the bigrams of all texts. Sums are taken in two steps, so that all cores share them."""
-    counted = map_texts(
-        texts, lambda batch: layout.counted(units_of(batch["text"])), _CONTEXTS, _COUNTED_TEXT_BYTES
-    )
-    shares = -(-shuffle_partitions(texts.sparkSession) // _TEAMS)
-    counted = counted.withColumn("share", F.pmod(F.crc32("cells"), F.lit(shares)))
+def _context_table(rows: DataFrame, sequences: Callable, layout: _Contexts) -> DataFrame:
+    """Count all bigrams. Few teams are summed in two steps, so that all cores share the work."""
+    counted = map_batches(rows, lambda batches: map(layout.counted, sequences(batches)), _CONTEXTS)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return layout.summed(batches)
 
-    partial = counted.groupBy("team", "share").applyInArrow(summed, _CONTEXTS)
-    return materialize_as_table(partial.groupBy("team").applyInArrow(summed, _CONTEXTS))
+    shares = -(-shuffle_partitions(rows.sparkSession) // layout.teams)
+    if shares > 1:
+        counted = counted.withColumn("share", F.pmod(F.crc32("cells"), F.lit(shares)))
+        counted = counted.groupBy("team", "share").applyInArrow(summed, _CONTEXTS)
+    return materialize_as_table(counted.groupBy("team").applyInArrow(summed, _CONTEXTS))
 
 
 def exchange_classes(
-    texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], units: int, size: int, passes: int
+    rows: DataFrame,
+    sequences: Callable[[Batches], Iterator[np.ndarray]],
+    units: int,
+    tokens: int,
+    size: int,
+    passes: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, out of ``size`` classes, and the corpus's class bigram counts.
 
-    ``units_of`` turns texts into one sequence of units, with a boundary after each text. Half of
-    the teams move at a time, and since they do not see each other's moves, the best state is kept.
+    ``sequences`` turns rows into sequences of units, ``tokens`` in all, with a boundary after each
+    text. Half of the teams move at a time, and since they do not see each other's moves, the best
+    state is kept.
     """
-    layout = _Contexts(units)
-    contexts = _context_table(texts, units_of, layout)
+    layout = _Contexts(units, max(_LEAST_TEAMS, tokens // _TEAM_TOKENS))
+    contexts = _context_table(rows, sequences, layout)
 
     def with_bigrams(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shares = map_batches(
-            contexts, lambda rows: layout.class_bigrams(rows, classes, size), "counts array<double>"
-        )
-        counts = shares.toArrow()["counts"].combine_chunks().flatten().to_numpy()
-        return classes, counts.reshape(-1, size, size).sum(axis=0)
+        sent, schema = shared(rows.sparkSession, classes), "pair int, count double"
+        shares = map_batches(contexts, lambda b: layout.class_bigrams(b, sent.value, size), schema)
+        pair, counts = shares.groupBy("pair").sum("count").toArrow().columns
+        sent.unpersist()
+        bigrams = np.bincount(pair.to_numpy(), counts.to_numpy(), size * size)
+        return classes, bigrams.reshape(size, size)
 
     def moved(half: int, state: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        teams = contexts.where(F.col("team") % 2 == half)
-        moves = map_batches(teams, lambda rows: layout.exchanged(rows, *state), "unit int, to int")
-        moves, result = moves.toArrow(), state[0].copy()
-        result[moves["unit"].to_numpy()] = moves["to"].to_numpy()
+        teams, sent = contexts.where(F.col("team") % 2 == half), shared(rows.sparkSession, state)
+        schema, result = "team int, classes binary", state[0].copy()
+        moves = map_batches(teams, lambda b: layout.exchanged(b, *sent.value), schema)
+        for team, classes in zip(*moves.toArrow().columns):
+            result[team.as_py() :: layout.teams] = unpacked(classes)
+        sent.unpersist()
         return result
 
-    states = [with_bigrams(np.append(0, 1 + np.arange(units - 1) % (size - 1)))]
+    first = np.zeros(units, np.min_scalar_type(size - 1))
+    first[1:] = np.resize(np.arange(1, size).astype(first.dtype), units - 1)
+    best = state = with_bigrams(first)
     for turn in range(2 * passes):
-        states.append(with_bigrams(moved(turn % 2, states[-1])))
-    return max(states, key=lambda state: log_likelihood(state[1]))
+        state = with_bigrams(moved(turn % 2, state))
+        best = max(best, state, key=lambda state: log_likelihood(state[1]))
+    return best
