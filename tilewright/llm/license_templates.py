@@ -1,5 +1,7 @@
 """The standard wording of common public licences and of the notices that apply them."""
 
+from importlib.resources import files
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the
@@ -13,6 +15,17 @@ _BSD_ENDORSEMENT = """
 or promote products derived from this software without specific prior written permission.
 """
 
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -20,35 +33,89 @@ including without limitation the rights to use, copy, modify, merge, publish, di
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
 furnished to do so, subject to the following conditions: The above copyright notice and this
 permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.
+copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions
+that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt
+act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+https://unlicense.org
 """
 
 _APACHE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.
 """
 
 _MOZILLA = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 """
 
+_MOZILLA_COPY = """
+If a copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0
+"""
+
 _GNU = """
 is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version.
 """
 
+_GNU_HEADER = f"""
+This {{work}} {_GNU} This {{work}} is distributed in the hope that it will be useful, but WITHOUT
+ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+PURPOSE. See the {{name}} for more details. You should have received a copy of the {{name}} along
+with this {{work}}. If not,
+"""
+
+_GNU_ADDRESS = """
+write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301
+USA.
+"""
+
+_GNU_NOTICES = (
+    _GNU_HEADER + "see https://www.gnu.org/licenses",
+    _GNU_HEADER + _GNU_ADDRESS,
+    _GNU,
+    "licensed under the {name}, version {version}",
+)
+
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2", "program"),
+    "GPL-3.0": ("GNU General Public License", "3", "program"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "program"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "program"),
 }
 
 _CREATIVE_COMMONS = {
@@ -60,23 +127,36 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_LONG_LICENSES = "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"
+
+
+def _long_wordings(license_id: str) -> list[str]:
+    """A whole licence up to its last word, and also without its appendix if it has one."""
+    text = (files(__package__) / "license_texts" / f"{license_id}.txt").read_text("utf-8")
+    whole, (terms, end, _) = text.rstrip("!>.\n"), text.partition("END OF TERMS AND CONDITIONS")
+    return [whole, terms + end] if end else [whole]
+
+
 # (licence, wording). Licences go by their SPDX names, and may have several wordings.
 STANDARD_TEMPLATES = (
     ("MIT", _MIT),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("ISC", _ISC),
-    ("BSD-2-Clause", _BSD_CONDITIONS),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("MPL-2.0", _MOZILLA + _MOZILLA_COPY),
     ("MPL-2.0", _MOZILLA),
+    ("Unlicense", _UNLICENSE),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("All-Rights-Reserved", "All rights reserved"),
+    *((name, wording) for name in _LONG_LICENSES for wording in _long_wordings(name)),
     *(
-        (license_id, wording.format(name=name, version=version))
-        for license_id, (name, version) in _GNU_LICENSES.items()
-        for wording in (_GNU, "licensed under the {name}, version {version}")
+        (license_id, wording.format(name=name, version=version, work=work))
+        for license_id, (name, version, work) in _GNU_LICENSES.items()
+        for wording in _GNU_NOTICES
     ),
     *(
         (f"CC-{code}-4.0", wording)
