@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_extras_kept, documents, prose, with_clashing_columns
 from tilewright.llm.corpus import CLEAN, JUNK, TOXIC, Corpus
-from tilewright.llm.ordinal import Design, fitted
+from tilewright.llm.ordinal import Design, fitted, sigmoid
 from tilewright.llm.quality import fit_quality_model, grade_documents, select_documents
 from tilewright.llm.queries import quality_grades
 
@@ -73,6 +73,16 @@ def test_the_fit_recovers_a_known_model_and_its_slopes_are_right():
     assert np.append(*slopes) == pytest.approx((np.array(nudged) - value) / 1e-7, abs=0.01)
 
 
+def test_the_optimum_is_reached_with_many_telling_features():
+    example = np.arange(15_000)
+    feature = example % 1500
+    design = Design(example, feature, feature % 2, 1500)
+    weights, thresholds = fitted(design, 2.0)
+    # At the optimum, the errors of a feature's ten examples add up to its penalty.
+    errors = np.abs(np.arange(1500) % 2 - sigmoid(weights - thresholds))
+    assert 10 * errors == pytest.approx(2.0 / design.leanings(), rel=0.01)
+
+
 def test_held_out_accuracy_on_the_given_labels(spark, corpus):
     larger = Corpus(spark, corpus.replace("sf0.01", "sf0.1"))
     model = fit_quality_model(larger.texts(), larger.ratings().where("doc_id % 4 != 0"))

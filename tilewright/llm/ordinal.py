@@ -7,7 +7,9 @@ from functools import cached_property
 import numpy as np
 
 # Each turn admits so many more features, and takes so many steps with all that are admitted.
-_TURNS, _ADMITTED, _STEPS = 6, 96, 60
+_ADMITTED, _STEPS = 96, 60
+# The weights have settled once a turn lowers the penalised loss by less than this share.
+_SETTLED = 1e-4
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -99,14 +101,19 @@ def fitted(design: Design, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds. Features are admitted as their slope outweighs the penalty.
 
     The less a feature leans to some levels, the more it is penalised, as in the adaptive lasso.
+    The fit ends only when no feature is left to admit and the weights have settled.
     """
     penalties, weights = penalty / design.leanings(), np.zeros(design.features)
     thresholds = np.log(design.shares_below / (1 - design.shares_below))
     spread = np.sqrt(np.bincount(design.feature, minlength=design.features) + 1)
-    for _ in range(_TURNS):
-        pull = (np.abs(design.loss(weights, thresholds)[1]) - penalties) / spread * (weights == 0)
-        strongest, active = np.argsort(-pull, kind="stable")[:_ADMITTED], weights != 0
+    active, before = np.zeros(design.features, bool), math.inf
+    while True:
+        value, slopes, _ = design.loss(weights, thresholds)
+        value += penalties @ np.abs(weights)
+        pull = (np.abs(slopes) - penalties) / spread * ~active
+        if not (pull > 0).any() and before - value <= _SETTLED * max(value, 1):
+            return weights, thresholds
+        strongest, before = np.argsort(-pull, kind="stable")[:_ADMITTED], value
         active[strongest[pull[strongest] > 0]] = True
         start = penalties[active], weights[active], thresholds
         weights[active], thresholds = _descended(design.narrowed(active), *start)
-    return weights, thresholds
