@@ -1,6 +1,8 @@
 """Stored token ids against the tokenizer's own output, and the grammar as an exact round trip."""
 
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_words import PROPERTY
 from tilewright.llm import token_shards
 from tilewright.llm.corpus import Corpus, tokenizer_file
-from tilewright.llm.pair_grammar import PairGrammar
+from tilewright.llm.pair_grammar import LEAST_USES, PairGrammar
 from tilewright.llm.queries import END_ID, WORD_TOKENIZER, stored_token_ids
 from tilewright.llm.token_encoder import TokenEncoder, WordMemory
 from tilewright.llm.token_shards import read_token_shards, write_token_shards
@@ -101,3 +103,29 @@ def test_repeats_become_nested_rules():
     grammar = PairGrammar.of(np.concatenate([np.tile(passage, 100), np.zeros(5000, int)]))
     assert len(grammar.sequence) + 2 * len(grammar.rules) < 600
     assert grammar.lengths.max() >= 200
+
+
+def most_uses(sequence: np.ndarray) -> int:
+    """How often the commonest pair occurs without overlapping itself."""
+    uses, last = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if last.get(pair) != place - 1:
+            uses[pair], last[pair] = uses[pair] + 1, place
+    return max(uses.values(), default=0)
+
+
+def test_a_passage_that_is_a_small_share_of_the_ids_becomes_one_rule():
+    noise = np.random.default_rng(2).integers(1000, 50_000, (4, 25_000))
+    ids = np.hstack([noise, np.tile(np.arange(500), (4, 1))]).ravel()
+    grammar = PairGrammar.of(ids)
+    assert grammar.lengths.max() == 500 and most_uses(grammar.sequence) < LEAST_USES
+    assert (grammar.extract(0, len(ids)) == ids).all()
+
+
+@PROPERTY
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 6)), min_size=1, max_size=80))
+def test_no_pair_worth_a_rule_is_left_among_runs(runs):
+    ids = np.repeat(*np.array(runs).T)
+    grammar = PairGrammar.of(ids)
+    assert most_uses(grammar.sequence) < LEAST_USES
+    assert (grammar.extract(0, len(ids)) == ids).all()

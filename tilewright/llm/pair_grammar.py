@@ -11,38 +11,59 @@ from functools import cached_property
 import numpy as np
 
 from tilewright.functions.ragged import offsets
-from tilewright.llm.arrays import run_heads, sorted_with_order
+from tilewright.llm.arrays import mixed, run_heads, sorted_with_order
 
 # A rule takes the room of about three symbols, so it pays from its fourth use.
 LEAST_USES = 4
 # The first sweep leaves pairs that are rarer than this to later ones, where better rules may form.
 _FIRST_USES = 16
-# Sweeps go on while they shorten the sequence by at least this share.
-_LEAST_GAIN = 0.02
+# The priorities of pairs that are too rare for this sweep, and for any.
+_LATER, _NEVER = -1, -2
 
 
-def _replaceable(sequence: np.ndarray, symbols: int, least_uses: int) -> tuple[np.ndarray, ...]:
-    """Places of frequent pairs that do not overlap, the rule for each, and those rules."""
-    pairs, order = sorted_with_order(sequence[:-1].astype(np.int64) * symbols + sequence[1:])
+def _every_second(places: np.ndarray) -> np.ndarray:
+    """A mask of the first, third and so on of each run of consecutive places."""
+    run_starts = np.where(run_heads(places - np.arange(len(places))), places, 0)
+    return (places - np.maximum.accumulate(run_starts)) & 1 == 0
+
+
+def _replaceable(
+    sequence: np.ndarray, live: np.ndarray, symbols: int, least_uses: int
+) -> tuple[np.ndarray, ...]:
+    """Places of frequent pairs that do not overlap, the rule for each, those rules, and ``live``.
+
+    Only pairs at ``live`` places are counted. A pair that is too rare stays so, whatever its two
+    symbols become part of, so its place is dropped. The rest are renumbered for the next sweep.
+    """
+    left, right = sequence[live].astype(np.int64), sequence[1:][live]
+    pairs, order = sorted_with_order(left * symbols + right)
     heads = np.flatnonzero(run_heads(pairs))
-    counts = np.diff(heads, append=len(pairs))
-    frequent = np.flatnonzero(counts >= least_uses)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
-    rank, priority = np.full(len(heads), -1, np.int32), np.empty(len(pairs), np.int32)
-    rank[frequent] = np.arange(len(frequent))
+    pairs, counts = pairs[heads], np.diff(heads, append=len(live))
+    uses, doubles = counts.copy(), np.flatnonzero(left == right)
+    overlapping = left[doubles[~_every_second(live[doubles])]]
+    np.subtract.at(uses, np.searchsorted(pairs, overlapping * (symbols + 1)), 1)
+    frequent = np.flatnonzero(uses >= least_uses)
+    # Ties go by hash. In the order of its symbols, a passage might lose only one pair a sweep.
+    ties = (mixed(pairs[frequent].view(np.uint64)) >> np.uint64(32)).view(np.int64)
+    frequent = frequent[np.argsort(uses[frequent] << 32 | ties, kind="stable")]
+    rank = np.where(uses < LEAST_USES, np.int32(_NEVER), np.int32(_LATER))
+    rank[frequent], priority = np.arange(len(frequent)), np.empty(len(live), np.int32)
     priority[order] = np.repeat(rank, counts)
 
-    wins = priority >= 0
-    wins[1:] &= priority[1:] >= priority[:-1]
-    wins[:-1] &= priority[:-1] >= priority[1:]
-    places = np.flatnonzero(wins)
+    wins, apart = priority >= 0, np.diff(live) > 1
+    wins[1:] &= apart | (priority[1:] >= priority[:-1])
+    wins[:-1] &= apart | (priority[:-1] >= priority[1:])
+    won = np.flatnonzero(wins)
     # Neighbours can both win only in a run of one symbol. There every second one is taken.
-    run_starts = np.where(run_heads(places - np.arange(len(places))), places, 0)
-    places = places[(places - np.maximum.accumulate(run_starts)) & 1 == 0]
-    used = np.bincount(priority[places], minlength=len(frequent)) >= LEAST_USES
-    places = places[used[priority[places]]]
-    rules = np.column_stack(np.divmod(pairs[heads[frequent[used]]], symbols))
-    return places, (np.cumsum(used) - 1)[priority[places]], rules
+    won = won[_every_second(live[won])]
+    used = np.bincount(priority[won], minlength=len(frequent)) >= LEAST_USES
+    won = won[used[priority[won]]]
+    rules = np.column_stack(np.divmod(pairs[frequent[used]], symbols))
+    replaced = np.zeros(len(live), bool)
+    replaced[won] = True
+    kept = np.flatnonzero((priority != _NEVER) & ~replaced)
+    still_live = live[kept] - np.cumsum(replaced, dtype=np.int32)[kept]
+    return live[won], (np.cumsum(used) - 1)[priority[won]], rules, still_live
 
 
 @dataclass(frozen=True)
@@ -56,19 +77,17 @@ class PairGrammar:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "PairGrammar":
-        """Compress ids from a vocabulary."""
+        """Compress ids from a vocabulary, until no pair could be used ``LEAST_USES`` times."""
         present = np.bincount(ids) > 0
         alphabet, sequence = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[ids]
         lengths, rules = np.ones(len(alphabet), np.int64), [np.zeros((0, 2), np.int64)]
-        least_uses = _FIRST_USES
-        while len(sequence) > 1:
-            places, rule, new_rules = _replaceable(sequence, len(lengths), least_uses)
+        least_uses, live = _FIRST_USES, np.arange(len(sequence) - 1)
+        while len(live):
+            places, rule, new_rules, live = _replaceable(sequence, live, len(lengths), least_uses)
             sequence[places] = len(lengths) + rule
             sequence = np.delete(sequence, places + 1)
             rules.append(new_rules)
             lengths = np.append(lengths, lengths[new_rules].sum(axis=1))
-            if least_uses == LEAST_USES and len(places) < _LEAST_GAIN * len(sequence):
-                break
             least_uses = LEAST_USES
         return cls(alphabet, np.concatenate(rules), lengths[len(alphabet) :], sequence)
 
