@@ -18,6 +18,7 @@ from tilewright.functions.predicates import (
 from tilewright.functions.scores import DISTANCE_SLACK, comparable_distance, dice, jaccard
 from tilewright.operators.box_join import box_join
 from tilewright.operators.copies import Copies, find_copies, is_folded, may_have_copies
+from tilewright.session import limit_arrow_batches
 from tilewright.workspace import materialize
 
 JOIN_PREDICATES = (*PREDICATES, "dwithin")
@@ -36,12 +37,18 @@ def checked_predicate(predicate: str, distance: float | None = None) -> str:
     return name
 
 
+def _with_exact(pairs: DataFrame, result: Column) -> DataFrame:
+    """Add an Arrow function's fields. A large shape comes again in each of its many pairs."""
+    limit_arrow_batches(pairs.sparkSession)
+    return pairs.select("*", fields(result))
+
+
 def relate_pairs(pairs: DataFrame, statistics: bool = True) -> DataFrame:
     """Add the ``FACT_COLUMNS`` to joined shapes, and with ``statistics`` their overlap.
 
     The statistics are ``intersection_area``, ``union_area``, ``jaccard`` and ``dice``.
     """
-    related = pairs.select("*", fields(st_relate("wkb_a", "wkb_b", with_area=statistics)))
+    related = _with_exact(pairs, st_relate("wkb_a", "wkb_b", with_area=statistics))
     if not statistics:
         return related.drop("intersection_area")
     shared, a, b = F.col("intersection_area"), F.col("area_a"), F.col("area_b")
@@ -52,7 +59,7 @@ def relate_pairs(pairs: DataFrame, statistics: bool = True) -> DataFrame:
 
 def with_distance(pairs: DataFrame) -> DataFrame:
     """Add the exact ``distance`` to joined shapes."""
-    return pairs.select("*", fields(F.struct(st_distance("wkb_a", "wkb_b").alias("distance"))))
+    return _with_exact(pairs, F.struct(st_distance("wkb_a", "wkb_b").alias("distance")))
 
 
 def pairs_within(

@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Spark's default allows 64 MB, of which every Python worker of a task holds several copies.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def build_session(name: str = "tilewright", settings: dict[str, str] | None = None) -> SparkSession:
@@ -35,6 +37,16 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(core_count(spark), rows // rows_per_task)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a small limit on the bytes of an Arrow batch, unless it has its own.
+
+    The setting stays, since Spark reads it only when a plan is run.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Within the block, give a SQL setting a value if the user has not chosen one."""
