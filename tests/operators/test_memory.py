@@ -9,7 +9,7 @@ from tests.support import exact
 from tests.support.frames import shape_table
 from tests.support.rows import assert_same_rows, rows_of
 from tilewright.analysis.annotated import clip_to_regions
-from tilewright.operators import spatial_join
+from tilewright.operators import graphs, spatial_join
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -58,3 +58,26 @@ def test_a_join_keeps_the_batch_limit_that_the_user_chose(unconfigured):
     shapes = shape_table(unconfigured, [exact.rectangle(0, 0, 1, 1)])
     assert spatial_join.spatial_join(shapes, shapes).count() == 1
     assert unconfigured.conf.get(BATCH_BYTES) == "123456"
+
+
+def largest_stretch(spark, monkeypatch, function: str):
+    """An accumulator of the most bytes that one task hands to a function of the graph operators."""
+    largest, settle = spark.sparkContext.accumulator(0, Largest()), getattr(graphs, function)
+
+    def measured(batches):
+        batches = list(batches)
+        largest.add(sum(batch.nbytes for batch in batches))
+        return settle(iter(batches))
+
+    monkeypatch.setattr(graphs, function, measured)
+    return largest
+
+
+def test_wide_claims_are_spread_over_more_tasks(spark, monkeypatch):
+    largest = largest_stretch(spark, monkeypatch, "_choose_in_stretch")
+    claims = spark.range(40_000).selectExpr(
+        "id AS item", "id DIV 4 AS resource", "id AS priority", "repeat('x', 1500) AS note"
+    )
+    chosen = rows_of(graphs.greedy_choice(claims, ["resource"]).select("item"))
+    assert sorted(chosen) == [(item,) for item in range(0, 40_000, 4)]
+    assert 0 < largest.value < 20 << 20

@@ -22,17 +22,21 @@ from tilewright.workspace import materialize, materialize_as_table, observed, si
 # A task holds about this many rows at most, and is not worth starting for fewer than the least.
 MOST_TASK_ROWS = 1_000_000
 LEAST_TASK_ROWS = 50_000
+# Nor does it hold more bytes than about this. Its working arrays take several times as much.
+MOST_TASK_BYTES = 12 << 20
 # A checkpoint keeps Spark's estimate of its size, and each pass of a greedy choice squares that.
 # Planning would stall on such numbers, so a table is written after this many passes.
 _PASSES_PER_TABLE = 8
 
 
-def _in_stretches(df: DataFrame, rows: int, order: Sequence[str], first_pass: bool) -> DataFrame:
-    """Equally filled partitions of rows that lie close together.
+def _in_stretches(
+    df: DataFrame, rows: int, order: Sequence[str], first_pass: bool, size: int = 0
+) -> DataFrame:
+    """Equally filled partitions of rows that lie close together, and take ``size`` bytes in all.
 
     Later passes use as few tasks as memory allows, so that less and less crosses between them.
     """
-    tasks = max(math.ceil(rows / MOST_TASK_ROWS), 1)
+    tasks = max(math.ceil(rows / MOST_TASK_ROWS), math.ceil(size / MOST_TASK_BYTES), 1)
     if first_pass:
         tasks = max(tasks, min(core_count(df.sparkSession), math.ceil(rows / LEAST_TASK_ROWS)))
     return df.repartitionByRange(tasks, *order)
@@ -41,7 +45,9 @@ def _in_stretches(df: DataFrame, rows: int, order: Sequence[str], first_pass: bo
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a task as one batch, if it has any."""
     if batches := list(batches):
-        yield pa.concat_batches(batches)
+        whole = pa.concat_batches(batches)
+        batches.clear()
+        yield whole
 
 
 def _label_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +136,10 @@ def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:
     ``place``. An item is chosen exactly if no chosen item of lower priority needs one of its
     resources. Other columns are passed through.
     """
-    pending, rows, _ = sized(claims)
+    pending, rows, size = sized(claims)
     passes = []
     while True:
-        stretches = _in_stretches(_with_rivals(pending), rows, [*place, "item"], not passes)
+        stretches = _in_stretches(_with_rivals(pending), rows, [*place, "item"], not passes, size)
         schema = stretches.withColumn("chosen", F.lit(True)).schema
         decided = stretches.sortWithinPartitions("priority").mapInArrow(_choose_in_stretch, schema)
         decided, totals = observed(decided, undecided=F.count_if(~F.col("chosen")))
@@ -143,6 +149,6 @@ def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:
             return union_all(passes)
         waiting = decided.where("NOT chosen").select(*claims.columns)
         beaten = waiting.join(chosen.select("resource"), "resource", "left_semi").select("item")
-        pending, rows, _ = sized(waiting.join(beaten, "item", "left_anti"))
+        pending, rows, size = sized(waiting.join(beaten, "item", "left_anti"))
         if len(passes) % _PASSES_PER_TABLE == 0:
             pending = materialize_as_table(pending)
