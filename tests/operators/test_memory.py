@@ -81,3 +81,13 @@ def test_wide_claims_are_spread_over_more_tasks(spark, monkeypatch):
     chosen = rows_of(graphs.greedy_choice(claims, ["resource"]).select("item"))
     assert sorted(chosen) == [(item,) for item in range(0, 40_000, 4)]
     assert 0 < largest.value < 20 << 20
+
+
+def test_wide_links_are_spread_over_more_tasks(spark, monkeypatch):
+    largest = largest_stretch(spark, monkeypatch, "_label_stretch")
+    links = spark.range(40_000).selectExpr(
+        "id AS node_a", "id + 1 AS node_b", "repeat('x', 1500) AS plane"
+    )
+    found = rows_of(graphs.connected_components(links, ["plane"]))
+    assert sorted(found) == [(node, 0) for node in range(40_001)]
+    assert 0 < largest.value < 20 << 20

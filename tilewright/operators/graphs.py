@@ -17,7 +17,7 @@ from tilewright.frames import union_all
 from tilewright.functions.ragged import flagged, lowest_linked
 from tilewright.operators.group_join import with_group_values
 from tilewright.session import core_count
-from tilewright.workspace import materialize, materialize_as_table, observed, sized
+from tilewright.workspace import materialize, materialize_as_table, observed, row_bytes, sized
 
 # A task holds about this many rows at most, and is not worth starting for fewer than the least.
 MOST_TASK_ROWS = 1_000_000
@@ -30,7 +30,7 @@ _PASSES_PER_TABLE = 8
 
 
 def _in_stretches(
-    df: DataFrame, rows: int, order: Sequence[str], first_pass: bool, size: int = 0
+    df: DataFrame, rows: int, size: int, order: Sequence[str], first_pass: bool
 ) -> DataFrame:
     """Equally filled partitions of rows that lie close together, and take ``size`` bytes in all.
 
@@ -76,19 +76,20 @@ def connected_components(links: DataFrame, place: Sequence[str]) -> DataFrame:
     ``links`` has the columns ``node_a`` and ``node_b``, and ``place`` columns such as a plane and
     an x. Any place gives the right result; the better it follows the links, the fewer passes.
     """
-    pending, rows, _ = sized(links.select("node_a", "node_b", *place))
+    pending, rows, size = sized(links.select("node_a", "node_b", *place))
     # A node has one label per task that saw it. Where these differ, they are the next links.
     by_label = Window.partitionBy("node_a").orderBy("node_b")
     lowest = {"component": F.first("node_b").over(by_label), "turn": F.row_number().over(by_label)}
     disputed = F.col("node_b") != F.col("component")
+    disputed_bytes = F.sum(F.when(disputed, row_bytes(pending)))
     passes = []
     while rows or not passes:
-        stretches = _in_stretches(pending, rows, [*place, "node_a", "node_b"], not passes)
+        stretches = _in_stretches(pending, rows, size, [*place, "node_a", "node_b"], not passes)
         labels = stretches.mapInArrow(_label_stretch, stretches.schema).withColumns(lowest)
-        labels, totals = observed(labels, disputes=F.count_if(disputed))
+        labels, totals = observed(labels, disputes=F.count_if(disputed), size=disputed_bytes)
         passes.append(labels.where("turn = 1").selectExpr("node_a AS node", "component"))
         pending = labels.where(disputed).selectExpr("component AS node_a", "node_b", *place)
-        rows = totals["disputes"]
+        rows, size = totals["disputes"], totals["size"]
     return _followed_through(passes)
 
 
@@ -139,7 +140,7 @@ def greedy_choice(claims: DataFrame, place: Sequence[str]) -> DataFrame:
     pending, rows, size = sized(claims)
     passes = []
     while True:
-        stretches = _in_stretches(_with_rivals(pending), rows, [*place, "item"], not passes, size)
+        stretches = _in_stretches(_with_rivals(pending), rows, size, [*place, "item"], not passes)
         schema = stretches.withColumn("chosen", F.lit(True)).schema
         decided = stretches.sortWithinPartitions("priority").mapInArrow(_choose_in_stretch, schema)
         decided, totals = observed(decided, undecided=F.count_if(~F.col("chosen")))
