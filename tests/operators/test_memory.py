@@ -1,5 +1,7 @@
 """What a Python worker holds at a time is bounded in bytes, however large the rows are."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from pyspark.accumulators import AccumulatorParam
@@ -9,6 +11,7 @@ from tests.support import exact
 from tests.support.frames import shape_table
 from tests.support.rows import assert_same_rows, rows_of
 from tilewright.analysis.annotated import clip_to_regions
+from tilewright.functions.geometry import st_from_binary, st_from_text
 from tilewright.operators import graphs, spatial_join
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -91,3 +94,26 @@ def test_wide_links_are_spread_over_more_tasks(spark, monkeypatch):
     found = rows_of(graphs.connected_components(links, ["plane"]))
     assert sorted(found) == [(node, 0) for node in range(40_001)]
     assert 0 < largest.value < 20 << 20
+
+
+def with_peak_bytes(function, values):
+    tracemalloc.start()
+    try:
+        return function.__wrapped__(values), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_batch_of_regions_is_parsed_in_little_memory():
+    def region(height):
+        jagged = ",".join(f"{x} {height + x % 2}" for x in range(100, -1, -1))
+        return f"POLYGON ((0 0,100 0,{jagged},0 0))"
+
+    heights = [height if height % 7 else None for height in range(1, 6000)]
+    texts = pa.array([height and region(height) for height in heights])
+    from_text, text_peak = with_peak_bytes(st_from_text, texts)
+    from_binary, binary_peak = with_peak_bytes(st_from_binary, from_text.field("wkb"))
+    areas = [shape and shape["area"] for shape in from_text.to_pylist()]
+    assert areas == [height and 100 * height + 50 for height in heights]
+    assert from_binary == from_text
+    assert max(text_peak, binary_peak) < 40 << 20

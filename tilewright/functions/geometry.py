@@ -4,13 +4,15 @@ A *shape table* is any DataFrame with the ``SHAPE_COLUMNS``: the geometry as lit
 and its kind, box and area as plain columns that Spark can filter, join and prune by itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tilewright.functions.batch import KINDS, Shapes, arrow_function, at_rows, record
 from tilewright.functions.boxes import BOX_COLUMNS
+from tilewright.functions.ragged import blocks
 from tilewright.functions.validity import is_valid
 from tilewright.functions.wkb import read_wkb, write_wkb
 from tilewright.functions.wkt import read_wkt, write_wkt
@@ -36,23 +38,34 @@ def _shape_records(shapes: Shapes, size: int) -> pa.Array:
     return at_rows(values, shapes.row, size)
 
 
+def _read_in_blocks(values: pa.Array, read: Callable[[pa.Array], Shapes]) -> pa.Array:
+    """Reading and validating take tens of times the input's size, so a batch is done in parts."""
+    size = pc.binary_length(values).fill_null(0).to_numpy()
+    parts = (values[rows] for rows in blocks(size // 32))
+    return pa.concat_arrays([_shape_records(read(part), len(part)) for part in parts])
+
+
 @arrow_function(_SHAPE_TYPE)
 def st_from_text(wkt, *, near: Sequence[float] | None = None):
     """The shape columns and ``valid`` for WKT; null if it is malformed, empty or not finite.
 
     It is also null if a window (minx, miny, maxx, maxy) is given as ``near`` and the box misses it.
     """
-    shapes = read_wkt(wkt)
-    if near is not None:
+
+    def read(texts: pa.Array) -> Shapes:
+        shapes = read_wkt(texts)
+        if near is None:
+            return shapes
         low, high = np.column_stack(shapes.box[:2]), np.column_stack(shapes.box[2:])
-        shapes = shapes.subset(((low <= near[2:]) & (high >= near[:2])).all(axis=1))
-    return _shape_records(shapes, len(wkt))
+        return shapes.subset(((low <= near[2:]) & (high >= near[:2])).all(axis=1))
+
+    return _read_in_blocks(wkt, read)
 
 
 @arrow_function(_SHAPE_TYPE)
 def st_from_binary(wkb):
     """The shape columns and ``valid`` for WKB in either byte order; null as in ``st_from_text``."""
-    return _shape_records(read_wkb(wkb), len(wkb))
+    return _read_in_blocks(wkb, read_wkb)
 
 
 @arrow_function("string")
