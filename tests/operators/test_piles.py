@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.operators.test_search import nearest_by_trying_all
 from tests.support import exact
-from tests.support.frames import shape_table
+from tests.support.frames import object_table, shape_table
 from tests.support.rows import assert_same_rows, rows_of
+from tilewright.analysis.fusion import fuse
 from tilewright.analysis.groups import with_components
 from tilewright.analysis.suppression import suppress_overlaps
 from tilewright.operators import spatial_join
@@ -127,3 +128,16 @@ def test_the_jaccard_bound_spares_comparisons_and_loses_no_pair(spark, monkeypat
     ]
     assert_same_rows(found, [(i, j) for i, j in meeting if jaccard(shapes[i], shapes[j]) > 0.5])
     assert 0 < len(found) <= calls.value < 0.8 * len(meeting)
+
+
+def test_fusion_compares_only_outlines_that_could_show_one_nucleus(spark, monkeypatch):
+    calls = count_comparisons(spark, monkeypatch, "st_relate")
+    squares = [exact.rectangle(x, 0, x + 10, 10) for x in range(0, 160, 8)]
+    rows = [(algo, "c", square) for square in squares for algo in "ab"]
+    rows += [("a", "c", squares[0])] * 40
+    fused = fuse(materialize(object_table(spark, rows)))
+    found = rows_of(fused.select("nucleus_id", "outlines", "sources", "support", "area"))
+    wanted = [(2 * i, 2 if i else 42, "a:1.0,b:1.0", 1.0, 100.0) for i in range(len(squares))]
+    assert_same_rows(found, wanted)
+    # The copies of the first square are folded, and need no comparison.
+    assert calls.value == len(squares) - 1

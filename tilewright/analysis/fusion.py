@@ -20,6 +20,8 @@ from tilewright.functions.overlay import ballot, st_vote_outline
 from tilewright.functions.scores import comparable_score, dice
 from tilewright.operators.dissolve import condensed
 from tilewright.operators.pairwise import DATASET
+from tilewright.operators.spatial_join import jaccard_may_exceed
+from tilewright.session import concurrently
 from tilewright.workspace import lookup, materialize
 
 # Two outlines show the same nucleus above this Jaccard score. From a half upwards, an outline
@@ -67,6 +69,12 @@ def rate_algorithms(objects: DataFrame) -> DataFrame:
     return algos.withColumn("reliability", estimate_reliability(objects))
 
 
+def _with_nuclei(objects: DataFrame) -> DataFrame:
+    same_nucleus = comparable_score("jaccard") > SAME_NUCLEUS
+    possible = jaccard_may_exceed(SAME_NUCLEUS)
+    return materialize(with_components(objects, same_nucleus, statistics=True, possible=possible))
+
+
 def fuse(objects: DataFrame) -> DataFrame:
     """One row per nucleus that has a majority.
 
@@ -74,33 +82,32 @@ def fuse(objects: DataFrame) -> DataFrame:
     algorithms that saw it as ``algo:reliability``, and ``support`` is their share of the slide's
     votes. ``wkt`` and ``area`` describe the consensus.
     """
-    reliability = estimate_reliability(objects)
+    steps = estimate_reliability, _with_nuclei
+    reliability, members = concurrently(objects.sparkSession, lambda step: step(objects), steps)
     votes = F.rint(reliability * _VOTES_IF_PERFECT).cast("int")
     voters = objects.select(*DATASET).distinct()
     electorate = lookup(voters.groupBy("case_id").agg(F.sum(votes).alias("all_votes")))
     majority = F.expr("all_votes DIV 2 + 1")
 
     nucleus = ["component_id", "case_id"]
-    same_nucleus = comparable_score("jaccard") > SAME_NUCLEUS
-    members = materialize(with_components(objects, same_nucleus, statistics=True))
-    sources = F.sort_array(F.collect_list(F.concat_ws(":", "algo", reliability)))
-    supported = (
-        members.groupBy(*nucleus, "algo")
-        .count()
+    voter = F.struct(F.concat_ws(":", "algo", reliability).alias("source"), votes.alias("votes"))
+    tally = {
+        "sources": F.array_join(F.sort_array("voters.source"), ","),
+        "votes": F.aggregate("voters.votes", F.lit(0).cast("long"), lambda a, b: a + b),
+    }
+    # Lists do not shrink by partial aggregation, so the rows are shuffled as they are.
+    return (
+        condensed(members, [*nucleus, "algo"])
+        .repartition(*nucleus)
         .groupBy(*nucleus)
         .agg(
-            F.sum("count").alias("outlines"),
-            F.array_join(sources, ",").alias("sources"),
-            F.sum(votes).alias("votes"),
+            F.sum("made_from").alias("outlines"),
+            F.collect_set(voter).alias("voters"),
+            F.collect_list(ballot(F.col("wkb"), F.col("algo"), votes)).alias("ballots"),
         )
+        .withColumns(tally)
         .join(electorate, "case_id")
         .where(F.col("votes") >= majority)
-    )
-    return (
-        condensed(members, [*nucleus, "algo"])
-        .groupBy(*nucleus)
-        .agg(F.collect_list(ballot(F.col("wkb"), F.col("algo"), votes)).alias("ballots"))
-        .join(supported, nucleus)
         .select("*", fields(st_vote_outline("ballots", majority)))
         .where("wkb IS NOT NULL")
         .select(

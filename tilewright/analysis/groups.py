@@ -32,15 +32,15 @@ def _still_apart(behind: DataFrame, components: DataFrame) -> tuple[DataFrame, D
     return reaching.withColumn("group", F.col("group_b")).select(rows.columns), rows
 
 
-def _components(nodes: DataFrame, linked: Column, statistics: bool) -> DataFrame:
+def _components(nodes: DataFrame, linked: Column, statistics: bool, possible: Column) -> DataFrame:
     """Join piles through their fronts first, and compare the rest only across components."""
 
-    def links(left: DataFrame, right: DataFrame, on: list[str], **options) -> DataFrame:
-        pairs = spatial_join(left, right, on=on, statistics=statistics, **options)
+    def links(left: DataFrame, right: DataFrame, on: list[str], where=possible) -> DataFrame:
+        pairs = spatial_join(left, right, on=on, where=where, statistics=statistics)
         return pairs.where(linked).select("node_a", "node_b", *_PLACE)
 
     front, behind, _ = split_piles(nodes, _CASE, "node")
-    found = links(front, front, _CASE, where=each_pair_once("node"))
+    found = links(front, front, _CASE, where=each_pair_once("node") & possible)
     if behind is not None:
         found = materialize(found.union(links(behind, front, _CASE)))
         sides = _still_apart(behind, connected_components(found, _PLACE))
@@ -48,14 +48,18 @@ def _components(nodes: DataFrame, linked: Column, statistics: bool) -> DataFrame
     return connected_components(found, _PLACE)
 
 
-def with_components(objects: DataFrame, linked: Column, statistics: bool) -> DataFrame:
+def with_components(
+    objects: DataFrame, linked: Column, statistics: bool, possible: Column | None = None
+) -> DataFrame:
     """Add ``component_id``: the smallest ``line_id`` that chains of linked objects lead to.
 
     ``linked`` is a symmetric condition on the output of ``spatial_join`` that equal shapes meet.
+    ``possible`` is one on boxes and areas that all linked pairs meet; others are not compared.
     """
     copies = find_copies(objects, _CASE, "line_id")
     nodes = copies.originals.withColumnRenamed("line_id", "node")
-    components = _components(nodes, linked, statistics)
+    possible = F.lit(True) if possible is None else possible
+    components = _components(nodes, linked, statistics, possible)
     members = copies.share(components.withColumnRenamed("node", "copy_of"))
     component_id = F.coalesce("component", "copy_of").alias("component_id")
     return members.select(*objects.columns, component_id)

@@ -61,9 +61,13 @@ def stable_order(group: np.ndarray) -> np.ndarray:
 
 
 def order_within(group: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Order by group, then value."""
-    order = np.argsort(value)
-    return order[stable_order(group[order])]
+    """Stable order by group, then value. NaN counts as infinity.
+
+    Complex numbers sort by both parts in turn, and quickly once the short groups lie together.
+    """
+    order, pairs = stable_order(group), np.empty(len(group), complex)
+    pairs.real, pairs.imag = group[order], np.fmin(value[order], np.inf)
+    return order[np.argsort(pairs, kind="stable")]
 
 
 def _keys(group: np.ndarray, value: np.ndarray) -> np.ndarray:

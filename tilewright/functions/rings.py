@@ -34,7 +34,7 @@ def _directed_edges(node_count: int, left, right, heading, slope) -> list[np.nda
 def _successors(tail, head, dx, dy) -> np.ndarray:
     """For each edge, the edge that leaves its head with the sharpest left turn."""
     leaving, arriving = np.arctan2(dy, dx), np.arctan2(-dy, -dx)
-    outs, ins = np.lexsort((leaving, tail)), np.lexsort((arriving, head))
+    outs, ins = order_within(tail, leaving), order_within(head, arriving)
     _, first, degree = np.unique(tail[outs], return_index=True, return_counts=True)
     node, place = spread(np.zeros_like(first), degree)
     shift = arriving[ins[first]] < leaving[outs[first]]

@@ -26,35 +26,38 @@ _FAN_IN = 8
 _POLYGONS_PER_TASK = 100_000
 
 
-def _unite(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lists = shapes.groupBy(*keys).agg(F.collect_list("wkb").alias("polygons"))
-    return lists.select(*keys, fields(st_union(F.col("polygons"))))
+def _unite(shapes: DataFrame, keys: Sequence[str], *summed: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in summed)
+    lists = shapes.groupBy(*keys).agg(F.collect_list("wkb").alias("polygons"), *sums)
+    return lists.select(*keys, *summed, fields(st_union(F.col("polygons"))))
 
 
 def condensed(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys and ``wkb`` of at most ``LARGEST_OVERLAY`` polygons per group, on the same ground.
 
     Larger groups are merged as a tree, neighbours first, so that inner boundaries vanish early.
+    ``made_from`` counts the given polygons that each one stands for.
     """
+    shapes, columns = shapes.withColumn("made_from", F.lit(1)), [*keys, "wkb", "made_from"]
     groups = extents(shapes, keys, "_all").where(F.col("objects") > LARGEST_OVERLAY)
     large, totals = sized_and_observed(groups, largest=F.max("objects"), polygons=F.sum("objects"))
     if not large.rows:
-        return shapes.select(*keys, "wkb")
+        return shapes.select(*columns)
 
     column, row = lattice_cell(Box.of().centre, Box.of("_all"), CURVE_BITS)
     placed = shapes.join(large.for_join, list(keys)).withColumns({"column": column, "row": row})
     place = hilbert_position(F.col("column"), F.col("row")).alias("place")
-    merged = ranked(placed.select(*keys, "wkb", place), keys, ["place", F.xxhash64("wkb")])
+    merged = ranked(placed.select(*columns, place), keys, ["place", F.xxhash64("wkb")])
 
     largest, polygons = totals["largest"], totals["polygons"]
     run = ["position", *keys]
     while largest > LARGEST_OVERLAY:
         tasks = task_count(shapes.sparkSession, polygons, _POLYGONS_PER_TASK)
         merged = merged.withColumn("position", F.expr(f"position DIV {_FAN_IN}"))
-        merged = _unite(merged.repartition(tasks, *run), run)
+        merged = _unite(merged.repartition(tasks, *run), run, "made_from")
         largest, polygons = math.ceil(largest / _FAN_IN), polygons // _FAN_IN
     small = shapes.join(large.for_join, list(keys), "left_anti")
-    return small.select(*keys, "wkb").union(merged.select(*keys, "wkb"))
+    return small.select(*columns).union(merged.select(*columns))
 
 
 def union_by(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
